@@ -6,7 +6,12 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +36,17 @@ class Classifier(Protocol):
         """Pipeline stages that learn `label` from the features, with `weight`."""
 
 
+class _ForestModel(RandomForestClassificationModel):
+    # PySpark evaluates cached properties when it lists a model's parameters, and so wraps every tree of every
+    # new forest, at some 60 calls into the JVM each. In a search that costs as much as the training.
+    trees = property(RandomForestClassificationModel.trees.func)
+
+
+class _ForestClassifier(RandomForestClassifier):
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)
+
+
 def _assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features")
 
@@ -48,7 +64,7 @@ class Forest:
     def stages(self, features: Sequence[str], seed: int) -> list[Transformer | Estimator]:
         # MLlib would take the ceiling of the root or logarithm, so it is given the count.
         per_split = max(1, int(_FEATURES_PER_SPLIT[self.max_features](len(features))))
-        forest = RandomForestClassifier(
+        forest = _ForestClassifier(
             numTrees=self.n_estimators,
             maxDepth=MAX_DEPTH if self.max_depth is None else self.max_depth,
             featureSubsetStrategy=str(per_split),

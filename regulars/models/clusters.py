@@ -39,7 +39,7 @@ def usage_clusters(
         for name, mean, spread in zip(features, found["means"], found["spreads"])
     ]
     point = array_to_vector(F.array(*coordinates)).alias("features")
-    points = in_fixed_layout(stored, found["n_rows"]).select(point).persist()
+    points = in_fixed_layout(stored, found["n_rows"], many_fits=True).select(point).persist()
     try:
         starts = [KMeans(k=n_clusters, seed=seed + at, predictionCol="cluster") for at in range(n_starts)]
         fitted = dict(side_by_side(spark, lambda at: starts[at].fit(points), range(n_starts)))

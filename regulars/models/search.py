@@ -71,13 +71,13 @@ class RandomSearch:
 
     def cross_validate(self, table: DataFrame, folder: str, stop_after: int | None = None) -> DataFrame:
         """Score the candidates that `folder` lacks, or `stop_after` of them; return all stored fold scores."""
-        with training_data(table, self.n_folds, self.seed) as data:
+        with training_data(table, self.n_folds, self.seed, many_fits=True) as data:
             return self._fold_scores(data, folder, stop_after).withColumns(data.sizes())
 
     def run(self, table: DataFrame, folder: str) -> SearchResult:
         """Finish the search on a `training_table`, refit the winner, and store it with the reports."""
         spark = table.sparkSession
-        with training_data(table, self.n_folds, self.seed) as data:
+        with training_data(table, self.n_folds, self.seed, many_fits=True) as data:
             scores = self._fold_scores(data, folder)
             leaderboard = storage.publish_once(spark, f"{folder}/leaderboard", lambda: self._rank(scores, data))
             winner = leaderboard.where(F.col("rank") == 1).first()

@@ -15,7 +15,6 @@ from regulars.operators.features import account_features, feature_columns, visit
 from regulars.operators.rule import SEGMENTS, AdoptionRule
 from regulars.sources.storage import Scratch
 
-_MIN_PARTITION_ROWS = 5_000
 _MAX_PARTITION_ROWS = 500_000
 
 
@@ -61,11 +60,14 @@ def assign_folds(rows: DataFrame, n_folds: int = 5, seed: int = 0) -> DataFrame:
     return rows.withColumn("fold", F.pmod(user_hash, F.lit(n_folds)).cast("int"))
 
 
-def in_fixed_layout(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Partition and sort by user. MLlib samples by position, so only then does a seed fix its outcome."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(cores, n_rows // _MIN_PARTITION_ROWS), math.ceil(n_rows / _MAX_PARTITION_ROWS))
-    return rows.repartition(partitions, "user_id").sortWithinPartitions("user_id")
+def in_fixed_layout(rows: DataFrame, n_rows: int, many_fits: bool) -> DataFrame:
+    """Partition and sort by user. MLlib samples by position, so only then does a seed fix its outcome.
+
+    Every task ships statistics as large as the model, so the partitions grow with the root of the rows until
+    they are full. They are fewer where `many_fits` side by side keep the cores busy anyway.
+    """
+    partitions = max(math.sqrt(n_rows / (25_000 if many_fits else 1_000)), n_rows / _MAX_PARTITION_ROWS)
+    return rows.repartition(math.ceil(partitions), "user_id").sortWithinPartitions("user_id")
 
 
 @dataclass(frozen=True)
@@ -113,8 +115,10 @@ class TrainingData:
 
 
 @contextmanager
-def training_data(table: DataFrame, n_folds: int = 5, seed: int = 0) -> Iterator[TrainingData]:
-    """Prepare a `training_table` for many fits; results that read it must be stored before the block ends.
+def training_data(
+    table: DataFrame, n_folds: int = 5, seed: int = 0, many_fits: bool = False
+) -> Iterator[TrainingData]:
+    """Prepare a `training_table` for fitting; results that read it must be stored before the block ends.
 
     The cache is backed by a stored table, so losing an executor never means reading the session log again.
     """
@@ -129,7 +133,7 @@ def training_data(table: DataFrame, n_folds: int = 5, seed: int = 0) -> Iterator
         users, adopted = tuple(found["users_by_fold"]), tuple(found["adopted_by_fold"])
         if not 0 < sum(adopted) < sum(users):
             raise ValueError(f"training needs both labels, but {sum(adopted)} of {sum(users)} users have label 1")
-        rows = in_fixed_layout(stored, sum(users)).persist()
+        rows = in_fixed_layout(stored, sum(users), many_fits).persist()
         try:
             rows.count()
             yield TrainingData(rows, features, seed, users, adopted, found["fingerprint"])

@@ -6,7 +6,7 @@ partial aggregate, and even a service account with billions of sessions has only
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regulars.functions.times import business_day_number, day_of
@@ -75,19 +75,19 @@ class AdoptionRule:
         """How many places a `user_days` row takes in a run."""
         return F.col("has_visit").cast("long") if self.distinct_days else F.col("n_recorded")
 
-    def _days(self) -> WindowSpec:
-        clock = business_day_number("day") if self.business_days else F.unix_date("day")
-        return Window.partitionBy("user_id").orderBy(clock)
+    def _places_until(self, days_before: int, clock: Column) -> Column:
+        by_day = Window.partitionBy("user_id").orderBy(clock)
+        return F.sum(self.places()).over(by_day.rangeBetween(Window.unboundedPreceding, -days_before))
 
     def places_so_far(self) -> Column:
-        return F.sum(self.places()).over(self._days().rangeBetween(Window.unboundedPreceding, 0))
+        return self._places_until(0, F.unix_date("day"))
 
     def burst_size(self) -> Column:
         """The greatest `min_visits` that the `max_days` ending on a `user_days` row would satisfy."""
-        recent = F.sum(self.places()).over(self._days().rangeBetween(-self.max_days, 0))
-        if self.any_window:
-            return recent
-        return recent - (recent < self.places_so_far()).cast("long")
+        clock = business_day_number("day") if self.business_days else F.unix_date("day")
+        too_old = F.coalesce(self._places_until(self.max_days + 1, clock), F.lit(0))
+        recent = self.places_so_far() - too_old
+        return recent if self.any_window else recent - F.least(too_old, F.lit(1))
 
     def segment(self, visits: Column, largest_burst: Column) -> Column:
         return (

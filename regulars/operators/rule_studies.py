@@ -86,8 +86,6 @@ def segment_transitions(sessions: DataFrame, rule: AdoptionRule = AdoptionRule()
     Only a user's active months are scored. The quiet months after them are filled in once the users have
     been reduced to counts, so no table has a row per user and calendar month.
     """
-    if rule.business_days:
-        raise ValueError("a business-day window can't be cut at a month's end that falls on a weekend")
     by_month = Window.partitionBy("user_id").orderBy("month")
     segment = rule.segment(F.sum("visits").over(by_month), F.max("burst_size").over(by_month))
     spans = (

@@ -17,8 +17,11 @@ from regulars.sources.storage import Scratch, materialize, output_folder, publis
 from regulars.sources.tables import read_history
 
 
-def _training_data(spark: SparkSession, data_dir: str, seed: int) -> AbstractContextManager[TrainingData]:
-    return training_data(training_table(segmented_users(*read_history(spark, data_dir))), seed=seed)
+def _training_data(
+    spark: SparkSession, data_dir: str, seed: int, many_fits: bool = False
+) -> AbstractContextManager[TrainingData]:
+    table = training_table(segmented_users(*read_history(spark, data_dir)))
+    return training_data(table, seed=seed, many_fits=many_fits)
 
 
 def predict_adoption(
@@ -95,7 +98,7 @@ def cross_validated_predictions(
     spark: SparkSession, data_dir: str, *, forest: Forest = Forest(), seed: int = 0
 ) -> DataFrame:
     """Give each labelled user a prediction from a forest that never saw them, for error analysis."""
-    with _training_data(spark, data_dir, seed) as data:
+    with _training_data(spark, data_dir, seed, many_fits=True) as data:
         return validation.cross_validated_predictions(data, forest)
 
 
@@ -115,7 +118,7 @@ def backward_feature_elimination(spark: SparkSession, data_dir: str, *, seed: in
 
 def classifier_comparison(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
     """Compare the forest with logistic regression and boosted trees on the same features and folds."""
-    with _training_data(spark, data_dir, seed) as data:
+    with _training_data(spark, data_dir, seed, many_fits=True) as data:
         return validation.compare_classifiers(data)
 
 
