@@ -1,6 +1,7 @@
 """What users do inside their sessions, `(action_id, ts, user_id, action_name)`, and how it bears on adoption."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from regulars.operators.cohorts import user_activity
 from regulars.operators.rule import NO_SEGMENT, AdoptionRule
 from regulars.operators.running import over_earlier_rows, running_max
 from regulars.operators.skew import HotKeys
-from regulars.sources.storage import Scratch
+from regulars.sources.storage import Scratch, materialize
 
 # The product's first steps, in the order in which a new user is meant to take them.
 FIRST_STEPS = ("open_workspace", "create_project", "create_task", "assign_task", "complete_task")
@@ -27,34 +28,30 @@ def named_actions(actions: DataFrame) -> DataFrame:
 def funnel_depths(actions: DataFrame, steps: Sequence[str]) -> DataFrame:
     """`(user_id, depth)`: how many of the steps a user took in order, each strictly after the one before."""
 
-    def next_time(step: str, is_first: bool) -> Column:
-        in_order = F.lit(True) if is_first else F.col("ts") > F.col("reached_at")
-        return F.min(F.when((F.col("action_name") == step) & in_order, F.col("ts")))
-
-    deeper = F.col("depth") + F.col("reached_at").isNotNull().cast("int")
+    def follows_previous(number: int) -> Column:
+        return (F.col("action_name") == steps[number]) & (F.col("ts") > F.col("reached_at") if number else True)
 
     def by_windows(taken: DataFrame) -> DataFrame:
         progress = taken.withColumn("depth", F.lit(0))
-        for number, step in enumerate(steps):
-            reached_at = next_time(step, number == 0).over(Window.partitionBy("user_id"))
+        for number in range(len(steps)):
+            reached_at = F.min(F.when(follows_previous(number), F.col("ts"))).over(Window.partitionBy("user_id"))
+            deeper = F.col("depth") + F.col("reached_at").isNotNull().cast("int")
             progress = progress.withColumn("reached_at", reached_at).withColumn("depth", deeper)
-        return progress.groupBy("user_id").agg(F.max("depth").alias("depth"))
+        return progress.where(F.col("depth") > 0).groupBy("user_id").agg(F.max("depth").alias("depth"))
 
     def by_aggregates(taken: DataFrame) -> DataFrame:
-        # The progress has one row per hot user, so it can be broadcast and their actions never shuffled.
-        progress = taken.select("user_id", F.lit(0).alias("depth")).distinct()
-        for number, step in enumerate(steps):
-            progress = (
-                taken.join(F.broadcast(progress), "user_id")
-                .groupBy("user_id", "depth")
-                .agg(next_time(step, number == 0).alias("reached_at"))
-                .withColumn("depth", deeper)
+        # Each step reads only its own actions, and joins them to one row per hot user.
+        taken, reached = materialize(taken, partition_by=["action_name"]), []
+        for number in range(len(steps)):
+            candidates = taken.join(F.broadcast(reached[-1]), "user_id") if number else taken
+            reached.append(
+                candidates.where(follows_previous(number)).groupBy("user_id").agg(F.min("ts").alias("reached_at"))
             )
-        return progress.select("user_id", "depth")
+        return reduce(DataFrame.union, reached).groupBy("user_id").agg(F.count("*").cast("int").alias("depth"))
 
     taken = named_actions(actions).where(F.col("action_name").isin(list(steps)))
     hot = HotKeys.find(actions.where(F.col("user_id").isNotNull()), "user_id")
-    return hot.route(taken, ordinary=by_windows, hot=by_aggregates).where(F.col("depth") > 0)
+    return hot.route(taken, ordinary=by_windows, hot=by_aggregates)
 
 
 def usage_funnel(

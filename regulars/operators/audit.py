@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regulars.functions.times import epoch_seconds
@@ -46,9 +46,20 @@ def audit_users(users: DataFrame) -> DataFrame:
 
 
 def audit_sessions(users: DataFrame, sessions: DataFrame) -> DataFrame:
-    distinct_rows = sessions.groupBy("user_id", "ts", "visited").agg(F.count("*").alias("copies"))
     accounts = users.select("user_id", "creation_time", F.lit(True).alias("has_account"))
-    joined = HotKeys.find(sessions, "user_id").join(distinct_rows, accounts, "left")
+    hot = HotKeys.find(sessions, "user_id")
+
+    def by_sorting(rows: DataFrame) -> DataFrame:
+        # The shuffle and the sort that bring copies together also serve the join.
+        in_order = Window.partitionBy("user_id").orderBy("ts", "visited")
+        same_ts, same_visited = (F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in ("ts", "visited"))
+        counted = rows.withColumns({"copies": F.lit(1), "repeats": (same_ts & same_visited).cast("int")})
+        return counted.join(accounts, "user_id", "left")
+
+    def by_counting(rows: DataFrame) -> DataFrame:
+        counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"), (F.count("*") - 1).alias("repeats"))
+        return counted.join(hot.broadcast(accounts), "user_id", "left")
+
     flaws = {
         "null_user": F.col("user_id").isNull(),
         "unknown_user": F.col("user_id").isNotNull() & F.col("has_account").isNull(),
@@ -56,8 +67,8 @@ def audit_sessions(users: DataFrame, sessions: DataFrame) -> DataFrame:
         "before_signup": F.col("ts") < F.col("creation_time"),
     }
     failures = {name: total(F.when(flaw, F.col("copies"))) for name, flaw in flaws.items()}
-    failures["repeated_row"] = total(F.col("copies") - 1)
-    return _report(joined, "engagement", failures, total("copies"))
+    failures["repeated_row"] = total("repeats")
+    return _report(hot.route(sessions, by_sorting, by_counting), "engagement", failures, total("copies"))
 
 
 def input_audit(users: DataFrame, sessions: DataFrame) -> DataFrame:

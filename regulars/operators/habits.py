@@ -4,7 +4,6 @@ import sys
 from functools import partial
 
 import numpy as np
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +15,12 @@ from regulars.operators.sessions import only_visits
 # Executors run the logic below without having this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Periods = dict[str, np.ndarray]
+Arrays = dict[str, np.ndarray]
 
 
-def _extend_periods(
-    length: np.timedelta64, visits: pd.DataFrame, current: Periods | None
-) -> tuple[Periods, Periods]:
+def _extend_periods(length: np.timedelta64, visits: Arrays, current: Arrays | None) -> tuple[Arrays, Arrays]:
     """The periods that these visits close, and the one that is still open after them."""
-    times, counts = visits["ts"].to_numpy(), visits["n_sessions"].to_numpy()
+    times, counts = visits["ts"], visits["n_sessions"]
     first_number = 1
     if current:
         # The open period goes in front as its first and last visit.
@@ -58,11 +55,12 @@ def visit_periods(sessions: DataFrame, hours: int = 24, piece_rows: int = PIECE_
         "period_no int, start_ts timestamp_ntz, end_ts timestamp_ntz, n_sessions long",
         condense=lambda visits: visits.groupBy("user_id", "ts").agg(F.sum("n_sessions").alias("n_sessions")),
         piece_rows=piece_rows,
+        as_arrays=True,
     )
 
 
-def _longest_streak(sessions: pd.DataFrame) -> int:
-    days = np.unique(sessions["ts"].to_numpy()[sessions["is_visit"].to_numpy()].astype("datetime64[D]"))
+def _longest_streak(sessions: Arrays) -> int:
+    days = np.unique(sessions["ts"][sessions["is_visit"]].astype("datetime64[D]"))
     # Within a run of consecutive dates, a date minus its position is constant.
     runs = days.astype(np.int64) - np.arange(len(days))
     return int(np.bincount(runs - runs[0]).max()) if len(days) else 0
@@ -78,4 +76,4 @@ def longest_streaks(sessions: DataFrame) -> DataFrame:
 
     is_visit = F.coalesce(F.col("visited") > 0, F.lit(False))
     rows = sessions.select("user_id", "ts", is_visit.alias("is_visit"))
-    return reduce_sessions(rows, _longest_streak, "longest_streak", "int", condense=one_row_per_day)
+    return reduce_sessions(rows, _longest_streak, "longest_streak", "int", condense=one_row_per_day, as_arrays=True)

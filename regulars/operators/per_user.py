@@ -10,6 +10,7 @@ import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -41,18 +42,18 @@ class Stepwise:
     finish: `state -> the rest of the output`, or for a reduction the user's value.
     """
 
-    step: Callable[[pd.DataFrame, Any], tuple[Table, Any]]
+    step: Callable[[Table, Any], tuple[Table, Any]]
     finish: Callable[[Any], Any]
 
 
-def _as_stepwise(logic: Stepwise | Callable[[pd.DataFrame], Any]) -> Stepwise:
+def _as_stepwise(logic: Stepwise | Callable[[Table], Any]) -> Stepwise:
     if isinstance(logic, Stepwise):
         return logic
 
-    def whole_history(sessions: pd.DataFrame, state: Any) -> tuple[Table, Any]:
+    def whole_history(sessions: Table, state: Any) -> tuple[Table, Any]:
         if state is not None:
             raise ValueError(
-                f"user {sessions['user_id'].iloc[0]} has too many sessions for one task; "
+                f"user {sessions['user_id'].min()} has too many sessions for one task; "
                 "pass `condense`, or write the logic as Stepwise"
             )
         return None, [logic(sessions)]
@@ -89,26 +90,39 @@ def _whole_users(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(pending, ignore_index=True)
 
 
+def _cut(sessions: pd.DataFrame, starts: Sequence[int], as_arrays: bool) -> Iterator[Table]:
+    """The rows from each start up to the next, in the form in which the logic wants them."""
+    arrays = {name: column.to_numpy() for name, column in sessions.items()}
+    for start, end in pairwise([*starts, len(sessions)]):
+        yield {name: values[start:end] for name, values in arrays.items()} if as_arrays else sessions.iloc[start:end]
+
+
 def _run_partition(
-    logic: Stepwise, names: Sequence[str], batches: Iterator[pd.DataFrame]
+    logic: Stepwise, names: Sequence[str], as_arrays: bool, batches: Iterator[pd.DataFrame]
 ) -> Iterator[pd.DataFrame]:
     for sessions in _whole_users(batches):
         users, starts = np.unique(sessions["user_id"].to_numpy(), return_index=True)
         outputs = []
-        for user, start, end in zip(users, starts, [*starts[1:], len(sessions)]):
-            finished, state = logic.step(sessions.iloc[start:end], None)
+        for user, history in zip(users, _cut(sessions, starts, as_arrays)):
+            finished, state = logic.step(history, None)
             outputs += [(user, finished), (user, logic.finish(state))]
         yield _stack(outputs, names)
 
 
 def _run_piece(
-    logic: Stepwise, names: Sequence[str], piece_rows: int, sessions: pd.DataFrame, carried: pd.DataFrame
+    logic: Stepwise,
+    names: Sequence[str],
+    as_arrays: bool,
+    piece_rows: int,
+    sessions: pd.DataFrame,
+    carried: pd.DataFrame,
 ) -> pd.DataFrame:
     """One piece of one user. A full piece hands its state on, as a row of its own; a short one is the last."""
     user = (sessions if len(sessions) else carried)["user_id"].iloc[0]
     finished, state = None, pickle.loads(carried["_state"].iloc[0]) if len(carried) else None
     if len(sessions):
-        finished, state = logic.step(sessions.sort_values("seq").drop(columns="seq"), state)
+        (piece,) = _cut(sessions.sort_values("seq").drop(columns="seq"), [0], as_arrays)
+        finished, state = logic.step(piece, state)
     if len(sessions) < piece_rows:
         return _stack([(user, finished), (user, logic.finish(state))], names).assign(_state=None)
     output = _stack([(user, finished)], names).astype(object).assign(_state=None)
@@ -118,15 +132,17 @@ def _run_piece(
 
 def map_sessions(
     sessions: DataFrame,
-    logic: Stepwise | Callable[[pd.DataFrame], Table],
+    logic: Stepwise | Callable[[Table], Table],
     schema: StructType | str,
     condense: Transform | None = None,
     piece_rows: int = PIECE_ROWS,
+    as_arrays: bool = False,
 ) -> DataFrame:
     """Apply table-to-table logic to each user's sessions, sorted by `ts`; `user_id` is added to its output.
 
     The logic returns a pandas DataFrame or a mapping of columns that fit `schema`. `condense` may shrink the
     sessions of very busy users with a Spark aggregate first, in a way that leaves the logic's answer as it is.
+    With `as_arrays`, the logic gets a dict of NumPy arrays, which costs far less per user than a DataFrame.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     logic, names = _as_stepwise(logic), schema.names
@@ -134,12 +150,12 @@ def map_sessions(
 
     def in_one_piece(rows: DataFrame) -> DataFrame:
         ordered = rows.repartition("user_id").sortWithinPartitions("user_id", "ts")
-        return ordered.mapInPandas(lambda batches: _run_partition(logic, names, batches), output)
+        return ordered.mapInPandas(lambda batches: _run_partition(logic, names, as_arrays, batches), output)
 
     def piece_by_piece(rows: DataFrame) -> DataFrame:
         rows = condense(rows) if condense else rows
         numbered = number_rows_in_slices(rows, ["user_id"], ["ts"], hour_number("ts")).drop("previous")
-        run_piece, outputs = partial(_run_piece, logic, names, piece_rows), []
+        run_piece, outputs = partial(_run_piece, logic, names, as_arrays, piece_rows), []
         with Scratch(rows.sparkSession) as scratch:
             pieces, longest = scratch.store_measured(
                 numbered.withColumn("_piece", F.floor((F.col("seq") - 1) / piece_rows)),
@@ -167,14 +183,15 @@ def map_sessions(
 
 def reduce_sessions(
     sessions: DataFrame,
-    logic: Stepwise | Callable[[pd.DataFrame], Any],
+    logic: Stepwise | Callable[[Table], Any],
     name: str,
     result_type: DataType | str,
     condense: Transform | None = None,
     piece_rows: int = PIECE_ROWS,
+    as_arrays: bool = False,
 ) -> DataFrame:
     """Apply table-to-value logic to each user's sessions, sorted by `ts`, giving `(user_id, <name>)`."""
     logic = _as_stepwise(logic)
     as_one_row = Stepwise(logic.step, lambda state: {name: [logic.finish(state)]})
     result_type = DataType.fromDDL(result_type) if isinstance(result_type, str) else result_type
-    return map_sessions(sessions, as_one_row, StructType([StructField(name, result_type)]), condense, piece_rows)
+    return map_sessions(sessions, as_one_row, StructType().add(name, result_type), condense, piece_rows, as_arrays)

@@ -100,20 +100,21 @@ def feature_correlations(segmented: DataFrame) -> DataFrame:
     """Pearson's correlation for each pair among the features and `label`; null where either is constant."""
     labelled = segmented.withColumn("label", F.col("adopted").cast("int"))
     variables = sorted([*feature_columns(segmented), "label"], key=str.encode)
-    spread = {
-        name: F.when(F.min(named(name)) < F.max(named(name)), F.stddev_pop(named(name))) for name in variables
-    }
-
-    def pair(a: str, b: str) -> Column:
-        correlation = F.try_divide(F.covar_pop(named(a), named(b)), spread[a] * spread[b])
-        return F.struct(
-            F.lit(a).alias("feature_a"),
-            F.lit(b).alias("feature_b"),
-            F.round(correlation, 9).alias("correlation"),
-        )
-
-    pairs = F.array(*(pair(a, b) for a, b in combinations(variables, 2)))
-    return labelled.agg(pairs.alias("pairs")).select(F.inline("pairs"))
+    pairs = list(combinations(range(len(variables)), 2))
+    # A row per user and pair keeps the aggregate narrow; one with a column per pair is too large to compile.
+    values = labelled.select(F.array(*(named(name).cast("double") for name in variables)).alias("values"))
+    a, b = (F.col("values")[F.lit(list(places))[F.col("pair")]] for places in zip(*pairs))
+    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    correlations = (
+        values.withColumn("pair", F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))))
+        .select("pair", a.alias("a"), b.alias("b"))
+        .groupBy("pair")
+        .agg(F.when(varies, F.round(correlation, 9)).alias("correlation"))
+    )
+    names = [(pair, variables[first], variables[second]) for pair, (first, second) in enumerate(pairs)]
+    every_pair = small_table(segmented.sparkSession, names, "pair int, feature_a string, feature_b string")
+    return every_pair.join(F.broadcast(correlations), "pair", "left").drop("pair")
 
 
 def _value_histogram(segmented: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -97,16 +97,17 @@ def session_gaps(sessions: DataFrame) -> DataFrame:
     )
 
 
-def visit_gaps(sessions: DataFrame, hot: HotKeys) -> DataFrame:
-    """`(user_id, gap_hours)`: the uncut hours between each user's consecutive distinct visit times."""
+def visit_gaps(sessions: DataFrame, per_user: DataFrame) -> DataFrame:
+    """The uncut `gap_hours` between consecutive distinct visit times, each with its user's row of `per_user`."""
 
     def with_previous(times: DataFrame, slices: Column | None = None) -> DataFrame:
         return over_earlier_rows(times, ["user_id"], ["ts"], {"previous": running_max("ts")}, slices)
 
+    hot = HotKeys.find(with_user(sessions), "user_id")
     paired = hot.route(
         only_visits(sessions).select("user_id", "ts"),
-        ordinary=with_previous,
-        hot=lambda times: with_previous(times.distinct(), hour_number("ts")),
+        ordinary=lambda times: with_previous(times).join(per_user, "user_id"),
+        hot=lambda times: with_previous(times.distinct(), hour_number("ts")).join(hot.broadcast(per_user), "user_id"),
     )
     gap_hours = seconds_between("previous", "ts").cast("double") / SECONDS_PER_HOUR
-    return paired.where(F.col("previous") < F.col("ts")).select("user_id", gap_hours.alias("gap_hours"))
+    return paired.where(F.col("previous") < F.col("ts")).select(*per_user.columns, gap_hours.alias("gap_hours"))

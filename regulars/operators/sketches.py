@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regulars.functions.times import day_of, week_start
+from regulars.functions.values import total
 from regulars.operators.cohorts import user_activity
 from regulars.operators.rule import AdoptionRule
 from regulars.operators.sessions import only_visits, visit_gaps, with_user
-from regulars.operators.skew import HotKeys
 
-# Summaries are merged in groups of this many scan tasks first, so that no task receives all of them.
-_TASKS_PER_MERGE = 1000
+# The sketches of this many scan tasks are merged into one, so that no task receives all of them.
+_TASKS_PER_SKETCH = 1000
 
 
 def daily_user_sketches(sessions: DataFrame, precision: int = 14) -> DataFrame:
@@ -55,11 +55,10 @@ def gap_quantiles(
     accuracy: int = 2000,
 ) -> DataFrame:
     """Percentiles of the hours between visits in each cohort, off by at most 1/accuracy in rank."""
-    hot = HotKeys.find(with_user(sessions), "user_id")
     segments = user_activity(sessions, rule).select("user_id", "segment")
     estimates = F.percentile_approx("gap_hours", [percentile / 100 for percentile in percentiles], accuracy)
     return (
-        hot.join(visit_gaps(sessions, hot), segments)
+        visit_gaps(sessions, segments)
         .groupBy("segment")
         .agg(F.count("*").alias("n_gaps"), estimates.alias("gap_hours"))
         .withColumn("percentile", F.lit(list(percentiles)))
@@ -71,22 +70,22 @@ def gap_quantiles(
 def heavy_users(sessions: DataFrame, one_in: int = 1000) -> DataFrame:
     """Every user with at least one in `one_in` sessions, and none with less than half that share.
 
-    A frequent-items sketch that tracks 15 * `one_in` users is off by less than a quarter of the share, so
-    the cut lies at three quarters of it. Only sketches are shuffled, however many users there are.
+    Each part of the log gets a frequent-items sketch, so only sketches are shuffled, however many users
+    there are. At these sizes, what a part miscounts or leaves out of a user is under a quarter of the share;
+    the cut therefore lies at three quarters of it.
     """
-    tracked = F.lit(15 * one_in)
-
-    def sketch(step: str, *arguments: Column | str) -> Column:
-        return F.call_function(f"approx_top_k_{step}", *arguments)
-
-    return (
+    busiest = F.call_function("approx_top_k", F.col("user_id"), F.lit(10 * one_in), F.lit(30 * one_in))
+    parts, log = Scratch(sessions.sparkSession).store_measured(
         with_user(sessions)
-        .withColumn("merge_group", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
-        .groupBy("merge_group")
-        .agg(F.count("*").alias("n_sessions"), sketch("accumulate", "user_id", tracked).alias("users"))
-        .agg(F.sum("n_sessions").alias("total_sessions"), sketch("combine", "users", tracked).alias("users"))
-        .where(F.col("total_sessions") > 0)
-        .select("total_sessions", F.inline(sketch("estimate", "users", F.lit(2 * one_in))))
-        .where(4 * one_in * F.col("count") >= 3 * F.col("total_sessions"))
-        .select(F.col("item").alias("user_id"), F.col("count").alias("approx_sessions"), "total_sessions")
+        .withColumn("part", F.floor(F.spark_partition_id() / _TASKS_PER_SKETCH))
+        .groupBy("part")
+        .agg(F.count("*").alias("n_sessions"), busiest.alias("busiest")),
+        n_sessions=total("n_sessions"),
+    )
+    return (
+        parts.select(F.inline("busiest").alias("user_id", "n_sessions"))
+        .groupBy("user_id")
+        .agg(F.sum("n_sessions").alias("approx_sessions"))
+        .withColumn("total_sessions", F.lit(log["n_sessions"]).cast("long"))
+        .where(4 * one_in * F.col("approx_sessions") >= 3 * F.col("total_sessions"))
     )

@@ -73,6 +73,10 @@ class HotKeys:
             return ordinary(rows)
         return ordinary(self._match(rows, "left_anti")).unionByName(hot(self._match(rows, "left_semi")))
 
+    def broadcast(self, lookup: DataFrame) -> DataFrame:
+        """The hot keys' rows of a table that has at most one per key, which are few enough to broadcast."""
+        return F.broadcast(self._match(lookup, "left_semi"))
+
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the key columns; a hot key's rows are salted and its lookup row is copied to each salt.
 

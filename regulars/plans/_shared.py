@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regulars.models.classifiers import AdoptionModel, Forest
 from regulars.models.training import training_data
-from regulars.operators.cohorts import segmented_users
+from regulars.operators.cohorts import adoption_scores
 from regulars.operators.features import user_features
 from regulars.operators.profiles import segment_profile
 from regulars.operators.rule import AdoptionRule
@@ -23,9 +23,11 @@ def run_folder(spark: SparkSession, output: str | None, run_id: str | None) -> s
 def publish_cohort_tables(users: DataFrame, sessions: DataFrame, rule: AdoptionRule, folder: str) -> DataFrame:
     """Write whichever of `features`, `cohorts` and `profile` the folder lacks, and return the cohorts."""
     spark = users.sparkSession
-    publish_once(spark, f"{folder}/features", lambda: user_features(users, sessions))
-    segmented = segmented_users(users, sessions, rule).orderBy("segment", "user_id")
-    cohorts = publish_once(spark, f"{folder}/cohorts", lambda: segmented, segmented.schema, ["segment"])
+    features = publish_once(spark, f"{folder}/features", lambda: user_features(users, sessions))
+    segmented = features.join(adoption_scores(sessions, rule, features).drop("visit_days"), "user_id")
+    cohorts = publish_once(
+        spark, f"{folder}/cohorts", lambda: segmented, segmented.schema, partition_by=["segment"], order_by=["user_id"]
+    )
     publish_once(spark, f"{folder}/profile", lambda: segment_profile(cohorts))
     return cohorts
 

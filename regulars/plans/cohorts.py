@@ -38,8 +38,7 @@ def segmented_users(
 ) -> DataFrame:
     """Write features, label and segment, with each cohort in a folder of its own and in user order."""
     segmented = operators.segmented_users(*read_history(spark, data_dir), rule, cohorts)
-    path = f"{output_folder(spark, output)}/cohorts"
-    return publish(segmented.orderBy("segment", "user_id"), path, partition_by=["segment"])
+    return publish(segmented, f"{output_folder(spark, output)}/cohorts", partition_by=["segment"], order_by=["user_id"])
 
 
 def adoption_dates(spark: SparkSession, data_dir: str, *, rule: AdoptionRule = AdoptionRule()) -> DataFrame:

@@ -64,7 +64,7 @@ def _parse_history(spark: SparkSession, data_dir: str, folder: str) -> tuple[Dat
 
     def accepted(name: str) -> DataFrame:
         path, schema = f"{folder}/{name}_lines", parsed_schema(DECLARED_SCHEMAS[name])
-        return accepted_rows(publish_once(spark, path, lambda: catalog().parse(name), schema, ["outcome"]))
+        return accepted_rows(publish_once(spark, path, lambda: catalog().parse(name), schema, partition_by=["outcome"]))
 
     return latest_per_key(accepted("users"), "user_id"), accepted("engagement").drop("file_path", "line_no")
 

@@ -10,6 +10,7 @@ from regulars.operators.cohorts import segmented_users
 from regulars.operators.features import USAGE_FEATURES
 from regulars.operators.rule import ADOPTED, SPORADIC, AdoptionRule
 from regulars.operators.sessions import with_user
+from regulars.session import shuffle_partitions
 from regulars.sources.batch_table import BatchTable
 from regulars.sources.storage import output_folder, publish
 from regulars.sources.tables import read_history, read_table
@@ -26,7 +27,7 @@ def training_set(
 ) -> DataFrame:
     """Write ids, labels and features of the chosen cohorts in user order, less the chosen features."""
     table = training.training_table(segmented_users(*read_history(spark, data_dir), rule), cohorts, drop_features)
-    return publish(table.orderBy("user_id"), f"{output_folder(spark, output)}/training_set")
+    return publish(table, f"{output_folder(spark, output)}/training_set", order_by=["user_id"])
 
 
 def class_weights(spark: SparkSession, data_dir: str, *, rule: AdoptionRule = AdoptionRule()) -> DataFrame:
@@ -54,5 +55,6 @@ def search_report(spark: SparkSession, data_dir: str, output: str | None = None,
     path = f"{output_folder(spark, output)}/reports"
     reports = BatchTable(spark, path, best.schema, key=["run_id"], partition_by=["run_id"])
     rewritten = reports.lookup(logged.select("run_id").distinct())
-    reports.commit(best, remove=rewritten)
+    # The reports are tiny but many, so one task would spend its time creating folders.
+    reports.commit(best.repartition(shuffle_partitions(spark), "run_id"), remove=rewritten)
     return reports.read()

@@ -82,26 +82,28 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).to(schema.toNullable())
 
 
-def publish(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a new Parquet table, all or nothing, and return it as read back."""
-    with staged(table.sparkSession, path) as staging:
-        table.write.partitionBy(*partition_by).parquet(staging)
-    return read_parquet(table.sparkSession, path, table.schema)
+def publish(table: DataFrame, path: str, partition_by: Sequence[str] = (), order_by: Sequence[str] = ()) -> DataFrame:
+    """Write a new Parquet table, all or nothing, and return it as read back.
+
+    With `order_by`, the files of each partition, taken by name, hold its rows in that order.
+    """
+    spark = table.sparkSession
+    with staged(spark, path) as staging, Scratch(spark) as scratch:
+        # A global sort samples its input first, and so would compute an unstored table twice.
+        rows = scratch.store(table).orderBy(*partition_by, *order_by) if order_by else table
+        rows.write.partitionBy(*partition_by).parquet(staging)
+    return read_parquet(spark, path, table.schema)
 
 
 def publish_once(
-    spark: SparkSession,
-    path: str,
-    build: Callable[[], DataFrame],
-    schema: StructType | None = None,
-    partition_by: Sequence[str] = (),
+    spark: SparkSession, path: str, build: Callable[[], DataFrame], schema: StructType | None = None, **layout
 ) -> DataFrame:
-    """The table at `path`, built and published first unless an earlier run has finished it.
+    """The table at `path`, built and published in the given layout unless an earlier run has finished it.
 
     A partitioned table that may be empty needs its `schema`, since it then has no file to tell it.
     """
     if not exists(spark, path):
-        return publish(build(), path, partition_by)
+        return publish(build(), path, **layout)
     return read_parquet(spark, path, schema) if schema else spark.read.parquet(path)
 
 

@@ -10,16 +10,13 @@ from regulars.streaming.job import StreamJob
 
 
 def in_batches(table: DataFrame, n_batches: int = 2) -> list[DataFrame]:
-    """All rows of a table in batches of similar size, by rising values of its first column."""
-    if n_batches < 2:
-        return [table]
-    order = table.schema[0]
-    shares = [number / n_batches for number in range(1, n_batches)]
-    cuts = table.agg(F.percentile_approx(order.name, shares, 100).cast("array<string>")).first()[0]
-    beyond = [
-        F.coalesce(F.col(order.name) > F.lit(cut).cast(order.dataType), F.lit(False))
-        for cut in cuts or [None] * len(shares)
-    ]
+    """All rows of a table, in batches that cover equal, rising ranges of its first column: an id or a time."""
+    order, data_type = table.dtypes[0]
+    low, high = F.min(order), F.max(order)
+    ends = [(low + F.try_subtract(high, low) * (number / n_batches)).cast(data_type) for number in range(1, n_batches)]
+    # As text, a time comes back without passing through any time zone.
+    cuts = table.agg(*(end.cast("string") for end in ends)).collect()[0] if ends else []
+    beyond = [(F.col(order) > F.lit(cut).cast(data_type)).eqNullSafe(True) for cut in cuts]
     return [table.where(start & ~end) for start, end in pairwise([F.lit(True), *beyond, F.lit(False)])]
 
 
