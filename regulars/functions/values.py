@@ -1,6 +1,7 @@
 """Flags, totals, ratios and text clean-up."""
 
 import string
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,17 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def distinct_names(names: Iterable[str], reserved: Iterable[str] = ()) -> list[str]:
+    """Column names from data, with underscores added where Spark, which ignores case, would confuse them."""
+    result, taken = [], {"", *reserved}
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        result.append(name)
+        taken.add(name.lower())
+    return result
+
+
 def is_set(value: Column | str) -> Column:
     """False for null and 0, which both stand for "none" in id and epoch columns."""
     return F.zeroifnull(value) != 0

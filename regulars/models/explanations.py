@@ -7,80 +7,85 @@ share at the roots.
 """
 
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regulars.functions.values import named
+from regulars.functions.values import named, ratio
 from regulars.models.classifiers import AdoptionModel
 from regulars.operators.skew import join_small
 
 # Executors run `_credit_leaves` without having this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The leaves are smaller than the forest that every task gets anyway, and spare a shuffle of a row per user and tree.
+_MAX_BROADCAST_BYTES = 500_000_000
 
-def _credit_leaves(nodes: pd.DataFrame, n_features: int) -> pd.DataFrame:
+
+def _credit_leaves(nodes: pd.DataFrame, columns: Sequence[str]) -> pd.DataFrame:
     """One tree's leaves, left to right, with the credits of the path to each. Node ids are in preorder."""
     nodes = nodes.sort_values("id")
-    share, credits = nodes["share"].to_numpy(), np.zeros((len(nodes), n_features))
+    share, credits = nodes["share"].to_numpy(), np.zeros((len(nodes), len(columns)))
     is_leaf = nodes["leftChild"].to_numpy() < 0
     for split in nodes[~is_leaf].itertuples():
         for child in (split.leftChild, split.rightChild):
             credits[child] = credits[split.id]
             credits[child, split.featureIndex] += share[child] - share[split.id]
-    leaves = pd.DataFrame(credits[is_leaf]).add_prefix("credit_")
+    leaves = pd.DataFrame(credits[is_leaf], columns=columns)
     return leaves.assign(tree=nodes["tree"].iloc[0], leaf=np.arange(len(leaves)), baseline=share[0])
 
 
-def explain_predictions(rows: DataFrame, model_path: str) -> DataFrame:
-    """Per user and feature of a saved forest: the `value`, its `contribution`, and what they add up to.
-
-    `probability` is `baseline` plus the user's contributions. `main_obstacle` marks the feature that holds
-    the user back most, if any does.
-    """
-    spark = rows.sparkSession
-    model = AdoptionModel.load(spark, model_path)
-    features, (assembler, forest) = model.features, model.pipeline.stages
-    credits = [f"credit_{at}" for at in range(len(features))]
-
+def _leaf_credits(nodes: DataFrame, credits: Sequence[str]) -> DataFrame:
+    """`(tree, leaf, baseline)` and a credit per feature, from the node table of a saved forest."""
     weights = F.col("nodeData.impurityStats")
-    leaves = (
-        spark.read.parquet(f"{model_path}/stages/1_{forest.uid}/data")
-        .select(
+    return (
+        nodes.select(
             F.col("treeID").alias("tree"),
             *(f"nodeData.{name}" for name in ("id", "leftChild", "rightChild", "split.featureIndex")),
-            F.try_divide(weights[1], weights[0] + weights[1]).alias("share"),
+            ratio(weights[1], weights[0] + weights[1]).alias("share"),
         )
         .groupBy("tree")
         .applyInPandas(
-            lambda nodes: _credit_leaves(nodes, len(credits)),
+            lambda tree: _credit_leaves(tree, credits),
             "tree int, leaf int, baseline double, " + ", ".join(f"{name} double" for name in credits),
         )
     )
-    values = [named(name).cast("double").alias(f"value_{at}") for at, name in enumerate(features)]
-    reached = (
-        forest.transform(assembler.transform(rows), {forest.leafCol: "leaves"})
-        .select("user_id", *values, F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
-        .withColumn("leaf", F.col("leaf").cast("int"))
+
+
+def explain_predictions(rows: DataFrame, model_path: str) -> DataFrame:
+    """Per user and feature of a saved forest: the `value`, its `contribution`, and what they add up to.
+
+    `probability` is `baseline` plus the user's contributions. `main_obstacle` marks the feature that holds
+    the user back most, if any does.
+    """
+    model = AdoptionModel.load(rows.sparkSession, model_path)
+    assembler, forest = model.pipeline.stages
+    credits = {f"credit_{at}": feature for at, feature in enumerate(model.features)}
+    leaves = _leaf_credits(rows.sparkSession.read.parquet(f"{model_path}/stages/1_{forest.uid}/data"), list(credits))
+    leaf_per_tree = vector_to_array("leaves").cast("array<int>")
+    reached = forest.transform(assembler.transform(rows), {forest.leafCol: "leaves"}).select(
+        "user_id", F.posexplode(leaf_per_tree).alias("tree", "leaf")
     )
-    parts = F.array(
-        *(
-            F.struct(F.col(credit).alias("contribution"), F.lit(name).alias("feature"), F.col(f"value_{at}").alias("value"))
-            for at, (name, credit) in enumerate(zip(features, credits))
-        )
+    per_user = (
+        join_small(reached, leaves, ["tree", "leaf"], max_bytes=_MAX_BROADCAST_BYTES)
+        .groupBy("user_id")
+        .agg(*(F.avg(name).alias(name) for name in ("baseline", *credits)))
     )
-    main_obstacle = (F.col("feature") == F.col("lowest.feature")) & (F.col("contribution") < 0)
+
+    def part(credit: str, feature: str) -> Column:
+        value = named(feature).cast("double").alias("value")
+        return F.struct(F.col(credit).alias("contribution"), F.lit(feature).alias("feature"), value)
+
+    parts = F.array(*(part(credit, feature) for credit, feature in credits.items()))
     return (
-        join_small(reached, leaves, ["tree", "leaf"])
-        .groupBy("user_id", *(f"value_{at}" for at in range(len(features))))
-        .agg(*(F.avg(name).alias(name) for name in ("baseline", *credits)))
+        rows.join(per_user, "user_id")
         .withColumns({"probability": sum(map(F.col, credits), F.col("baseline")), "lowest": F.array_min(parts)})
         .select("user_id", "baseline", "probability", "lowest", F.inline(parts))
-        .select(
-            "user_id", "feature", "value", "contribution", main_obstacle.alias("main_obstacle"), "baseline", "probability"
-        )
+        .withColumn("main_obstacle", (F.col("feature") == F.col("lowest.feature")) & (F.col("contribution") < 0))
+        .select("user_id", "feature", "value", "contribution", "main_obstacle", "baseline", "probability")
     )

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regulars.functions.values import named
+from regulars.functions.values import distinct_names, named
 from regulars.operators.columns import require_known
 from regulars.operators.running import over_earlier_rows, running_sum
 from regulars.operators.skew import repeat_rows
@@ -30,15 +30,7 @@ def _few_categories(table: DataFrame, column: str, at_most: int) -> list[str] |
 
 
 def flag_names(column: str, categories: Sequence[str]) -> list[str]:
-    """`<column>_<category>`, plus underscores where Spark, ignoring case, would confuse two names."""
-    names, taken = [], set()
-    for category in categories:
-        name = f"{column}_{category}"
-        while name.lower() in taken:
-            name += "_"
-        names.append(name)
-        taken.add(name.lower())
-    return names
+    return distinct_names(f"{column}_{category}" for category in categories)
 
 
 def one_hot(

@@ -91,6 +91,16 @@ def threshold_scores(rows: DataFrame, score: str, positive: Column) -> DataFrame
     )
 
 
+def calibration(predictions: DataFrame, n_bins: int = 10) -> DataFrame:
+    """Per equal range of `probability` that has a user: its start, the mean probability and the share of label 1."""
+    start = F.least(F.floor(F.col("probability") * n_bins), F.lit(n_bins - 1)) / n_bins
+    return predictions.groupBy(start.alias("from_probability")).agg(
+        F.count("*").alias("n_users"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("adopted_share"),
+    )
+
+
 def score_predictions(predictions: DataFrame, metrics: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group of `(label, prediction, probability)` rows: `n_test`, the confusion counts and the metrics.
 

@@ -32,9 +32,9 @@ def publish_cohort_tables(users: DataFrame, sessions: DataFrame, rule: AdoptionR
     return cohorts
 
 
-def train_and_save(table: DataFrame, folder: str, forest: Forest, seed: int) -> str:
-    """Fit a forest on a whole training table and return the path under which it is saved."""
-    path = f"{folder}/model"
-    with training_data(table, seed=seed) as data:
-        AdoptionModel.fit(data, forest).save(table.sparkSession, path)
-    return path
+def train_and_save(table: DataFrame, path: str, forest: Forest, seed: int) -> AdoptionModel:
+    """Fit a forest on the labelled rows of a training table, and save it."""
+    with training_data(table.dropna(subset="label"), seed=seed) as data:
+        model = AdoptionModel.fit(data, forest)
+    model.save(table.sparkSession, path)
+    return model

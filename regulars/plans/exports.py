@@ -12,6 +12,7 @@ from regulars.operators.rule import AdoptionRule
 from regulars.plans._shared import publish_cohort_tables
 from regulars.sources.batch_table import BatchTable
 from regulars.sources.export_catalog import DECLARED_SCHEMAS, ExportCatalog
+from regulars.sources.export_folder import read_export_lines
 from regulars.sources.export_records import accepted_rows, latest_per_key, parsed_schema, rejected_lines
 from regulars.sources.storage import claim_folder, output_folder, publish, publish_once
 
@@ -26,6 +27,11 @@ def export_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return ExportCatalog.open(spark, data_dir).column_types()
 
 
+def inferred_export_table(spark: SparkSession, data_dir: str, *, name: str = "users") -> DataFrame:
+    """Read any table of the exports without a declared schema, with all its columns and inferred types."""
+    return ExportCatalog(read_export_lines(spark, data_dir), schemas={}).require(name)[name]
+
+
 def export_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every account or session line that loading rejects, with the reason, so it can be repaired."""
     catalog = ExportCatalog.open(spark, data_dir)

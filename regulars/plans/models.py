@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from regulars.models import clusters, explanations, validation
 from regulars.models.classifiers import AdoptionModel, Forest
 from regulars.models.training import TrainingData, labelled_accounts, training_data, training_table
+from regulars.operators import metrics
 from regulars.operators.cohorts import segmented_users
 from regulars.operators.early import EARLY_FEATURES, early_features
 from regulars.operators.features import BINARY_FEATURES, account_features
@@ -25,15 +26,25 @@ def _training_data(
 
 
 def predict_adoption(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, forest: Forest = Forest(), seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    model_path: str | None = None,
+    forest: Forest = Forest(),
+    seed: int = 0,
 ) -> DataFrame:
-    """Train and save a forest, then load it and write a prediction for every account."""
-    folder = output_folder(spark, output)
+    """Load a forest and write its prediction for every account.
+
+    Without the `model_path` of a saved forest, one is trained and saved first.
+    """
+    folder, accounts = output_folder(spark, output), labelled_accounts(*read_history(spark, data_dir))
     with Scratch(spark) as scratch:
-        accounts = scratch.store(labelled_accounts(*read_history(spark, data_dir)))
-        model = AdoptionModel.load(spark, train_and_save(accounts.dropna(subset="label"), folder, forest, seed))
-        predictions = model.predict(accounts).select("user_id", "label", "probability", "prediction")
-        return publish(predictions, f"{folder}/predictions")
+        if model_path is None:
+            model_path, accounts = f"{folder}/model", scratch.store(accounts)
+            train_and_save(accounts, model_path, forest, seed)
+        predictions = AdoptionModel.load(spark, model_path).predict(accounts)
+        return publish(predictions.select("user_id", "label", "probability", "prediction"), f"{folder}/predictions")
 
 
 def prediction_explanations(
@@ -51,7 +62,8 @@ def prediction_explanations(
     """
     accounts = materialize(labelled_accounts(*read_history(spark, data_dir)))
     if model_path is None:
-        model_path = train_and_save(accounts.dropna(subset="label"), output_folder(spark, output), forest, seed)
+        model_path = f"{output_folder(spark, output)}/model"
+        train_and_save(accounts, model_path, forest, seed)
     return explanations.explain_predictions(accounts, model_path)
 
 
@@ -71,9 +83,7 @@ def early_adoption_model(
     )
     is_older = F.col("signup_date") < train_before
     older = accounts.where(is_older).select("user_id", "label", *EARLY_FEATURES, *BINARY_FEATURES)
-    with training_data(older, seed=seed) as data:
-        model = AdoptionModel.fit(data, forest)
-    model.save(spark, f"{output_folder(spark, output)}/model")
+    model = train_and_save(older, f"{output_folder(spark, output)}/model", forest, seed)
     newer = model.predict(accounts.where(~is_older))
     return newer.select("user_id", "label", "early_visits", "probability", "prediction")
 
@@ -102,6 +112,21 @@ def cross_validated_predictions(
         return validation.cross_validated_predictions(data, forest)
 
 
+def cross_validated_scores(
+    spark: SparkSession, data_dir: str, *, forest: Forest = Forest(), seed: int = 0
+) -> DataFrame:
+    """Score a forest's held-out predictions with every metric, fold by fold, to choose one to tune for."""
+    predictions = cross_validated_predictions(spark, data_dir, forest=forest, seed=seed)
+    return metrics.score_predictions(predictions, metrics.METRICS, by=["fold"])
+
+
+def prediction_calibration(
+    spark: SparkSession, data_dir: str, *, n_bins: int = 10, forest: Forest = Forest(), seed: int = 0
+) -> DataFrame:
+    """Set held-out probabilities beside the share who really adopt, since balancing the classes inflates them."""
+    return metrics.calibration(cross_validated_predictions(spark, data_dir, forest=forest, seed=seed), n_bins)
+
+
 def permutation_importances(
     spark: SparkSession, data_dir: str, *, forest: Forest = Forest(), seed: int = 0
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from regulars.models.classifiers import Forest
 from regulars.models.training import training_table
 from regulars.operators.cohorts import segmented_users
 from regulars.plans._shared import train_and_save
-from regulars.sources.storage import output_folder
+from regulars.sources.storage import exists, output_folder
 from regulars.sources.tables import read_history, read_table
 from regulars.streaming.activation import SignupActivation
 from regulars.streaming.alerts import AdoptionEvents, InactivityAlerts
@@ -87,8 +87,9 @@ def stream_adoption_predictions(
 ) -> DataFrame:
     """Rescore accounts as their sessions arrive, with a saved model or else one trained on the history."""
     folder, history = output_folder(spark, output), read_history(spark, data_dir)
-    if model_path is None:
-        model_path = train_and_save(training_table(segmented_users(*history)), folder, forest, seed)
-    job = LivePredictions(spark, folder, model_path)
+    own_model = f"{folder}/model"
+    if model_path is None and not exists(spark, own_model):
+        train_and_save(training_table(segmented_users(*history)), own_model, forest, seed)
+    job = LivePredictions(spark, folder, model_path or own_model)
     job.features.load(*history)
     return replay(job, read_table(spark, data_dir, "engagement_feed"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from regulars.functions.csv_fields import DECIMAL, matches, parse_value
+from regulars.functions.values import distinct_names
 from regulars.operators.skew import lookup_join
 from regulars.sources import export_records as records
 from regulars.sources.export_folder import read_export_lines
@@ -121,7 +122,13 @@ class ExportCatalog(Mapping[str, DataFrame]):
         )
         if not 0 < len(columns) <= MAX_INFERRED_COLUMNS:
             raise ValueError(f"the files of {name} have no header, or over {MAX_INFERRED_COLUMNS} columns")
-        return StructType([StructField(row.name, _SPARK_TYPES.get(row.type, StringType())) for row in columns])
+        names = distinct_names((row.name for row in columns), reserved=records.parsed_schema(StructType()).names)
+        return StructType(
+            [
+                StructField(name, _SPARK_TYPES.get(row.type, StringType()), metadata={"header": row.name})
+                for name, row in zip(names, columns)
+            ]
+        )
 
     def files(self) -> DataFrame:
         """Each loaded file with its table, its header, and the data lines of the file and of the table."""

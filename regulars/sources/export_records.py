@@ -61,11 +61,12 @@ def parse_table(lines: DataFrame, name: str, schema: StructType, skip: DataFrame
 
     A line's `outcome` is "accepted", with the schema's columns, or "rejected", with its `line` and the first
     `reason` that applies: "layout", "missing_key" or "bad_value". `skip` lists `(file_path, line_no)` to
-    leave out.
+    leave out. A column whose header isn't its name gives the header in its metadata, under "header".
     """
     own_lines = lines_of_table(lines, name)
     other_names = F.slice("header", 2, F.size("header"))
-    places = [F.nullifzero(F.array_position(other_names, field.name)).cast("int") for field in schema[1:]]
+    wanted = [field.metadata.get("header", field.name) for field in schema[1:]]
+    places = [F.nullifzero(F.array_position(other_names, header)).cast("int") for header in wanted]
     layouts = headers(own_lines).select(
         "file_path", F.size("header").alias("width"), F.array(F.lit(0), *places).alias("places")
     )

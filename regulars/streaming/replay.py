@@ -1,5 +1,6 @@
 """Feeding stored tables to incremental and streaming jobs, for a first load or after an outage."""
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -9,22 +10,39 @@ from regulars.sources import storage
 from regulars.streaming.job import StreamJob
 
 
-def in_batches(table: DataFrame, n_batches: int = 2) -> list[DataFrame]:
-    """All rows of a table, in batches that cover equal, rising ranges of its first column: an id or a time."""
+def _measure(table: DataFrame, n_batches: int) -> dict:
+    """The row count, and the values of the first column at which to cut; as text, they are free of time zones."""
     order, data_type = table.dtypes[0]
     low, high = F.min(order), F.max(order)
-    ends = [(low + F.try_subtract(high, low) * (number / n_batches)).cast(data_type) for number in range(1, n_batches)]
-    # As text, a time comes back without passing through any time zone.
-    cuts = table.agg(*(end.cast("string") for end in ends)).collect()[0] if ends else []
+    ends = (low + F.try_subtract(high, low) * (number / n_batches) for number in range(1, n_batches))
+    n_rows, *cuts = table.agg(F.count("*"), *(end.cast(data_type).cast("string") for end in ends)).collect()[0]
+    return {"n_rows": n_rows, "cuts": cuts}
+
+
+def _cut(table: DataFrame, cuts: Sequence[str | None]) -> list[DataFrame]:
+    order, data_type = table.dtypes[0]
     beyond = [(F.col(order) > F.lit(cut).cast(data_type)).eqNullSafe(True) for cut in cuts]
     return [table.where(start & ~end) for start, end in pairwise([F.lit(True), *beyond, F.lit(False)])]
 
 
+def in_batches(table: DataFrame, n_batches: int = 2) -> list[DataFrame]:
+    """All rows of a table, in batches that cover equal, rising ranges of its first column: an id or a time."""
+    return _cut(table, _measure(table, n_batches)["cuts"])
+
+
 def replay(job: StreamJob, *tables: DataFrame, n_batches: int = 2) -> DataFrame:
-    """Deliver one table per input in batches, letting the job catch up from its checkpoint after each."""
-    inboxes = [f"{job.folder}/inbox-{number}" for number in range(len(tables))]
-    for number, deliveries in enumerate(zip(*(in_batches(table, n_batches) for table in tables))):
+    """Deliver one table per input in batches, letting the job catch up from its checkpoint after each.
+
+    A replay that was stopped goes on where it was, provided that the tables haven't grown in the meantime.
+    """
+    inboxes, batches = [f"{job.folder}/inbox-{number}" for number in range(len(tables))], []
+    for inbox, table in zip(inboxes, tables):
+        extent = _measure(table, n_batches)
+        storage.claim_folder(job.spark, inbox, extent)
+        batches.append(_cut(table, extent["cuts"]))
+    for number, deliveries in enumerate(zip(*batches)):
         for inbox, delivery in zip(inboxes, deliveries):
-            storage.publish(delivery, f"{inbox}/delivery-{number}")
+            if not storage.exists(job.spark, path := f"{inbox}/delivery-{number}"):
+                storage.publish(delivery, path)
         job.catch_up(*inboxes)
     return job.read()

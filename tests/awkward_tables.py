@@ -153,19 +153,23 @@ def export_files(rng: random.Random) -> dict[str, list[str]]:
     def text(value: object) -> str:
         return "" if value is None else f"{value:%Y-%m-%d %H:%M:%S}" if isinstance(value, datetime) else str(value)
 
-    sessions = [_session(rng) for _ in range(400)]
+    sessions = [list(map(text, _session(rng))) for _ in range(400)]
     return {
         "a_users.csv": _DAMAGED_USERS,
         "users.csv": [
             'org_id,plan,"creation_source",org_id,org_id,user_id,last_session_creation_time',
             *(f"{user},x,{rng.choice(SIGNUP_SOURCES)},4,word,word,1710000000" for user in [*range(60), 5, 300]),
         ],
-        "b c+%é_daily_engagement.csv": ["when,user_id,visited", *(",".join(map(text, row)) for row in sessions[:300])],
-        "engagement.csv": [",visited,user_id", *(f"{text(ts)},{text(n)},{text(user)}" for ts, user, n in sessions[300:])],
+        "b c+%é_daily_engagement.csv": ["when,user_id,visited", *map(",".join, sessions[:300])],
+        "engagement.csv": [",visited,user_id", *(f"{ts},{n},{user}" for ts, user, n in sessions[300:])],
         "d_engagement.csv": ["ts", "2024-01-01 00:00:00", "yesterday"],
         "e_engagement.csv": ["ts,user_id,visited"],
         "f_engagement.csv": ['"ts,user_id,visited', "2024-01-01 00:00:00,1,1"],
-        "a_orgs.csv": ["org_id,price,seats,big,founded,remark", "1,2.5,3,1234567890123456789,2024-01-01 00:00:00,", "2,4,,1,,"],
+        "a_orgs.csv": [
+            "org_id,price,seats,big,founded,remark",
+            "1,2.5,3,1234567890123456789,2024-01-01 00:00:00,",
+            "2,4,,1,,",
+        ],
         "b_orgs.csv": ["id,seats,title", "3,1.5,x"],
         "g_Users.csv": ["id,name", "1,x"],
         "h_.csv": ["id", "1."],

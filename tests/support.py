@@ -24,7 +24,8 @@ def jan(day: float, hour: float = 12) -> datetime:
 
 def _arrow(name: str, rows: Iterable[tuple | Mapping]) -> pa.Table:
     schema = to_arrow_schema(TABLES[name])
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows], schema)
+    by_name = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(by_name, schema)
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[tuple | Mapping]) -> DataFrame:

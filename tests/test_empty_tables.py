@@ -32,7 +32,8 @@ def test_every_job_copes_with_empty_tables(spark, tmp_path):
         "training needs both labels, but 0 of 0 users have label 1",
     )
     expected |= dict.fromkeys(
-        ["export_to_tables", "export_to_segments"], "the exports have no file named users.csv or *_users.csv"
+        ["inferred_export_table", "export_to_tables", "export_to_segments"],
+        "the exports have no file named users.csv or *_users.csv",
     )
     with ThreadPoolExecutor(4) as pool:
         assert dict(zip(JOBS, pool.map(outcome, JOBS))) == expected

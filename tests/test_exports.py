@@ -8,7 +8,7 @@ import pytest
 
 from regulars.operators.rule import AdoptionRule
 from regulars.plans import _shared, cohorts, exports
-from regulars.plans.exports_sql import EXPORT_TO_SEGMENTS
+from regulars.plans.exports_sql import EXPORT_QUARANTINE, EXPORT_TO_SEGMENTS, INGEST_USERS_CSV
 from regulars.sources.export_catalog import ExportCatalog
 from regulars.sources.export_folder import number_csv_lines
 from tests.awkward_tables import export_files, export_lines
@@ -38,7 +38,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, csv_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     session.conf.set("spark.sql.files.openCostInBytes", "1")
-    loaded = {name: lines for name, lines in FILES.items() if name.endswith(".csv") and name[0] != "." and "/" not in name}
+    loaded = {name: FILES[name] for name in FILES if name.endswith(".csv") and name[0] != "." and "/" not in name}
     assert_same_rows(number_csv_lines(session, csv_dir), export_lines(loaded))
 
 
@@ -62,7 +62,24 @@ def test_an_undeclared_table_gets_types_that_fit_all_its_files(catalog):
         "founded": "string",
         "remark": "string",
     }
-    assert rows_of(orgs, "id", "price", "seats", "title") == [(1, 2.5, 3, None), (2, 4, None, None), (3, None, 1.5, "x")]
+    values = rows_of(orgs, "id", "price", "seats", "title")
+    assert values == [(1, 2.5, 3, None), (2, 4, None, None), (3, None, 1.5, "x")]
+
+
+def test_inferred_types_lose_no_line_to_a_bad_value(spark, awkward_dir):
+    inferred = exports.inferred_export_table(spark, awkward_dir)
+    fitting = f"""SELECT file_path, line_no FROM ({INGEST_USERS_CSV}) UNION ALL SELECT file_path, line_no
+                  FROM ({EXPORT_QUARANTINE}) WHERE table_name = 'users' AND reason = 'bad_value'"""
+    assert_same_rows(inferred.select("file_path", "line_no"), run_sql(awkward_dir, fitting)[1])
+    assert {("plan", "string"), ("last_session_creation_time", "bigint")} <= set(inferred.dtypes)
+
+
+def test_inferred_columns_may_have_any_name(spark, tmp_path):
+    files = {"a_odd.csv": [",line,Line,reason,a.b,", "1,x,y,z,2.5,w"]}
+    data_dir = write_tables(tmp_path, export_lines=export_lines(files))
+    inferred = exports.inferred_export_table(spark, data_dir, name="odd")
+    assert inferred.columns == ["file_path", "line_no", "_", "line_", "Line__", "reason_", "a.b", "__"]
+    assert rows_of(inferred) == [("a_odd.csv", 2, 1, "x", "y", "z", 2.5, "w")]
 
 
 def test_each_kind_of_damage_gets_its_reason(spark, csv_dir, folder):
@@ -79,8 +96,8 @@ def test_a_rerun_adds_only_new_lines(spark, tmp_path, folder):
     for _ in range(2):
         assert exports.ingest_engagement_csv(spark, data_dir, folder).count() == 1
     write_files(tmp_path / "in", {"a_engagement.csv": lines, "b_engagement.csv": lines[:2]})
-    stored = exports.ingest_engagement_csv(spark, data_dir, folder)
-    assert rows_of(stored, "file_path", "line_no") == [("a_engagement.csv", 2), ("a_engagement.csv", 4), ("b_engagement.csv", 2)]
+    stored = rows_of(exports.ingest_engagement_csv(spark, data_dir, folder), "file_path", "line_no")
+    assert stored == [("a_engagement.csv", 2), ("a_engagement.csv", 4), ("b_engagement.csv", 2)]
     quarantine = spark.read.parquet(f"{folder}/engagement/*/outcome=rejected")
     assert rows_of(quarantine, "file_path", "line_no", "reason", "line") == [("a_engagement.csv", 3, "layout", "bad")]
 
@@ -102,7 +119,8 @@ def test_a_stopped_run_keeps_its_finished_outputs(spark, csv_dir, tmp_path, fold
     segmented = exports.export_to_segments(spark, csv_dir, folder)
     assert finished.items() <= files_in(folder).items()
     assert spark.read.parquet(f"{folder}/profile").count() == 24
-    assert_same_rows(segmented, run_sql(write_tables(tmp_path / "packed", export_lines=export_lines(FILES)), EXPORT_TO_SEGMENTS)[1])
+    packed = write_tables(tmp_path / "packed", export_lines=export_lines(FILES))
+    assert_same_rows(segmented, run_sql(packed, EXPORT_TO_SEGMENTS)[1])
     with pytest.raises(ValueError, match="another max_days"):
         exports.export_to_segments(spark, csv_dir, folder, rule=AdoptionRule(max_days=3))
 

@@ -43,7 +43,8 @@ def test_mean_gap_is_over_cut_hours_and_all_rows(spark):
     users = table(spark, "users", [(1,), (2,), (3,), (4,)])
     rows = [(jan(1, 9.99), 1, 1), (jan(2, 10.01), 1, None), (jan(3, 9.5), 1, 1), (jan(1), 2, 1), (jan(1), 3, 2)]
     result = features.user_features(users, table(spark, "engagement", rows), no_gap_hours=500)
-    assert rows_of(result, "user_id", "n_visits", "intersession_mu") == [(1, 2, 16), (2, 1, 500), (3, 2, 0), (4, 0, 500)]
+    expected = [(1, 2, 16), (2, 1, 500), (3, 2, 0), (4, 0, 500)]
+    assert rows_of(result, "user_id", "n_visits", "intersession_mu") == expected
 
 
 def test_extra_columns_and_new_sources_become_features(spark):
@@ -104,7 +105,8 @@ def test_a_failing_step_is_named(spark, step, message):
 
 
 def test_one_hot_keeps_categories_apart_that_differ_only_in_case(spark):
-    encoded = categories.one_hot(with_sources(spark, "a", "A", None).select("user_id", "creation_source"), ["creation_source"])
+    users = with_sources(spark, "a", "A", None).select("user_id", "creation_source")
+    encoded = categories.one_hot(users, ["creation_source"])
     assert encoded.columns == ["user_id", "creation_source_A", "creation_source_a_"]
     assert rows_of(encoded) == [(0, 0, 1), (1, 1, 0), (2, 0, 0)]
 

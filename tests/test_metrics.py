@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regulars.models.training import assign_folds, class_weights
-from regulars.operators.metrics import METRICS, score_predictions
+from regulars.operators.metrics import METRICS, calibration, score_predictions
 from regulars.plans.training import group_folds, search_report
 from regulars.sources.tables import read_table, small_table
 from tests.support import assert_same_rows, by_key, files_in, rows_of, write_tables
@@ -19,7 +19,8 @@ def predictions(spark, rows: list[tuple[int, float]]):
 
 
 def test_f1_is_that_of_the_positive_class(spark):
-    scores = score_predictions(predictions(spark, [(1, 0.9)] * 2 + [(1, 0.1), (0, 0.9)] + [(0, 0.1)] * 6), METRICS).first()
+    rows = [(1, 0.9)] * 2 + [(1, 0.1), (0, 0.9)] + [(0, 0.1)] * 6
+    scores = score_predictions(predictions(spark, rows), METRICS).first()
     assert (scores.n_test, scores.tp, scores.fp, scores.fn, scores.tn) == (10, 2, 1, 1, 6)
     assert (scores.f1, scores.precision, scores.recall) == pytest.approx([2 / 3] * 3)
     assert (scores.accuracy, scores.f1_weighted, scores.f1_macro) == pytest.approx([0.8, 0.8, 16 / 21])
@@ -40,7 +41,13 @@ def test_rank_metrics_agree_with_comparing_all_pairs(spark):
 @pytest.mark.parametrize("rows", [[], [(0, 0.1)]])
 def test_undefined_metrics_are_zero(spark, rows):
     metrics = ["f1", "precision", "recall", "roc_auc", "average_precision"]
-    assert rows_of(score_predictions(predictions(spark, rows), metrics), "n_test", *metrics) == [(len(rows), 0, 0, 0, 0, 0)]
+    scores = score_predictions(predictions(spark, rows), metrics)
+    assert rows_of(scores, "n_test", *metrics) == [(len(rows), 0, 0, 0, 0, 0)]
+
+
+def test_calibration_bins_include_certainty(spark):
+    binned = calibration(predictions(spark, [(0, 0.0), (0, 0.5), (1, 0.7), (1, 1.0)]), n_bins=2)
+    assert_same_rows(binned, [(0.0, 1, 0.0, 0.0), (0.5, 3, 2.2 / 3, 2 / 3)])
 
 
 def test_weights_with_a_single_label_are_one_half(spark):

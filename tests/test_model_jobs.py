@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
-from regulars.models.classifiers import AdoptionModel
+from regulars.models.classifiers import AdoptionModel, Forest
 from regulars.models.search import RandomSearch
 from regulars.operators.features import BINARY_FEATURES, USAGE_FEATURES, user_features
 from regulars.operators.metrics import score_predictions
@@ -101,6 +101,15 @@ def test_held_out_predictions_beat_any_visit_threshold(spark, medium_dir, labels
     assert best_threshold_f1 < metric(predictions, "f1") < 0.97
 
 
+def test_fold_scores_and_calibration_cover_the_same_users(spark, small_dir):
+    forest = Forest(max_depth=4, n_estimators=10)
+    folds = models.cross_validated_scores(spark, small_dir, forest=forest).collect()
+    bins = models.prediction_calibration(spark, small_dir, forest=forest).collect()
+    assert len(folds) == 5 and all(fold.roc_auc > 0.9 for fold in folds)
+    assert sum(fold.n_test for fold in folds) == sum(row.n_users for row in bins)
+    assert sum(fold.tp + fold.fn for fold in folds) == round(sum(row.n_users * row.adopted_share for row in bins))
+
+
 def test_early_use_predicts_later_adoption_of_newer_accounts(spark, medium_dir, folder):
     predictions = models.early_adoption_model(spark, medium_dir, folder)
     newer = f"SELECT user_id, label, early_visits FROM ({EARLY_FEATURES}) WHERE signup_date >= '2024-04-01'"

@@ -36,7 +36,8 @@ def test_candidates_cover_the_space_and_follow_the_seed():
 
 
 def test_a_stopped_search_resumes_without_refitting(spark, tmp_path, folder, monkeypatch):
-    assert rows_of(SEARCH.cross_validate(planted(spark), folder, stop_after=1), "candidate_id", "fold") == [(1, 0), (1, 1)]
+    so_far = SEARCH.cross_validate(planted(spark), folder, stop_after=1)
+    assert rows_of(so_far, "candidate_id", "fold") == [(1, 0), (1, 1)]
     first_sitting, fitted, fit = files_in(folder), [], AdoptionModel.fit
 
     def counting_fit(data, settings, hold_out=None):

@@ -54,20 +54,21 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark):
 
 def test_a_huge_repeat_count_is_shared_out(spark):
     repeated = repeat_rows(spark.range(1).withColumn("times", F.lit(400_001)), "times", "number")
-    assert rows_of(repeated.agg(F.count_distinct("number"), F.min("number"), F.max("number"))) == [(400_001, 1, 400_001)]
+    numbers = repeated.agg(F.count_distinct("number"), F.min("number"), F.max("number"))
+    assert rows_of(numbers) == [(400_001, 1, 400_001)]
     assert largest_share(repeated) < 0.3
 
 
 def test_sessions_of_one_user_are_numbered_in_many_tasks(unmerged):
     ts = F.expr("TIMESTAMP_NTZ '2024-01-01 00:00:00' + make_dt_interval(0, 0, id)")
-    sessions = unmerged.range(20_000).select(ts.alias("ts"), F.lit(1).cast("long").alias("user_id"), F.lit(1).alias("visited"))
+    sessions = unmerged.range(20_000).withColumns({"ts": ts, "user_id": F.lit(1).cast("long"), "visited": F.lit(1)})
     gaps = session_gaps(sessions)
     assert largest_share(gaps) < 0.3
     assert rows_of(gaps.agg(F.count_distinct("seq"), F.max("seq"), F.sum("gap_hours"))) == [(20_000, 20_000, 333)]
 
 
 def test_sliced_running_aggregates_equal_one_window(spark):
-    rows = spark.range(500).select("id", (F.col("id") % 3).alias("group"), F.nullif(F.hash("id") % 5, F.lit(1)).alias("x"))
+    rows = spark.range(500).withColumns({"group": F.col("id") % 3, "x": F.nullif(F.hash("id") % 5, F.lit(1))})
     arguments = (rows, ["group"], ["id"], {"sum": running_sum("x"), "max": running_max("x")})
     whole = over_earlier_rows(*arguments, totals={"all": "sum"})
     assert_same_rows(over_earlier_rows(*arguments, slices=F.floor(F.col("id") / 7), totals={"all": "sum"}), whole)

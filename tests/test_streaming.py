@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from regulars.plans import streams_sql
+from regulars.plans import streams, streams_sql
 from regulars.sources.storage import publish
 from regulars.streaming.activation import SignupActivation
 from regulars.streaming.alerts import AdoptionEvents, InactivityAlerts
@@ -12,7 +12,7 @@ from regulars.streaming.replay import in_batches
 from regulars.streaming.sessions import DailyActivity, SessionLanding, VisitStats
 from regulars.streaming.spells import WorkingSpells
 from tests.awkward_tables import awkward_rows
-from tests.support import assert_same_rows, jan, rows_of, run_sql, stop_at_commit, table, visits_on
+from tests.support import assert_same_rows, files_in, jan, rows_of, run_sql, stop_at_commit, table, visits_on
 
 ROWS = awkward_rows()
 
@@ -69,7 +69,8 @@ def day(number: int) -> date:
 def test_an_adoption_is_announced_once_and_moved_by_a_late_visit(spark, folder):
     job = AdoptionEvents(spark, folder)
     deliver = Deliveries(job)
-    assert deliver(visits_on(spark, {1: [10, 12, 15], 2: [1, 2, 3], 3: [1]})) == [(1, day(15), day(10)), (2, day(3), day(1))]
+    events = deliver(visits_on(spark, {1: [10, 12, 15], 2: [1, 2, 3], 3: [1]}))
+    assert events == [(1, day(15), day(10)), (2, day(3), day(1))]
     deliver(visits_on(spark, {1: [9], 2: [4]}))
     assert rows_of(job.events.written_after(1)) == [(1, day(12), day(9))]
 
@@ -94,6 +95,15 @@ def test_records_without_a_user_are_quarantined_once(spark, folder):
     assert rows_of(job.quarantine.read()) == records
 
 
+def test_a_stopped_replay_goes_on_unless_its_table_has_changed(spark, small_dir, awkward_dir, folder):
+    stop_at_commit(2, lambda: streams.stream_visit_stats(spark, small_dir, folder))
+    resumed = streams.stream_visit_stats(spark, small_dir, folder)
+    assert_same_rows(resumed, run_sql(small_dir, streams_sql.STREAM_VISIT_STATS)[1])
+    assert any(name.endswith(".changelog") for name in files_in(f"{folder}/checkpoint"))
+    with pytest.raises(ValueError, match="n_rows"):
+        streams.stream_visit_stats(spark, awkward_dir, folder)
+
+
 def test_batches_hold_every_row_once_in_rising_order(spark):
     feed = table(spark, "engagement_feed", [(number // 2,) for number in range(60)] + [(None,)])
     batches = [rows_of(batch) for batch in in_batches(feed, 3)]
