@@ -46,11 +46,9 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 def normalized(text: Column | str) -> Column:
     """Text without outer spaces and with ASCII letters in lower case; null if nothing is left."""
     trimmed = F.trim(text)
-    # `lower` is many times faster than `translate`, but would change letters outside ASCII too.
-    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(trimmed)).otherwise(
-        F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase)
-    )
-    return F.when(trimmed != "", lowered)
+    # `lower` would change letters outside ASCII too. `translate` is slow, so it runs only where needed.
+    lowered = F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(trimmed.rlike("[A-Z]"), lowered).when(trimmed != "", trimmed)
 
 
 def email_domain(email: Column | str) -> Column:

@@ -85,7 +85,7 @@ class RandomSearch:
             if storage.exists(spark, f"{folder}/model"):
                 model = AdoptionModel.load(spark, f"{folder}/model")
             else:
-                model = AdoptionModel.fit(data, settings)
+                model = AdoptionModel.fit(data.for_single_fit(), settings)
                 model.save(spark, f"{folder}/model")
         about_run = {"mean_score": F.lit(winner.mean_score), **data.sizes()}
         importances = storage.publish_once(

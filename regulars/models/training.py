@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,6 +97,9 @@ class TrainingData:
         """`n_users` and `n_adopted` as report columns."""
         return {"n_users": F.lit(self.n_users).cast("long"), "n_adopted": F.lit(self.n_adopted).cast("long")}
 
+    def for_single_fit(self) -> "TrainingData":
+        return replace(self, rows=in_fixed_layout(self.rows, self.n_users, many_fits=False))
+
     def held_out(self, fold: int) -> DataFrame:
         return self.rows.where(F.col("fold") == fold)
 

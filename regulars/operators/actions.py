@@ -11,25 +11,27 @@ from regulars.functions.values import normalized, percent
 from regulars.operators.cohorts import user_activity
 from regulars.operators.rule import NO_SEGMENT, AdoptionRule
 from regulars.operators.running import over_earlier_rows, running_max
-from regulars.operators.skew import HotKeys
+from regulars.operators.sessions import with_user
+from regulars.operators.skew import HotKeys, lookup_join
 from regulars.sources.storage import Scratch, materialize
 
 # The product's first steps, in the order in which a new user is meant to take them.
 FIRST_STEPS = ("open_workspace", "create_project", "create_task", "assign_task", "complete_task")
 
 
-def named_actions(actions: DataFrame) -> DataFrame:
-    """`(user_id, ts, action_name)` with normalized names, where all three are known."""
-    return actions.select("user_id", "ts", normalized("action_name").alias("action_name")).where(
-        F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("action_name").isNotNull()
-    )
+def _is_placed() -> Column:
+    return F.col("user_id").isNotNull() & F.col("ts").isNotNull()
 
 
 def funnel_depths(actions: DataFrame, steps: Sequence[str]) -> DataFrame:
-    """`(user_id, depth)`: how many of the steps a user took in order, each strictly after the one before."""
+    """`(user_id, depth)`: how many of the steps a user took in order, each strictly after the one before.
+
+    Steps are given in lower case; action names are normalized before they are compared.
+    """
 
     def follows_previous(number: int) -> Column:
-        return (F.col("action_name") == steps[number]) & (F.col("ts") > F.col("reached_at") if number else True)
+        is_step = F.col("step") == steps.index(steps[number]) + 1
+        return is_step & (F.col("ts") > F.col("reached_at")) if number else is_step
 
     def by_windows(taken: DataFrame) -> DataFrame:
         progress = taken.withColumn("depth", F.lit(0))
@@ -41,7 +43,7 @@ def funnel_depths(actions: DataFrame, steps: Sequence[str]) -> DataFrame:
 
     def by_aggregates(taken: DataFrame) -> DataFrame:
         # Each step reads only its own actions, and joins them to one row per hot user.
-        taken, reached = materialize(taken, partition_by=["action_name"]), []
+        taken, reached = materialize(taken, partition_by=["step"]), []
         for number in range(len(steps)):
             candidates = taken.join(F.broadcast(reached[-1]), "user_id") if number else taken
             reached.append(
@@ -49,9 +51,11 @@ def funnel_depths(actions: DataFrame, steps: Sequence[str]) -> DataFrame:
             )
         return reduce(DataFrame.union, reached).groupBy("user_id").agg(F.count("*").cast("int").alias("depth"))
 
-    taken = named_actions(actions).where(F.col("action_name").isin(list(steps)))
-    hot = HotKeys.find(actions.where(F.col("user_id").isNotNull()), "user_id")
-    return hot.route(taken, ordinary=by_windows, hot=by_aggregates)
+    # Most names are clean already, and so skip the normalization.
+    name = F.when(F.col("action_name").isin(*steps), F.col("action_name")).otherwise(normalized("action_name"))
+    step = F.array_position(F.lit(list(steps)), name).cast("int")
+    taken = actions.where(_is_placed()).select("user_id", "ts", step.alias("step")).where(F.col("step") > 0)
+    return HotKeys.find(with_user(actions), "user_id").route(taken, ordinary=by_windows, hot=by_aggregates)
 
 
 def usage_funnel(
@@ -97,10 +101,10 @@ def action_adoption_lift(
     signup = F.col("creation_time")
     others = {name: F.lit(count) - F.col(name) for name, count in everyone.items()}
     return (
-        HotKeys.find(actions, "user_id")
-        .join(named_actions(actions), population)
+        lookup_join(with_user(actions).select("user_id", "ts", "action_name"), population, ["user_id"])
         .where((F.col("ts") >= signup) & (F.col("ts") < signup + duration(hours=early_hours)))
-        .select("action_name", "user_id", "adopted")
+        .where(F.trim("action_name") != "")
+        .select(normalized("action_name").alias("action_name"), "user_id", "adopted")
         .distinct()
         .groupBy("action_name")
         .agg(F.count("*").alias("n_users"), F.count_if("adopted").alias("n_adopted"))
@@ -128,17 +132,16 @@ def session_actions(actions: DataFrame, sessions: DataFrame, max_hours: int = 12
         return HotKeys.find(actions, "user_id", "ts").join(busy_actions, times)
 
     distinct = actions.select("action_id", "user_id", "ts").distinct()
-    placed = F.col("user_id").isNotNull() & F.col("ts").isNotNull()
     timeline = (
         distinct.withColumn("is_login", F.lit(False))
         .unionByName(sessions.select("user_id", "ts", F.lit(True).alias("is_login")), allowMissingColumns=True)
-        .where(placed)
+        .where(_is_placed())
     )
     user_ids = actions.select("user_id").unionByName(sessions.select("user_id")).dropna()
     matched = HotKeys.find(user_ids, "user_id").route(timeline, ordinary=carry_logins, hot=by_distinct_times)
     recent = F.col("ts") <= F.col("session_ts") + duration(hours=max_hours)
     return (
         matched.withColumn("session_ts", F.when(recent, F.col("session_ts")))
-        .unionByName(distinct.where(~placed), allowMissingColumns=True)
+        .unionByName(distinct.where(~_is_placed()), allowMissingColumns=True)
         .withColumn("seconds_in", F.floor(seconds_between("session_ts", "ts")).cast("long"))
     )

@@ -5,6 +5,8 @@ in rings. Both jobs double the reach of a pointer in every pass, so a chain of n
 and no table ever has more than a row per account.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,17 +71,43 @@ def invite_roots(users: DataFrame) -> DataFrame:
         )
 
 
-def _sum_subtrees(nodes: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, int]:
-    """The `(size, adopters, height)` of the subtree of each user off the rings; the users on rings; their count.
+def _send_sums_up(state: DataFrame, reach: int, n_rows: int) -> DataFrame:
+    """Double the reach of the subtree sums.
+
+    A row sums up its user and the descendants fewer than `reach` steps below, and `up` is the ancestor `reach`
+    steps above. Adding each row to that ancestor's covers twice the depth. `received` marks the rows that got
+    something; only those can be pointed to.
+    """
+    has_up = F.col("up").isNotNull()
+    kept = F.struct("user_id", F.col("next_up").alias("up"), "height", F.lit(False).alias("received"))
+    sent = F.struct(
+        F.col("up").alias("user_id"),
+        F.lit(None).cast("long").alias("up"),
+        (F.col("height") + reach).alias("height"),
+        F.lit(True).alias("received"),
+    )
+    return (
+        _follow(state.where(has_up), n_rows, state.where(has_up & F.col("received")).select("user_id", "up"), "left")
+        .select("size", "adopters", F.inline(F.array(kept, sent)))
+        .unionByName(state.where(~has_up).withColumn("received", F.lit(False)))
+        .groupBy("user_id")
+        .agg(
+            F.max("up").alias("up"),
+            F.sum("size").alias("size"),
+            F.sum("adopters").alias("adopters"),
+            F.max("height").alias("height"),
+            F.bool_or("received").alias("received"),
+        )
+    )
+
+
+def _sum_subtrees(nodes: DataFrame, n_nodes: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The subtrees `(user_id, size, adopters, height)` of the users off the rings, and the ids of those on them.
 
-    Before a pass, a row sums up its user and the descendants fewer than `reach` steps below, and `up` is the
-    ancestor `reach` steps above. Sending the sums there doubles the reach. A user who receives nothing has
-    no deeper descendants, so once the receivers stop getting fewer, they are exactly the users on rings.
+    A user who receives nothing in a pass has no deeper descendants. So once the receivers stop getting fewer,
+    they are exactly the users on rings.
     """
-    sums = ["user_id", "size", "adopters", "height"]
-    has_up, received = F.col("up").isNotNull(), F.col("received")
-    progress = {"n_senders": F.count_if(has_up), "n_receivers": F.count_if(received)}
-    latest = nodes.select(
+    state = nodes.select(
         "user_id",
         F.col("parent").alias("up"),
         F.lit(1).cast("long").alias("size"),
@@ -87,34 +115,17 @@ def _sum_subtrees(nodes: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFr
         F.lit(0).cast("long").alias("height"),
         F.lit(True).alias("received"),
     )
-    finished, reach, counts, n_before = latest.limit(0), 1, {"n_senders": None, "n_receivers": None}, -1
-    while counts["n_receivers"] not in (0, n_before):
-        finished = finished.unionByName(latest.where(~has_up & ~received))
-        sender = F.struct(F.col("user_id"), F.col("next_up").alias("up"), "height", F.lit(False).alias("received"))
-        message = F.struct(
-            F.col("up").alias("user_id"),
-            F.lit(None).cast("long").alias("up"),
-            (F.col("height") + reach).alias("height"),
-            F.lit(True).alias("received"),
-        )
-        onward = latest.where(has_up & received).select("user_id", "up")
-        merged = (
-            _follow(latest.where(has_up), counts["n_senders"], onward, "left")
-            .select("size", "adopters", F.inline(F.array(sender, message)))
-            .unionByName(latest.where(~has_up & received).withColumn("received", F.lit(False)))
-            .groupBy("user_id")
-            .agg(
-                F.max("up").alias("up"),
-                F.sum("size").alias("size"),
-                F.sum("adopters").alias("adopters"),
-                F.max("height").alias("height"),
-                F.bool_or("received").alias("received"),
-            )
-        )
-        n_before, reach = counts["n_receivers"], reach * 2
-        latest, counts = scratch.store_measured(merged, **progress)
-    subtrees = finished.unionByName(latest.where(~received)).select(*sums)
-    return subtrees, latest.where(received).select("user_id"), counts["n_receivers"]
+    received = F.col("received")
+    in_play = received | F.col("up").isNotNull()
+    finished, reach, n_receivers = [], 1, n_nodes
+    while True:
+        state, found = scratch.store_measured(_send_sums_up(state, reach, n_nodes), n_receivers=F.count_if(received))
+        if found["n_receivers"] in (0, n_receivers):
+            break
+        finished.append(state.where(~in_play))
+        state, reach, n_receivers = state.where(in_play), 2 * reach, found["n_receivers"]
+    subtrees = reduce(DataFrame.unionByName, finished, state.where(~received))
+    return subtrees.drop("up", "received"), state.where(received).select("user_id")
 
 
 def _locate_on_rings(members: DataFrame, n_members: int, scratch: Scratch) -> DataFrame:
@@ -171,12 +182,12 @@ def _sum_rings(located: DataFrame, subtrees_by_parent: DataFrame) -> DataFrame:
 def downstream_adoption(accounts: DataFrame) -> DataFrame:
     """For each parent among `(user_id, invited_by_user_id, adopted)`: its descendants and their adopters."""
     with Scratch(accounts.sparkSession) as scratch:
-        stored = scratch.store(accounts.select("user_id", "invited_by_user_id", "adopted"))
-        nodes = scratch.store(with_parent(stored).drop("invited_by_user_id"))
-        subtrees, on_rings, n_on_rings = _sum_subtrees(nodes, scratch)
-        if n_on_rings:
-            members = scratch.store(nodes.join(on_rings, "user_id"))
-            located = _locate_on_rings(members, n_on_rings, scratch).join(members.drop("parent"), "user_id")
+        invited = accounts.select("user_id", "invited_by_user_id", "adopted")
+        nodes, size = scratch.store_measured(with_parent(invited).drop("invited_by_user_id"), n_rows=F.count("*"))
+        subtrees, on_rings = _sum_subtrees(nodes, size["n_rows"], scratch)
+        members, size = scratch.store_measured(nodes.join(on_rings, "user_id"), n_rows=F.count("*"))
+        if size["n_rows"]:
+            located = _locate_on_rings(members, size["n_rows"], scratch).join(members.drop("parent"), "user_id")
             hanging = nodes.join(members.select(F.col("user_id").alias("parent")), "parent", "left_semi")
             subtrees = subtrees.unionByName(_sum_rings(located, hanging.join(subtrees, "user_id")))
         parents = nodes.dropna(subset="parent").groupBy(F.col("parent").alias("user_id")).count()

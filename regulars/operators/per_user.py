@@ -29,7 +29,7 @@ from regulars.sources.storage import Scratch, materialize
 # Executors run the functions below without having this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PIECE_ROWS = 2_000_000
+PIECE_ROWS = 1_000_000
 
 Table = pd.DataFrame | Mapping[str, Sequence] | None
 

@@ -10,6 +10,7 @@ from regulars.functions.values import percent, total
 from regulars.operators.cohorts import user_activity
 from regulars.operators.rule import AdoptionRule
 from regulars.operators.sessions import intersession_mu, latest_day, only_visits, visit_days
+from regulars.sources.storage import Scratch
 
 
 def weekly_retention(sessions: DataFrame) -> DataFrame:
@@ -41,15 +42,15 @@ def rolling_active_users(
     by_day, horizon = Window.partitionBy("user_id").orderBy("day"), max(*spans, max_days + 1)
     stands_for = F.least(F.datediff(F.lead("day").over(by_day), "day"), F.lit(horizon))
     pace_left = max_days + 1 - F.datediff("day", F.lag("day", min_visits - 1).over(by_day))
-    cover = (
+    cover, log = Scratch(sessions.sparkSession).store_measured(
         visit_days(sessions)
         .select("day", stands_for.alias("n_dates"), F.greatest(pace_left, F.lit(0)).alias("n_pace_dates"))
         .groupBy("day", "n_dates", "n_pace_dates")
-        .agg(F.count("*").alias("n_users"))
+        .agg(F.count("*").alias("n_users")),
+        last_day=F.max("day"),
     )
     # One more row, without users, spans the whole log, so that dates without any visit appear too.
-    first, last = day_of(F.min("ts")), day_of(F.max("ts"))
-    calendar = only_visits(sessions).agg(first.alias("day"), (F.datediff(last, first) + 1).alias("n_dates"))
+    calendar = cover.agg(F.min("day").alias("day"), (F.datediff(F.max("day"), F.min("day")) + 1).alias("n_dates"))
 
     def users_within(n_dates: Column | int) -> Column:
         return total(F.when(F.col("days_on") < n_dates, F.col("n_users")))
@@ -62,7 +63,7 @@ def rolling_active_users(
             *(users_within(span).alias(f"active_{span}d") for span in spans),
             users_within(F.col("n_pace_dates")).alias("at_pace"),
         )
-        .where(F.col("day") <= latest_day(only_visits(sessions)))
+        .where(F.col("day") <= log["last_day"])
     )
 
 

@@ -75,17 +75,15 @@ class AdoptionRule:
         """How many places a `user_days` row takes in a run."""
         return F.col("has_visit").cast("long") if self.distinct_days else F.col("n_recorded")
 
-    def _places_until(self, days_before: int, clock: Column) -> Column:
-        by_day = Window.partitionBy("user_id").orderBy(clock)
-        return F.sum(self.places()).over(by_day.rangeBetween(Window.unboundedPreceding, -days_before))
-
     def places_so_far(self) -> Column:
-        return self._places_until(0, F.unix_date("day"))
+        by_day = Window.partitionBy("user_id").orderBy(F.unix_date("day"))
+        return F.sum(self.places()).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
 
     def burst_size(self) -> Column:
         """The greatest `min_visits` that the `max_days` ending on a `user_days` row would satisfy."""
         clock = business_day_number("day") if self.business_days else F.unix_date("day")
-        too_old = F.coalesce(self._places_until(self.max_days + 1, clock), F.lit(0))
+        older = Window.partitionBy("user_id").orderBy(clock).rangeBetween(Window.unboundedPreceding, -self.max_days - 1)
+        too_old = F.coalesce(F.sum(self.places()).over(older), F.lit(0))
         recent = self.places_so_far() - too_old
         return recent if self.any_window else recent - F.least(too_old, F.lit(1))
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from regulars.operators.skew import HotKeys, repeat_rows
+from regulars.sources.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,8 @@ def over_earlier_rows(
             | {name: columns[source].over(group) for name, source in totals.items()}
         )
 
-    sliced, slice_key = rows.withColumn("_slice", slices), [*by, "_slice"]
+    # A nullable slice would add a null filter to one side of the join, which then couldn't share the other's input.
+    sliced, slice_key = rows.withColumn("_slice", F.coalesce(slices, F.lit(0))), [*by, "_slice"]
     per_slice = sliced.groupBy(*slice_key).agg(
         *(running.aggregate(running.value).alias(name) for name, running in columns.items())
     )
@@ -107,11 +109,11 @@ def cumulate(histogram: DataFrame, by: Sequence[str], value: str, counts: Sequen
     """Add `<count>_below` and `<count>_total` to a table with one row per group and distinct number.
 
     Each slice spans 0.1% of its values' magnitude. That needs no sampling, and gives fewer than 100,000
-    slices over the whole range of a bigint.
+    slices over the whole range of a bigint. The histogram is read twice, so it is stored first.
     """
     magnitude = F.floor(F.log1p(F.abs(F.col(value).cast("double"))) * 1000)
     return over_earlier_rows(
-        histogram,
+        materialize(histogram),
         by,
         [value],
         {f"{count}_below": running_sum(count) for count in counts},

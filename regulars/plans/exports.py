@@ -46,7 +46,7 @@ def _ingest(spark: SparkSession, data_dir: str, output: str | None, name: str) -
     """
     path, schema = f"{output_folder(spark, output)}/{name}", parsed_schema(DECLARED_SCHEMAS[name])
     table = BatchTable(spark, path, schema, partition_by=["outcome"])
-    stored = table.read().select("file_path", "line_no")
+    stored = table.read().select("file_path", "line_no") if table.last_batch >= 0 else None
     table.commit(ExportCatalog.open(spark, data_dir).parse(name, skip=stored))
     return accepted_rows(table.read())
 

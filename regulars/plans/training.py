@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regulars.models import training
 from regulars.operators import trials
@@ -55,6 +56,6 @@ def search_report(spark: SparkSession, data_dir: str, output: str | None = None,
     path = f"{output_folder(spark, output)}/reports"
     reports = BatchTable(spark, path, best.schema, key=["run_id"], partition_by=["run_id"])
     rewritten = reports.lookup(logged.select("run_id").distinct())
-    # The reports are tiny but many, so one task would spend its time creating folders.
-    reports.commit(best.repartition(shuffle_partitions(spark), "run_id"), remove=rewritten)
+    # The reports are tiny but many. Left as they are, they would be merged into one task that creates every folder.
+    reports.commit(best.repartition(shuffle_partitions(spark), F.xxhash64("run_id")), remove=rewritten)
     return reports.read()

@@ -8,6 +8,7 @@ number twice does nothing, which is what makes a `foreachBatch` sink exactly-onc
 import re
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -112,10 +113,8 @@ class BatchTable:
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         if not folders:
             return small_table(self.spark, [], self._stored_schema)
-        rows, *newer = (storage.read_parquet(self.spark, folder.path, self._stored_schema) for folder in folders)
-        for part in newer:
-            rows = rows.unionByName(part)
-        return rows
+        parts = (storage.read_parquet(self.spark, folder.path, self._stored_schema) for folder in folders)
+        return reduce(DataFrame.unionByName, parts)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         if not self.key:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructType
 from regulars.functions.csv_fields import parse_value, split_fields
 from regulars.functions.values import named
 from regulars.operators.skew import join_small
+from regulars.sources.storage import materialize
 
 QUARANTINE_COLUMNS = ("file_path", "line_no", "table_name", "reason", "line")
 
@@ -49,6 +50,18 @@ def split_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     return join_small(records, layouts, ["file_path"], "left").withColumn("fits", fits)
 
 
+def _unseen_lines(lines: DataFrame, seen: DataFrame) -> DataFrame:
+    """The data lines that aren't among `seen`. Files that have none are ruled out whole, before the shuffle."""
+
+    def tally(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("file_path").agg(F.count("*"), F.max("line_no"), F.bit_xor(F.xxhash64("line_no")))
+
+    lines = lines.where(is_data_line())
+    changed = materialize(tally(lines).subtract(tally(seen)).select("file_path"))
+    lines, seen = (join_small(rows, changed, ["file_path"], "left_semi") for rows in (lines, seen))
+    return lines.join(seen, ["file_path", "line_no"], "left_anti")
+
+
 def parsed_schema(schema: StructType) -> StructType:
     """The columns that `parse_table` returns."""
     origin = StructType().add("file_path", "string").add("line_no", "long")
@@ -71,7 +84,7 @@ def parse_table(lines: DataFrame, name: str, schema: StructType, skip: DataFrame
         "file_path", F.size("header").alias("width"), F.array(F.lit(0), *places).alias("places")
     )
     if skip is not None:
-        own_lines = own_lines.join(skip, ["file_path", "line_no"], "left_anti")
+        own_lines = _unseen_lines(own_lines, skip)
 
     raw = [F.get("fields", F.col("places")[at]) for at in range(len(schema))]
     texts = {f"_text_{at}": F.when(F.col("fits") & (field != ""), field) for at, field in enumerate(raw)}
@@ -81,19 +94,19 @@ def parse_table(lines: DataFrame, name: str, schema: StructType, skip: DataFrame
         if not isinstance(field.dataType, StringType):
             reason = reason.when(F.col(text).isNotNull() & F.col(value).isNull(), "bad_value")
     accepted = F.col("reason").isNull()
+    record = F.struct(
+        *(F.when(accepted, F.col(value)).alias(field.name) for value, field in zip(values, schema)),
+        "reason",
+        F.when(~accepted, F.col("line")).alias("line"),
+        F.when(accepted, "accepted").otherwise("rejected").alias("outcome"),
+    )
+    # A generator stops later filters from being pushed down, where they would parse each line many times over.
     return (
         split_records(own_lines, layouts)
         .withColumns(texts)
         .withColumns(values)
         .withColumn("reason", reason)
-        .select(
-            "file_path",
-            "line_no",
-            *(F.when(accepted, F.col(value)).alias(field.name) for value, field in zip(values, schema)),
-            "reason",
-            F.when(~accepted, F.col("line")).alias("line"),
-            F.when(accepted, "accepted").otherwise("rejected").alias("outcome"),
-        )
+        .select("file_path", "line_no", F.inline(F.array(record)))
     )
 
 
