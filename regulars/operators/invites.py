@@ -188,7 +188,7 @@ def downstream_adoption(accounts: DataFrame) -> DataFrame:
         members, size = scratch.store_measured(nodes.join(on_rings, "user_id"), n_rows=F.count("*"))
         if size["n_rows"]:
             located = _locate_on_rings(members, size["n_rows"], scratch).join(members.drop("parent"), "user_id")
-            hanging = nodes.join(members.select(F.col("user_id").alias("parent")), "parent", "left_semi")
+            hanging = lookup_join(nodes, members.select(F.col("user_id").alias("parent")), ["parent"], "left_semi")
             subtrees = subtrees.unionByName(_sum_rings(located, hanging.join(subtrees, "user_id")))
         parents = nodes.dropna(subset="parent").groupBy(F.col("parent").alias("user_id")).count()
         return materialize(

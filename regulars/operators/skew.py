@@ -118,14 +118,15 @@ def join_small(
 def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
     """Repeat each row `times` times (at least once), numbering its copies from 1.
 
-    Large counts are cut into chunks that go to different tasks. The partition count is explicit because
-    the shuffle is tiny before the expansion, and would otherwise be coalesced into one task.
+    A large count is cut into chunks, which are dealt out to the tasks in turn, so that neither a task nor an
+    array holds all of it. The partition count is explicit because the shuffle is tiny before the expansion, and
+    would otherwise be merged into one task.
     """
-    chunk_starts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(_REPEATS_PER_CHUNK))
-    done = F.col("_done")
+    partitions, last = shuffle_partitions(rows.sparkSession), F.col(times).cast("long")
+    chunk, stride = F.lit(_REPEATS_PER_CHUNK), F.lit(4 * partitions * _REPEATS_PER_CHUNK)
     return (
-        rows.withColumn("_done", F.explode(chunk_starts))
-        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_done")
-        .withColumn(number, F.explode(F.sequence(done + 1, F.least(done + _REPEATS_PER_CHUNK, times))))
-        .drop("_done")
+        rows.withColumn(number, F.explode(F.sequence(F.lit(1), F.least(last, stride), chunk)))
+        .repartition(partitions, *rows.columns, number)
+        .withColumn(number, F.explode(F.sequence(number, last, stride)))
+        .withColumn(number, F.explode(F.sequence(number, F.least(F.col(number) + chunk - 1, last))))
     )

@@ -8,7 +8,7 @@ from regulars.incremental.accounts import is_kept
 from regulars.incremental.ledger import Ledger
 from regulars.operators.running import over_earlier_rows, running_min, running_sum
 from regulars.operators.sessions import only_visits
-from regulars.operators.skew import HotKeys
+from regulars.operators.skew import HotKeys, lookup_join
 from regulars.sources.batch_table import BatchTable
 from regulars.sources.schemas import ENGAGEMENT_FEED, USER_UPDATES
 from regulars.sources.storage import Scratch, claim_folder
@@ -75,17 +75,13 @@ class SignupActivation(StreamJob):
         news = rows.groupBy("user_id").agg(F.min(moment).alias("from_ts"), F.max(moment).alias("to_ts"))
         with Scratch(self.spark) as scratch:
             affected, span = scratch.store_measured(
-                self.signups.read()
-                .join(news, "user_id")
+                lookup_join(self.signups.read(), news, ["user_id"])
                 .where(F.col("creation_time").between(F.col("from_ts") - length, F.col("to_ts")))
                 .drop("from_ts", "to_ts"),
                 earliest=F.min("creation_time").cast("string"),
             )
-            visits = (
-                self.visits.read()
-                .where(F.col("ts") >= F.lit(span["earliest"]).cast("timestamp_ntz"))
-                .join(affected, "user_id", "left_semi")
-            )
+            recent = self.visits.read().where(F.col("ts") >= F.lit(span["earliest"]).cast("timestamp_ntz"))
+            visits = lookup_join(recent, affected.select("user_id").distinct(), ["user_id"], "left_semi")
             self.activation.commit(visits_after_signup(affected, visits, self._hours, scratch), batch)
 
     def read(self) -> DataFrame:
