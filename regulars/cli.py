@@ -73,6 +73,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: object,
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A sub-command per job, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="regulars", description="Find out who becomes a regular user, and why.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
@@ -87,6 +88,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run the chosen job, and show or save its result."""
+
     def value_of(option: inspect.Parameter) -> object:
         if not dataclasses.is_dataclass(option.default):
             return getattr(arguments, option.name)

@@ -26,6 +26,7 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
 
 
 def is_kept() -> Column:
+    """Whether a change leaves its account in place; a null `is_deleted` means that it does."""
     return ~F.col("is_deleted").eqNullSafe(True)
 
 

@@ -32,6 +32,8 @@ _FEATURES_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2}
 
 
 class Classifier(Protocol):
+    """The settings of some kind of classifier."""
+
     def stages(self, features: Sequence[str], seed: int) -> list[Transformer | Estimator]:
         """Pipeline stages that learn `label` from the features, with `weight`."""
 
@@ -80,6 +82,8 @@ class Forest:
 
 @dataclass(frozen=True)
 class BoostedTrees:
+    """Gradient-boosted trees."""
+
     n_estimators: int = 15
     max_depth: int = 4
     learning_rate: float = 0.3

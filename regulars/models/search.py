@@ -50,6 +50,8 @@ class SearchResult:
 
 @dataclass(frozen=True)
 class RandomSearch:
+    """How many candidates to draw, on how many folds and by which metric to score them, and how many at once."""
+
     n_candidates: int = 1000
     n_folds: int = 5
     metric: str = "f1"

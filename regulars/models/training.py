@@ -46,6 +46,7 @@ def balanced_weight(n_users: int, n_adopted: int) -> Column:
 
 
 def class_weights(table: DataFrame) -> DataFrame:
+    """`(user_id, label, weight)` for the rows of a `training_table`."""
     labels, counts = Scratch(table.sparkSession).store_measured(
         table.select("user_id", "label"), n_users=F.count("*"), n_adopted=F.count_if(F.col("label") == 1)
     )

@@ -25,6 +25,7 @@ _USERS_PER_CIRCLE = 50_000
 
 
 def held_out_scores(data: TrainingData, model: AdoptionModel, fold: int, metrics: Sequence[str] = ("f1",)) -> Row:
+    """A model's confusion counts and metrics on one fold."""
     return score_predictions(model.predict(data.held_out(fold)), metrics).collect()[0]
 
 

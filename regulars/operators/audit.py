@@ -26,6 +26,7 @@ def _report(rows: DataFrame, table_name: str, failures: Mapping[str, Column], n_
 
 
 def audit_users(users: DataFrame) -> DataFrame:
+    """The checks of the account table."""
     inviter = F.col("invited_by_user_id")
     of_unknown_inviters = (
         users.where(is_set(inviter))
@@ -46,6 +47,7 @@ def audit_users(users: DataFrame) -> DataFrame:
 
 
 def audit_sessions(users: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The checks of the session log."""
     accounts = users.select("user_id", "creation_time", F.lit(True).alias("has_account"))
     hot = HotKeys.find(sessions, "user_id")
 

@@ -19,26 +19,21 @@ def _with_adoption_percent(counts: DataFrame) -> DataFrame:
 
 def signup_cohort_adoption(accounts: DataFrame) -> DataFrame:
     """Cohort sizes and the adoption rate by signup month and source, with subtotals for each and a total."""
-    year, month = F.year(day_of("creation_time")), F.month(day_of("creation_time"))
-    month_name = F.when(year.isNotNull(), year * 100 + month)
     sizes = {"n_users": F.count("*")}
     sizes |= {f"n_{name}": F.count_if(F.col("segment") == name) for name in SEGMENTS}
     sizes |= {"n_never": F.count_if(F.col("segment").isNull())}
-    finest = accounts.groupBy(month_name.alias("month"), "creation_source").agg(
-        *(size.alias(name) for name, size in sizes.items())
+    # The cube copies its input four times, so it gets the counts of the finest groups and not the accounts.
+    finest = (
+        accounts.groupBy(F.trunc(day_of("creation_time"), "month").alias("month"), "creation_source")
+        .agg(*(size.alias(name) for name, size in sizes.items()))
+        .withColumns({"signup_month": F.date_format("month", "yyyy-MM"), "source": F.col("creation_source")})
+        .fillna("unknown")
     )
-    label = F.format_string("%04d-%02d", F.floor(F.col("month") / 100), F.col("month") % 100)
-    levels = F.lit(["month_source", "month", "source", "total"])
+    level = F.get(F.lit(["month_source", "month", "source", "total"]), F.grouping_id().cast("int"))
     return _with_adoption_percent(
-        finest.withColumns(
-            {
-                "signup_month": F.when(F.col("month").isNotNull(), label).otherwise("unknown"),
-                "source": F.coalesce("creation_source", F.lit("unknown")),
-            }
-        )
-        .cube("signup_month", "source")
-        .agg(F.get(levels, F.grouping_id().cast("int")).alias("level"), *(F.sum(n).alias(n) for n in sizes))
-        .fillna("all", ["signup_month", "source"])
+        finest.cube("signup_month", "source")
+        .agg(level.alias("level"), *(F.sum(name).alias(name) for name in sizes))
+        .fillna("all")
         .select("level", "signup_month", "source", *sizes)
     )
 
@@ -144,18 +139,9 @@ def inviter_segment_effect(accounts: DataFrame) -> DataFrame:
         .agg(
             F.count_if(as_invitee).alias("n_users"),
             F.count_if(as_invitee & F.col("adopted")).alias("n_adopted"),
-            *(
-                F.bool_or(~as_invitee & (F.coalesce("segment", F.lit(NO_SEGMENT)) == name)).alias(f"is_{name}")
-                for name in (*SEGMENTS, NO_SEGMENT)
-            ),
+            F.max(F.when(~as_invitee, F.coalesce("segment", F.lit(NO_SEGMENT)))).alias("own_segment"),
         )
         .where(F.col("n_users") > 0)
-        .groupBy(
-            F.coalesce(
-                "fixed_status",
-                *(F.when(F.col(f"is_{name}"), name) for name in (*SEGMENTS, NO_SEGMENT)),
-                F.lit("unknown"),
-            ).alias("inviter_status")
-        )
+        .groupBy(F.coalesce("fixed_status", "own_segment", F.lit("unknown")).alias("inviter_status"))
         .agg(F.sum("n_users").alias("n_users"), F.sum("n_adopted").alias("n_adopted"))
     )

@@ -9,7 +9,7 @@ import pickle
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from itertools import pairwise
 from typing import Any
 
@@ -25,6 +25,7 @@ from regulars.operators.running import number_rows_in_slices
 from regulars.operators.sessions import with_user
 from regulars.operators.skew import HotKeys, Transform
 from regulars.sources.storage import Scratch, materialize
+from regulars.sources.tables import small_table
 
 # Executors run the functions below without having this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -46,21 +47,6 @@ class Stepwise:
     finish: Callable[[Any], Any]
 
 
-def _as_stepwise(logic: Stepwise | Callable[[Table], Any]) -> Stepwise:
-    if isinstance(logic, Stepwise):
-        return logic
-
-    def whole_history(sessions: Table, state: Any) -> tuple[Table, Any]:
-        if state is not None:
-            raise ValueError(
-                f"user {sessions['user_id'].min()} has too many sessions for one task; "
-                "pass `condense`, or write the logic as Stepwise"
-            )
-        return None, [logic(sessions)]
-
-    return Stepwise(whole_history, lambda state: state[0])
-
-
 def _stack(outputs: Iterable[tuple[int, Table]], names: Sequence[str]) -> pd.DataFrame:
     """Many users' small outputs as one frame. Joining plain arrays is far cheaper than `pd.concat`."""
     filled = [(user, table) for user, table in outputs if table is not None and len(table[names[0]])]
@@ -70,7 +56,8 @@ def _stack(outputs: Iterable[tuple[int, Table]], names: Sequence[str]) -> pd.Dat
 
     def column(name: str) -> np.ndarray | pd.Series:
         parts = [table[name] for _, table in filled]
-        if all(isinstance(part, (np.ndarray, pd.Series)) for part in parts):
+        data_type, *others = {getattr(part, "dtype", None) for part in parts}
+        if isinstance(data_type, np.dtype) and not others:
             return np.concatenate(parts)
         return pd.Series([value for part in parts for value in part], dtype=object)
 
@@ -90,44 +77,75 @@ def _whole_users(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(pending, ignore_index=True)
 
 
-def _cut(sessions: pd.DataFrame, starts: Sequence[int], as_arrays: bool) -> Iterator[Table]:
-    """The rows from each start up to the next, in the form in which the logic wants them."""
-    arrays = {name: column.to_numpy() for name, column in sessions.items()}
-    for start, end in pairwise([*starts, len(sessions)]):
-        yield {name: values[start:end] for name, values in arrays.items()} if as_arrays else sessions.iloc[start:end]
-
-
-def _run_partition(
-    logic: Stepwise, names: Sequence[str], as_arrays: bool, batches: Iterator[pd.DataFrame]
-) -> Iterator[pd.DataFrame]:
-    for sessions in _whole_users(batches):
-        users, starts = np.unique(sessions["user_id"].to_numpy(), return_index=True)
-        outputs = []
-        for user, history in zip(users, _cut(sessions, starts, as_arrays)):
-            finished, state = logic.step(history, None)
-            outputs += [(user, finished), (user, logic.finish(state))]
-        yield _stack(outputs, names)
-
-
-def _run_piece(
-    logic: Stepwise,
-    names: Sequence[str],
-    as_arrays: bool,
-    piece_rows: int,
-    sessions: pd.DataFrame,
-    carried: pd.DataFrame,
-) -> pd.DataFrame:
-    """One piece of one user. A full piece hands its state on, as a row of its own; a short one is the last."""
-    user = (sessions if len(sessions) else carried)["user_id"].iloc[0]
-    finished, state = None, pickle.loads(carried["_state"].iloc[0]) if len(carried) else None
-    if len(sessions):
-        (piece,) = _cut(sessions.sort_values("seq").drop(columns="seq"), [0], as_arrays)
-        finished, state = logic.step(piece, state)
-    if len(sessions) < piece_rows:
-        return _stack([(user, finished), (user, logic.finish(state))], names).assign(_state=None)
-    output = _stack([(user, finished)], names).astype(object).assign(_state=None)
-    handed_on = pd.DataFrame([[user, *[None] * len(names), pickle.dumps(state)]], columns=output.columns)
-    return pd.concat([output, handed_on.astype(object)], ignore_index=True)
+@dataclass(frozen=True)
+class _Tasks:
+    """The side of `map_sessions` that runs on the executors."""
+
+    logic: Stepwise | Callable[[Table], Table]
+    names: Sequence[str]
+    as_arrays: bool
+    piece_rows: int
+
+    def run_partition(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for sessions in _whole_users(batches):
+            users, starts = np.unique(sessions["user_id"].to_numpy(), return_index=True)
+            histories = zip(users, self._cut(sessions, starts))
+            yield _stack(((user, output) for user, rows in histories for output in self._finish(rows)), self.names)
+
+    def run_piece(self, sessions: pd.DataFrame, carried: pd.DataFrame) -> pd.DataFrame:
+        """One piece of one user. A full piece hands its state on as a row of its own; a short one is the last."""
+        user = (sessions if len(sessions) else carried)["user_id"].iloc[0]
+        state = pickle.loads(carried["_state"].iloc[0]) if len(carried) else None
+        if sessions.empty:
+            return _stack([(user, self.logic.finish(state))], self.names).assign(_state=None)
+        (rows,) = self._cut(sessions.sort_values("seq").drop(columns="seq"), [0])
+        if len(sessions) < self.piece_rows:
+            return _stack([(user, output) for output in self._finish(rows, state)], self.names).assign(_state=None)
+        finished, state = self.logic.step(rows, state)
+        output = _stack([(user, finished)], self.names).astype(object).assign(_state=None)
+        handed_on = pd.DataFrame([[user, *[None] * len(self.names), pickle.dumps(state)]], columns=output.columns)
+        return pd.concat([output, handed_on.astype(object)], ignore_index=True)
+
+    def _finish(self, last_rows: Table, state: Any = None) -> list[Table]:
+        if not isinstance(self.logic, Stepwise):
+            return [self.logic(last_rows)]
+        finished, state = self.logic.step(last_rows, state)
+        return [finished, self.logic.finish(state)]
+
+    def _cut(self, sessions: pd.DataFrame, starts: Sequence[int]) -> Iterator[Table]:
+        """The rows from each start up to the next, in the form in which the logic wants them."""
+        bounds = pairwise([*starts, len(sessions)])
+        if not self.as_arrays:
+            return (sessions.iloc[start:end] for start, end in bounds)
+        arrays = {name: column.to_numpy() for name, column in sessions.items()}
+        return ({name: values[start:end] for name, values in arrays.items()} for start, end in bounds)
+
+
+def _piece_by_piece(sessions: DataFrame, tasks: _Tasks, output: StructType) -> DataFrame:
+    """Run the first pieces of all these users side by side, then their second pieces, and so on."""
+    spark, outputs = sessions.sparkSession, []
+    numbered = number_rows_in_slices(sessions, ["user_id"], ["ts"], hour_number("ts")).drop("previous")
+    with Scratch(spark) as scratch:
+        pieces, longest = scratch.store_measured(
+            numbered.withColumn("_piece", F.floor((F.col("seq") - 1) / tasks.piece_rows)),
+            partition_by=["_piece"],
+            n_rows=F.coalesce(F.max("seq"), F.lit(0)),
+        )
+        n_pieces = longest["n_rows"] // tasks.piece_rows + 1
+        if n_pieces > 1 and not isinstance(tasks.logic, Stepwise):
+            raise ValueError(
+                f"a user has {longest['n_rows']} sessions, too many for one task; "
+                "pass `condense`, or write the logic as Stepwise"
+            )
+        states = small_table(spark, [], "user_id long, _state binary")
+        with_state = StructType([*output, StructField("_state", BinaryType())])
+        for number in range(n_pieces):
+            piece = pieces.where(F.col("_piece") == number).drop("_piece")
+            groups = piece.groupBy("user_id").cogroup(states.groupBy("user_id"))
+            done = materialize(groups.applyInPandas(lambda rows, carried: tasks.run_piece(rows, carried), with_state))
+            states = done.where(F.col("_state").isNotNull()).select("user_id", "_state")
+            outputs.append(done.where(F.col("_state").isNull()).drop("_state"))
+    return reduce(DataFrame.unionByName, outputs)
 
 
 def map_sessions(
@@ -145,53 +163,28 @@ def map_sessions(
     With `as_arrays`, the logic gets a dict of NumPy arrays, which costs far less per user than a DataFrame.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    logic, names = _as_stepwise(logic), schema.names
     output = StructType([StructField("user_id", LongType()), *schema])
+    tasks = _Tasks(logic, schema.names, as_arrays, piece_rows)
 
     def in_one_piece(rows: DataFrame) -> DataFrame:
         ordered = rows.repartition("user_id").sortWithinPartitions("user_id", "ts")
-        return ordered.mapInPandas(lambda batches: _run_partition(logic, names, as_arrays, batches), output)
-
-    def piece_by_piece(rows: DataFrame) -> DataFrame:
-        rows = condense(rows) if condense else rows
-        numbered = number_rows_in_slices(rows, ["user_id"], ["ts"], hour_number("ts")).drop("previous")
-        run_piece, outputs = partial(_run_piece, logic, names, as_arrays, piece_rows), []
-        with Scratch(rows.sparkSession) as scratch:
-            pieces, longest = scratch.store_measured(
-                numbered.withColumn("_piece", F.floor((F.col("seq") - 1) / piece_rows)),
-                partition_by=["_piece"],
-                n_rows=F.coalesce(F.max("seq"), F.lit(0)),
-            )
-            states = rows.sparkSession.range(0).select(F.col("id").alias("user_id"), F.lit(b"").alias("_state"))
-            for number in range(longest["n_rows"] // piece_rows + 1):
-                piece = pieces.where(F.col("_piece") == number).drop("_piece")
-                done = materialize(
-                    piece.groupBy("user_id")
-                    .cogroup(states.groupBy("user_id"))
-                    .applyInPandas(
-                        lambda part, carried: run_piece(part, carried),
-                        StructType([*output, StructField("_state", BinaryType())]),
-                    )
-                )
-                states = done.where(F.col("_state").isNotNull()).select("user_id", "_state")
-                outputs.append(done.where(F.col("_state").isNull()).drop("_state"))
-        return reduce(DataFrame.unionByName, outputs)
+        return ordered.mapInPandas(lambda batches: tasks.run_partition(batches), output)
+
+    def in_pieces(rows: DataFrame) -> DataFrame:
+        return _piece_by_piece(condense(rows) if condense else rows, tasks, output)
 
     logged = with_user(sessions)
-    return HotKeys.find(logged, "user_id").route(logged, ordinary=in_one_piece, hot=piece_by_piece)
+    return HotKeys.find(logged, "user_id").route(logged, ordinary=in_one_piece, hot=in_pieces)
 
 
 def reduce_sessions(
-    sessions: DataFrame,
-    logic: Stepwise | Callable[[Table], Any],
-    name: str,
-    result_type: DataType | str,
-    condense: Transform | None = None,
-    piece_rows: int = PIECE_ROWS,
-    as_arrays: bool = False,
+    sessions: DataFrame, logic: Stepwise | Callable[[Table], Any], name: str, result_type: DataType | str, **options
 ) -> DataFrame:
-    """Apply table-to-value logic to each user's sessions, sorted by `ts`, giving `(user_id, <name>)`."""
-    logic = _as_stepwise(logic)
-    as_one_row = Stepwise(logic.step, lambda state: {name: [logic.finish(state)]})
+    """Apply table-to-value logic to each user's sessions, giving `(user_id, <name>)`; see `map_sessions`."""
+
+    def as_row(compute: Callable[[Any], Any]) -> Callable[[Any], Table]:
+        return lambda argument: {name: [compute(argument)]}
+
+    to_table = Stepwise(logic.step, as_row(logic.finish)) if isinstance(logic, Stepwise) else as_row(logic)
     result_type = DataType.fromDDL(result_type) if isinstance(result_type, str) else result_type
-    return map_sessions(sessions, as_one_row, StructType().add(name, result_type), condense, piece_rows, as_arrays)
+    return map_sessions(sessions, to_table, StructType().add(name, result_type), **options)

@@ -23,6 +23,7 @@ def segments_under(sessions: DataFrame, rules: Mapping[str, AdoptionRule]) -> Da
 
 
 def business_day_segments(sessions: DataFrame, rule: AdoptionRule = AdoptionRule()) -> DataFrame:
+    """Each logged user's segment with and without weekends counting towards `max_days`."""
     return segments_under(
         sessions,
         {

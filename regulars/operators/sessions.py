@@ -39,6 +39,7 @@ def session_totals() -> list[Column]:
 
 
 def merged_totals() -> list[Column]:
+    """Aggregates that combine the `session_totals` of parts of a log."""
     return [
         total("n_sessions").alias("n_sessions"),
         total("n_visits").alias("n_visits"),
@@ -48,6 +49,7 @@ def merged_totals() -> list[Column]:
 
 
 def user_totals(sessions: DataFrame) -> DataFrame:
+    """The `session_totals` of each logged user."""
     return with_user(sessions).groupBy("user_id").agg(*session_totals())
 
 
@@ -65,6 +67,7 @@ def intersession_mu(no_gap_hours: float = NO_GAP_HOURS) -> Column:
 
 
 def visit_stats(sessions: DataFrame) -> DataFrame:
+    """Each logged user's totals and mean gap, with no stand-in for single visits."""
     return user_totals(sessions).withColumn("mean_gap_hours", mean_gap_hours())
 
 
@@ -74,6 +77,7 @@ def visit_days(sessions: DataFrame) -> DataFrame:
 
 
 def daily_visits(sessions: DataFrame) -> DataFrame:
+    """One row per user and date with a visit: the first one's time, the rows and the visits."""
     return (
         only_visits(sessions)
         .groupBy("user_id", day_of("ts").alias("visit_date"))

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from regulars.session import broadcast_bytes, shuffle_partitions
 from regulars.sources.storage import Scratch
@@ -34,7 +35,7 @@ class HotKeys:
     Being hot decides only which tasks a key's rows go to, never what the result is.
     """
 
-    columns: tuple[str, ...]
+    columns: dict[str, DataType]
     tasks_by_hash: dict[int, int]
 
     @classmethod
@@ -45,8 +46,9 @@ class HotKeys:
         Any key beyond those holds less than an average partition does anyway.
         """
         threshold, partitions = hot_key_rows(rows.sparkSession), shuffle_partitions(rows.sparkSession)
+        typed = {name: rows.schema[name].dataType for name in columns}
         if n_rows is not None and n_rows < threshold:
-            return cls(columns, {})
+            return cls(typed, {})
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
         largest = (
             rows.select(*columns)
@@ -58,14 +60,16 @@ class HotKeys:
             .limit(max(1000, partitions))
             .collect()
         )
-        return cls(columns, {key: min(4 * partitions, math.ceil(8 * excess)) for key, excess in largest})
+        return cls(typed, {key: min(4 * partitions, math.ceil(8 * excess)) for key, excess in largest})
 
     def __bool__(self) -> bool:
         return bool(self.tasks_by_hash)
 
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
         hot = small_table(rows.sparkSession, self.tasks_by_hash.items(), "_key_hash long, _tasks int")
-        return rows.join(F.broadcast(hot), F.xxhash64(*self.columns) == F.col("_key_hash"), how)
+        # Equal keys hash alike only in the same type.
+        key_hash = F.xxhash64(*(F.col(name).try_cast(data_type) for name, data_type in self.columns.items()))
+        return rows.join(F.broadcast(hot), key_hash == F.col("_key_hash"), how)
 
     def route(self, rows: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
         """Send ordinary keys down a cheap path and hot keys down one that splits them; unite the results."""

@@ -116,6 +116,7 @@ def accepted_rows(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The quarantine: each rejected line with its file, number, table and reason."""
     rejected = parsed.where(F.col("outcome") == "rejected")
     return rejected.withColumn("table_name", table_name()).select(*QUARANTINE_COLUMNS)
 

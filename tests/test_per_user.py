@@ -46,5 +46,5 @@ def test_periods_are_the_same_when_carried_across_pieces(strained, awkward_dir):
 
 
 def test_plain_logic_is_never_given_part_of_a_history(strained):
-    with pytest.raises(Exception, match="user 1 has too many sessions"):
+    with pytest.raises(ValueError, match="a user has 60 sessions, too many"):
         reduce_sessions(visits_on(strained, {1: range(60)}), len, "n", "int", piece_rows=50).collect()

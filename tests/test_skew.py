@@ -44,6 +44,11 @@ def test_salted_join_equals_a_plain_one_and_is_spread(unmerged, how):
     assert largest_share(joined) < 0.3 < largest_share(rows.join(lookup, "key", how))
 
 
+def test_salted_join_matches_keys_of_another_type(unmerged):
+    lookup = unmerged.range(2).select(F.col("id").cast("int").alias("key"))
+    assert lookup_join(lopsided(unmerged), lookup, ["key"]).count() == 10_001
+
+
 def test_a_lookup_is_broadcast_only_within_the_threshold(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2000")
