@@ -1,0 +1,53 @@
+"""Counting alike users together before training, so that the cost of a fit stops growing with the users.
+
+MLlib's trees tell at most 32 ranges of a feature apart. Users who agree in all those ranges and in their label
+are one weighted row to them, and the number of such cells is bounded however many users there are.
+"""
+
+from collections import defaultdict
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from regulars.functions.values import named
+from regulars.operators.features import feature_values
+from regulars.operators.running import cumulate
+
+MAX_BINS = 32
+# A bootstrap sample takes or leaves a row whole, so a cell is dealt out over several rows in each fold.
+_ROWS_PER_CELL = 4
+
+
+def quantile_levels(rows: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
+    """For each feature, at most `MAX_BINS` of its values: the smallest, and exact, evenly spaced quantiles."""
+    histogram = feature_values(rows, [], features).groupBy("feature", "value").agg(F.count("*").alias("n"))
+    band = F.floor((MAX_BINS - 1) * F.col("n_below") / F.col("n_total"))
+    bands = cumulate(histogram, ["feature"], "value", ["n"]).groupBy("feature", band, F.col("n_below") == 0)
+    levels = defaultdict(list)
+    for row in bands.agg(F.max("value").alias("level")).collect():
+        levels[row.feature].append(row.level)
+    return {feature: sorted(levels[feature]) for feature in features}
+
+
+def nearest(value: Column, levels: Sequence[float]) -> Column:
+    """The closest of the sorted levels, or the lower of two.
+
+    Trees split halfway between the values that they were trained on, and send ties left. One that is trained
+    on levels therefore treats a raw value just as it does that value's level.
+    """
+    if len(levels) == 1:
+        return F.lit(levels[0])
+    lower, upper = levels[: len(levels) // 2], levels[len(levels) // 2 :]
+    return F.when(value <= (lower[-1] + upper[0]) / 2, nearest(value, lower)).otherwise(nearest(value, upper))
+
+
+def count_cells(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Training rows that each stand for `n_alike` users of one fold and label; `user_id` is their lowest."""
+    levels = quantile_levels(rows, features)
+    return (
+        rows.withColumns({feature: nearest(named(feature), levels[feature]) for feature in features})
+        .groupBy("fold", "label", *map(named, features), F.pmod(F.hash("user_id"), _ROWS_PER_CELL).alias("_row"))
+        .agg(F.min("user_id").alias("user_id"), F.count("*").alias("n_alike"))
+        .drop("_row")
+    )

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regulars.functions.values import named
+from regulars.models.cells import MAX_BINS
 from regulars.models.training import TrainingData
 from regulars.sources.storage import staged
 from regulars.sources.tables import small_table
@@ -72,6 +73,7 @@ class Forest:
             featureSubsetStrategy=str(per_split),
             minInstancesPerNode=self.min_samples_leaf,
             minWeightFractionPerNode=MIN_LEAF_SHARE,
+            maxBins=MAX_BINS,
             impurity=self.criterion,
             weightCol="weight",
             cacheNodeIds=True,

@@ -9,12 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regulars.functions.values import named
+from regulars.models.cells import count_cells
 from regulars.operators.cohorts import select_cohorts, user_activity
 from regulars.operators.columns import require_known
 from regulars.operators.features import account_features, feature_columns, visit_features
 from regulars.operators.rule import SEGMENTS, AdoptionRule
 from regulars.sources.storage import Scratch
 
+# With more users than this setting says, models are fitted on counts of alike users; see `cells`.
+CELLS_FROM_SETTING = "spark.regulars.trainOnCellsFrom"
+
 _MAX_PARTITION_ROWS = 500_000
 
 
@@ -73,9 +77,15 @@ def in_fixed_layout(rows: DataFrame, n_rows: int, many_fits: bool) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Cached training rows with their `fold`, and the counts from which every split's weights follow."""
+    """Users with their `fold`, and the counts from which every split's weights follow.
+
+    Models are scored on `rows`, one per user. They are fitted on the `n_cells` rows of `cells`, each of which
+    stands for `n_alike` users.
+    """
 
     rows: DataFrame
+    cells: DataFrame
+    n_cells: int
     features: tuple[str, ...]
     seed: int
     users_by_fold: tuple[int, ...]
@@ -99,14 +109,14 @@ class TrainingData:
         return {"n_users": F.lit(self.n_users).cast("long"), "n_adopted": F.lit(self.n_adopted).cast("long")}
 
     def for_single_fit(self) -> "TrainingData":
-        return replace(self, rows=in_fixed_layout(self.rows, self.n_users, many_fits=False))
+        return replace(self, cells=in_fixed_layout(self.cells, self.n_cells, many_fits=False))
 
     def held_out(self, fold: int) -> DataFrame:
         return self.rows.where(F.col("fold") == fold)
 
     def weighted(self, hold_out: int | None = None) -> DataFrame:
         """The rows outside a fold, with a `weight` that balances the labels among those rows alone."""
-        rows, n_users, n_adopted = self.rows, self.n_users, self.n_adopted
+        rows, n_users, n_adopted = self.cells, self.n_users, self.n_adopted
         if hold_out is not None:
             rows = rows.where(F.col("fold") != hold_out)
             n_users -= self.users_by_fold[hold_out]
@@ -115,7 +125,8 @@ class TrainingData:
             raise ValueError(f"all {self.n_users} users fall into fold {hold_out}; none is left to train on")
         # Declaring two classes spares MLlib a pass, and holds even for a split that has only one of them.
         label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-        return rows.select(label, balanced_weight(n_users, n_adopted).alias("weight"), *map(named, self.features))
+        weight = balanced_weight(n_users, n_adopted) * F.col("n_alike")
+        return rows.select(label, weight.alias("weight"), *map(named, self.features))
 
 
 @contextmanager
@@ -137,9 +148,11 @@ def training_data(
         users, adopted = tuple(found["users_by_fold"]), tuple(found["adopted_by_fold"])
         if not 0 < sum(adopted) < sum(users):
             raise ValueError(f"training needs both labels, but {sum(adopted)} of {sum(users)} users have label 1")
-        rows = in_fixed_layout(stored, sum(users), many_fits).persist()
+        cells, size = stored.withColumn("n_alike", F.lit(1)), {"n_rows": sum(users)}
+        if sum(users) > int(table.sparkSession.conf.get(CELLS_FROM_SETTING, "500000")):
+            cells, size = scratch.store_measured(count_cells(stored, features), n_rows=F.count("*"))
+        cells = in_fixed_layout(cells, size["n_rows"], many_fits).persist()
         try:
-            rows.count()
-            yield TrainingData(rows, features, seed, users, adopted, found["fingerprint"])
+            yield TrainingData(stored, cells, cells.count(), features, seed, users, adopted, found["fingerprint"])
         finally:
-            rows.unpersist()
+            cells.unpersist()

@@ -1,0 +1,63 @@
+"""Training on counts of alike users gives as good a model as training on single users."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from regulars.models.cells import MAX_BINS, nearest, quantile_levels
+from regulars.models.classifiers import AdoptionModel, Forest
+from regulars.models.training import CELLS_FROM_SETTING, training_data, training_table
+from regulars.models.validation import held_out_scores
+from regulars.operators.cohorts import segmented_users
+from regulars.sources.tables import read_history
+from tests.support import assert_same_rows, rows_of
+
+
+@pytest.fixture(scope="module")
+def on_cells(spark):
+    session = spark.newSession()
+    session.conf.set(CELLS_FROM_SETTING, "0")
+    return session
+
+
+def test_levels_are_few_and_keep_rare_flags_and_common_values(spark):
+    number = F.col("id")
+    columns = {
+        "spread": number,
+        "rarely_set": (number == 0).cast("int"),
+        "rarely_unset": (number != 0).cast("int"),
+        "mostly_999": F.when(number % 3 == 0, number).otherwise(999),
+    }
+    levels = quantile_levels(spark.range(5000).withColumns(columns), list(columns))
+    assert len(levels["spread"]) == MAX_BINS and (levels["spread"][0], levels["spread"][-1]) == (0, 4999)
+    assert levels["rarely_set"] == levels["rarely_unset"] == [0, 1]
+    assert 999 in levels["mostly_999"]
+
+
+def test_a_value_goes_to_the_nearest_level_and_a_tie_to_the_lower(spark):
+    snapped = spark.range(-1, 9).select("id", nearest(F.col("id"), [0.0, 2.0, 7.0]))
+    assert [level for _, level in rows_of(snapped)] == [0, 0, 0, 2, 2, 2, 7, 7, 7, 7]
+
+
+def test_cells_stop_growing_and_weigh_as_much_as_their_users(on_cells):
+    users = on_cells.range(200_000).select(
+        F.col("id").alias("user_id"), (F.col("id") < 30_000).cast("int").alias("label"), F.col("id").alias("x")
+    )
+    with training_data(users) as data:
+        assert data.n_cells <= (MAX_BINS + 1) * 5 * 4
+        half = (data.n_users - data.users_by_fold[1]) / 2
+        assert_same_rows(data.weighted(hold_out=1).groupBy("label").sum("weight"), [(0.0, half), (1.0, half)])
+        assert data.held_out(1).count() == data.users_by_fold[1]
+
+
+def test_the_model_is_as_good_and_takes_raw_values(spark, on_cells, medium_dir):
+    def held_out_f1(session) -> float:
+        with training_data(training_table(segmented_users(*read_history(session, medium_dir)))) as data:
+            model = AdoptionModel.fit(data, Forest(max_depth=7), hold_out=0)
+            if session is on_cells:
+                levels = quantile_levels(data.rows, data.features)
+                snapped = data.rows.withColumns({name: nearest(F.col(name), levels[name]) for name in levels})
+                scored = ("user_id", "probability")
+                assert rows_of(model.predict(snapped), *scored) == rows_of(model.predict(data.rows), *scored)
+            return held_out_scores(data, model, 0).f1
+
+    assert held_out_f1(on_cells) == pytest.approx(held_out_f1(spark), abs=0.02)
