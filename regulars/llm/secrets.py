@@ -1,0 +1,203 @@
+"""Finding credentials in text, in DataFrame operations only.
+
+Patterns find the well-known shapes. Any other long token is scored by two character Markov models, one of random
+strings and one of ordinary identifiers, and is reported if the first explains it much better. A scan shuffles nothing.
+"""
+
+import json
+import math
+import string
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from regulars.llm.expressions import let, running
+
+# The well-known shapes by kind: a value assigned to a telling name, a cloud access key, a long hexadecimal string.
+PATTERNS = {
+    "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+    "access": r"AKIA[A-Z0-9]{16,}",
+    "hex": r"[0-9a-f]{24,}",
+}
+MIN_ASSIGNED_LENGTH = 6
+RANDOM = "random"
+KINDS = (*PATTERNS, RANDOM)
+
+ALPHABET = string.ascii_letters + string.digits + "+/_-"
+
+_N_STATES = len(ALPHABET) + 1
+_NO_SPANS = "array<struct<start: long, rank: int, end: long>>"
+
+
+def _transitions(token: Column) -> Column:
+    """Each step from one character to the next as a number. State 0 is the start, or a foreign character."""
+    states = F.transform(F.split(token, ""), lambda character: F.position(character, F.lit(ALPHABET)))
+    return let(
+        states, lambda own: F.transform(own, lambda state, at: _N_STATES * F.nvl(F.get(own, at - 1), F.lit(0)) + state)
+    )
+
+
+@dataclass(frozen=True)
+class RandomnessModel:
+    """For each transition, the log of its probability in random strings over that in ordinary identifiers.
+
+    A token of at least `min_length` characters is a secret if its log-likelihood ratio reaches `min_log_ratio` and
+    also `min_log_ratio_per_character` on average.
+    """
+
+    log_ratios: tuple[float, ...]
+    min_length: int = 16
+    min_log_ratio: float = 12.0
+    min_log_ratio_per_character: float = 0.5
+
+    def log_likelihood_ratio(self, token: Column) -> Column:
+        # One literal that the optimizer folds, in place of thousands of array elements in the plan.
+        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
+        return F.aggregate(_transitions(token), F.lit(0.0), lambda total, step: total + table[step])
+
+    def is_secret(self, token: Column) -> Column:
+        needed = F.greatest(F.lit(self.min_log_ratio), self.min_log_ratio_per_character * F.length(token))
+        return self.log_likelihood_ratio(token) >= needed
+
+
+def fit_randomness_model(samples: DataFrame, smoothing: float = 0.5) -> RandomnessModel:
+    """Count the transitions of all labelled `(sample, is_random)`; only the two count tables are collected.
+
+    Rows with a null teach nothing. Unless there are samples of both kinds, the model finds nothing.
+    """
+    steps = samples.select(F.col("is_random").cast("boolean"), F.explode(_transitions(F.col("sample"))).alias("step"))
+    rows = steps.dropna().groupBy("is_random", "step").count().collect()
+    if len({row.is_random for row in rows}) < 2:
+        return RandomnessModel((0.0,) * _N_STATES**2)
+    counts = {kind: [smoothing] * _N_STATES**2 for kind in (True, False)}
+    totals = {kind: [smoothing * _N_STATES] * _N_STATES for kind in (True, False)}
+    for kind, step, count in rows:
+        counts[kind][step] += count
+        totals[kind][step // _N_STATES] += count
+
+    def chance(kind: bool, step: int) -> float:
+        return counts[kind][step] / totals[kind][step // _N_STATES]
+
+    return RandomnessModel(tuple(math.log(chance(True, step) / chance(False, step)) for step in range(_N_STATES**2)))
+
+
+def samples_from_corpus(docs: DataFrame, max_training_rows: int = 2000) -> DataFrame:
+    """Labelled samples for a corpus that comes without any, from at most `max_training_rows` of its documents.
+
+    Their words stand for ordinary identifiers, as written and joined in the usual naming styles. Digests of their
+    texts, in the encodings that credentials use, stand for random strings.
+    """
+    draw = F.xxhash64(F.lit("sample"), "doc_id").alias("draw")
+    chosen = docs.select(draw).distinct().orderBy("draw").limit(max_training_rows)
+    texts = docs.select(draw, "text").join(F.broadcast(chosen), "draw", "left_semi")
+
+    def identifier(word: Column, following: Column) -> Column:
+        number = F.pmod(F.hash(word, following), F.lit(10**6)).cast("string")
+        styles = [
+            F.concat_ws("_", word, following),
+            F.concat_ws("-", word, following),
+            F.concat_ws("/", word, following),
+            F.concat(word, F.initcap(following)),
+            F.upper(F.concat_ws("_", word, following)),
+            F.concat_ws("_", word, number),
+        ]
+        return F.elt(F.pmod(F.hash(following, word), F.lit(len(styles))) + 1, *styles)
+
+    def encodings(salt: Column) -> Column:
+        digest = F.sha2(F.concat(salt.cast("string"), F.md5("text")), 256)
+        base64 = F.rtrim(F.base64(F.unhex(digest)), F.lit("="))
+        plain = F.translate(base64, "+/", "")
+        return F.array(digest, F.upper(digest), base64, F.translate(base64, "+/", "-_"), F.upper(plain), F.lower(plain))
+
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit("(?<![A-Za-z0-9])[A-Za-z]++(?![0-9])"), 0))
+    ordinary = let(words, lambda own: F.transform(own, lambda word, at: identifier(word, own[(at + 1) % F.size(own)])))
+    random = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda salt: encodings(salt)))
+    by_label = F.explode(F.create_map(F.lit(False), ordinary, F.lit(True), random)).alias("is_random", "samples")
+    return texts.select(by_label).select(F.explode("samples").alias("sample"), "is_random")
+
+
+def _spans(text: Column, kind: str, pattern: str, accept: Callable[[Column], Column]) -> Column:
+    """The accepted ones of a pattern's leftmost non-overlapping matches.
+
+    Spark tells no positions of matches, so they are summed from the lengths of the matches and of what lies between.
+    """
+
+    def locate(matches: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
+        strides = F.zip_with(gaps, matches, lambda gap, match: (F.length(gap) + F.length(match)).cast("long"))
+        ends = let(strides, lambda own: running(own, lambda before, stride: before + stride))
+        return F.filter(F.zip_with(matches, ends, span), lambda found: found.isNotNull())
+
+    def span(match: Column, end: Column) -> Column:
+        rank = F.lit(KINDS.index(kind)).alias("rank")
+        return F.when(accept(match), F.struct((end - F.length(match)).alias("start"), rank, end.alias("end")))
+
+    return let(
+        F.regexp_extract_all(text, F.lit(pattern), 0),
+        lambda matches: F.when(F.exists(matches, lambda match: accept(match)), locate(matches)).otherwise(
+            F.array().cast(_NO_SPANS)
+        ),
+    )
+
+
+def _with_reach(spans: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of an array that tells, before each span and after the last, how far the spans so far extend."""
+    ends = F.array_prepend(spans["end"], F.lit(0).cast("long"))
+    return let(let(ends, lambda own: running(own, F.greatest)), body)
+
+
+def secret_spans(text: Column, model: RandomnessModel) -> Column:
+    """An array of `(kind, start, end)`, by start and then in the order of `KINDS`; empty for a null text.
+
+    Positions are code points from 0, and the end is exclusive. Spans of different kinds may overlap, but a token
+    that lies within a pattern's span isn't reported again as `random`.
+    """
+
+    def has_long_value(match: Column) -> Column:
+        return F.length(F.regexp_extract(match, PATTERNS["assign"], 2)) >= MIN_ASSIGNED_LENGTH
+
+    def without_covered(spans: Column) -> Column:
+        def adds_something(reach: Column) -> Column:
+            return F.filter(spans, lambda span, at: (span["rank"] < len(PATTERNS)) | (span["end"] > reach[at]))
+
+        return _with_reach(spans, adds_something)
+
+    def named(span: Column) -> Column:
+        kind = F.lit(list(KINDS))[span["rank"]]
+        return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+
+    found = F.concat(
+        _spans(text, "assign", PATTERNS["assign"], has_long_value),
+        _spans(text, "access", PATTERNS["access"], F.isnotnull),
+        _spans(text, "hex", PATTERNS["hex"], F.isnotnull),
+        _spans(text, RANDOM, f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{model.min_length},}}+", model.is_secret),
+    )
+    return F.transform(let(F.sort_array(found), without_covered), named)
+
+
+def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
+    """`(doc_id, spans)` for every row, repeated ones and those without an id too; see `secret_spans`.
+
+    Texts of any length are scanned whole. Other columns are ignored, and an empty table gives an empty result.
+    """
+    return docs.select("doc_id", secret_spans(F.col("text"), model).alias("spans"))
+
+
+def redact_secrets(docs: DataFrame, model: RandomnessModel, mask: str = "[SECRET]") -> DataFrame:
+    """The documents with each secret in `text` replaced by `mask`; overlapping spans share one, and null stays null."""
+    text = F.col("text")
+
+    def redact(spans: Column) -> Column:
+        def join_parts(reach: Column) -> Column:
+            def up_to_mask(span: Column, at: Column) -> Column:
+                gap = span["start"] - reach[at]
+                return F.when(gap >= 0, F.concat(F.substr(text, reach[at] + 1, gap), F.lit(mask)))
+
+            rest = F.substr(text, F.element_at(reach, -1) + 1)
+            return F.concat(F.array_join(F.transform(spans, up_to_mask), ""), rest)
+
+        return _with_reach(spans, join_parts)
+
+    return docs.withColumn("text", let(secret_spans(text, model), redact))
