@@ -39,13 +39,14 @@ class HotKeys:
     tasks_by_hash: dict[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, *columns: str, n_rows: int | None = None) -> "HotKeys":
+    def find(cls, rows: DataFrame, *columns: str, n_rows: int | None = None, threshold: int | None = None) -> "HotKeys":
         """Estimate key sizes from a sample; a caller who knows `n_rows` spares a small table that job.
 
-        At most `max(1000, shuffle partitions)` keys are kept, which bounds what is collected and broadcast.
-        Any key beyond those holds less than an average partition does anyway.
+        A key is hot from `threshold` rows on, by default the session's. At most `max(1000, shuffle partitions)` keys
+        are kept, which bounds what is collected and broadcast. Any key beyond those holds less than an average
+        partition does anyway.
         """
-        threshold, partitions = hot_key_rows(rows.sparkSession), shuffle_partitions(rows.sparkSession)
+        threshold, partitions = threshold or hot_key_rows(rows.sparkSession), shuffle_partitions(rows.sparkSession)
         typed = {name: rows.schema[name].dataType for name in columns}
         if n_rows is not None and n_rows < threshold:
             return cls(typed, {})

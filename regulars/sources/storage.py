@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -56,6 +57,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(location)]
 
 
+def content_fingerprint(table: DataFrame) -> str:
+    """A value that changes with the table's rows, repeats included, but not with their order."""
+    n_rows, total = table.agg(F.count("*"), F.sum(F.xxhash64(F.struct("*")).cast("decimal(38, 0)"))).first()
+    return f"{n_rows}:{total or 0}"
+
+
+def file_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A value that changes when a data file under the paths is added, removed or rewritten. No file is opened."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return content_fingerprint(files.select("path", "length", "modificationTime"))
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     files, location = _locate(spark, path)
     return files.getContentSummary(location).getLength()
