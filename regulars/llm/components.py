@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regulars.operators.skew import HotKeys
+from regulars.llm.groups import hot_keys
 from regulars.sources.storage import Scratch
 
 
@@ -31,7 +31,7 @@ def _local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _relabel(rows: DataFrame, n_rows: int, column: str, labels: DataFrame) -> DataFrame:
     lookup = labels.select(F.col("node").alias(column), F.col("label").alias("new_label"))
-    joined = HotKeys.find(rows, column, n_rows=n_rows).join(rows, lookup, "left")
+    joined = hot_keys(rows, column, n_rows).join(rows, lookup, "left")
     return joined.withColumn(column, F.coalesce("new_label", column)).select(*rows.columns)
 
 

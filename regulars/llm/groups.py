@@ -1,25 +1,60 @@
-"""Comparing the rows that share a key, however many do."""
+"""Working on the rows that share a key, however many do, with little disk."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regulars.operators.skew import HotKeys
+from regulars.operators.skew import HotKeys, hot_key_rows
+from regulars.session import shuffle_partitions
+from regulars.sources.storage import Scratch
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MIN_HOT_ROWS = 250
 
 
-def in_shared_buckets(entries: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """The entries whose `bucket` holds another, with `bucket_size`.
+class Stages(Scratch):
+    """Intermediate tables whose shuffle files go as soon as the table is written.
 
-    A window counts ordinary buckets in a single shuffle. The hot ones are counted where their rows lie.
+    A job then needs disk for its largest step, and not for all its steps together.
     """
 
-    def by_window(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket_size", F.count("*").over(Window.partitionBy("bucket")))
+    def store(self, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        settings = table.sparkSession.conf
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            return super().store(table, partition_by)
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def hot_keys(rows: DataFrame, key: str, n_rows: int) -> HotKeys:
+    """The keys that are hot by the session's setting, or that alone hold more rows than an average task gets."""
+    spark = rows.sparkSession
+    threshold = min(hot_key_rows(spark), max(_MIN_HOT_ROWS, n_rows // shuffle_partitions(spark)))
+    return HotKeys.find(rows, key, n_rows=n_rows, threshold=threshold)
+
+
+def with_aggregate(rows: DataFrame, n_rows: int, key: str, name: str, aggregate: Column) -> DataFrame:
+    """Put an aggregate of each key's rows on all of them, as the column `name`.
+
+    A window does that for ordinary keys in a single shuffle. The rows of hot keys stay where they are.
+    """
+
+    def by_window(part: DataFrame) -> DataFrame:
+        return part.withColumn(name, aggregate.over(Window.partitionBy(key)))
+
+    def in_place(part: DataFrame) -> DataFrame:
+        return part.join(hot.broadcast(part.groupBy(key).agg(aggregate.alias(name))), key)
+
+    hot = hot_keys(rows, key, n_rows)
+    return hot.route(rows, by_window, in_place)
 
-    def in_place(rows: DataFrame) -> DataFrame:
-        return rows.join(hot.broadcast(rows.groupBy("bucket").agg(F.count("*").alias("bucket_size"))), "bucket")
 
-    hot = HotKeys.find(entries, "bucket", n_rows=n_rows)
-    return hot.route(entries, by_window, in_place).where(F.col("bucket_size") > 1)
+def in_shared_buckets(entries: DataFrame, n_rows: int) -> DataFrame:
+    """The entries whose `bucket` holds another, with `bucket_size`."""
+    return with_aggregate(entries, n_rows, "bucket", "bucket_size", F.count("*")).where(F.col("bucket_size") > 1)
 
 
 def tile_count(tile_rows: int) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regulars.llm import language, mixing, neighbours, packing, quality, secrets, simhash, tokens
+from regulars.llm import language, lines, mixing, neighbours, packing, passages, quality, secrets, simhash, tokens, toxicity
 from regulars.llm.expressions import is_held_out
 
 
@@ -24,6 +24,31 @@ def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 10, query_ev
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_every == 0), k)
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document's text without the lines that copy an earlier line exactly or nearly, and count those."""
+    return lines.remove_repeated_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's toxicity and list its toxic passages, by a model that never saw the held-out fifth."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), is_held_out(5, 0)
+    model = toxicity.fit_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    spans = F.transform("passages", lambda passage: F.concat_ws(":", passage["start"], passage["end"]))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.array_join(spans, ",").alias("passages"),
+    )
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document's text without the passages that it repeats from earlier ones, and name those sources."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return passages.remove_passages(docs, passages.find_repeated_passages(docs))
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, window: int = 2048
 ) -> DataFrame:

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from regulars.llm.batches import group_bounds, ranges, spans_by_weight, text_function, utf8_bytes, whole_groups
 from regulars.llm.components import smallest_reachable, unite
-from regulars.llm.groups import in_shared_buckets, tile_count
-from regulars.operators.skew import HotKeys
+from regulars.llm.groups import hot_keys, in_shared_buckets, tile_count
 from regulars.sources.storage import Scratch, materialize
 
 HASH_SEED = 42
@@ -167,7 +166,7 @@ def group_fingerprints(fingerprints: DataFrame, max_distance: int = 3, tile_rows
         labels = smallest_reachable(_links(nodes, size["n_nodes"], max_distance, tile_rows), scratch)
         component_id = F.coalesce("label", "node").alias("component_id")
         components = materialize(nodes.join(labels, "node", "left").select("fingerprint", component_id))
-    joined = HotKeys.find(stored, "fingerprint").join(stored, components, "left")
+    joined = hot_keys(stored, "fingerprint", stored.count()).join(stored, components, "left")
     return joined.select("doc_id", "fingerprint", "component_id")
 
 

@@ -1,8 +1,8 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
+import string
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from regulars.llm.batches import bounds_of, ranges, run_sums, text_chunks
+from regulars.llm.batches import bounds_of, ranges, run_sums, text_chunks, utf8_bytes
 from regulars.llm.words import Words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -20,36 +20,60 @@ ID_TYPE = np.dtype("<u4")
 
 _CHUNK_BYTES = 8 << 20
 _REMEMBERED_BYTES = 64 << 20
-_WORDS_PER_CALL = 512
-_SPACING_PROBE = " It's  a\tb,\nc 12 \r\n(d) é\x0b.\x0ce "
+_WORDS_PER_CALL = 128
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_MARK = np.isin(np.arange(256), list(b".,;:!?"))
+_PROBE = " It's  a\tb,\nc 12 \r\n(d) é\x0b.\x0cso; e.g. what?! To: this... "
+
+
+def _detach_marks(texts: pa.StringArray) -> pa.StringArray:
+    """Put a space between an ASCII letter and a sentence mark, which leaves far fewer distinct words."""
+    data, bounds = utf8_bytes(texts)
+    marks = np.flatnonzero(_IS_MARK.take(data))
+    marks = marks[_IS_LETTER[data[marks - 1]]]
+    buffers = (bounds + np.searchsorted(marks, bounds)).astype(np.int32), np.insert(data, marks, ord(" "))
+    return pa.Array.from_buffers(pa.string(), len(texts), [None, *map(pa.py_buffer, buffers)])
 
 
 class Encoder:
     """A tokenizer for batches of texts.
 
     One that drops white space gives a word the same ids wherever it stands. Its words are then encoded once each
-    and remembered, up to `_REMEMBERED_BYTES`, which is several times faster than encoding running text.
+    and remembered, up to `_REMEMBERED_BYTES`, which is several times faster than encoding running text. A probe
+    tells which kind a tokenizer is.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        spaced, _ = self._encode_texts([_SPACING_PROBE])
-        self._by_word = np.array_equal(spaced, self._encode_words(_SPACING_PROBE.split())[0])
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
         self._words, self._ids, self._lengths = pa.array([], pa.string()), np.zeros(0, ID_TYPE), np.zeros(0, np.int32)
+        probe = pa.array([_PROBE])
+        self._by_word = np.array_equal(self._encode_running_text(probe)[0], self._encode_by_word(probe)[0])
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each has."""
-        if not self._by_word:
-            return self._encode_texts(texts.to_pylist())
-        words = Words.of(texts)
+        return self._encode_by_word(texts) if self._by_word else self._encode_running_text(texts)
+
+    def _ids_of(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+    def _encode_running_text(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [self._ids_of(text) for text in texts.to_pylist()]
+        return np.concatenate([np.zeros(0, ID_TYPE), *encoded]), np.fromiter(map(len, encoded), np.int64)
+
+    def _encode_by_word(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        words = Words.of(_detach_marks(texts))
         places = self._places_of(words.vocabulary)
-        is_new = places < 0
-        new_words = words.vocabulary.filter(is_new)
-        places[is_new] = len(self._words) + np.arange(len(new_words))
-        new_ids, new_lengths = self._encode_words(new_words.to_numpy(zero_copy_only=False).tolist())
-        ids, lengths = np.concatenate([self._ids, new_ids]), np.concatenate([self._lengths, new_lengths])
+        new = np.flatnonzero(places < 0)
+        new = new[np.argsort(np.asarray(pc.utf8_is_alpha(words.vocabulary.take(new))))]
+        new_words, places[new] = words.vocabulary.take(new), len(self._words) + np.arange(len(new))
+        parts = [self._encode_words(new_words[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
+        ids, lengths = map(np.concatenate, zip((self._ids, self._lengths), *parts))
         if self._words.nbytes + new_words.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
             self._words, self._ids, self._lengths = pa.concat_arrays([self._words, new_words]), ids, lengths
         starts, lengths = bounds_of(lengths)[places][words.codes], lengths[places][words.codes]
@@ -62,18 +86,16 @@ class Encoder:
         places[found[known]] = known
         return places
 
-    def _encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        return np.fromiter(chain.from_iterable(encoded), ID_TYPE), np.fromiter(map(len, encoded), np.int64)
-
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [], np.zeros(len(words), np.int32)
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths[start : start + len(some)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
-        return np.array(ids, ID_TYPE), lengths
+    def _encode_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Words of letters are encoded as one text, if its word ends then tell them apart; that is twice as fast."""
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        if pc.all(pc.utf8_is_alpha(words)).as_py():
+            ids = self._ids_of(" ".join(listed))
+            if len(ends := np.flatnonzero(self._ends_word[ids])) == len(listed):
+                return ids, np.diff(ends, prepend=-1).astype(np.int32)
+        encoding = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, int), minlength=len(listed))
+        return np.array(encoding.ids, ID_TYPE), lengths.astype(np.int32)
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, window: int) -> pa.RecordBatch:
@@ -103,6 +125,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, window: int
         # A Python worker keeps a broadcast value between tasks, and with it the words that the encoder knows.
         state = shared.value
         if "encoder" not in state:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             state["encoder"] = Encoder(state["definition"])
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             ids, counts = state["encoder"].encode(chunk["text"])
