@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor, as_completed
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,7 +20,9 @@ def side_by_side(
     """Yield `(item, work(item))` as each finishes. After a failure, work that hasn't begun is dropped."""
     pool = ThreadPoolExecutor(parallelism)
     try:
-        futures = {pool.submit(inheritable_thread_target(spark)(work), item): item for item in items}
+        futures = {
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item): item for item in items
+        }
         for future in as_completed(futures):
             yield futures[future], future.result()
     finally:

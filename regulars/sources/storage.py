@@ -10,11 +10,23 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_SCRATCH_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+class StoredFile(NamedTuple):
+    name: str
+    uri: str
+    n_bytes: int
+    modified: int
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: the one that `spark.checkpoint.dir` names."""
@@ -43,10 +55,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """The path from the root of its file system, without scheme or host."""
-    files, location = _locate(spark, path)
-    return files.makeQualified(location).toUri().getPath()
+def list_files(spark: SparkSession, folder: str, wanted: Callable[[str], bool]) -> list[StoredFile]:
+    """The files directly in a folder whose names are wanted, even those that Spark takes for hidden."""
+    files, location = _locate(spark, folder)
+    paths = ((status, status.getPath()) for status in files.listStatus(location))
+    return [
+        StoredFile(name, path.toUri().toString(), status.getLen(), status.getModificationTime())
+        for status, path in paths
+        if wanted(name := path.getName()) and status.isFile()
+    ]
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -74,20 +91,31 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
+@contextmanager
+def draft_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a new hidden path in a folder; whatever is still there when the block ends is removed."""
+    path = f"{folder}/_staging-{uuid.uuid4().hex}"
+    files, location = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        files.delete(location, True)
+
+
+def rename(spark: SparkSession, draft: str, path: str) -> None:
+    files, destination = _locate(spark, path)
+    if files.exists(destination) or not files.rename(_locate(spark, draft)[1], destination):
+        raise OSError(f"could not publish {path}; is another job writing it?")
+
+
 @contextmanager
 def staged(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a new hidden path to write to, which takes the name `path` if the block succeeds."""
-    files, destination = _locate(spark, path)
-    if files.exists(destination):
+    if exists(spark, path):
         raise FileExistsError(f"{path} already exists; outputs are never overwritten")
-    staging_path = f"{posixpath.dirname(path) or '.'}/_staging-{uuid.uuid4().hex}"
-    _, staging = _locate(spark, staging_path)
-    try:
-        yield staging_path
-        if files.exists(destination) or not files.rename(staging, destination):
-            raise OSError(f"could not publish {path}; is another job writing it?")
-    finally:
-        files.delete(staging, True)
+    with draft_in(spark, posixpath.dirname(path) or ".") as draft:
+        yield draft
+        rename(spark, draft, path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -143,21 +171,22 @@ class Scratch:
 
     Writing a table cuts its lineage, survives the loss of executors and tells the optimizer its real size.
     As a context manager, it removes its own folder at the end, so nothing that is returned may depend on it.
+    Otherwise the folder lasts as long as the enclosing `scratch_scope`, if there is one.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = output_folder(spark)
+        self.folder = f"{scope}/{uuid.uuid4().hex}" if (scope := _SCRATCH_SCOPE.get()) else output_folder(spark)
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *error) -> None:
-        files, location = _locate(self._spark, self._folder)
+        files, location = _locate(self._spark, self.folder)
         files.delete(location, True)
 
     def store(self, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = f"{self.folder}/{uuid.uuid4().hex}"
         table.write.partitionBy(*partition_by).parquet(path)
         return read_parquet(self._spark, path, table.schema)
 
@@ -173,6 +202,28 @@ class Scratch:
         return stored, dict(zip(aggregates, stored.agg(*aggregates.values()).collect()[0]))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove every intermediate table that is stored within the block, once the block ends."""
+    with Scratch(spark) as scratch:
+        entered = _SCRATCH_SCOPE.set(scratch.folder)
+        try:
+            yield
+        finally:
+            _SCRATCH_SCOPE.reset(entered)
+
+
+def releases_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a `scratch_scope`; what it returns may read only from its outputs."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return scoped
+
+
 def materialize(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store a table that a returned result still reads from; it stays in the shared folder."""
+    """Store a table that a returned result still reads from; it stays until its `scratch_scope` ends."""
     return Scratch(table.sparkSession).store(table, partition_by)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from regulars.sources.storage import Scratch
+from regulars.sources.storage import Scratch, scratch_scope
 
 # State has an entry per user, so it is kept on disk rather than on the heap, and only its changes are uploaded.
 _STATE_STORE = {
@@ -74,7 +74,8 @@ class StreamJob(ABC):
         self.start(*inboxes, max_files=max_files).awaitTermination()
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
-        self.apply(rows, batch)
+        with scratch_scope(self.spark):
+            self.apply(rows, batch)
 
 
 class AggregatingJob(StreamJob):
@@ -82,5 +83,5 @@ class AggregatingJob(StreamJob):
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
         # Computing the batch is what updates the state, so it must happen once, even if `apply` skips it.
-        with Scratch(self.spark) as scratch:
-            self.apply(scratch.store(rows), batch)
+        with scratch_scope(self.spark):
+            self.apply(Scratch(self.spark).store(rows), batch)
