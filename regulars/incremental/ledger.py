@@ -15,11 +15,11 @@ class Ledger(BatchTable):
 
     It also serves as a write-ahead log. A derived table commits under the ledger's batch numbers and reads
     `written_after` its own last one, so it misses nothing if a stop comes between the two commits. Batch 0
-    is left free for a derived table's first load.
+    is left free for a derived table's first load. `cluster_by` names a column without nulls to look records up by.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, cluster_by: str | None = None):
+        super().__init__(spark, path, schema, cluster_by=cluster_by)
         self._id = self.schema.names[0]
 
     def add(self, records: DataFrame, batch: int | None = None) -> int:
@@ -45,5 +45,5 @@ class Ledger(BatchTable):
             low=F.min("low"),
             high=F.max("high"),
         )
-        in_range = self.read().select(self._id).where(F.col(self._id).between(ids["low"], ids["high"]))
+        in_range = self.near(records).select(self._id).where(F.col(self._id).between(ids["low"], ids["high"]))
         return in_range.join(blocks, block == F.col("block"), "left_semi")

@@ -24,7 +24,8 @@ class SegmentTable:
         claim_folder(spark, folder, asdict(rule))
         self._rule = rule
         self.ledger = Ledger(spark, f"{folder}/feed", ENGAGEMENT_FEED)
-        self.days = BatchTable(spark, f"{folder}/user_days", user_days(small_table(spark, [], ENGAGEMENT)).schema)
+        day_columns = user_days(small_table(spark, [], ENGAGEMENT)).schema
+        self.days = BatchTable(spark, f"{folder}/user_days", day_columns, cluster_by="user_id")
         self.scores = BatchTable(
             spark, f"{folder}/scores", "user_id long, adopted boolean, segment string", key=["user_id"]
         )
@@ -41,7 +42,7 @@ class SegmentTable:
         scored_up_to = self.scores.last_batch
         touched = self.days.written_after(scored_up_to).select("user_id").distinct()
         old = self.scores.lookup(touched).select("user_id", F.col("segment").alias("old_segment"))
-        their_days = merge_user_days(self.days.read().join(touched, "user_id", "left_semi").repartition("user_id"))
+        their_days = merge_user_days(self.days.lookup(touched).repartition("user_id"))
         self.scores.commit(score_days(their_days, self._rule), batch)
         return (
             self.scores.written_after(scored_up_to)

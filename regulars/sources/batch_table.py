@@ -3,34 +3,47 @@
 Each batch is a new folder, `<first batch>-<last batch>-<attempt>`, which counts once Spark has put `_SUCCESS`
 into it. A batch costs only its own rows, a stop leaves the last complete table readable, and committing a
 number twice does nothing, which is what makes a `foreachBatch` sink exactly-once. A table has one writer.
+
+A large folder is cut into hash buckets of the column that rows are looked up by, each a file sorted by that column,
+so a lookup opens only the files that can hold its values.
 """
 
+import math
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regulars.sources import storage
 from regulars.sources.tables import small_table
 
-_FOLDER_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
+BUCKET_BYTES_SETTING = "spark.regulars.bucketBytes"
+
+_FOLDER_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+(?:-(\d+)-buckets)?")
+# Later folders lie on shelves, one per so many batches. A shelf that has been merged away is never listed again.
+_SHELF_BATCHES = 100
+_SHELF_NAME = re.compile(r"from-(\d+)")
+_MIN_BUCKETS, _MAX_BUCKETS = 4, 4096
 
 
 class _Folder(NamedTuple):
     first: int
     last: int
     path: str
+    n_buckets: int
 
 
 class BatchTable:
     """Without a `key`, batches append. With one, a batch replaces all rows of the keys that it holds.
 
-    Key values must not be null. Beyond `max_folders` folders, the newer ones are merged into one.
+    Key values must not be null. Beyond `max_folders` folders, the newer ones are merged into one. Unless the
+    table is partitioned, large folders are bucketed by `cluster_by`, which is the first key column by default.
+    `large_keys` is for tables in which one key may hold more rows than a task should.
     """
 
     def __init__(
@@ -41,10 +54,13 @@ class BatchTable:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         max_folders: int = 16,
+        cluster_by: str | None = None,
+        large_keys: bool = False,
     ):
         self.spark, self.path, self.key = spark, path, list(key)
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
-        self._partition_by, self._max_folders = list(partition_by), max_folders
+        self._partition_by, self._max_folders, self._large_keys = list(partition_by), max_folders, large_keys
+        self._cluster_by = None if partition_by else cluster_by or next(iter(key), None)
         self._stored_schema = StructType(list(self.schema)).add("_batch", "long").add("_removed", "boolean")
 
     @property
@@ -63,11 +79,15 @@ class BatchTable:
         return self._present(rows)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of `wanted`, which holds some or all of the key columns."""
+        """The current rows that match a row of `wanted`, which holds key columns, or any if there is no key."""
         folders = self._folders()
-        rows = self._scan(folders).join(wanted, wanted.columns, "left_semi")
+        rows = self._scan_near(folders, wanted).join(wanted, wanted.columns, "left_semi")
         return self._present(self._latest(rows) if len(folders) > 1 else rows)
 
+    def near(self, wanted: DataFrame) -> DataFrame:
+        """Current rows that include all those whose `cluster_by` value occurs in `wanted`, for a caller to join."""
+        return self._present(self._latest(self._scan_near(self._folders(), wanted)))
+
     def written_after(self, batch: int) -> DataFrame:
         """The current rows that later batches wrote; older folders aren't opened."""
         folders = [folder for folder in self._folders() if folder.last > batch]
@@ -97,28 +117,68 @@ class BatchTable:
         live, last_batch = self._folders(), self.last_batch
         return [folder.path for folder in self._attempts() if folder not in live and folder.last <= last_batch]
 
-    def _attempts(self) -> list[_Folder]:
-        names = filter(None, map(_FOLDER_NAME.fullmatch, storage.list_names(self.spark, self.path)))
-        return [_Folder(int(name[1]), int(name[2]), f"{self.path}/{name[0]}") for name in names]
+    def _attempts(self, is_covered: Callable[[int], bool] = lambda batch: False) -> Iterator[_Folder]:
+        """The folders, newest and then widest first, but for those on shelves whose first batch is covered."""
+
+        def among(parent: str, names: Sequence[str]) -> list[_Folder]:
+            found = filter(None, map(_FOLDER_NAME.fullmatch, names))
+            folders = [_Folder(int(name[1]), int(name[2]), f"{parent}/{name[0]}", int(name[3] or 1)) for name in found]
+            return sorted(folders, key=lambda folder: (-folder.last, folder.first, folder.path))
+
+        names = storage.list_names(self.spark, self.path)
+        for batch in sorted((int(shelf[1]) for shelf in map(_SHELF_NAME.fullmatch, names) if shelf), reverse=True):
+            if not is_covered(batch):
+                yield from among(self._shelf(batch), storage.list_names(self.spark, self._shelf(batch)))
+        yield from among(self.path, names)
+
+    def _shelf(self, batch: int) -> str:
+        return self.path if batch < _SHELF_BATCHES else f"{self.path}/from-{batch - batch % _SHELF_BATCHES:08d}"
 
     def _folders(self) -> list[_Folder]:
         """The complete folders that no merged one covers, oldest first."""
+
+        def is_covered(batch: int) -> bool:
+            return bool(live) and batch >= live[0].first
+
         live = []
-        for folder in sorted(self._attempts(), key=lambda folder: (-folder.last, folder.first, folder.path)):
-            covered = live and folder.last >= live[0].first
-            if not covered and storage.exists(self.spark, f"{folder.path}/_SUCCESS"):
+        for folder in self._attempts(is_covered):
+            if not is_covered(folder.last) and storage.exists(self.spark, f"{folder.path}/_SUCCESS"):
                 live.insert(0, folder)
         return live
 
-    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
-        if not folders:
-            return small_table(self.spark, [], self._stored_schema)
-        parts = (storage.read_parquet(self.spark, folder.path, self._stored_schema) for folder in folders)
-        return reduce(DataFrame.unionByName, parts)
+    def _bucket(self, n_buckets: int) -> Column:
+        value = F.col(self._cluster_by).cast(self.schema[self._cluster_by].dataType)
+        return F.pmod(F.xxhash64(value), F.lit(n_buckets))
+
+    def _scan_near(self, folders: Sequence[_Folder], wanted: DataFrame) -> DataFrame:
+        """Open only the wanted values' buckets, and within them skip the pages outside the values' range."""
+        finest, column = max((folder.n_buckets for folder in folders), default=1), self._cluster_by
+        if finest == 1 or column not in wanted.columns:
+            return self._scan(folders)
+        extremes = (F.min(column).cast("string"), F.max(column).cast("string"))
+        buckets, *limits = wanted.agg(F.collect_set(self._bucket(finest)), *extremes).first()
+        low, high = (F.lit(limit).cast(self.schema[column].dataType) for limit in limits)
+        return self._scan(folders, buckets).where(F.col(column).between(low, high))
+
+    def _scan(self, folders: Sequence[_Folder], buckets: Collection[int] | None = None) -> DataFrame:
+        def paths_in(folder: _Folder) -> list[str]:
+            # Bucket counts are powers of two, so a finer bucket lies within one of any coarser folder.
+            numbers = {bucket % folder.n_buckets for bucket in buckets or ()}
+            if buckets is None or 2 * len(numbers) > folder.n_buckets:
+                return [folder.path]
+            paths = (f"{folder.path}/_bucket={number}" for number in sorted(numbers))
+            return [path for path in paths if storage.exists(self.spark, path)]
+
+        reader, schema = self.spark.read.schema(self._stored_schema), self._stored_schema
+        parts = [reader.parquet(*paths).to(schema) for paths in map(paths_in, folders) if paths]
+        return reduce(DataFrame.unionByName, parts) if parts else small_table(self.spark, [], schema)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         if not self.key:
             return rows
+        if self._large_keys:
+            newest = rows.groupBy(*self.key).agg(F.max("_batch").alias("_batch"))
+            return rows.join(newest, newest.columns, "left_semi")
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
@@ -126,10 +186,25 @@ class BatchTable:
         return (rows.where(~F.col("_removed")) if self.key else rows).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
-        writer = rows.to(self._stored_schema).write.partitionBy(*self._partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            f"{self.path}/{first:08d}-{last:08d}-{uuid.uuid4().hex}"
-        )
+        def save(table: DataFrame, path: str, *partition_by: str) -> None:
+            writer = table.write.partitionBy(*partition_by)
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+
+        path = f"{self._shelf(last)}/{first:08d}-{last:08d}-{uuid.uuid4().hex}"
+        with storage.draft_in(self.spark, self._shelf(last)) as draft:
+            save(rows.to(self._stored_schema), draft, *self._partition_by)
+            if (n_buckets := self._bucket_count(draft)) < _MIN_BUCKETS:
+                storage.rename(self.spark, draft, path)
+                return
+            written = storage.read_parquet(self.spark, draft, self._stored_schema)
+            bucketed = written.withColumn("_bucket", self._bucket(n_buckets)).hint("rebalance", "_bucket")
+            save(bucketed.sortWithinPartitions("_bucket", self._cluster_by), f"{path}-{n_buckets}-buckets", "_bucket")
+
+    def _bucket_count(self, folder: str) -> int:
+        if self._cluster_by is None:
+            return 1
+        wanted = storage.size_in_bytes(self.spark, folder) / int(self.spark.conf.get(BUCKET_BYTES_SETTING, "8000000"))
+        return min(_MAX_BUCKETS, 2 ** math.floor(math.log2(max(wanted, 1))))
 
     def _merge_newer_folders(self) -> None:
         """Merge from the first folder that the newer ones outweigh, so a large base is seldom rewritten."""

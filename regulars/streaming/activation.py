@@ -56,8 +56,9 @@ class SignupActivation(StreamJob):
         claim_folder(spark, folder, {"hours": hours})
         self._hours = hours
         signup = "update_id long, user_id long, creation_time timestamp_ntz"
-        self.signups = Ledger(spark, f"{folder}/signups", signup)
-        self.visits = Ledger(spark, f"{folder}/visits", "record_id long, user_id long, ts timestamp_ntz")
+        visit = "record_id long, user_id long, ts timestamp_ntz"
+        self.signups = Ledger(spark, f"{folder}/signups", signup, cluster_by="user_id")
+        self.visits = Ledger(spark, f"{folder}/visits", visit, cluster_by="user_id")
         self.activation = BatchTable(
             spark, f"{folder}/activation", f"{signup}, n_sessions long, first_visit_ts timestamp_ntz", ["update_id"]
         )
@@ -75,12 +76,12 @@ class SignupActivation(StreamJob):
         news = rows.groupBy("user_id").agg(F.min(moment).alias("from_ts"), F.max(moment).alias("to_ts"))
         with Scratch(self.spark) as scratch:
             affected, span = scratch.store_measured(
-                lookup_join(self.signups.read(), news, ["user_id"])
+                lookup_join(self.signups.near(rows), news, ["user_id"])
                 .where(F.col("creation_time").between(F.col("from_ts") - length, F.col("to_ts")))
                 .drop("from_ts", "to_ts"),
                 earliest=F.min("creation_time").cast("string"),
             )
-            recent = self.visits.read().where(F.col("ts") >= F.lit(span["earliest"]).cast("timestamp_ntz"))
+            recent = self.visits.near(affected).where(F.col("ts") >= F.lit(span["earliest"]).cast("timestamp_ntz"))
             visits = lookup_join(recent, affected.select("user_id").distinct(), ["user_id"], "left_semi")
             self.activation.commit(visits_after_signup(affected, visits, self._hours, scratch), batch)
 

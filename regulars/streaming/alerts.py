@@ -58,7 +58,8 @@ class InactivityAlerts(AggregatingJob):
     """Stores an alert when an account at least `min_account_days` old goes `silent_days` without a visit.
 
     `silences` holds every alert that stands or would if the user stayed away; `alerts` holds those that the
-    log's own clock has passed. A user who never returns is thus alerted by other users' rows.
+    log's own clock has passed. A user who never returns is thus alerted by other users' rows. `agenda` lists by
+    date whose alerts may yet fall due, so that a moving clock needn't search all silences.
     """
 
     inputs = (ENGAGEMENT,)
@@ -72,6 +73,7 @@ class InactivityAlerts(AggregatingJob):
         columns = "user_id long, last_visit_on date, alert_on date, returned_on date"
         self.silences = BatchTable(spark, f"{folder}/silences", columns, key=["user_id"])
         self.alerts = BatchTable(spark, f"{folder}/alerts", columns, key=["user_id"])
+        self.agenda = BatchTable(spark, f"{folder}/agenda", "user_id long, alert_on date", cluster_by="alert_on")
         self.clock = BatchTable(spark, f"{folder}/clock", "today date")
 
     def prepare(self, sessions: DataFrame) -> DataFrame:
@@ -85,9 +87,12 @@ class InactivityAlerts(AggregatingJob):
 
         touched = rows.select("user_id").dropna()
         self.silences.commit(self._silences(rows), batch, remove=touched)
-        falling_due = self.silences.read().where((F.col("alert_on") >= was) & (F.col("alert_on") < today))
-        affected = touched.unionByName(falling_due.select("user_id"))
-        self.alerts.commit(self.silences.lookup(affected).where(F.col("alert_on") < today), batch, remove=touched)
+        is_due = F.col("alert_on") < today
+        self.agenda.commit(self.silences.written_after(self.agenda.last_batch).where(~is_due), batch)
+        passed = self.spark.range(1).select(F.explode(F.sequence(was, today)).alias("alert_on")).where(is_due)
+        silences = self.silences.lookup(touched.unionByName(self.agenda.lookup(passed).select("user_id")))
+        affected = touched.unionByName(silences.where(is_due & (F.col("alert_on") >= was)).select("user_id"))
+        self.alerts.commit(silences.where(is_due).join(affected, "user_id", "left_semi"), batch, remove=touched)
         # The clock moves last, so that a retry still sees from when alerts fall due.
         self.clock.commit(latest, batch)
 

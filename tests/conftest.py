@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from regulars.operators.skew import HOT_KEY_ROWS_SETTING
 from regulars.session import build_session
+from regulars.sources.batch_table import BUCKET_BYTES_SETTING
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -30,6 +31,7 @@ def strained(spark: SparkSession) -> SparkSession:
     """A session that treats small tables as large ones: 40 rows make a key hot, and nothing fits a broadcast."""
     session = spark.newSession()
     session.conf.set(HOT_KEY_ROWS_SETTING, "40")
+    session.conf.set(BUCKET_BYTES_SETTING, "1500")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     return session

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from regulars.incremental.ledger import Ledger
-from regulars.sources import storage
-from regulars.sources.batch_table import BatchTable
+from regulars.sources import batch_table, storage
+from regulars.sources.batch_table import BUCKET_BYTES_SETTING, BatchTable
 from regulars.sources.tables import small_table
 from tests.support import interrupt, rows_of
 
@@ -110,6 +110,37 @@ def test_merging_keeps_the_folders_few_and_the_rows_right(spark, folder, base_ro
     assert (base in table.read().inputFiles()) == (base_rows > 2)
 
 
+def test_a_lookup_of_a_few_keys_opens_few_files(spark, folder):
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES_SETTING, "20000")
+    table = BatchTable(session, folder, PAIR, key=["id"])
+    table.commit(session.range(100_000).withColumn("value", F.col("id").cast("string")))
+    table.commit(pairs(session, (7, "new")), remove=pairs(session, (50_000, None)))
+    found = table.lookup(small_table(session, zip([7, 50_000, 99_999, -1]), "id int"))
+    assert rows_of(found) == [(7, "new"), (99_999, "99999")]
+    assert len(found.inputFiles()) <= 6 and len(table.read().inputFiles()) > 32
+    assert table.read().count() == 99_999 and table.lookup(session.range(0)).isEmpty()
+
+
+def test_merged_shelves_are_not_listed_again(spark, folder, monkeypatch):
+    monkeypatch.setattr(batch_table, "_SHELF_BATCHES", 2)
+    table = BatchTable(spark, folder, PAIR, max_folders=2)
+    for batch in range(12):
+        table.commit(pairs(spark, (batch, "x")))
+    listed, list_names = [], storage.list_names
+    monkeypatch.setattr(storage, "list_names", lambda spark, path: listed.append(path) or list_names(spark, path))
+    assert rows_of(table.read(), "id") == list(zip(range(12))) and len(listed) <= 3
+    assert len(table.obsolete_folders()) >= 12
+
+
+def test_a_scope_removes_what_was_stored_within_it(spark):
+    kept = storage.materialize(pairs(spark, (1, "kept")))
+    with storage.scratch_scope(spark):
+        (file,) = storage.materialize(kept).inputFiles()
+    assert not storage.exists(spark, file)
+    assert rows_of(kept) == rows_of(storage.materialize(kept)) == [(1, "kept")]
+
+
 def test_a_ledger_takes_each_record_once(spark, folder):
     ledger = Ledger(spark, folder, PAIR)
     ledger.add(pairs(spark, (-5, "a"), (-5, "a"), (10**12, "b")))

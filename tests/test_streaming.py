@@ -22,7 +22,7 @@ JOBS = [
     (VisitStats, ["engagement"], 1, streams_sql.STREAM_VISIT_STATS),
     (DailyActivity, ["engagement_feed"], 3, streams_sql.STREAM_DAILY_ACTIVITY),
     (AdoptionEvents, ["engagement"], 1, streams_sql.STREAM_ADOPTION_EVENTS),
-    (InactivityAlerts, ["engagement"], 3, streams_sql.STREAM_INACTIVITY_ALERTS),
+    (InactivityAlerts, ["engagement"], 4, streams_sql.STREAM_INACTIVITY_ALERTS),
     (SignupActivation, ["user_updates", "engagement_feed"], 3, streams_sql.STREAM_SIGNUP_ACTIVATION),
     (WorkingSpells, ["product_actions"], 2, streams_sql.STREAM_ACTION_SESSIONS),
 ]
