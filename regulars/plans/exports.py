@@ -1,97 +1,117 @@
 """Loading a folder of raw CSV exports.
 
-`data_dir` holds the CSV files themselves, or their lines packed into `export_lines.parquet`.
+`data_dir` holds the CSV files themselves, in the given `encoding`, or their lines packed into `export_lines.parquet`.
 """
 
 from dataclasses import asdict
-from functools import cache
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from regulars.operators.rule import AdoptionRule
 from regulars.plans._shared import publish_cohort_tables
-from regulars.sources.batch_table import BatchTable
 from regulars.sources.export_catalog import DECLARED_SCHEMAS, ExportCatalog
-from regulars.sources.export_folder import read_export_lines
+from regulars.sources.export_folder import UTF_8, open_exports
 from regulars.sources.export_records import accepted_rows, latest_per_key, parsed_schema, rejected_lines
-from regulars.sources.storage import claim_folder, output_folder, publish, publish_once
-
-
-def export_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+from regulars.sources.ingested_table import IngestedTable
+from regulars.sources.storage import (
+    claim_folder,
+    content_fingerprint,
+    output_folder,
+    publish,
+    publish_once,
+    releases_scratch,
+)
+
+
+def export_catalog(spark: SparkSession, data_dir: str, *, encoding: str = UTF_8) -> DataFrame:
     """List the folder's CSV files with the table under whose name `ExportCatalog` offers each."""
-    return ExportCatalog.open(spark, data_dir).files()
+    return ExportCatalog.open(spark, data_dir, encoding).files()
 
 
-def export_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_column_types(spark: SparkSession, data_dir: str, *, encoding: str = UTF_8) -> DataFrame:
     """Infer the column types of every CSV file, to read undeclared layouts and spot damaged columns."""
-    return ExportCatalog.open(spark, data_dir).column_types()
+    return ExportCatalog.open(spark, data_dir, encoding).column_types()
 
 
-def inferred_export_table(spark: SparkSession, data_dir: str, *, name: str = "users") -> DataFrame:
+def inferred_export_table(
+    spark: SparkSession, data_dir: str, *, name: str = "users", encoding: str = UTF_8
+) -> DataFrame:
     """Read any table of the exports without a declared schema, with all its columns and inferred types."""
-    return ExportCatalog(read_export_lines(spark, data_dir), schemas={}).require(name)[name]
+    return ExportCatalog(open_exports(spark, data_dir, encoding), schemas={}).require(name)[name]
 
 
-def export_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+@releases_scratch
+def export_quarantine(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, encoding: str = UTF_8
+) -> DataFrame:
     """Write every account or session line that loading rejects, with the reason, so it can be repaired."""
-    catalog = ExportCatalog.open(spark, data_dir)
+    catalog = ExportCatalog.open(spark, data_dir, encoding)
     rejected = rejected_lines(catalog.parse("users")).unionByName(rejected_lines(catalog.parse("engagement")))
     return publish(rejected, f"{output_folder(spark, output)}/quarantine")
 
 
-def _ingest(spark: SparkSession, data_dir: str, output: str | None, name: str) -> DataFrame:
-    """Append the lines that aren't stored yet, and return all accepted rows.
-
-    Accepted rows and the quarantine are two partitions of one table, so one pass and one commit write both.
-    """
-    path, schema = f"{output_folder(spark, output)}/{name}", parsed_schema(DECLARED_SCHEMAS[name])
-    table = BatchTable(spark, path, schema, partition_by=["outcome"])
-    stored = table.read().select("file_path", "line_no") if table.last_batch >= 0 else None
-    table.commit(ExportCatalog.open(spark, data_dir).parse(name, skip=stored))
-    return accepted_rows(table.read())
+def _ingest(spark: SparkSession, data_dir: str, output: str | None, name: str, encoding: str) -> DataFrame:
+    table = IngestedTable(spark, output_folder(spark, output), name, DECLARED_SCHEMAS[name])
+    table.load(open_exports(spark, data_dir, encoding))
+    return table.accepted()
 
 
-def ingest_users_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load new lines of the account exports into a typed table, and quarantine the bad ones."""
-    return _ingest(spark, data_dir, output, "users")
+def ingest_users_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, encoding: str = UTF_8
+) -> DataFrame:
+    """Load new and changed account exports into a typed table, and quarantine their bad lines."""
+    return _ingest(spark, data_dir, output, "users", encoding)
 
 
-def ingest_engagement_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load new lines of the session exports into a typed table, and quarantine the bad ones."""
-    return _ingest(spark, data_dir, output, "engagement")
+def ingest_engagement_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, encoding: str = UTF_8
+) -> DataFrame:
+    """Load new and changed session exports into a typed table, and quarantine their bad lines."""
+    return _ingest(spark, data_dir, output, "engagement", encoding)
 
 
-def _parse_history(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Accounts and sessions from `<table>_lines`, whose `outcome=rejected` partition is the quarantine."""
+def _parse_history(
+    spark: SparkSession, data_dir: str, folder: str, encoding: str, **settings
+) -> tuple[DataFrame, DataFrame]:
+    """Accounts and sessions from `<table>_lines`, whose `outcome=rejected` partition is the quarantine.
 
-    @cache
-    def catalog() -> ExportCatalog:
-        return ExportCatalog.open(spark, data_dir).require(*DECLARED_SCHEMAS)
+    A folder that was begun with other settings, or with exports that have changed since, is refused.
+    """
+    catalog = ExportCatalog.open(spark, data_dir, encoding).require(*DECLARED_SCHEMAS)
+    versions = reduce(DataFrame.union, map(catalog.exports.versions, DECLARED_SCHEMAS))
+    claim_folder(spark, folder, {"input": content_fingerprint(versions), "encoding": encoding, **settings})
 
     def accepted(name: str) -> DataFrame:
         path, schema = f"{folder}/{name}_lines", parsed_schema(DECLARED_SCHEMAS[name])
-        return accepted_rows(publish_once(spark, path, lambda: catalog().parse(name), schema, partition_by=["outcome"]))
+        return accepted_rows(publish_once(spark, path, lambda: catalog.parse(name), schema, partition_by=["outcome"]))
 
     return latest_per_key(accepted("users"), "user_id"), accepted("engagement").drop("file_path", "line_no")
 
 
-def export_to_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+@releases_scratch
+def export_to_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, encoding: str = UTF_8
+) -> DataFrame:
     """Turn CSV exports into a data folder on which the other jobs run, and return its accounts."""
     folder = output_folder(spark, output)
-    claim_folder(spark, folder, {"data_dir": data_dir})
-    users, sessions = _parse_history(spark, data_dir, folder)
+    users, sessions = _parse_history(spark, data_dir, folder, encoding)
     publish_once(spark, f"{folder}/engagement.parquet", lambda: sessions)
     return publish_once(spark, f"{folder}/users.parquet", lambda: users)
 
 
+@releases_scratch
 def export_to_segments(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, rule: AdoptionRule = AdoptionRule()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    rule: AdoptionRule = AdoptionRule(),
+    encoding: str = UTF_8,
 ) -> DataFrame:
     """Go from CSV exports to stored features, cohorts and profile, and return the cohorts.
 
     Each output appears whole or not at all, and a restart on the same folder builds only the missing ones.
     """
     folder = output_folder(spark, output)
-    claim_folder(spark, folder, {"data_dir": data_dir, **asdict(rule)})
-    users, sessions = _parse_history(spark, data_dir, folder)
-    return publish_cohort_tables(users, sessions, rule, folder)
+    return publish_cohort_tables(*_parse_history(spark, data_dir, folder, encoding, **asdict(rule)), rule, folder)

@@ -10,7 +10,7 @@ from regulars.functions.csv_fields import DECIMAL, matches, parse_value
 from regulars.functions.values import distinct_names
 from regulars.operators.skew import lookup_join
 from regulars.sources import export_records as records
-from regulars.sources.export_folder import read_export_lines
+from regulars.sources.export_folder import UTF_8, Exports, open_exports
 from regulars.sources.schemas import ENGAGEMENT, USERS
 from regulars.sources.storage import materialize
 
@@ -62,22 +62,46 @@ def _type_name(kind: Column) -> Column:
     )
 
 
+def _inferred_schema(lines: DataFrame, name: str) -> StructType:
+    bound_by = F.when(F.col("position") > 1, F.col("column_name"))
+    columns = (
+        _column_kinds(lines)
+        .groupBy(bound_by)
+        .agg(
+            F.min("position").alias("position"),
+            F.min("column_name").alias("name"),
+            _type_name(F.bit_and("kind")).alias("type"),
+        )
+        .orderBy("position", "name")
+        .limit(MAX_INFERRED_COLUMNS + 1)
+        .collect()
+    )
+    if not 0 < len(columns) <= MAX_INFERRED_COLUMNS:
+        raise ValueError(f"the files of {name} have no header, or over {MAX_INFERRED_COLUMNS} columns")
+    names = distinct_names((row.name for row in columns), reserved=records.parsed_schema(StructType()).names)
+    return StructType(
+        [
+            StructField(name, _SPARK_TYPES.get(row.type, StringType()), metadata={"header": row.name})
+            for name, row in zip(names, columns)
+        ]
+    )
+
+
 class ExportCatalog(Mapping[str, DataFrame]):
     """A mapping from table name to its accepted rows. All files with the same suffix form one table.
 
     Tables in `schemas` are read with their declared schema, and all others with an inferred one.
     """
 
-    def __init__(self, lines: DataFrame, schemas: Mapping[str, StructType] = DECLARED_SCHEMAS):
-        self.lines = records.loaded_lines(lines)
-        self._schemas = schemas
+    def __init__(self, exports: Exports, schemas: Mapping[str, StructType] = DECLARED_SCHEMAS):
+        self.exports, self._schemas = exports, schemas
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "ExportCatalog":
-        return cls(read_export_lines(spark, folder))
+    def open(cls, spark: SparkSession, folder: str, encoding: str = UTF_8) -> "ExportCatalog":
+        return cls(open_exports(spark, folder, encoding))
 
     def _names(self) -> DataFrame:
-        return self.lines.select("file_path").distinct().select(records.table_name().alias("name")).distinct()
+        return self.exports.versions().select(records.table_name().alias("name")).distinct()
 
     def __iter__(self) -> Iterator[str]:
         return (row.name for row in self._names().orderBy("name").toLocalIterator())
@@ -86,7 +110,7 @@ class ExportCatalog(Mapping[str, DataFrame]):
         return self._names().count()
 
     def __contains__(self, name: object) -> bool:
-        return "_" not in str(name) and not records.lines_of_table(self.lines, str(name)).isEmpty()
+        return "_" not in str(name) and not self.exports.versions(str(name)).isEmpty()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
@@ -99,44 +123,23 @@ class ExportCatalog(Mapping[str, DataFrame]):
                 raise FileNotFoundError(f"the exports have no file named {name}.csv or *_{name}.csv")
         return self
 
-    def parse(self, name: str, skip: DataFrame | None = None) -> DataFrame:
+    def parse(self, name: str) -> DataFrame:
         """A table's accepted and rejected lines; see `export_records.parse_table`."""
-        return records.parse_table(self.lines, name, self.schema(name), skip)
+        lines = self.exports.lines(name)
+        return records.parse_table(lines, self._schemas.get(name) or _inferred_schema(lines, name))
 
     def schema(self, name: str) -> StructType:
         """The declared schema, or else the narrowest types that hold the values in all the table's files."""
-        if name in self._schemas:
-            return self._schemas[name]
-        bound_by = F.when(F.col("position") > 1, F.col("column_name"))
-        columns = (
-            _column_kinds(records.lines_of_table(self.lines, name))
-            .groupBy(bound_by)
-            .agg(
-                F.min("position").alias("position"),
-                F.min("column_name").alias("name"),
-                _type_name(F.bit_and("kind")).alias("type"),
-            )
-            .orderBy("position", "name")
-            .limit(MAX_INFERRED_COLUMNS + 1)
-            .collect()
-        )
-        if not 0 < len(columns) <= MAX_INFERRED_COLUMNS:
-            raise ValueError(f"the files of {name} have no header, or over {MAX_INFERRED_COLUMNS} columns")
-        names = distinct_names((row.name for row in columns), reserved=records.parsed_schema(StructType()).names)
-        return StructType(
-            [
-                StructField(name, _SPARK_TYPES.get(row.type, StringType()), metadata={"header": row.name})
-                for name, row in zip(names, columns)
-            ]
-        )
+        return self._schemas.get(name) or _inferred_schema(self.exports.lines(name), name)
 
     def files(self) -> DataFrame:
         """Each loaded file with its table, its header, and the data lines of the file and of the table."""
+        lines, header = self.exports.lines(), F.make_valid_utf8("line").alias("header")
         files = materialize(
-            self.lines.groupBy("file_path")
+            lines.groupBy("file_path")
             .agg(F.count_if(records.is_data_line()).alias("data_lines"))
-            .join(self.lines.where(F.col("line_no") == 1), "file_path", "left")
-            .select("file_path", records.table_name().alias("table_name"), F.col("line").alias("header"), "data_lines")
+            .join(lines.where(F.col("line_no") == 1), "file_path", "left")
+            .select("file_path", records.table_name().alias("table_name"), header, "data_lines")
         )
         tables = files.groupBy("table_name").agg(F.sum("data_lines").alias("table_lines"))
         return lookup_join(files, tables, ["table_name"]).select(*files.columns, "table_lines")
@@ -146,4 +149,5 @@ class ExportCatalog(Mapping[str, DataFrame]):
 
         Only the key column can be a timestamp. Lines that don't fit their header are ignored.
         """
-        return _column_kinds(self.lines).withColumn("inferred_type", _type_name(F.col("kind"))).drop("kind")
+        kinds = _column_kinds(self.exports.lines())
+        return kinds.withColumn("inferred_type", _type_name(F.col("kind"))).drop("kind")

@@ -1,42 +1,116 @@
-"""A folder of CSV exports as a table of numbered lines, `(file_path, line_no, line)`."""
+"""CSV exports as a table of numbered lines, `(file_path, line_no, line)`, from real files or from a packed table."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+import uuid
+from functools import cached_property, reduce
+from typing import Protocol
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regulars.operators.columns import require_known
 from regulars.operators.running import over_earlier_rows, running_sum
 from regulars.operators.skew import join_small
+from regulars.sources import export_records as records
 from regulars.sources import storage
-from regulars.sources.tables import read_table
+from regulars.sources.storage import StoredFile
+from regulars.sources.tables import read_table, small_table
+
+UTF_8 = "UTF-8"
+ENCODINGS = (UTF_8, "ISO-8859-1")
+
+
+class Exports(Protocol):
+    """The visible `.csv` files at the top of a folder; with a `table`, only those that belong to it."""
+
+    def versions(self, table: str | None = None) -> DataFrame:
+        """`(file_path, version)`, where the version is a text that changes whenever the file does."""
 
+    def lines(self, table: str | None = None, files: DataFrame | None = None) -> DataFrame:
+        """The numbered lines of these files, or only of those whose `file_path` is in `files`."""
 
-def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder's CSV files, or of its `export_lines.parquet` if they were packed into one."""
+
+def open_exports(spark: SparkSession, folder: str, encoding: str = UTF_8) -> Exports:
+    """A folder's CSV files, or its `export_lines.parquet` if they were packed into one."""
     if storage.exists(spark, f"{folder}/export_lines.parquet"):
-        return read_table(spark, folder, "export_lines")
-    return number_csv_lines(spark, folder)
+        return PackedExports(read_table(spark, folder, "export_lines"))
+    return CsvFolder(spark, folder, encoding)
+
+
+class PackedExports:
+    """Exports whose lines are already rows of a table. A file's version is a hash of its lines."""
+
+    def __init__(self, lines: DataFrame):
+        self._lines = records.loaded_lines(lines)
 
+    def versions(self, table: str | None = None) -> DataFrame:
+        version = F.hex(F.bit_xor(F.xxhash64("line_no", "line")))
+        return self.lines(table).groupBy("file_path").agg(version.alias("version"))
 
-def number_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the `*.csv` files directly in a folder and number each one's lines from 1.
+    def lines(self, table: str | None = None, files: DataFrame | None = None) -> DataFrame:
+        lines = self._lines if table is None else records.lines_of_table(self._lines, table)
+        return lines if files is None else join_small(lines, files.select("file_path"), ["file_path"], "left_semi")
 
-    A large file is still read in parallel: lines are numbered within each block, and the blocks' line counts
-    give the offsets. Spark passes over files whose names start with a dot or an underscore.
+
+class CsvFolder:
+    """Real files, which are listed once. A file's version is its size and modification time, so telling what has
+    changed opens none of them.
     """
-    encoded_path = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
-    file_path = F.substr(path, F.lit(len(storage.absolute_path(spark, folder).rstrip("/")) + 2))
-    # Recursive lookup is on only to keep Spark from taking sub-folders for partitions.
-    lines = storage.materialize(
-        spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
-        .where(~file_path.contains("/"))
-        .select(
+
+    def __init__(self, spark: SparkSession, folder: str, encoding: str = UTF_8):
+        require_known([encoding], ENCODINGS, "encoding")
+        self._spark, self._folder, self._encoding = spark, folder, encoding
+
+    @cached_property
+    def _listing(self) -> list[StoredFile]:
+        return storage.list_files(self._spark, self._folder, lambda name: name.endswith(".csv") and name[0] != ".")
+
+    def _files_of(self, table: str | None) -> list[StoredFile]:
+        return [file for file in self._listing if table is None or f"_{file.name}".endswith(f"_{table}.csv")]
+
+    def versions(self, table: str | None = None) -> DataFrame:
+        versions = [(file.name, f"{file.n_bytes}:{file.modified}") for file in self._files_of(table)]
+        return small_table(self._spark, versions, "file_path string, version string")
+
+    def lines(self, table: str | None = None, files: DataFrame | None = None) -> DataFrame:
+        """A large file is still read in parallel: its blocks number their own lines, and their counts give offsets."""
+        chosen = [file for file in self._files_of(table) if file.n_bytes]
+        if files is not None:
+            names = {name for (name,) in files.select("file_path").collect()}
+            chosen = [file for file in chosen if file.name in names]
+        if not chosen:
+            return small_table(self._spark, [], "file_path string, line_no long, line string")
+        lines = storage.materialize(self._read(chosen))
+        blocks, found = storage.Scratch(self._spark).store_measured(
+            lines.groupBy("file_path", "block").agg(F.count("*").alias("n"), F.min("row_id").alias("first_id")),
+            n_files=F.count_distinct("file_path"),
+        )
+        if found["n_files"] < len(chosen):
+            raise OSError(f"only {found['n_files']} of {len(chosen)} files in {self._folder} could be read")
+        offsets = over_earlier_rows(blocks, ["file_path"], ["block"], {"lines_before": running_sum("n")})
+        line_no = F.col("lines_before") + F.col("row_id") - F.col("first_id") + 1
+        return join_small(lines, offsets, ["file_path", "block"]).select("file_path", line_no.alias("line_no"), "line")
+
+    def _read(self, files: list[StoredFile]) -> DataFrame:
+        parts = []
+        if visible := [f"{self._folder}/{file.name}" for file in files if not file.name.startswith("_")]:
+            text = self._spark.read.text([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in visible])
+            parts.append(self._place(text, F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))))
+        if hidden := [file for file in files if file.name.startswith("_")]:
+            # Spark skips these names even when asked for them, so a Hadoop mount table shows them under others.
+            mounts = uuid.uuid4().hex
+            links = {f"fs.viewfs.mounttable.{mounts}.link./{file.name.encode().hex()}": file.uri for file in hidden}
+            reader = self._spark.read.options(**links, **{"fs.viewfs.impl.disable.cache": True})
+            text = reader.text([f"viewfs://{mounts}/{file.name.encode().hex()}" for file in hidden])
+            parts.append(self._place(text, F.unhex("_metadata.file_name").cast("string")))
+        return reduce(DataFrame.union, parts)
+
+    def _place(self, text: DataFrame, file_path: Column) -> DataFrame:
+        # Bytes that aren't UTF-8 are left as they are, for the parser to reject.
+        line = F.col("value") if self._encoding == UTF_8 else F.decode(F.col("value").cast("binary"), self._encoding)
+        return text.select(
             file_path.alias("file_path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line"),
+            line.alias("line"),
         )
-    )
-    blocks = lines.groupBy("file_path", "block").agg(F.count("*").alias("n"), F.min("row_id").alias("first_id"))
-    offsets = over_earlier_rows(blocks, ["file_path"], ["block"], {"lines_before": running_sum("n")})
-    line_no = F.col("lines_before") + F.col("row_id") - F.col("first_id") + 1
-    return join_small(lines, offsets, ["file_path", "block"]).select("file_path", line_no.alias("line_no"), "line")

@@ -11,7 +11,6 @@ from pyspark.sql.types import StringType, StructType
 from regulars.functions.csv_fields import parse_value, split_fields
 from regulars.functions.values import named
 from regulars.operators.skew import join_small
-from regulars.sources.storage import materialize
 
 QUARANTINE_COLUMNS = ("file_path", "line_no", "table_name", "reason", "line")
 
@@ -40,28 +39,16 @@ def is_data_line() -> Column:
 def headers(lines: DataFrame) -> DataFrame:
     """`(file_path, header)` with the fields of each readable first line."""
     first_lines = lines.where((F.col("line_no") == 1) & (F.col("line") != ""))
-    return first_lines.select("file_path", split_fields(F.col("line")).alias("header")).dropna()
+    return first_lines.select("file_path", split_fields(F.make_valid_utf8("line")).alias("header")).dropna()
 
 
 def split_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Data lines with their `fields`, their file's row of `layouts`, and whether they `fit` its `width`."""
+    """Data lines with their `fields`, their file's row of `layouts`, and `fits`: valid text of that `width`."""
     records = lines.where(is_data_line()).withColumn("fields", split_fields(F.col("line")))
-    fits = F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False))
+    fits = F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False)) & F.is_valid_utf8("line")
     return join_small(records, layouts, ["file_path"], "left").withColumn("fits", fits)
 
 
-def _unseen_lines(lines: DataFrame, seen: DataFrame) -> DataFrame:
-    """The data lines that aren't among `seen`. Files that have none are ruled out whole, before the shuffle."""
-
-    def tally(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("file_path").agg(F.count("*"), F.max("line_no"), F.bit_xor(F.xxhash64("line_no")))
-
-    lines = lines.where(is_data_line())
-    changed = materialize(tally(lines).subtract(tally(seen)).select("file_path"))
-    lines, seen = (join_small(rows, changed, ["file_path"], "left_semi") for rows in (lines, seen))
-    return lines.join(seen, ["file_path", "line_no"], "left_anti")
-
-
 def parsed_schema(schema: StructType) -> StructType:
     """The columns that `parse_table` returns."""
     origin = StructType().add("file_path", "string").add("line_no", "long")
@@ -69,27 +56,25 @@ def parsed_schema(schema: StructType) -> StructType:
     return StructType([*origin, *schema, *verdict])
 
 
-def parse_table(lines: DataFrame, name: str, schema: StructType, skip: DataFrame | None = None) -> DataFrame:
+def parse_table(lines: DataFrame, schema: StructType) -> DataFrame:
     """Read a table's data lines with a declared schema, whose first column is the key.
 
     A line's `outcome` is "accepted", with the schema's columns, or "rejected", with its `line` and the first
-    `reason` that applies: "layout", "missing_key" or "bad_value". `skip` lists `(file_path, line_no)` to
-    leave out. A column whose header isn't its name gives the header in its metadata, under "header".
+    `reason` that applies: "encoding", "layout", "missing_key" or "bad_value". A column whose header isn't its
+    name gives the header in its metadata, under "header".
     """
-    own_lines = lines_of_table(lines, name)
     other_names = F.slice("header", 2, F.size("header"))
     wanted = [field.metadata.get("header", field.name) for field in schema[1:]]
     places = [F.nullifzero(F.array_position(other_names, header)).cast("int") for header in wanted]
-    layouts = headers(own_lines).select(
+    layouts = headers(lines).select(
         "file_path", F.size("header").alias("width"), F.array(F.lit(0), *places).alias("places")
     )
-    if skip is not None:
-        own_lines = _unseen_lines(own_lines, skip)
 
     raw = [F.get("fields", F.col("places")[at]) for at in range(len(schema))]
     texts = {f"_text_{at}": F.when(F.col("fits") & (field != ""), field) for at, field in enumerate(raw)}
     values = {f"_value_{at}": parse_value(F.col(f"_text_{at}"), field.dataType) for at, field in enumerate(schema)}
-    reason = F.when(~F.col("fits"), "layout").when(F.col("_text_0").isNull(), "missing_key")
+    unfit = F.when(F.is_valid_utf8("line"), "layout").otherwise("encoding")
+    reason = F.when(~F.col("fits"), unfit).when(F.col("_text_0").isNull(), "missing_key")
     for text, value, field in zip(texts, values, schema):
         if not isinstance(field.dataType, StringType):
             reason = reason.when(F.col(text).isNotNull() & F.col(value).isNull(), "bad_value")
@@ -97,12 +82,12 @@ def parse_table(lines: DataFrame, name: str, schema: StructType, skip: DataFrame
     record = F.struct(
         *(F.when(accepted, F.col(value)).alias(field.name) for value, field in zip(values, schema)),
         "reason",
-        F.when(~accepted, F.col("line")).alias("line"),
+        F.when(~accepted, F.make_valid_utf8("line")).alias("line"),
         F.when(accepted, "accepted").otherwise("rejected").alias("outcome"),
     )
     # A generator stops later filters from being pushed down, where they would parse each line many times over.
     return (
-        split_records(own_lines, layouts)
+        split_records(lines, layouts)
         .withColumns(texts)
         .withColumns(values)
         .withColumn("reason", reason)

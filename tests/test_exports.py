@@ -5,12 +5,16 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from regulars.operators.rule import AdoptionRule
 from regulars.plans import _shared, cohorts, exports
 from regulars.plans.exports_sql import EXPORT_QUARANTINE, EXPORT_TO_SEGMENTS, INGEST_USERS_CSV
+from regulars.sources import storage
 from regulars.sources.export_catalog import ExportCatalog
-from regulars.sources.export_folder import number_csv_lines
+from regulars.sources.export_folder import CsvFolder
+from regulars.sources.ingested_table import IngestedTable
+from regulars.sources.schemas import ENGAGEMENT, USERS
 from tests.awkward_tables import export_files, export_lines
 from tests.support import Interrupted, assert_same_rows, by_key, files_in, interrupt, rows_of, run_sql, write_tables
 
@@ -39,7 +43,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, csv_dir):
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     session.conf.set("spark.sql.files.openCostInBytes", "1")
     loaded = {name: FILES[name] for name in FILES if name.endswith(".csv") and name[0] != "." and "/" not in name}
-    assert_same_rows(number_csv_lines(session, csv_dir), export_lines(loaded))
+    assert_same_rows(CsvFolder(session, csv_dir).lines(), export_lines(loaded))
 
 
 def test_tables_are_offered_under_their_suffix(catalog):
@@ -98,10 +102,72 @@ def test_a_rerun_adds_only_new_lines(spark, tmp_path, folder):
     write_files(tmp_path / "in", {"a_engagement.csv": lines, "b_engagement.csv": lines[:2]})
     stored = rows_of(exports.ingest_engagement_csv(spark, data_dir, folder), "file_path", "line_no")
     assert stored == [("a_engagement.csv", 2), ("a_engagement.csv", 4), ("b_engagement.csv", 2)]
-    quarantine = spark.read.parquet(f"{folder}/engagement/*/outcome=rejected")
+    quarantine = IngestedTable(spark, folder, "engagement", ENGAGEMENT).quarantine()
     assert rows_of(quarantine, "file_path", "line_no", "reason", "line") == [("a_engagement.csv", 3, "layout", "bad")]
 
 
+def test_files_load_whatever_else_their_names_hold(spark, tmp_path):
+    names = ["_users.csv", "_eu_users.csv", "_ö 5%+[x]_users.csv", "b_users.csv", "c{1,2}*?[x]_users.csv"]
+    files = {name: ["id", str(number)] for number, name in enumerate(names)}
+    files |= {"empty_users.csv": [], "folder_users.csv/a_users.csv": ["id", "9"]}
+    data_dir = write_files(tmp_path / "in", files)
+    loaded = exports.ingest_users_csv(spark, data_dir)
+    assert rows_of(loaded, "user_id", "file_path") == list(enumerate(names))
+
+
+def test_a_repaired_line_leaves_the_quarantine_and_only_its_file_is_read(spark, tmp_path, folder, monkeypatch):
+    def ingest() -> list[tuple]:
+        opened.clear()
+        return rows_of(exports.ingest_users_csv(spark, str(tmp_path / "in"), folder), "user_id", "org_id")
+
+    def noting_paths(reader: DataFrameReader, paths: list[str]):
+        opened.extend(map(os.path.basename, paths))
+        return read_text(reader, paths)
+
+    opened, read_text, stored = [], DataFrameReader.text, IngestedTable(spark, folder, "users", USERS)
+    monkeypatch.setattr(DataFrameReader, "text", noting_paths)
+    files = {"a_users.csv": ["id,org_id", "1,x", "2,5"], "b_users.csv": ["id", "3"], "a_engagement.csv": ["ts"]}
+    write_files(tmp_path / "in", files)
+    assert ingest() == [(2, 5), (3, None)] and sorted(opened) == ["a_users.csv", "b_users.csv"]
+    assert rows_of(stored.quarantine(), "line") == [("1,x",)]
+
+    before = files_in(folder)
+    assert ingest() == [(2, 5), (3, None)] and opened == [] and files_in(folder) == before
+
+    for last_user in (8, 9):
+        write_files(tmp_path / "in", {"a_users.csv": ["id,org_id", "1,7", f"{last_user},6"]})
+        assert ingest() == [(1, 7), (3, None), (last_user, 6)] and opened == ["a_users.csv"]
+    assert stored.quarantine().isEmpty()
+
+
+def test_a_changed_line_of_packed_exports_replaces_its_row(spark, tmp_path, folder):
+    for user in (1, 2):
+        data_dir = write_tables(tmp_path / str(user), export_lines=export_lines({"users.csv": ["id", str(user)]}))
+        assert rows_of(exports.ingest_users_csv(spark, data_dir, folder), "user_id") == [(user,)]
+
+
+def test_foreign_bytes_are_quarantined_unless_their_encoding_is_given(spark, tmp_path):
+    (tmp_path / "users.csv").write_bytes("id,name\n1,Jörg\n2,Kim\n".encode("latin-1"))
+    assert rows_of(exports.export_quarantine(spark, str(tmp_path)), "reason", "line") == [("encoding", "1,J\ufffdrg")]
+    decoded = exports.ingest_users_csv(spark, str(tmp_path), encoding="ISO-8859-1")
+    assert rows_of(decoded, "name") == [("Jörg",), ("Kim",)]
+
+
+@pytest.mark.parametrize("job", [exports.export_to_tables, exports.export_to_segments, exports.ingest_users_csv])
+def test_no_scratch_is_left_and_no_stale_result_returned(spark, tmp_path, folder, monkeypatch, job):
+    monkeypatch.setattr(storage, "shared_folder", lambda spark: str(tmp_path / "shared"))
+    sessions = ["ts,user_id,visited", "2024-01-01 00:00:00,1,1"]
+    data_dir = write_files(tmp_path / "in", {"users.csv": ["id", "1"], "engagement.csv": sessions})
+    assert rows_of(job(spark, data_dir, folder), "user_id") == [(1,)]
+    assert files_in(str(tmp_path / "shared")) == {}
+    write_files(tmp_path / "in", {"new_users.csv": ["id", "2"]})
+    if job is exports.ingest_users_csv:
+        assert job(spark, data_dir, folder).count() == 2
+    else:
+        with pytest.raises(ValueError, match="another input"):
+            job(spark, data_dir, folder)
+
+
 def test_a_missing_table_is_reported_before_anything_is_built(spark, tmp_path, folder):
     data_dir = write_files(tmp_path / "in", {"a_users.csv": ["id", "1"]})
     with pytest.raises(FileNotFoundError, match=r"\*_engagement.csv"):
