@@ -1,7 +1,9 @@
 """Two measures of habit, written as a caller's logic for `per_user`: 24-hour periods and daily streaks."""
 
+import math
 import sys
-from functools import partial
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import cloudpickle
@@ -9,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regulars.functions.times import day_of
-from regulars.operators.per_user import PIECE_ROWS, Stepwise, map_sessions, reduce_sessions
+from regulars.operators.per_user import Sliced, map_sessions, reduce_sessions
 from regulars.operators.sessions import only_visits
 
 # Executors run the logic below without having this package installed.
@@ -17,44 +19,83 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Arrays = dict[str, np.ndarray]
 
-
-def _extend_periods(length: np.timedelta64, visits: Arrays, current: Arrays | None) -> tuple[Arrays, Arrays]:
-    """The periods that these visits close, and the one that is still open after them."""
-    times, counts = visits["ts"], visits["n_sessions"]
-    first_number = 1
-    if current:
-        # The open period goes in front as its first and last visit.
-        times = np.concatenate([current["start_ts"], current["end_ts"], times])
-        counts = np.concatenate([current["n_sessions"], [0], counts])
-        first_number = current["period_no"][0]
-    next_start, starts = times.searchsorted(times + length), [0]
-    while next_start[starts[-1]] < len(times):
-        starts.append(next_start[starts[-1]])
-    periods = {
-        "period_no": np.arange(first_number, first_number + len(starts), dtype=np.int32),
-        "start_ts": times[starts],
-        "end_ts": times[next_start[starts] - 1],
-        "n_sessions": np.add.reduceat(counts, starts),
-    }
-    return (
-        {name: values[:-1] for name, values in periods.items()},
-        {name: values[-1:] for name, values in periods.items()},
-    )
-
-
-def visit_periods(sessions: DataFrame, hours: int = 24, piece_rows: int = PIECE_ROWS) -> DataFrame:
+# A slice's summary covers its first period's length, so merging sees this small a share of a busy user's times.
+_PERIODS_PER_SLICE = 64
+
+
+class _Entrances(NamedTuple):
+    """The early visits of a slice, which a period from before may swallow, and what follows if it takes 0, 1, ..."""
+
+    times: np.ndarray
+    sessions_so_far: np.ndarray
+    n_periods: np.ndarray
+    last_start: np.ndarray
+
+
+@dataclass
+class _Share:
+    """Where a slice's own periods begin, and what later slices add to the last of them."""
+
+    first_row: int
+    first_number: int
+    late_sessions: int = 0
+    late_end: np.datetime64 | None = None
+
+
+@dataclass(frozen=True)
+class _Periods:
+    """Every start depends on the one before. So a slice tries each possible first start, and the merge chains them."""
+
+    length: np.timedelta64
+
+    def summarize(self, visits: Arrays) -> _Entrances:
+        times = visits["ts"]
+        following = np.append(times.searchsorted(times + self.length), len(times))
+        n_early = following[0]
+        starts, (n_periods, last) = np.arange(n_early + 1), np.zeros((2, n_early + 1), int)
+        while starts[0] < len(times):
+            inside = starts < len(times)
+            starts, n_periods, last = following[starts], n_periods + inside, np.where(inside, starts, last)
+        return _Entrances(times[:n_early], visits["n_sessions"][:n_early].cumsum(), n_periods, times[last])
+
+    def merge(self, slices: list[_Entrances]) -> list[_Share]:
+        shares, number, owner, open_until = [], 1, None, slices[0].times[0]
+        for early in slices:
+            if swallowed := early.times.searchsorted(open_until):
+                owner.late_sessions += early.sessions_so_far[swallowed - 1]
+                owner.late_end = early.times[swallowed - 1]
+            shares.append(_Share(swallowed, number))
+            if n_own := early.n_periods[swallowed]:
+                number, owner, open_until = number + n_own, shares[-1], early.last_start[swallowed] + self.length
+        return shares
+
+    def finish(self, visits: Arrays, share: _Share) -> Arrays | None:
+        times, bounds = visits["ts"], [share.first_row]
+        following = times.searchsorted(times + self.length)
+        while bounds[-1] < len(times):
+            bounds.append(following[bounds[-1]])
+        if not (starts := bounds[:-1]):
+            return None
+        ends, n_sessions = times[following[starts] - 1], np.add.reduceat(visits["n_sessions"], starts)
+        if share.late_sessions:
+            ends[-1], n_sessions[-1] = share.late_end, n_sessions[-1] + share.late_sessions
+        numbers = np.arange(share.first_number, share.first_number + len(starts), dtype=np.int32)
+        return {"period_no": numbers, "start_ts": times[starts], "end_ts": ends, "n_sessions": n_sessions}
+
+
+def visit_periods(sessions: DataFrame, hours: int = 24, slice_days: int | None = None) -> DataFrame:
     """Merge each user's visits into periods; the first visit `hours` or more after a start opens the next.
 
-    Every start depends on the one before, which no window function can express.
+    No window function can express that. `slice_days` changes only how the work is cut.
     """
     if hours < 1:
         raise ValueError("a period lasts at least one hour")
+    periods, days = _Periods(np.timedelta64(hours, "h")), slice_days or math.ceil(_PERIODS_PER_SLICE * hours / 24)
     return map_sessions(
-        only_visits(sessions).select("user_id", "ts", F.lit(1).cast("long").alias("n_sessions")),
-        Stepwise(partial(_extend_periods, np.timedelta64(hours, "h")), finish=lambda current: current),
+        only_visits(sessions),
+        Sliced(days, periods.summarize, periods.merge, periods.finish),
         "period_no int, start_ts timestamp_ntz, end_ts timestamp_ntz, n_sessions long",
-        condense=lambda visits: visits.groupBy("user_id", "ts").agg(F.sum("n_sessions").alias("n_sessions")),
-        piece_rows=piece_rows,
+        condense=lambda visits: visits.groupBy("user_id", "ts").agg(F.count("*").alias("n_sessions")),
         as_arrays=True,
     )
 

@@ -1,15 +1,14 @@
 """Running a caller's own pandas logic over each user's sessions in time order.
 
-Logic comes in two forms. A plain function sees a user's whole history at once. `Stepwise` logic sees it in
-consecutive pieces and carries a state from one to the next, so it also copes with a history that is too long
-for one task. Ordinary users take a single shuffle and are one piece each.
+Logic comes in two forms. A plain function sees a user's whole history at once, so that must fit into a task's
+memory. `Sliced` logic works on stretches of time and merges what it finds, so a very busy user's stretches can run
+in many tasks at once. Either way, what the logic receives never depends on how many sessions anyone has.
 """
 
 import pickle
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import Any
 
@@ -18,33 +17,46 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DataType, LongType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, StructField, StructType
 
-from regulars.functions.times import hour_number
-from regulars.operators.running import number_rows_in_slices
+from regulars.functions.times import day_of
 from regulars.operators.sessions import with_user
 from regulars.operators.skew import HotKeys, Transform
-from regulars.sources.storage import Scratch, materialize
-from regulars.sources.tables import small_table
 
 # Executors run the functions below without having this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PIECE_ROWS = 1_000_000
+_NOTES = "user_id long, _slice long, note binary"
 
 Table = pd.DataFrame | Mapping[str, Sequence] | None
 
 
 @dataclass(frozen=True)
-class Stepwise:
-    """Logic that takes a history piece by piece.
+class Sliced:
+    """Logic that takes a history in slices of `days` days, counted from 1970; slices without sessions are skipped.
 
-    step: `(sessions, state) -> (finished output, state)`; the first state is None, and any must pickle.
-    finish: `state -> the rest of the output`, or for a reduction the user's value.
+    summarize: `a slice's sessions -> summary`.
+    merge: `the summaries in time order -> the user's output`, or with `finish`, one state per slice.
+    finish: `(a slice's sessions, its state) -> that slice's output`.
+
+    Summaries and states must pickle.
     """
 
-    step: Callable[[Table, Any], tuple[Table, Any]]
-    finish: Callable[[Any], Any]
+    days: int
+    summarize: Callable[[Table], Any]
+    merge: Callable[[list], Any]
+    finish: Callable[[Table, Any], Table] | None = None
+
+    def __post_init__(self) -> None:
+        if self.days < 1:
+            raise ValueError("a slice lasts at least one day")
+
+    def run(self, slices: Sequence[Table]) -> list[Table]:
+        """All three phases for one user."""
+        merged = self.merge([self.summarize(rows) for rows in slices])
+        if self.finish is None:
+            return [merged]
+        return [self.finish(rows, state) for rows, state in zip(slices, merged, strict=True)]
 
 
 def _stack(outputs: Iterable[tuple[int, Table]], names: Sequence[str]) -> pd.DataFrame:
@@ -81,36 +93,40 @@ def _whole_users(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 class _Tasks:
     """The side of `map_sessions` that runs on the executors."""
 
-    logic: Stepwise | Callable[[Table], Table]
+    logic: Sliced | Callable[[Table], Table]
     names: Sequence[str]
     as_arrays: bool
-    piece_rows: int
 
     def run_partition(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        run = self._run_slices if isinstance(self.logic, Sliced) else self._run_histories
         for sessions in _whole_users(batches):
-            users, starts = np.unique(sessions["user_id"].to_numpy(), return_index=True)
-            histories = zip(users, self._cut(sessions, starts))
-            yield _stack(((user, output) for user, rows in histories for output in self._finish(rows)), self.names)
-
-    def run_piece(self, sessions: pd.DataFrame, carried: pd.DataFrame) -> pd.DataFrame:
-        """One piece of one user. A full piece hands its state on as a row of its own; a short one is the last."""
-        user = (sessions if len(sessions) else carried)["user_id"].iloc[0]
-        state = pickle.loads(carried["_state"].iloc[0]) if len(carried) else None
-        if sessions.empty:
-            return _stack([(user, self.logic.finish(state))], self.names).assign(_state=None)
-        (rows,) = self._cut(sessions.sort_values("seq").drop(columns="seq"), [0])
-        if len(sessions) < self.piece_rows:
-            return _stack([(user, output) for output in self._finish(rows, state)], self.names).assign(_state=None)
-        finished, state = self.logic.step(rows, state)
-        output = _stack([(user, finished)], self.names).astype(object).assign(_state=None)
-        handed_on = pd.DataFrame([[user, *[None] * len(self.names), pickle.dumps(state)]], columns=output.columns)
-        return pd.concat([output, handed_on.astype(object)], ignore_index=True)
-
-    def _finish(self, last_rows: Table, state: Any = None) -> list[Table]:
-        if not isinstance(self.logic, Stepwise):
-            return [self.logic(last_rows)]
-        finished, state = self.logic.step(last_rows, state)
-        return [finished, self.logic.finish(state)]
+            yield _stack(run(sessions, *np.unique(sessions["user_id"].to_numpy(), return_index=True)), self.names)
+
+    def _run_histories(self, sessions: pd.DataFrame, users: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
+        return zip(users, map(self.logic, self._cut(sessions, starts)))
+
+    def _run_slices(self, sessions: pd.DataFrame, users: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
+        slice_starts = np.union1d(starts, np.flatnonzero(np.diff(sessions.pop("_slice"))) + 1)
+        slices = list(self._cut(sessions, slice_starts))
+        for user, (first, stop) in zip(users, pairwise([*slice_starts.searchsorted(starts), len(slices)])):
+            yield from ((user, output) for output in self.logic.run(slices[first:stop]))
+
+    def summarize(self, key: tuple[int, int], sessions: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([(*key, cloudpickle.dumps(self.logic.summarize(self._in_order(sessions))))])
+
+    def merge(self, key: tuple[int], summaries: pd.DataFrame) -> pd.DataFrame:
+        summaries = summaries.sort_values("_slice")
+        merged = self.logic.merge([pickle.loads(summary) for summary in summaries["note"]])
+        if self.logic.finish is None:
+            return _stack([(key[0], merged)], self.names)
+        return summaries.assign(note=[cloudpickle.dumps(state) for state in merged])
+
+    def finish(self, key: tuple[int, int], sessions: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
+        output = self.logic.finish(self._in_order(sessions), pickle.loads(state["note"].iloc[0]))
+        return _stack([(key[0], output)], self.names)
+
+    def _in_order(self, one_slice: pd.DataFrame) -> Table:
+        return next(self._cut(one_slice.drop(columns="_slice").sort_values("ts", ignore_index=True), [0]))
 
     def _cut(self, sessions: pd.DataFrame, starts: Sequence[int]) -> Iterator[Table]:
         """The rows from each start up to the next, in the form in which the logic wants them."""
@@ -121,70 +137,58 @@ class _Tasks:
         return ({name: values[start:end] for name, values in arrays.items()} for start, end in bounds)
 
 
-def _piece_by_piece(sessions: DataFrame, tasks: _Tasks, output: StructType) -> DataFrame:
-    """Run the first pieces of all these users side by side, then their second pieces, and so on."""
-    spark, outputs = sessions.sparkSession, []
-    numbered = number_rows_in_slices(sessions, ["user_id"], ["ts"], hour_number("ts")).drop("previous")
-    with Scratch(spark) as scratch:
-        pieces, longest = scratch.store_measured(
-            numbered.withColumn("_piece", F.floor((F.col("seq") - 1) / tasks.piece_rows)),
-            partition_by=["_piece"],
-            n_rows=F.coalesce(F.max("seq"), F.lit(0)),
-        )
-        n_pieces = longest["n_rows"] // tasks.piece_rows + 1
-        if n_pieces > 1 and not isinstance(tasks.logic, Stepwise):
-            raise ValueError(
-                f"a user has {longest['n_rows']} sessions, too many for one task; "
-                "pass `condense`, or write the logic as Stepwise"
-            )
-        states = small_table(spark, [], "user_id long, _state binary")
-        with_state = StructType([*output, StructField("_state", BinaryType())])
-        for number in range(n_pieces):
-            piece = pieces.where(F.col("_piece") == number).drop("_piece")
-            groups = piece.groupBy("user_id").cogroup(states.groupBy("user_id"))
-            done = materialize(groups.applyInPandas(lambda rows, carried: tasks.run_piece(rows, carried), with_state))
-            states = done.where(F.col("_state").isNotNull()).select("user_id", "_state")
-            outputs.append(done.where(F.col("_state").isNull()).drop("_state"))
-    return reduce(DataFrame.unionByName, outputs)
+def _slice_by_slice(sessions: DataFrame, tasks: _Tasks, output: StructType) -> DataFrame:
+    """Give every slice a call of its own. Only a user's summaries ever meet in one task."""
+    slices = sessions.groupBy("user_id", "_slice")
+    summaries = slices.applyInPandas(lambda key, rows: tasks.summarize(key, rows), _NOTES).groupBy("user_id")
+    merged = summaries.applyInPandas(lambda key, rows: tasks.merge(key, rows), _NOTES if tasks.logic.finish else output)
+    if tasks.logic.finish is None:
+        return merged
+    with_states = slices.cogroup(merged.groupBy("user_id", "_slice"))
+    return with_states.applyInPandas(lambda key, rows, state: tasks.finish(key, rows, state), output)
 
 
 def map_sessions(
     sessions: DataFrame,
-    logic: Stepwise | Callable[[Table], Table],
+    logic: Sliced | Callable[[Table], Table],
     schema: StructType | str,
     condense: Transform | None = None,
-    piece_rows: int = PIECE_ROWS,
     as_arrays: bool = False,
 ) -> DataFrame:
     """Apply table-to-table logic to each user's sessions, sorted by `ts`; `user_id` is added to its output.
 
-    The logic returns a pandas DataFrame or a mapping of columns that fit `schema`. `condense` may shrink the
-    sessions of very busy users with a Spark aggregate first, in a way that leaves the logic's answer as it is.
+    The logic returns a pandas DataFrame or a mapping of columns that fit `schema`. `condense` first shrinks
+    everyone's sessions with a Spark aggregate, say to one row per day, which lets the calendar bound a history.
     With `as_arrays`, the logic gets a dict of NumPy arrays, which costs far less per user than a DataFrame.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     output = StructType([StructField("user_id", LongType()), *schema])
-    tasks = _Tasks(logic, schema.names, as_arrays, piece_rows)
+    tasks = _Tasks(logic, schema.names, as_arrays)
 
-    def in_one_piece(rows: DataFrame) -> DataFrame:
+    def user_by_user(rows: DataFrame) -> DataFrame:
         ordered = rows.repartition("user_id").sortWithinPartitions("user_id", "ts")
         return ordered.mapInPandas(lambda batches: tasks.run_partition(batches), output)
 
-    def in_pieces(rows: DataFrame) -> DataFrame:
-        return _piece_by_piece(condense(rows) if condense else rows, tasks, output)
-
     logged = with_user(sessions)
-    return HotKeys.find(logged, "user_id").route(logged, ordinary=in_one_piece, hot=in_pieces)
+    condensed = condense(logged) if condense else logged
+    if not isinstance(logic, Sliced):
+        return user_by_user(condensed)
+    sliced = condensed.withColumn("_slice", F.floor(F.unix_date(day_of("ts")) / logic.days))
+    busy_users = HotKeys.find(logged, "user_id")
+    return busy_users.route(sliced, ordinary=user_by_user, hot=lambda rows: _slice_by_slice(rows, tasks, output))
 
 
 def reduce_sessions(
-    sessions: DataFrame, logic: Stepwise | Callable[[Table], Any], name: str, result_type: DataType | str, **options
+    sessions: DataFrame, logic: Sliced | Callable[[Table], Any], name: str, result_type: DataType | str, **options
 ) -> DataFrame:
-    """Apply table-to-value logic to each user's sessions, giving `(user_id, <name>)`; see `map_sessions`."""
+    """Apply table-to-value logic to each user's sessions, giving `(user_id, <name>)`; see `map_sessions`.
+
+    `Sliced` logic has no `finish` here, since its `merge` returns the value.
+    """
 
     def as_row(compute: Callable[[Any], Any]) -> Callable[[Any], Table]:
         return lambda argument: {name: [compute(argument)]}
 
-    to_table = Stepwise(logic.step, as_row(logic.finish)) if isinstance(logic, Stepwise) else as_row(logic)
+    to_table = replace(logic, merge=as_row(logic.merge)) if isinstance(logic, Sliced) else as_row(logic)
     result_type = DataType.fromDDL(result_type) if isinstance(result_type, str) else result_type
     return map_sessions(sessions, to_table, StructType().add(name, result_type), **options)

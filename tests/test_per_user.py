@@ -2,9 +2,11 @@
 
 import pandas as pd
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from regulars.operators.habits import visit_periods
-from regulars.operators.per_user import Stepwise, map_sessions, reduce_sessions
+from regulars.operators.per_user import Sliced, map_sessions, reduce_sessions
 from regulars.plans.sessions_sql import PER_USER_MAP
 from regulars.sources.tables import read_table
 from tests.support import assert_same_rows, by_key, jan, rows_of, run_sql, visits_on
@@ -33,18 +35,52 @@ def test_large_integers_survive_beside_nulls(spark):
     assert by_key(result, "user_id", "value") == {1: None, 2: 2**62 + 1}
 
 
-def test_a_busy_user_comes_in_bounded_pieces(strained):
-    piece_sizes = Stepwise(lambda rows, sizes: (None, [*(sizes or []), len(rows)]), finish=lambda sizes: sizes)
-    sessions = visits_on(strained, {1: range(100), 2: [1] * 70, 3: range(5)})
-    result = reduce_sessions(sessions, piece_sizes, "sizes", "array<int>", piece_rows=50)
-    assert {user: sizes for user, sizes in result.collect()} == {1: [50, 50], 2: [50, 20], 3: [5]}
+def one_busy_user(spark, n_sessions: int, n_days: int = 100):
+    ts = F.expr(f"TIMESTAMP_NTZ '2024-01-01 00:00:00' + INTERVAL {n_days} DAYS * (id / {n_sessions})")
+    return spark.range(n_sessions).select(ts, F.lit(1).cast("long"), F.lit(1)).toDF("ts", "user_id", "visited")
 
 
-def test_periods_are_the_same_when_carried_across_pieces(strained, awkward_dir):
-    periods = visit_periods(read_table(strained, awkward_dir, "engagement"), piece_rows=90)
-    assert_same_rows(periods, run_sql(awkward_dir, PER_USER_MAP)[1])
+def test_sliced_logic_gets_the_same_slices_whether_or_not_a_user_is_hot(spark, strained):
+    described = Sliced(30, lambda rows: f"{list(rows)} {list(rows['ts'].dt.dayofyear)}", " | ".join)
+    days = {1: range(100, 0, -1), 2: [1] * 70, 3: [1, 90]}
+    cool, hot = (reduce_sessions(visits_on(own, days), described, "slices", "string") for own in (spark, strained))
+    assert rows_of(cool) == rows_of(hot)
+    assert by_key(hot, "user_id", "slices")[3] == "['ts', 'user_id', 'visited'] [1] | ['ts', 'user_id', 'visited'] [90]"
 
 
-def test_plain_logic_is_never_given_part_of_a_history(strained):
-    with pytest.raises(ValueError, match="a user has 60 sessions, too many"):
-        reduce_sessions(visits_on(strained, {1: range(60)}), len, "n", "int", piece_rows=50).collect()
+def test_everyone_is_condensed(strained):
+    sessions = visits_on(strained, {1: [1] * 70, 2: [1, 1, 2]})
+    counted = reduce_sessions(sessions, len, "n", "int", condense=lambda rows: rows.distinct())
+    assert rows_of(counted) == [(1, 1), (2, 2)]
+
+
+def test_a_busy_users_slices_run_side_by_side_in_a_fixed_number_of_jobs(spark):
+    session, context = spark.newSession(), spark.sparkContext
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    tasks = Sliced(5, lambda rows: (TaskContext.get().stageId(), TaskContext.get().partitionId()), list)
+
+    def jobs_for(n_sessions: int) -> int:
+        context.setJobGroup(group := f"busy user with {n_sessions} sessions", group)
+        (row,) = reduce_sessions(one_busy_user(session, n_sessions), tasks, "tasks", "array<array<int>>").collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        stages, partitions = map(set, zip(*row.tasks))
+        assert len(stages) == 1 and len(partitions) >= 5
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for(200_000) == jobs_for(3_000_000)
+
+
+@pytest.mark.parametrize("slice_days", [1, 3])
+def test_periods_are_the_same_however_they_are_sliced(spark, strained, awkward_dir, slice_days):
+    for session in (spark, strained):
+        periods = visit_periods(read_table(session, awkward_dir, "engagement"), slice_days=slice_days)
+        assert_same_rows(periods, run_sql(awkward_dir, PER_USER_MAP)[1])
+
+
+def test_a_period_may_swallow_whole_slices(spark):
+    periods = visit_periods(visits_on(spark, {1: [1, 2, 2, 3, 4.9, 5, 9]}), hours=96, slice_days=1)
+    assert rows_of(periods) == [(1, 1, jan(1), jan(4.9), 5), (1, 2, jan(5), jan(5), 1), (1, 3, jan(9), jan(9), 1)]
+
+
+def test_plain_logic_gets_a_whole_history_of_any_length(spark):
+    assert rows_of(reduce_sessions(one_busy_user(spark, 1_200_000), len, "n", "int")) == [(1, 1_200_000)]
