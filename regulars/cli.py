@@ -5,16 +5,19 @@ import dataclasses
 import inspect
 import typing
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from types import UnionType
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from regulars.operators.columns import Step
 from regulars.plans import (
     cohorts,
     exports,
     features,
     growth,
+    history,
     models,
     profiles,
     refreshes,
@@ -25,7 +28,7 @@ from regulars.plans import (
     usage,
 )
 from regulars.session import build_session
-from regulars.sources.storage import staged
+from regulars.sources.storage import scratch_scope, staged
 
 Job = Callable[..., DataFrame]
 
@@ -42,6 +45,7 @@ JOBS: dict[str, Job] = {
         training,
         searches,
         models,
+        history,
         refreshes,
         streams,
     )
@@ -49,10 +53,13 @@ JOBS: dict[str, Job] = {
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_READERS = {date: date.fromisoformat, timedelta: lambda text: pd.Timedelta(text).to_pytimedelta()}
+
 
 def _options(job: Job) -> list[inspect.Parameter]:
-    """A job's parameters after `spark` and `data_dir`."""
-    return list(inspect.signature(job).parameters.values())[2:]
+    """A job's parameters after `spark` and `data_dir`, but for steps, which only Python can pass."""
+    parameters = list(inspect.signature(job).parameters.values())[2:]
+    return [parameter for parameter in parameters if parameter.annotation != Sequence[Step] | None]
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, annotation: object, default: object) -> None:
@@ -66,9 +73,10 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: object,
     if annotation is bool:
         reading = {"action": argparse.BooleanOptionalAction}
     elif typing.get_origin(annotation) is Sequence:
-        reading = {"nargs": "*", "type": typing.get_args(annotation)[0]}
+        (element,) = typing.get_args(annotation)
+        reading = {"nargs": "*", "type": _READERS.get(element, element)}
     else:
-        reading = {"type": date.fromisoformat if annotation is date else annotation}
+        reading = {"type": _READERS.get(annotation, annotation)}
     parser.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **reading)
 
 
@@ -88,7 +96,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run the chosen job, and show or save its result."""
+    """Run the chosen job, and show or save its result. No intermediate table is left behind."""
 
     def value_of(option: inspect.Parameter) -> object:
         if not dataclasses.is_dataclass(option.default):
@@ -97,12 +105,13 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         return type(option.default)(**{field.name: getattr(arguments, field.name) for field in fields})
 
     job = JOBS[arguments.job]
-    result = job(spark, arguments.data_dir, **{option.name: value_of(option) for option in _options(job)})
-    if arguments.save is None:
-        result.show(50, truncate=False)
-        return
-    with staged(spark, arguments.save) as staging:
-        result.write.format(arguments.format).option("header", True).save(staging)
+    with scratch_scope(spark):
+        result = job(spark, arguments.data_dir, **{option.name: value_of(option) for option in _options(job)})
+        if arguments.save is None:
+            result.show(50, truncate=False)
+            return
+        with staged(spark, arguments.save) as staging:
+            result.write.format(arguments.format).option("header", True).save(staging)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -4,6 +4,8 @@ Times are `timestamp_ntz` and mean UTC. `date_trunc`, `unix_timestamp` and `time
 through the session's time zone; nothing here does, so results are the same in every session.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +37,13 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (_column(end) - _column(start)).cast("decimal(19, 6)")
 
 
+def in_units(seconds: Column, unit: timedelta) -> Column:
+    """Seconds as an unrounded number of any positive duration."""
+    if unit <= timedelta(0):
+        raise ValueError(f"a unit of time must be positive, not {unit}")
+    return seconds.cast("double") / unit.total_seconds()
+
+
 def epoch_seconds(ts: Column | str) -> Column:
     """The exact seconds since 1970, as a decimal that compares with any bigint without overflow."""
     return seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), ts)

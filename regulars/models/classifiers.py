@@ -18,17 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regulars.functions.values import named
-from regulars.models.cells import MAX_BINS
 from regulars.models.training import TrainingData
 from regulars.sources.storage import staged
 from regulars.sources.tables import small_table
 
 # MLlib's deepest tree stands in for "unlimited".
 MAX_DEPTH = 30
-# Trees are shipped to every task, so their size must not grow with the data: a leaf holds at least this
-# share of the training weight. That only binds from some 25,000 users on.
-MIN_LEAF_SHARE = 1 / 50_000
 
+_LOGARITHM_OF = "_log_of_"
 _FEATURES_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2}
 
 
@@ -72,8 +69,6 @@ class Forest:
             maxDepth=MAX_DEPTH if self.max_depth is None else self.max_depth,
             featureSubsetStrategy=str(per_split),
             minInstancesPerNode=self.min_samples_leaf,
-            minWeightFractionPerNode=MIN_LEAF_SHARE,
-            maxBins=MAX_BINS,
             impurity=self.criterion,
             weightCol="weight",
             cacheNodeIds=True,
@@ -109,11 +104,11 @@ class Logistic:
     max_iterations: int = 30
 
     def stages(self, features: Sequence[str], seed: int) -> list[Transformer | Estimator]:
-        logs = {f"_log_{at}": name.replace("`", "``") for at, name in enumerate(features)}
-        columns = ", ".join(f"signum(`{name}`) * log1p(abs(`{name}`)) AS {log}" for log, name in logs.items())
+        quoted = [name.replace("`", "``") for name in features]
+        columns = ", ".join(f"signum(`{name}`) * log1p(abs(`{name}`)) AS `{_LOGARITHM_OF}{name}`" for name in quoted)
         return [
             SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-            _assembler(list(logs)),
+            _assembler([_LOGARITHM_OF + name for name in features]),
             LogisticRegression(regParam=self.penalty, maxIter=self.max_iterations, weightCol="weight"),
         ]
 
@@ -145,7 +140,7 @@ class AdoptionModel:
 
     @property
     def features(self) -> list[str]:
-        return self.pipeline.stages[-2].getInputCols()
+        return [name.removeprefix(_LOGARITHM_OF) for name in self.pipeline.stages[-2].getInputCols()]
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `probability`, the chance of label 1, and `prediction`, which is 1 above one half."""

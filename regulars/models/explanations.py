@@ -18,14 +18,11 @@ from pyspark.sql import functions as F
 
 from regulars.functions.values import named, ratio
 from regulars.models.classifiers import AdoptionModel
-from regulars.operators.skew import join_small
+from regulars.operators.skew import join_small, lookup_join
 
 # Executors run `_credit_leaves` without having this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The leaves are smaller than the forest that every task gets anyway, and spare a shuffle of a row per user and tree.
-_MAX_BROADCAST_BYTES = 500_000_000
-
 
 def _credit_leaves(nodes: pd.DataFrame, columns: Sequence[str]) -> pd.DataFrame:
     """One tree's leaves, left to right, with the credits of the path to each. Node ids are in preorder."""
@@ -61,19 +58,22 @@ def explain_predictions(rows: DataFrame, model_path: str) -> DataFrame:
     """Per user and feature of a saved forest: the `value`, its `contribution`, and what they add up to.
 
     `probability` is `baseline` plus the user's contributions. `main_obstacle` marks the feature that holds
-    the user back most, if any does.
+    the user back most, if any does. Users with equal features are explained together.
     """
     model = AdoptionModel.load(rows.sparkSession, model_path)
     assembler, forest = model.pipeline.stages
     credits = {f"credit_{at}": feature for at, feature in enumerate(model.features)}
     leaves = _leaf_credits(rows.sparkSession.read.parquet(f"{model_path}/stages/1_{forest.uid}/data"), list(credits))
     leaf_per_tree = vector_to_array("leaves").cast("array<int>")
-    reached = forest.transform(assembler.transform(rows), {forest.leafCol: "leaves"}).select(
-        "user_id", F.posexplode(leaf_per_tree).alias("tree", "leaf")
+    vector = F.unhex(F.md5(F.to_json(F.struct(*map(named, model.features)))))
+    keyed = rows.select("user_id", *map(named, model.features), vector.alias("vector"))
+    distinct = assembler.transform(keyed.drop("user_id").distinct())
+    reached = forest.transform(distinct, {forest.leafCol: "leaves"}).select(
+        "vector", F.posexplode(leaf_per_tree).alias("tree", "leaf")
     )
-    per_user = (
-        join_small(reached, leaves, ["tree", "leaf"], max_bytes=_MAX_BROADCAST_BYTES)
-        .groupBy("user_id")
+    per_vector = (
+        join_small(reached, leaves, ["tree", "leaf"])
+        .groupBy("vector")
         .agg(*(F.avg(name).alias(name) for name in ("baseline", *credits)))
     )
 
@@ -83,7 +83,7 @@ def explain_predictions(rows: DataFrame, model_path: str) -> DataFrame:
 
     parts = F.array(*(part(credit, feature) for credit, feature in credits.items()))
     return (
-        rows.join(per_user, "user_id")
+        lookup_join(keyed, per_vector, ["vector"])
         .withColumns({"probability": sum(map(F.col, credits), F.col("baseline")), "lowest": F.array_min(parts)})
         .select("user_id", "baseline", "probability", "lowest", F.inline(parts))
         .withColumn("main_obstacle", (F.col("feature") == F.col("lowest.feature")) & (F.col("contribution") < 0))

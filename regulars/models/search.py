@@ -6,6 +6,7 @@ end `leaderboard/`, `model/` and `importances/`. Running it again does only what
 
 import random
 from collections import defaultdict
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
 from itertools import product
 
@@ -15,10 +16,9 @@ from pyspark.sql.types import StructType
 
 from regulars.models.classifiers import AdoptionModel, Forest
 from regulars.models.concurrent import PARALLEL_FITS, side_by_side
-from regulars.models.training import TrainingData, training_data
-from regulars.models.validation import held_out_scores
+from regulars.models.training import MAX_TRAINING_ROWS, TrainingData, training_data
 from regulars.operators.columns import require_known
-from regulars.operators.metrics import METRICS
+from regulars.operators.metrics import METRICS, Scorer, apply_scorer, scorer_column
 from regulars.operators.trials import top_candidates
 from regulars.sources import storage
 from regulars.sources.schemas import FOREST_SETTINGS
@@ -46,20 +46,26 @@ class SearchResult:
     mean_score: float
     leaderboard: DataFrame
     importances: DataFrame
+    fold_scores: DataFrame
 
 
 @dataclass(frozen=True)
 class RandomSearch:
-    """How many candidates to draw, on how many folds and by which metric to score them, and how many at once."""
+    """How many candidates to draw, on how many folds and by which metric to score them, and how many at once.
+
+    `metric` is a name in `METRICS` or a `Scorer`. A fit sees at most `max_training_rows` users; scores cover all.
+    """
 
     n_candidates: int = 1000
     n_folds: int = 5
-    metric: str = "f1"
+    metric: str | Scorer = "f1"
     seed: int = 0
     parallelism: int = PARALLEL_FITS
+    max_training_rows: int = MAX_TRAINING_ROWS
 
     def __post_init__(self) -> None:
-        require_known([self.metric], METRICS, "metric")
+        if isinstance(self.metric, str):
+            require_known([self.metric], METRICS, "metric")
         if self.n_candidates < 1:
             raise ValueError("a search needs at least one candidate")
 
@@ -73,13 +79,13 @@ class RandomSearch:
 
     def cross_validate(self, table: DataFrame, folder: str, stop_after: int | None = None) -> DataFrame:
         """Score the candidates that `folder` lacks, or `stop_after` of them; return all stored fold scores."""
-        with training_data(table, self.n_folds, self.seed, many_fits=True) as data:
+        with self._prepared(table) as data:
             return self._fold_scores(data, folder, stop_after).withColumns(data.sizes())
 
     def run(self, table: DataFrame, folder: str) -> SearchResult:
         """Finish the search on a `training_table`, refit the winner, and store it with the reports."""
         spark = table.sparkSession
-        with training_data(table, self.n_folds, self.seed, many_fits=True) as data:
+        with self._prepared(table) as data:
             scores = self._fold_scores(data, folder)
             leaderboard = storage.publish_once(spark, f"{folder}/leaderboard", lambda: self._rank(scores, data))
             winner = leaderboard.where(F.col("rank") == 1).first()
@@ -93,11 +99,16 @@ class RandomSearch:
         importances = storage.publish_once(
             spark, f"{folder}/importances", lambda: model.ranked_importances(spark).withColumns(about_run)
         )
-        return SearchResult(model, settings, winner.mean_score, leaderboard, importances)
+        return SearchResult(model, settings, winner.mean_score, leaderboard, importances, scores)
+
+    def _prepared(self, table: DataFrame) -> AbstractContextManager[TrainingData]:
+        return training_data(table, self.n_folds, self.seed, many_fits=True, max_training_rows=self.max_training_rows)
 
     def _fold_scores(self, data: TrainingData, folder: str, stop_after: int | None = None) -> DataFrame:
         spark, candidates, stored = data.rows.sparkSession, self.candidates(), f"{folder}/candidates"
         settings = {name: value for name, value in asdict(self).items() if name != "parallelism"}
+        if not isinstance(self.metric, str):
+            settings["metric"] = str(scorer_column(self.metric))
         storage.claim_folder(spark, folder, {**settings, "features": data.features, "data": data.fingerprint})
         finished = set(storage.list_names(spark, stored))
         missing = [number for number in candidates if f"candidate_id={number}" not in finished][:stop_after]
@@ -106,7 +117,7 @@ class RandomSearch:
         def score(trial: tuple[int, int]) -> Row:
             candidate_id, fold = trial
             model = AdoptionModel.fit(data, candidates[candidate_id], hold_out=fold)
-            return held_out_scores(data, model, fold, [self.metric])
+            return apply_scorer(model.predict(data.held_out(fold)), self.metric).collect()[0]
 
         scored = defaultdict(list)
         for (number, fold), row in side_by_side(spark, score, product(missing, data.folds), self.parallelism):

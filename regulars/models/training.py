@@ -9,15 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regulars.functions.values import named
-from regulars.models.cells import count_cells
 from regulars.operators.cohorts import select_cohorts, user_activity
 from regulars.operators.columns import require_known
 from regulars.operators.features import account_features, feature_columns, visit_features
 from regulars.operators.rule import SEGMENTS, AdoptionRule
 from regulars.sources.storage import Scratch
 
-# With more users than this setting says, models are fitted on counts of alike users; see `cells`.
-CELLS_FROM_SETTING = "spark.regulars.trainOnCellsFrom"
+# A fit sees at most so many labelled rows unless told otherwise, which bounds both its time and the model's size.
+MAX_TRAINING_ROWS = 500_000
 
 _MAX_PARTITION_ROWS = 500_000
 
@@ -72,24 +71,39 @@ def in_fixed_layout(rows: DataFrame, n_rows: int, many_fits: bool) -> DataFrame:
     they are full. They are fewer where `many_fits` side by side keep the cores busy anyway.
     """
     partitions = max(math.sqrt(n_rows / (25_000 if many_fits else 1_000)), n_rows / _MAX_PARTITION_ROWS)
-    return rows.repartition(math.ceil(partitions), "user_id").sortWithinPartitions("user_id")
+    by_user = rows.repartition(math.ceil(partitions), "user_id")
+    return by_user.sortWithinPartitions("user_id", *map(named, rows.columns))
+
+
+def sample_by_label(rows: DataFrame, n_by_label: Sequence[int], max_rows: int, seed: int) -> DataFrame:
+    """`max_rows` of the rows, those with the lowest hashes in each label. The rarer label gets up to half."""
+    rarer = int(n_by_label[1] < n_by_label[0])
+    n_rarer = min(n_by_label[rarer], max_rows // 2)
+    draw = F.xxhash64(F.lit(seed).cast("long"), F.lit("sample"), *map(named, rows.columns))
+
+    def lowest(label: int, quota: int) -> DataFrame:
+        # A threshold with ample room spares sorting the rows that have no chance.
+        share = (quota + 10 * math.sqrt(quota) + 50) / n_by_label[label]
+        return rows.where((F.col("label") == label) & (draw / 2.0**64 + 0.5 < share)).orderBy(draw).limit(quota)
+
+    return lowest(rarer, n_rarer).union(lowest(1 - rarer, max_rows - n_rarer))
 
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Users with their `fold`, and the counts from which every split's weights follow.
+    """Labelled rows with their `fold`, and the counts from which every split's weights follow.
 
-    Models are scored on `rows`, one per user. They are fitted on the `n_cells` rows of `cells`, each of which
-    stands for `n_alike` users.
+    Models are fitted on `sample`, which is all `rows` unless they exceed the bound, and are scored on all `rows`.
     """
 
     rows: DataFrame
-    cells: DataFrame
-    n_cells: int
-    features: tuple[str, ...]
-    seed: int
     users_by_fold: tuple[int, ...]
     adopted_by_fold: tuple[int, ...]
+    sample: DataFrame
+    sampled_by_fold: tuple[int, ...]
+    sampled_adopters_by_fold: tuple[int, ...]
+    features: tuple[str, ...]
+    seed: int
     fingerprint: int
 
     @property
@@ -109,37 +123,43 @@ class TrainingData:
         return {"n_users": F.lit(self.n_users).cast("long"), "n_adopted": F.lit(self.n_adopted).cast("long")}
 
     def for_single_fit(self) -> "TrainingData":
-        return replace(self, cells=in_fixed_layout(self.cells, self.n_cells, many_fits=False))
+        return replace(self, sample=in_fixed_layout(self.sample, sum(self.sampled_by_fold), many_fits=False))
 
     def held_out(self, fold: int) -> DataFrame:
         return self.rows.where(F.col("fold") == fold)
 
     def weighted(self, hold_out: int | None = None) -> DataFrame:
-        """The rows outside a fold, with a `weight` that balances the labels among those rows alone."""
-        rows, n_users, n_adopted = self.cells, self.n_users, self.n_adopted
+        """The sampled rows outside a fold, with a `weight` that balances the labels among those rows alone."""
+        rows, n_users, n_adopted = self.sample, sum(self.sampled_by_fold), sum(self.sampled_adopters_by_fold)
         if hold_out is not None:
             rows = rows.where(F.col("fold") != hold_out)
-            n_users -= self.users_by_fold[hold_out]
-            n_adopted -= self.adopted_by_fold[hold_out]
+            n_users -= self.sampled_by_fold[hold_out]
+            n_adopted -= self.sampled_adopters_by_fold[hold_out]
         if not n_users:
-            raise ValueError(f"all {self.n_users} users fall into fold {hold_out}; none is left to train on")
+            raise ValueError(f"all training users fall into fold {hold_out}; none is left to train on")
         # Declaring two classes spares MLlib a pass, and holds even for a split that has only one of them.
         label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-        weight = balanced_weight(n_users, n_adopted) * F.col("n_alike")
-        return rows.select(label, weight.alias("weight"), *map(named, self.features))
+        return rows.select(label, balanced_weight(n_users, n_adopted).alias("weight"), *map(named, self.features))
 
 
 @contextmanager
 def training_data(
-    table: DataFrame, n_folds: int = 5, seed: int = 0, many_fits: bool = False
+    table: DataFrame,
+    n_folds: int = 5,
+    seed: int = 0,
+    many_fits: bool = False,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> Iterator[TrainingData]:
     """Prepare a `training_table` for fitting; results that read it must be stored before the block ends.
 
+    `max_training_rows` limits only what a fit sees; counts, held-out scores and predictions cover every row.
     The cache is backed by a stored table, so losing an executor never means reading the session log again.
     """
     features = tuple(feature_columns(table))
     if not features:
         raise ValueError("no feature is left to train on")
+    if max_training_rows < 2:
+        raise ValueError("max_training_rows must leave room for both labels")
     measures = {"fingerprint": F.bit_xor(F.xxhash64(*map(named, table.columns)))}
     for name, counted in (("users_by_fold", F.lit(True)), ("adopted_by_fold", F.col("label") == 1)):
         measures[name] = F.array(*(F.count_if(counted & (F.col("fold") == fold)) for fold in range(n_folds)))
@@ -148,11 +168,14 @@ def training_data(
         users, adopted = tuple(found["users_by_fold"]), tuple(found["adopted_by_fold"])
         if not 0 < sum(adopted) < sum(users):
             raise ValueError(f"training needs both labels, but {sum(adopted)} of {sum(users)} users have label 1")
-        cells, size = stored.withColumn("n_alike", F.lit(1)), {"n_rows": sum(users)}
-        if sum(users) > int(table.sparkSession.conf.get(CELLS_FROM_SETTING, "500000")):
-            cells, size = scratch.store_measured(count_cells(stored, features), n_rows=F.count("*"))
-        cells = in_fixed_layout(cells, size["n_rows"], many_fits).persist()
+        sample, sampled = stored, found
+        if sum(users) > max_training_rows:
+            chosen = sample_by_label(stored, (sum(users) - sum(adopted), sum(adopted)), max_training_rows, seed)
+            sample, sampled = scratch.store_measured(chosen, **measures)
+        sizes = tuple(sampled["users_by_fold"]), tuple(sampled["adopted_by_fold"])
+        sample = in_fixed_layout(sample, sum(sizes[0]), many_fits).persist()
         try:
-            yield TrainingData(stored, cells, cells.count(), features, seed, users, adopted, found["fingerprint"])
+            sample.count()
+            yield TrainingData(stored, users, adopted, sample, *sizes, features, seed, found["fingerprint"])
         finally:
-            cells.unpersist()
+            sample.unpersist()

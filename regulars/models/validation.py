@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import product
+from statistics import fmean
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -40,6 +41,15 @@ def cross_validated_predictions(data: TrainingData, classifier: Classifier = For
     return reduce(DataFrame.unionByName, by_fold.values())
 
 
+def mean_held_out_score(data: TrainingData, metric: str, classifier: Classifier = Forest()) -> float:
+    """A metric's mean over the folds, each scored by a model that was trained on the others."""
+
+    def score(fold: int) -> float:
+        return held_out_scores(data, AdoptionModel.fit(data, classifier, hold_out=fold), fold, [metric])[metric]
+
+    return fmean(value for _, value in side_by_side(data.rows.sparkSession, score, data.folds))
+
+
 def compare_classifiers(data: TrainingData, classifiers: Mapping[str, Classifier] = RIVALS) -> DataFrame:
     """Each classifier's confusion counts and F1 over the held-out predictions of all folds."""
     spark = data.rows.sparkSession

@@ -1,6 +1,8 @@
 """What users do inside their sessions, `(action_id, ts, user_id, action_name)`, and how it bears on adoption."""
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,11 +14,23 @@ from regulars.operators.cohorts import user_activity
 from regulars.operators.rule import NO_SEGMENT, AdoptionRule
 from regulars.operators.running import over_earlier_rows, running_max
 from regulars.operators.sessions import with_user
-from regulars.operators.skew import HotKeys, lookup_join
+from regulars.operators.skew import HotKeys, join_small, lookup_join
 from regulars.sources.storage import Scratch, materialize
 
 # The product's first steps, in the order in which a new user is meant to take them.
 FIRST_STEPS = ("open_workspace", "create_project", "create_task", "assign_task", "complete_task")
+# Everything that the product tracks.
+ACTION_NAMES = (
+    *FIRST_STEPS,
+    "view_inbox",
+    "search",
+    "open_help",
+    "comment",
+    "upload_file",
+    "invite_member",
+    "export_data",
+)
+PATH_SEPARATOR = ">"
 
 
 def _is_placed() -> Column:
@@ -83,6 +97,43 @@ def usage_funnel(
     )
 
 
+def _early_actions(actions: DataFrame, accounts: DataFrame, early_hours: int) -> DataFrame:
+    """The named actions of the first hours after signup, with normalized names and their account's columns."""
+    signup = F.col("creation_time")
+    return (
+        lookup_join(with_user(actions), accounts, ["user_id"])
+        .where((F.col("ts") >= signup) & (F.col("ts") < signup + duration(hours=early_hours)))
+        .where(F.trim("action_name") != "")
+        .withColumn("action_name", normalized("action_name"))
+    )
+
+
+def _population(users: DataFrame, sessions: DataFrame, rule: AdoptionRule) -> tuple[DataFrame, dict]:
+    """The accounts with a signup time and a session, and their `n_users` and `n_adopted`."""
+    return Scratch(users.sparkSession).store_measured(
+        users.where(F.col("creation_time").isNotNull())
+        .join(user_activity(sessions, rule), "user_id")
+        .select("user_id", "creation_time", "adopted"),
+        n_users=F.count("*"),
+        n_adopted=F.count_if("adopted"),
+    )
+
+
+def _user_counts() -> list[Column]:
+    return [F.count("*").alias("n_users"), F.count_if("adopted").alias("n_adopted")]
+
+
+def with_early_action_counts(
+    users: DataFrame, actions: DataFrame, names: Sequence[str] = ACTION_NAMES, early_hours: int = 168
+) -> DataFrame:
+    """Add `early_<name>` to the accounts: how often each took the action soon after signup, redeliveries aside."""
+    taken = actions.select("action_id", "user_id", "ts", "action_name").distinct()
+    columns = {f"early_{name}": F.count_if(F.col("action_name") == name) for name in names}
+    early = _early_actions(taken, users.select("user_id", "creation_time"), early_hours)
+    counts = early.groupBy("user_id").agg(*(count.alias(column) for column, count in columns.items()))
+    return users.join(counts, "user_id", "left").fillna(0, list(columns))
+
+
 def action_adoption_lift(
     actions: DataFrame,
     users: DataFrame,
@@ -91,29 +142,65 @@ def action_adoption_lift(
     rule: AdoptionRule = AdoptionRule(),
 ) -> DataFrame:
     """Per action, the adoption rate of the users who took it soon after signup, against everyone else's."""
-    population, everyone = Scratch(users.sparkSession).store_measured(
-        users.where(F.col("creation_time").isNotNull())
-        .join(user_activity(sessions, rule), "user_id")
-        .select("user_id", "creation_time", "adopted"),
-        n_users=F.count("*"),
-        n_adopted=F.count_if("adopted"),
-    )
-    signup = F.col("creation_time")
+    population, everyone = _population(users, sessions, rule)
     others = {name: F.lit(count) - F.col(name) for name, count in everyone.items()}
     return (
-        lookup_join(with_user(actions).select("user_id", "ts", "action_name"), population, ["user_id"])
-        .where((F.col("ts") >= signup) & (F.col("ts") < signup + duration(hours=early_hours)))
-        .where(F.trim("action_name") != "")
-        .select(normalized("action_name").alias("action_name"), "user_id", "adopted")
+        _early_actions(actions.select("user_id", "ts", "action_name"), population, early_hours)
+        .select("action_name", "user_id", "adopted")
         .distinct()
         .groupBy("action_name")
-        .agg(F.count("*").alias("n_users"), F.count_if("adopted").alias("n_adopted"))
+        .agg(*_user_counts())
         .withColumn("percent_with", percent("n_adopted", "n_users"))
         .withColumn("percent_without", percent(others["n_adopted"], others["n_users"]))
         .withColumn("lift", F.try_divide("percent_with", "percent_without"))
     )
 
 
+def frequent_action_paths(
+    actions: DataFrame,
+    users: DataFrame,
+    sessions: DataFrame,
+    min_steps: int = 2,
+    max_steps: int = 5,
+    support: float = 0.01,
+    early_hours: int = 168,
+    rule: AdoptionRule = AdoptionRule(),
+) -> DataFrame:
+    """The sequences of early actions that a `support` share of users follow, and their followers' adoption rate.
+
+    A user follows a path by taking its actions at strictly increasing times, whatever lies between. Paths grow a
+    step per pass, and only frequent ones grow, since no extension has more followers. All that is kept of a
+    follower is the earliest time by which they completed the path.
+    """
+    if not (1 <= min_steps <= max_steps and 0 < support <= 1):
+        raise ValueError("paths need 1 <= min_steps <= max_steps, and a support above 0 and up to 1")
+    population, everyone = _population(users, sessions, rule)
+    min_users, found = math.ceil(everyone["n_users"] * Fraction(str(support))), []
+    with Scratch(users.sparkSession) as scratch:
+        early = _early_actions(actions.select("user_id", "ts", "action_name"), population, early_hours)
+        taken, size = scratch.store_measured(
+            early.where(~F.col("action_name").contains(PATH_SEPARATOR)).drop("creation_time"), n_rows=F.count("*")
+        )
+        hot, completions = HotKeys.find(taken, "user_id", **size), taken.withColumnRenamed("action_name", "path")
+        for n_steps in range(1, max_steps + 1):
+            followers = scratch.store(completions.groupBy("user_id", "adopted", "path").agg(F.min("ts").alias("done")))
+            counts = followers.groupBy("path").agg(*_user_counts())
+            frequent = materialize(counts.where(F.col("n_users") >= min_users))
+            found.append(frequent.select("path", F.lit(n_steps).alias("n_steps"), "n_users", "n_adopted"))
+            if n_steps < max_steps:
+                completions = _one_step_further(taken, join_small(followers, frequent.select("path"), ["path"]), hot)
+    paths = reduce(DataFrame.union, found[min_steps - 1 :])
+    return paths.withColumn("adoption_percent", percent("n_adopted", "n_users"))
+
+
+def _one_step_further(taken: DataFrame, followers: DataFrame, hot: HotKeys) -> DataFrame:
+    """Each action as the end of every path that its user had completed before; a user has only frequent ones."""
+    paths = followers.groupBy("user_id").agg(F.collect_list(F.struct("path", "done")).alias("paths"))
+    completed = F.filter("paths", lambda path: path["done"] < F.col("ts"))["path"]
+    extended = hot.join(taken, paths).withColumn("path", F.explode(completed))
+    return extended.withColumn("path", F.concat_ws(PATH_SEPARATOR, "path", "action_name"))
+
+
 def session_actions(actions: DataFrame, sessions: DataFrame, max_hours: int = 12) -> DataFrame:
     """Each distinct action with its user's latest login up to then, if that is at most `max_hours` old.
 

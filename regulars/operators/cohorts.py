@@ -86,13 +86,17 @@ def segmented_users(
     steps: Iterable[Step] | None = None,
 ) -> DataFrame:
     """The features, `adopted` and `segment` of the accounts in the given cohorts."""
-    accounts, activity = account_features(users, steps), user_activity(sessions, rule)
+    segmented = segment_accounts(account_features(users, steps), user_activity(sessions, rule), rule)
+    return select_cohorts(segmented, cohorts)
+
+
+def segment_accounts(accounts: DataFrame, activity: DataFrame, rule: AdoptionRule) -> DataFrame:
+    """`segmented_users` from `account_features` and `user_activity`."""
     if rule.include_inactive:
         joined = _inactive_as_low(accounts.join(activity, "user_id", "left"))
     else:
         joined = accounts.join(activity, "user_id")
-    columns = [*map(named, accounts.columns), *visit_features(), "adopted", "segment"]
-    return select_cohorts(joined.select(*columns), cohorts)
+    return joined.select(*map(named, accounts.columns), *visit_features(), "adopted", "segment")
 
 
 def adoption_dates(users: DataFrame, sessions: DataFrame, rule: AdoptionRule = AdoptionRule()) -> DataFrame:

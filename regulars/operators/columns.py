@@ -1,6 +1,7 @@
 """Column steps, and chains of them, for turning a raw table into features."""
 
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from regulars.functions.values import is_set
 from regulars.operators.skew import lookup_join
+from regulars.sources.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -22,20 +24,34 @@ class StepError(RuntimeError):
     """A step of a chain failed; the original error is its cause."""
 
 
+@contextmanager
+def _blaming(number: int, step: Step) -> Iterator[None]:
+    try:
+        yield
+    except Exception as error:
+        raise StepError(f"step {number} ({step.name}) failed: {error}") from error
+
+
 def apply_steps(table: DataFrame, steps: Iterable[Step], evaluate: bool = False) -> DataFrame:
     """Apply the steps in order, each to the result of those before it, and name any that fails.
 
-    A wrong column or type fails here at once. Errors in the data only show when the result is computed;
-    `evaluate` computes every step as it is added, at the price of a pass each, to name those steps too.
+    A wrong column or type fails here at once. Errors in the data only show when the result is computed, which
+    `evaluate` does now, by storing it. Only if that fails are the steps computed one by one, to find the culprit.
     """
+    results = []
     for number, step in enumerate(steps, start=1):
-        try:
+        with _blaming(number, step):
             table = table.transform(step.transform)
-            if evaluate:
-                table.write.format("noop").mode("append").save()
-        except Exception as error:
-            raise StepError(f"step {number} ({step.name}) failed: {error}") from error
-    return table
+        results.append((number, step, table))
+    if not evaluate:
+        return table
+    try:
+        return materialize(table)
+    except Exception:
+        for number, step, result in results:
+            with _blaming(number, step):
+                result.write.format("noop").mode("append").save()
+        raise
 
 
 def require_known(names: Iterable[str], known: Collection[str], kind: str) -> None:

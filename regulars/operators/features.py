@@ -36,7 +36,7 @@ def account_steps(sources: Sequence[str] | None = SIGNUP_SOURCES) -> list[Step]:
 
 
 def account_features(users: DataFrame, steps: Iterable[Step] | None = None) -> DataFrame:
-    """The features that come from the account row alone. Undeclared columns pass through as features."""
+    """The features that come from the account row alone. Any further column of `users` is kept as a feature."""
     require_columns(users, USERS, "users")
     return apply_steps(users, account_steps() if steps is None else steps)
 
@@ -49,6 +49,11 @@ def visit_features(no_gap_hours: float = NO_GAP_HOURS) -> list[Column]:
     ]
 
 
+def with_visit_features(accounts: DataFrame, totals: DataFrame, no_gap_hours: float = NO_GAP_HOURS) -> DataFrame:
+    """Complete `account_features` from a table that holds the logged users' session totals."""
+    return accounts.join(totals, "user_id", "left").select(*map(named, accounts.columns), *visit_features(no_gap_hours))
+
+
 def user_features(
     users: DataFrame,
     sessions: DataFrame,
@@ -57,10 +62,7 @@ def user_features(
 ) -> DataFrame:
     """Every account's features, never null and without names or emails."""
     accounts = account_features(users, steps)
-    totals = user_totals(require_columns(sessions, ENGAGEMENT, "engagement"))
-    return accounts.join(totals, "user_id", "left").select(
-        *map(named, accounts.columns), *visit_features(no_gap_hours)
-    )
+    return with_visit_features(accounts, user_totals(require_columns(sessions, ENGAGEMENT, "engagement")), no_gap_hours)
 
 
 def feature_columns(table: DataFrame) -> list[str]:

@@ -15,6 +15,9 @@ from regulars.operators.running import cumulate
 
 CONFUSION = ("tp", "fp", "fn", "tn")
 
+# A caller's own metric: an aggregate of the columns label, prediction and probability, where greater is better.
+Scorer = Callable[[Column, Column, Column], Column]
+
 
 def _f1(tp: Column, fp: Column, fn: Column) -> Column:
     return ratio(2 * tp, 2 * tp + fp + fn)
@@ -39,6 +42,22 @@ def confusion_counts() -> list[Column]:
     return [F.count_if(cell).alias(name) for name, cell in zip(CONFUSION, cells)]
 
 
+def net_hits(label: Column, prediction: Column, probability: Column) -> Column:
+    """A `Scorer` for where a false alarm costs twice what a hit gains: hits less twice the false alarms, per user."""
+    return ratio(F.sum(prediction * F.when(label == 1, 1).otherwise(-2)), F.count("*"))
+
+
+def scorer_column(scorer: Scorer) -> Column:
+    return scorer(F.col("label"), F.col("prediction"), F.col("probability")).cast("double")
+
+
+def apply_scorer(predictions: DataFrame, scorer: str | Scorer) -> DataFrame:
+    """One row of `n_test`, the confusion counts and the `score` by a named metric or by the caller's own."""
+    if isinstance(scorer, str):
+        return score_predictions(predictions, [scorer]).withColumnRenamed(scorer, "score")
+    return predictions.agg(F.count("*").alias("n_test"), *confusion_counts(), scorer_column(scorer).alias("score"))
+
+
 def count_metric(name: str) -> Column:
     """A metric of the four confusion columns; precision, recall and f1 are those of label 1."""
     return _COUNT_METRICS[name](*map(F.col, CONFUSION))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regulars.functions.values import named, percent, ratio, total
-from regulars.operators.features import USAGE_FEATURES, feature_columns, feature_values
+from regulars.operators.features import BINARY_FEATURES, USAGE_FEATURES, feature_columns, feature_values
 from regulars.operators.metrics import label_histogram, roc_auc
 from regulars.operators.running import cumulate
 from regulars.sources.tables import small_table
@@ -20,7 +20,8 @@ QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
 
 def binary_features(segmented: DataFrame) -> list[str]:
-    return [name for name in feature_columns(segmented) if name not in USAGE_FEATURES]
+    """The library's own flags among the columns, with one for each signup source that was encoded."""
+    return [name for name in segmented.columns if name in BINARY_FEATURES or name.startswith("creation_source_")]
 
 
 def _one_row_each(per_feature: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -29,9 +30,9 @@ def _one_row_each(per_feature: DataFrame, features: Sequence[str]) -> DataFrame:
     return names.join(F.broadcast(per_feature), "feature", "left")
 
 
-def segment_profile(segmented: DataFrame) -> DataFrame:
-    """`(segment, feature, percent)`: the share of each cohort that has each binary feature."""
-    features = binary_features(segmented)
+def segment_profile(segmented: DataFrame, flags: Sequence[str] | None = None) -> DataFrame:
+    """`(segment, feature, percent)`: the share of each cohort that has each flag; by default `binary_features`."""
+    features = flags or binary_features(segmented)
     percents = segmented.groupBy("segment").agg(*((F.avg(named(name)) * 100).alias(name) for name in features))
     return feature_values(percents, ["segment"], features).withColumnRenamed("value", "percent")
 
@@ -71,13 +72,13 @@ def cohort_describe(segmented: DataFrame) -> DataFrame:
     )
 
 
-def feature_segment_tests(segmented: DataFrame) -> DataFrame:
+def feature_segment_tests(segmented: DataFrame, flags: Sequence[str] | None = None) -> DataFrame:
     """Pearson's chi-square test of independence, and Cramér's V, between cohort and each binary feature.
 
     With two sides, a cohort's two cells miss their expected counts by the same amount, so their terms add
     up to `(with - n * p)^2 / (n * p * (1 - p))`, where `p` is the feature's share among all users.
     """
-    features, by_feature = binary_features(segmented), Window.partitionBy("feature")
+    features, by_feature = flags or binary_features(segmented), Window.partitionBy("feature")
     counts = segmented.groupBy("segment").agg(
         F.count("*").alias("n"), *(F.count_if(named(name) != 0).alias(name) for name in features)
     )

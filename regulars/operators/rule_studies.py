@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from regulars.functions.values import percent
 from regulars.operators.rule import LOW, NO_SEGMENT, SEGMENTS, AdoptionRule, user_days
 from regulars.operators.sessions import latest_day
+from regulars.operators.snapshots import monthly_standings
 
 
 def segments_under(sessions: DataFrame, rules: Mapping[str, AdoptionRule]) -> DataFrame:
@@ -88,13 +89,8 @@ def segment_transitions(sessions: DataFrame, rule: AdoptionRule = AdoptionRule()
     been reduced to counts, so no table has a row per user and calendar month.
     """
     by_month = Window.partitionBy("user_id").orderBy("month")
-    segment = rule.segment(F.sum("visits").over(by_month), F.max("burst_size").over(by_month))
     spans = (
-        user_days(sessions)
-        .withColumn("burst_size", rule.burst_size())
-        .groupBy("user_id", F.trunc("day", "month").alias("month"))
-        .agg(F.sum(rule.visits()).alias("visits"), F.max("burst_size").alias("burst_size"))
-        .withColumn("segment", segment)
+        monthly_standings(sessions, rule)
         .select(
             F.col("month").alias("active_month"),
             F.add_months(F.lead("month").over(by_month), -1).alias("last_month"),

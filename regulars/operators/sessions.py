@@ -3,10 +3,12 @@
 A *session* is any row with a user; a *visit* is a session whose `visited` is above 0. Repeated rows count.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regulars.functions.times import SECONDS_PER_HOUR, day_of, hour_number, seconds_between
+from regulars.functions.times import SECONDS_PER_HOUR, day_of, hour_number, in_units, seconds_between
 from regulars.functions.values import total
 from regulars.operators.running import number_rows, over_earlier_rows, running_max
 from regulars.operators.skew import HotKeys
@@ -86,8 +88,11 @@ def daily_visits(sessions: DataFrame) -> DataFrame:
     )
 
 
-def session_gaps(sessions: DataFrame) -> DataFrame:
-    """Number each user's sessions in time order, with the cut hours and days since the one before."""
+def session_gaps(sessions: DataFrame, unit: timedelta | None = None) -> DataFrame:
+    """Number each user's sessions in time order, with the cut hours and days since the one before.
+
+    With a `unit`, `gap` also gives the uncut time in such units.
+    """
     logged = with_user(sessions).select("user_id", "ts", "visited")
     numbered = number_rows(logged, ["ts", "visited"], hour_number("ts"), HotKeys.find(logged, "user_id"))
     before = F.coalesce("previous", "ts")
@@ -98,6 +103,7 @@ def session_gaps(sessions: DataFrame) -> DataFrame:
         "visited",
         (hour_number("ts") - hour_number(before)).alias("gap_hours"),
         F.datediff(day_of("ts"), day_of(before)).alias("gap_days"),
+        *([] if unit is None else [in_units(seconds_between(before, "ts"), unit).alias("gap")]),
     )
 
 

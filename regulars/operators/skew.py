@@ -104,18 +104,16 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return HotKeys.find(rows, *on).join(rows, lookup, how)
 
 
-def join_small(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", max_bytes: int | None = None
-) -> DataFrame:
+def join_small(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """`lookup_join` for a lookup that is usually tiny, although the optimizer can't tell.
 
-    The lookup is stored and measured. Within `max_bytes`, by default Spark's broadcast threshold, it is
-    broadcast, and `rows` aren't shuffled at all.
+    The lookup is stored and measured. Within the session's broadcast threshold it is broadcast, and `rows`
+    aren't shuffled at all.
     """
     spark = rows.sparkSession
     n_bytes = F.sum(F.octet_length(F.to_json(F.struct(*lookup.columns))))
     stored, size = Scratch(spark).store_measured(lookup, n_bytes=F.coalesce(n_bytes, F.lit(0)))
-    if size["n_bytes"] <= (max_bytes or broadcast_bytes(spark)):
+    if size["n_bytes"] <= broadcast_bytes(spark):
         return rows.join(F.broadcast(stored), list(on), how)
     return lookup_join(rows, stored, on, how)
 

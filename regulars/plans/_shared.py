@@ -1,17 +1,20 @@
 """Stages that several jobs have in common."""
 
 import uuid
+from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import UTC, datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from regulars.models.classifiers import AdoptionModel, Forest
 from regulars.models.training import training_data
-from regulars.operators.cohorts import adoption_scores
-from regulars.operators.features import user_features
+from regulars.operators.cohorts import segment_accounts, user_activity
+from regulars.operators.features import account_features, with_visit_features
 from regulars.operators.profiles import segment_profile
 from regulars.operators.rule import AdoptionRule
-from regulars.sources.storage import output_folder, publish_once
+from regulars.sources.storage import Scratch, claim_folder, file_fingerprint, output_folder, publish_once
 
 
 def run_folder(spark: SparkSession, output: str | None, run_id: str | None) -> str:
@@ -20,21 +23,38 @@ def run_folder(spark: SparkSession, output: str | None, run_id: str | None) -> s
     return f"{output_folder(spark, output)}/run_id={run_id}"
 
 
+def claim_for_history(
+    spark: SparkSession, folder: str, data_dir: str, rule: AdoptionRule, extra_features: Sequence[str]
+) -> None:
+    """Refuse a folder whose tables were built from other files of accounts and sessions, or in another way."""
+    files = file_fingerprint(spark, f"{data_dir}/users.parquet", f"{data_dir}/engagement.parquet")
+    claim_folder(spark, folder, {"input": files, "extra_features": extra_features, **asdict(rule)})
+
+
 def publish_cohort_tables(users: DataFrame, sessions: DataFrame, rule: AdoptionRule, folder: str) -> DataFrame:
-    """Write whichever of `features`, `cohorts` and `profile` the folder lacks, and return the cohorts."""
-    spark = users.sparkSession
-    features = publish_once(spark, f"{folder}/features", lambda: user_features(users, sessions))
-    segmented = features.join(adoption_scores(sessions, rule, features).drop("visit_days"), "user_id")
-    cohorts = publish_once(
-        spark, f"{folder}/cohorts", lambda: segmented, segmented.schema, partition_by=["segment"], order_by=["user_id"]
-    )
+    """Write whichever of `features`, `cohorts` and `profile` the folder lacks, and return the cohorts.
+
+    The log is read once, or not at all if only the profile is missing.
+    """
+    spark, accounts, activity = users.sparkSession, account_features(users), user_activity(sessions, rule)
+    with Scratch(spark) as scratch:
+        stored_activity = cache(lambda: scratch.store(activity))
+        publish_once(spark, f"{folder}/features", lambda: with_visit_features(accounts, stored_activity()))
+        cohorts = publish_once(
+            spark,
+            f"{folder}/cohorts",
+            lambda: segment_accounts(accounts, stored_activity(), rule),
+            segment_accounts(accounts, activity, rule).schema,
+            partition_by=["segment"],
+            order_by=["user_id"],
+        )
     publish_once(spark, f"{folder}/profile", lambda: segment_profile(cohorts))
     return cohorts
 
 
-def train_and_save(table: DataFrame, path: str, forest: Forest, seed: int) -> AdoptionModel:
+def train_and_save(table: DataFrame, path: str, forest: Forest, seed: int, max_training_rows: int) -> AdoptionModel:
     """Fit a forest on the labelled rows of a training table, and save it."""
-    with training_data(table.dropna(subset="label"), seed=seed) as data:
+    with training_data(table.dropna(subset="label"), seed=seed, max_training_rows=max_training_rows) as data:
         model = AdoptionModel.fit(data, forest)
     model.save(table.sparkSession, path)
     return model

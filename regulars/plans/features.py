@@ -17,14 +17,16 @@ def user_features(
     output: str | None = None,
     *,
     find_sources: bool = False,
+    extra_features: Sequence[str] = (),
     no_gap_hours: float = NO_GAP_HOURS,
 ) -> DataFrame:
     """Write one row of 11 numeric features per account, without names or emails.
 
     `find_sources` gives a flag to every signup source in the data, instead of to the five known ones.
+    `extra_features` names further numeric columns of the accounts to keep; their nulls count as 0.
     """
     steps = features.account_steps(None if find_sources else features.SIGNUP_SOURCES)
-    table = features.user_features(*read_history(spark, data_dir), steps, no_gap_hours)
+    table = features.user_features(*read_history(spark, data_dir, extra_features), steps, no_gap_hours)
     return publish(table, f"{output_folder(spark, output)}/features")
 
 
@@ -42,16 +44,22 @@ def one_hot_sources(
     return categories.one_hot_long(read_table(spark, data_dir, "users"), "user_id", encode)
 
 
-def custom_feature_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace email and organisation, too varied to encode, with the sizes of their groups."""
+def custom_feature_steps(
+    spark: SparkSession, data_dir: str, *, steps: Sequence[columns.Step] | None = None, evaluate: bool = True
+) -> DataFrame:
+    """Apply your own steps to the accounts; by default, replace email and organisation with their groups' sizes.
+
+    With `evaluate`, the result is computed at once, so that a step that fails on the data is named too.
+    """
     users = read_table(spark, data_dir, "users")
-    steps = [
-        columns.derive("email_domain", email_domain("email")),
-        columns.group_size("email_domain", "domain_users"),
-        columns.group_size("org_id", "org_users"),
-        columns.drop(*users.drop("user_id").columns),
-    ]
-    return columns.apply_steps(users, steps)
+    if steps is None:
+        steps = [
+            columns.derive("email_domain", email_domain("email")),
+            columns.group_size("email_domain", "domain_users"),
+            columns.group_size("org_id", "org_users"),
+            columns.drop(*users.drop("user_id").columns),
+        ]
+    return columns.apply_steps(users, steps, evaluate)
 
 
 def input_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,50 +1,58 @@
-"""Predicting adoption with given settings, and finding out what the predictions rest on."""
+"""Predicting adoption with given settings, and finding out what the predictions rest on.
 
-from contextlib import AbstractContextManager
+`extra_features` names further numeric columns of the accounts to learn from. A fit sees at most
+`max_training_rows` labelled users; scores and predictions always cover all of them.
+"""
+
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regulars.functions.values import named
 from regulars.models import clusters, explanations, validation
 from regulars.models.classifiers import AdoptionModel, Forest
-from regulars.models.training import TrainingData, labelled_accounts, training_data, training_table
+from regulars.models.training import MAX_TRAINING_ROWS, labelled_accounts, training_data, training_table
 from regulars.operators import metrics
+from regulars.operators.actions import with_early_action_counts
 from regulars.operators.cohorts import segmented_users
 from regulars.operators.early import EARLY_FEATURES, early_features
-from regulars.operators.features import BINARY_FEATURES, account_features
+from regulars.operators.features import BINARY_FEATURES, USAGE_FEATURES, account_features
+from regulars.operators.rule import AdoptionRule
 from regulars.plans._shared import run_folder, train_and_save
-from regulars.sources.storage import Scratch, materialize, output_folder, publish
-from regulars.sources.tables import read_history
+from regulars.sources.storage import materialize, output_folder, publish, releases_scratch
+from regulars.sources.tables import read_history, read_table
 
 
-def _training_data(
-    spark: SparkSession, data_dir: str, seed: int, many_fits: bool = False
-) -> AbstractContextManager[TrainingData]:
-    table = training_table(segmented_users(*read_history(spark, data_dir)))
-    return training_data(table, seed=seed, many_fits=many_fits)
+def _training_table(spark: SparkSession, data_dir: str, rule: AdoptionRule, extra_features: Sequence[str]) -> DataFrame:
+    return training_table(segmented_users(*read_history(spark, data_dir, extra_features), rule))
 
 
+@releases_scratch
 def predict_adoption(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     *,
     model_path: str | None = None,
+    extra_features: Sequence[str] = (),
+    rule: AdoptionRule = AdoptionRule(),
     forest: Forest = Forest(),
     seed: int = 0,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Load a forest and write its prediction for every account.
 
     Without the `model_path` of a saved forest, one is trained and saved first.
     """
-    folder, accounts = output_folder(spark, output), labelled_accounts(*read_history(spark, data_dir))
-    with Scratch(spark) as scratch:
-        if model_path is None:
-            model_path, accounts = f"{folder}/model", scratch.store(accounts)
-            train_and_save(accounts, model_path, forest, seed)
-        predictions = AdoptionModel.load(spark, model_path).predict(accounts)
-        return publish(predictions.select("user_id", "label", "probability", "prediction"), f"{folder}/predictions")
+    folder = output_folder(spark, output)
+    accounts = labelled_accounts(*read_history(spark, data_dir, extra_features), rule)
+    if model_path is None:
+        model_path, accounts = f"{folder}/model", materialize(accounts)
+        train_and_save(accounts, model_path, forest, seed, max_training_rows)
+    predictions = AdoptionModel.load(spark, model_path).predict(accounts)
+    return publish(predictions.select("user_id", "label", "probability", "prediction"), f"{folder}/predictions")
 
 
 def prediction_explanations(
@@ -53,17 +61,20 @@ def prediction_explanations(
     output: str | None = None,
     *,
     model_path: str | None = None,
+    extra_features: Sequence[str] = (),
+    rule: AdoptionRule = AdoptionRule(),
     forest: Forest = Forest(),
     seed: int = 0,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Split each account's chance of adoption into contributions of the features, and name its main obstacle.
 
     Without the `model_path` of a saved forest, one is trained and saved first.
     """
-    accounts = materialize(labelled_accounts(*read_history(spark, data_dir)))
+    accounts = materialize(labelled_accounts(*read_history(spark, data_dir, extra_features), rule))
     if model_path is None:
         model_path = f"{output_folder(spark, output)}/model"
-        train_and_save(accounts, model_path, forest, seed)
+        train_and_save(accounts, model_path, forest, seed, max_training_rows)
     return explanations.explain_predictions(accounts, model_path)
 
 
@@ -73,17 +84,18 @@ def early_adoption_model(
     output: str | None = None,
     *,
     train_before: date = date(2024, 4, 1),
+    extra_features: Sequence[str] = (),
     forest: Forest = Forest(max_depth=5, n_estimators=40, min_samples_leaf=5),
     seed: int = 0,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Learn later adoption from the first two weeks of older accounts, and predict it for newer ones."""
-    users, sessions = read_history(spark, data_dir)
-    accounts = materialize(
-        early_features(users, sessions).join(account_features(users).select("user_id", *BINARY_FEATURES), "user_id")
-    )
+    users, sessions = read_history(spark, data_dir, extra_features)
+    at_signup = account_features(users).select("user_id", *BINARY_FEATURES, *extra_features)
+    accounts = materialize(early_features(users, sessions).join(at_signup, "user_id"))
     is_older = F.col("signup_date") < train_before
-    older = accounts.where(is_older).select("user_id", "label", *EARLY_FEATURES, *BINARY_FEATURES)
-    model = train_and_save(older, f"{output_folder(spark, output)}/model", forest, seed)
+    older = accounts.where(is_older).select("user_id", "label", *EARLY_FEATURES, *BINARY_FEATURES, *extra_features)
+    model = train_and_save(older, f"{output_folder(spark, output)}/model", forest, seed, max_training_rows)
     newer = model.predict(accounts.where(~is_older))
     return newer.select("user_id", "label", "early_visits", "probability", "prediction")
 
@@ -94,59 +106,156 @@ def feature_importances(
     output: str | None = None,
     *,
     run_id: str | None = None,
+    extra_features: Sequence[str] = (),
+    rule: AdoptionRule = AdoptionRule(),
     forest: Forest = Forest(),
     seed: int = 0,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Write the features in the order of how much they tell a forest about adoption."""
-    with _training_data(spark, data_dir, seed) as data:
+    table = _training_table(spark, data_dir, rule, extra_features)
+    with training_data(table, seed=seed, max_training_rows=max_training_rows) as data:
         ranked = AdoptionModel.fit(data, forest).ranked_importances(spark)
     report = ranked.withColumn("n_users", data.sizes()["n_users"])
     return publish(report, f"{run_folder(spark, output, run_id)}/importances")
 
 
+@releases_scratch
+def extra_feature_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    run_id: str | None = None,
+    drop_features: Sequence[str] = USAGE_FEATURES,
+    extra_features: Sequence[str] = (),
+    early_hours: int = 168,
+    rule: AdoptionRule = AdoptionRule(),
+    forest: Forest = Forest(max_depth=6, n_estimators=40, min_samples_leaf=5),
+    seed: int = 0,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
+    """Add each account's first-week actions to its features, save a forest, and rank what it learned from.
+
+    Each feature comes with its `total` over the training rows, beside the cross-validated `roc_auc`.
+    """
+    users, sessions = read_history(spark, data_dir, extra_features)
+    accounts = with_early_action_counts(users, read_table(spark, data_dir, "product_actions"), early_hours=early_hours)
+    table = training_table(segmented_users(accounts, sessions, rule), drop_features=drop_features)
+    folder = run_folder(spark, output, run_id)
+    with training_data(table, seed=seed, many_fits=True, max_training_rows=max_training_rows) as data:
+        model = AdoptionModel.fit(data.for_single_fit(), forest)
+        model.save(spark, f"{folder}/model")
+        sums = data.rows.agg(*(F.sum(named(name)).cast("long").alias(name) for name in data.features))
+        report = (
+            model.ranked_importances(spark)
+            .join(sums.unpivot([], None, "feature", "total"), "feature")
+            .select("rank", "feature", "total", "importance")
+            .withColumns({"roc_auc": F.lit(validation.mean_held_out_score(data, "roc_auc", forest)), **data.sizes()})
+        )
+        return publish(report, f"{folder}/importances").drop("rank")
+
+
 def cross_validated_predictions(
-    spark: SparkSession, data_dir: str, *, forest: Forest = Forest(), seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    extra_features: Sequence[str] = (),
+    rule: AdoptionRule = AdoptionRule(),
+    forest: Forest = Forest(),
+    seed: int = 0,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Give each labelled user a prediction from a forest that never saw them, for error analysis."""
-    with _training_data(spark, data_dir, seed, many_fits=True) as data:
+    table = _training_table(spark, data_dir, rule, extra_features)
+    return _held_out_predictions(table, forest, seed, max_training_rows)
+
+
+def _held_out_predictions(table: DataFrame, forest: Forest, seed: int, max_training_rows: int) -> DataFrame:
+    with training_data(table, seed=seed, many_fits=True, max_training_rows=max_training_rows) as data:
         return validation.cross_validated_predictions(data, forest)
 
 
 def cross_validated_scores(
-    spark: SparkSession, data_dir: str, *, forest: Forest = Forest(), seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    extra_features: Sequence[str] = (),
+    rule: AdoptionRule = AdoptionRule(),
+    forest: Forest = Forest(),
+    seed: int = 0,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Score a forest's held-out predictions with every metric, fold by fold, to choose one to tune for."""
-    predictions = cross_validated_predictions(spark, data_dir, forest=forest, seed=seed)
+    table = _training_table(spark, data_dir, rule, extra_features)
+    predictions = _held_out_predictions(table, forest, seed, max_training_rows)
     return metrics.score_predictions(predictions, metrics.METRICS, by=["fold"])
 
 
 def prediction_calibration(
-    spark: SparkSession, data_dir: str, *, n_bins: int = 10, forest: Forest = Forest(), seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_bins: int = 10,
+    extra_features: Sequence[str] = (),
+    rule: AdoptionRule = AdoptionRule(),
+    forest: Forest = Forest(),
+    seed: int = 0,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Set held-out probabilities beside the share who really adopt, since balancing the classes inflates them."""
-    return metrics.calibration(cross_validated_predictions(spark, data_dir, forest=forest, seed=seed), n_bins)
+    table = _training_table(spark, data_dir, rule, extra_features)
+    return metrics.calibration(_held_out_predictions(table, forest, seed, max_training_rows), n_bins)
 
 
 def permutation_importances(
-    spark: SparkSession, data_dir: str, *, forest: Forest = Forest(), seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    extra_features: Sequence[str] = (),
+    rule: AdoptionRule = AdoptionRule(),
+    forest: Forest = Forest(),
+    seed: int = 0,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Check the impurity ranking by how far held-out F1 falls when each feature is shuffled."""
-    with _training_data(spark, data_dir, seed) as data:
+    table = _training_table(spark, data_dir, rule, extra_features)
+    with training_data(table, seed=seed, max_training_rows=max_training_rows) as data:
         return validation.permutation_importances(data, forest)
 
 
-def backward_feature_elimination(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
+def backward_feature_elimination(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    extra_features: Sequence[str] = (),
+    rule: AdoptionRule = AdoptionRule(),
+    seed: int = 0,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
     """Prune the weakest feature again and again, to find how few predict adoption well."""
-    with _training_data(spark, data_dir, seed) as data:
+    table = _training_table(spark, data_dir, rule, extra_features)
+    with training_data(table, seed=seed, max_training_rows=max_training_rows) as data:
         return validation.eliminate_features(data)
 
 
-def classifier_comparison(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
+def classifier_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    extra_features: Sequence[str] = (),
+    rule: AdoptionRule = AdoptionRule(),
+    seed: int = 0,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
     """Compare the forest with logistic regression and boosted trees on the same features and folds."""
-    with _training_data(spark, data_dir, seed, many_fits=True) as data:
+    table = _training_table(spark, data_dir, rule, extra_features)
+    with training_data(table, seed=seed, many_fits=True, max_training_rows=max_training_rows) as data:
         return validation.compare_classifiers(data)
 
 
-def usage_clusters(spark: SparkSession, data_dir: str, *, n_clusters: int = 4, seed: int = 0) -> DataFrame:
+def usage_clusters(
+    spark: SparkSession, data_dir: str, *, n_clusters: int = 4, rule: AdoptionRule = AdoptionRule(), seed: int = 0
+) -> DataFrame:
     """Group users by their usage with k-means, and set each one's group beside their cohort."""
-    return clusters.usage_clusters(segmented_users(*read_history(spark, data_dir)), n_clusters, seed=seed)
+    return clusters.usage_clusters(segmented_users(*read_history(spark, data_dir), rule), n_clusters, seed=seed)

@@ -2,10 +2,10 @@
 
 These jobs try five candidates unless told otherwise, which is enough to see what predicts adoption. For the
 best model pass `search=RandomSearch()`, which tries 1,000. To resume a run, repeat its `output` and `run_id`.
+`extra_features` names further numeric columns of the accounts to learn from.
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +16,10 @@ from regulars.models.search import RandomSearch
 from regulars.models.training import training_table
 from regulars.operators.cohorts import segmented_users
 from regulars.operators.features import USAGE_FEATURES
-from regulars.operators.rule import ADOPTED, SPORADIC, AdoptionRule
-from regulars.plans._shared import publish_cohort_tables, run_folder
-from regulars.sources.storage import claim_folder, publish_once
+from regulars.operators.metrics import CONFUSION, net_hits
+from regulars.operators.rule import ADOPTED, SEGMENTS, SPORADIC, AdoptionRule
+from regulars.plans._shared import claim_for_history, publish_cohort_tables, run_folder
+from regulars.sources.storage import publish_once, releases_scratch
 from regulars.sources.tables import read_history
 
 SHORT_SEARCH = RandomSearch(n_candidates=5)
@@ -31,73 +32,123 @@ EXPERIMENTS = {
 }
 
 
+def _segmented(spark: SparkSession, data_dir: str, rule: AdoptionRule, extra_features: Sequence[str]) -> DataFrame:
+    return segmented_users(*read_history(spark, data_dir, extra_features), rule)
+
+
+@releases_scratch
 def fit_adoption_model(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     *,
+    cohorts: Sequence[str] = SEGMENTS,
+    drop_features: Sequence[str] = (),
+    extra_features: Sequence[str] = (),
     run_id: str | None = None,
     search: RandomSearch = SHORT_SEARCH,
     rule: AdoptionRule = AdoptionRule(),
 ) -> DataFrame:
     """Tune a forest by cross-validated random search, save the winner and return the five best candidates."""
-    table = training_table(segmented_users(*read_history(spark, data_dir), rule))
+    table = training_table(_segmented(spark, data_dir, rule, extra_features), cohorts, drop_features)
     return search.run(table, run_folder(spark, output, run_id)).leaderboard
 
 
+@releases_scratch
 def feature_ablation(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     *,
+    cohorts: Sequence[str] = SEGMENTS,
     drop_features: Sequence[str] = USAGE_FEATURES,
+    extra_features: Sequence[str] = (),
     run_id: str | None = None,
     search: RandomSearch = SHORT_SEARCH,
     rule: AdoptionRule = AdoptionRule(),
 ) -> DataFrame:
     """Search without the usage features, to see what the attributes of a signup predict alone."""
-    table = training_table(segmented_users(*read_history(spark, data_dir), rule), drop_features=drop_features)
+    table = training_table(_segmented(spark, data_dir, rule, extra_features), cohorts, drop_features)
     return search.run(table, run_folder(spark, output, run_id)).importances.drop("rank")
 
 
+@releases_scratch
 def cohort_subset_fit(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     *,
     cohorts: Sequence[str] = (ADOPTED, SPORADIC),
+    drop_features: Sequence[str] = (),
+    extra_features: Sequence[str] = (),
     run_id: str | None = None,
     search: RandomSearch = SHORT_SEARCH,
     rule: AdoptionRule = AdoptionRule(),
 ) -> DataFrame:
     """Search on some cohorts only, to see what separates users who all visit often enough."""
-    table = training_table(segmented_users(*read_history(spark, data_dir), rule), cohorts)
+    table = training_table(_segmented(spark, data_dir, rule, extra_features), cohorts, drop_features)
     return search.run(table, run_folder(spark, output, run_id)).importances.drop("rank")
 
 
+@releases_scratch
+def custom_model_search(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    cohorts: Sequence[str] = (ADOPTED, SPORADIC),
+    drop_features: Sequence[str] = ("n_visits",),
+    extra_features: Sequence[str] = (),
+    run_id: str | None = None,
+    search: RandomSearch = RandomSearch(n_candidates=5, metric=net_hits),
+    rule: AdoptionRule = AdoptionRule(min_visits=4, max_days=14),
+) -> DataFrame:
+    """Search under your own rule, cohorts, features and scorer, and return the best five with their outcomes.
+
+    The defaults ask who among the frequent visitors reaches four visits in two weeks, without using the visit
+    count, and where a false alarm costs twice what a hit gains. `search.metric` may be any `Scorer`.
+    """
+    table = training_table(_segmented(spark, data_dir, rule, extra_features), cohorts, drop_features)
+    result = search.run(table, run_folder(spark, output, run_id))
+    outcomes = result.fold_scores.groupBy("candidate_id").agg(*(F.sum(cell).alias(cell) for cell in CONFUSION))
+    features = F.lit(",".join(sorted(result.model.features))).alias("features")
+    best = result.leaderboard.join(outcomes, "candidate_id")
+    return best.select("rank", "candidate_id", "mean_score", *CONFUSION, features, "n_users", "n_adopted")
+
+
+@releases_scratch
 def resumable_search(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     *,
     per_sitting: int = 1,
+    extra_features: Sequence[str] = (),
     run_id: str | None = None,
     search: RandomSearch = RandomSearch(n_candidates=2),
     rule: AdoptionRule = AdoptionRule(),
 ) -> DataFrame:
-    """Score a search's candidates in sittings, each starting from the stored state, and return all folds."""
-    table = training_table(segmented_users(*read_history(spark, data_dir), rule))
+    """Score a search's candidates in sittings, each starting from the stored state, and return all folds.
+
+    The training rows are stored with the run, so all sittings together read the log once.
+    """
     folder = run_folder(spark, output, run_id)
+    claim_for_history(spark, f"{folder}/input", data_dir, rule, extra_features)
+    table = publish_once(
+        spark, f"{folder}/input/rows", lambda: training_table(_segmented(spark, data_dir, rule, extra_features))
+    )
     for _ in range(0, search.n_candidates, per_sitting):
         scores = search.cross_validate(table, folder, stop_after=per_sitting)
     return scores.select("candidate_id", "fold", "n_test", "tp", "fp", "fn", "score", "n_users", "n_adopted")
 
 
+@releases_scratch
 def adoption_study(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     *,
+    extra_features: Sequence[str] = (),
     run_id: str | None = None,
     search: RandomSearch = SHORT_SEARCH,
     rule: AdoptionRule = AdoptionRule(),
@@ -108,8 +159,8 @@ def adoption_study(
     candidates and folds, and each saves its own reports and model.
     """
     folder = run_folder(spark, output, run_id)
-    claim_folder(spark, folder, {"data_dir": data_dir, **asdict(rule)})
-    cohorts = publish_cohort_tables(*read_history(spark, data_dir), rule, folder)
+    claim_for_history(spark, folder, data_dir, rule, extra_features)
+    cohorts = publish_cohort_tables(*read_history(spark, data_dir, extra_features), rule, folder)
 
     def run(experiment: str) -> DataFrame:
         result = search.run(training_table(cohorts, **EXPERIMENTS[experiment]), f"{folder}/{experiment}")

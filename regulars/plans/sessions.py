@@ -1,5 +1,7 @@
 """Views and summaries of the session log."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from regulars.operators import habits, sessions, sketches
@@ -17,9 +19,9 @@ def daily_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.daily_visits(read_table(spark, data_dir, "engagement"))
 
 
-def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every session the hours and days since its user's previous one."""
-    return sessions.session_gaps(read_table(spark, data_dir, "engagement"))
+def session_gaps(spark: SparkSession, data_dir: str, *, gap_unit: timedelta | None = None) -> DataFrame:
+    """Give every session the time since its user's previous one: in hours, in days and in any `gap_unit`."""
+    return sessions.session_gaps(read_table(spark, data_dir, "engagement"), gap_unit)
 
 
 def per_user_map(spark: SparkSession, data_dir: str, *, hours: int = 24) -> DataFrame:

@@ -7,8 +7,9 @@ That is a job's first load. To go on with live data, create the same job on the
 from pyspark.sql import DataFrame, SparkSession
 
 from regulars.models.classifiers import Forest
-from regulars.models.training import training_table
+from regulars.models.training import MAX_TRAINING_ROWS, training_table
 from regulars.operators.cohorts import segmented_users
+from regulars.operators.rule import AdoptionRule
 from regulars.plans._shared import train_and_save
 from regulars.sources.storage import exists, output_folder
 from regulars.sources.tables import read_history, read_table
@@ -82,14 +83,16 @@ def stream_adoption_predictions(
     output: str | None = None,
     *,
     model_path: str | None = None,
+    rule: AdoptionRule = AdoptionRule(),
     forest: Forest = Forest(),
     seed: int = 0,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Rescore accounts as their sessions arrive, with a saved model or else one trained on the history."""
     folder, history = output_folder(spark, output), read_history(spark, data_dir)
     own_model = f"{folder}/model"
     if model_path is None and not exists(spark, own_model):
-        train_and_save(training_table(segmented_users(*history)), own_model, forest, seed)
+        train_and_save(training_table(segmented_users(*history, rule)), own_model, forest, seed, max_training_rows)
     job = LivePredictions(spark, folder, model_path or own_model)
     job.features.load(*history)
     return replay(job, read_table(spark, data_dir, "engagement_feed"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regulars.operators import actions, retention
 from regulars.operators.rule import AdoptionRule
-from regulars.sources.storage import output_folder, publish
+from regulars.sources.storage import output_folder, publish, releases_scratch
 from regulars.sources.tables import read_history, read_table
 
 
@@ -32,6 +32,7 @@ def weekday_usage(spark: SparkSession, data_dir: str, *, rule: AdoptionRule = Ad
     return retention.weekday_usage(read_table(spark, data_dir, "engagement"), rule)
 
 
+@releases_scratch
 def reengagement_list(
     spark: SparkSession,
     data_dir: str,
@@ -66,6 +67,21 @@ def action_adoption_lift(
     return actions.action_adoption_lift(taken, *read_history(spark, data_dir), early_hours, rule)
 
 
+def frequent_action_paths(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_steps: int = 2,
+    max_steps: int = 5,
+    support: float = 0.01,
+    early_hours: int = 168,
+    rule: AdoptionRule = AdoptionRule(),
+) -> DataFrame:
+    """Discover the sequences of actions that new users commonly follow, and how often each goes with adoption."""
+    taken, history = read_table(spark, data_dir, "product_actions"), read_history(spark, data_dir)
+    return actions.frequent_action_paths(taken, *history, min_steps, max_steps, support, early_hours, rule)
+
+
 def session_actions(spark: SparkSession, data_dir: str, *, max_hours: int = 12) -> DataFrame:
     """Attach each action to the login that it belongs to."""
     taken, sessions = read_table(spark, data_dir, "product_actions"), read_table(spark, data_dir, "engagement")

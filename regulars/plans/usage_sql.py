@@ -95,3 +95,18 @@ SELECT action_id, a.user_id, a.ts, max(e.ts) AS session_ts,
 FROM product_actions a
 LEFT JOIN engagement e ON e.user_id = a.user_id AND e.ts BETWEEN a.ts - INTERVAL 12 HOUR AND a.ts
 GROUP BY action_id, a.user_id, a.ts"""
+
+FREQUENT_ACTION_PATHS = f"""WITH RECURSIVE {SCORED}, {_NAMED_ACTIONS}, population AS (
+    SELECT user_id, creation_time, adopted FROM users JOIN scored USING (user_id) WHERE creation_time IS NOT NULL
+), early AS (
+    SELECT user_id, adopted, ts, action_name AS step FROM named JOIN population USING (user_id)
+    WHERE ts >= creation_time AND ts < creation_time + INTERVAL 168 HOUR AND step <> '' AND step NOT LIKE '%>%'
+), followed AS (
+    SELECT user_id, adopted, step AS path, 1 AS n_steps, min(ts) AS done FROM early GROUP BY ALL
+    UNION ALL
+    SELECT user_id, early.adopted, path || '>' || step, n_steps + 1, min(ts)
+    FROM followed JOIN early USING (user_id) WHERE ts > done AND n_steps < 5 GROUP BY ALL
+)
+SELECT path, n_steps, count(*) AS n_users, count(*) FILTER (adopted) AS n_adopted,
+       100 * n_adopted / n_users AS adoption_percent
+FROM followed WHERE n_steps >= 2 GROUP BY path, n_steps HAVING 100 * count(*) >= (SELECT count(*) FROM population)"""

@@ -4,19 +4,26 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
-from regulars.sources.schemas import TABLES, require_columns
+from regulars.sources.schemas import TABLES, SchemaError, require_columns
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, and check it against its declared schema."""
-    return require_columns(spark.read.parquet(f"{data_dir}/{name}.parquet"), TABLES[name], name)
+def read_table(spark: SparkSession, data_dir: str, name: str, extra_numbers: Sequence[str] = ()) -> DataFrame:
+    """Read `<data_dir>/<name>.parquet`, a file or a folder, and check it against its declared schema.
 
+    Undeclared columns are left out, except for the numeric ones named in `extra_numbers`.
+    """
+    table, declared = spark.read.parquet(f"{data_dir}/{name}.parquet"), TABLES[name]
+    numeric = {field.name for field in table.schema if isinstance(field.dataType, NumericType)} - set(declared.names)
+    if unknown := [column for column in extra_numbers if column not in numeric]:
+        raise SchemaError(f"table {name}: no extra numeric column {', '.join(unknown)}")
+    return require_columns(table, StructType([*declared, *(table.schema[column] for column in extra_numbers)]), name)
 
-def read_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The two inputs of most jobs: the accounts and their session log."""
-    return read_table(spark, data_dir, "users"), read_table(spark, data_dir, "engagement")
+
+def read_history(spark: SparkSession, data_dir: str, extra_features: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The two inputs of most jobs: the accounts, with any `extra_features` of theirs, and their session log."""
+    return read_table(spark, data_dir, "users", extra_features), read_table(spark, data_dir, "engagement")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -46,13 +46,13 @@ def write_tables(folder: Path, **rows_by_table: Iterable[tuple | Mapping]) -> st
     return str(folder)
 
 
-def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a DuckDB query over a data folder."""
+def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns with their types, and the rows, of a DuckDB query over a data folder."""
     with duckdb.connect() as connection:
         for name in TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         cursor = connection.execute(sql)
-        return [column[0] for column in cursor.description], cursor.fetchall()
+        return [(name, str(kind)) for name, kind, *_ in cursor.description], cursor.fetchall()
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

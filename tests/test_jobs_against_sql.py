@@ -1,4 +1,4 @@
-"""Every job that has SQL beside it returns exactly what the SQL does."""
+"""Every job that has SQL beside it returns exactly what the SQL does, in the same types."""
 
 import importlib
 import importlib.util
@@ -10,6 +10,17 @@ import pytest
 from regulars.cli import JOBS
 from tests.support import assert_same_rows, rows_of, run_sql
 
+SPARK_TYPES = {
+    "BIGINT": "bigint",
+    "BOOLEAN": "boolean",
+    "DATE": "date",
+    "DOUBLE": "double",
+    "HUGEINT": "bigint",
+    "INTEGER": "int",
+    "TIMESTAMP": "timestamp_ntz",
+    "VARCHAR": "string",
+}
+
 
 def _sql_of(name: str) -> str | None:
     module = f"{JOBS[name].__module__}_sql"
@@ -24,9 +35,9 @@ def results(request, spark, strained, small_dir, awkward_dir) -> Iterator[dict[t
     """The selected jobs, run a few at a time: on small tables, Spark mostly waits for planning."""
     settings = {"sample": (spark, small_dir), "awkward": (strained, awkward_dir)}
 
-    def run(name: str, tables: str) -> tuple[list[str], list[tuple]]:
+    def run(name: str, tables: str) -> tuple[list[tuple[str, str]], list[tuple]]:
         result = JOBS[name](*settings[tables])
-        return result.columns, rows_of(result)
+        return result.dtypes, rows_of(result)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
@@ -40,5 +51,5 @@ def test_job_matches_its_sql(results, small_dir, awkward_dir, name, tables):
     expected_columns, expected = run_sql(small_dir if tables == "sample" else awkward_dir, SQL[name])
     columns, rows = results[name, tables].result()
     assert expected, "the tables give this job nothing to do"
-    assert columns == expected_columns
+    assert columns == [(column, SPARK_TYPES[kind]) for column, kind in expected_columns]
     assert_same_rows(rows, expected)

@@ -6,18 +6,20 @@ from collections import defaultdict
 import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from regulars.models.classifiers import AdoptionModel, Forest
 from regulars.models.search import RandomSearch
 from regulars.operators.features import BINARY_FEATURES, USAGE_FEATURES, user_features
 from regulars.operators.metrics import score_predictions
-from regulars.plans import models, searches, streams
-from regulars.plans.cohorts_sql import SEGMENTED_USERS
+from regulars.plans import history, models, searches, streams
+from regulars.plans.cohorts_sql import ADOPTION_RULE_SWEEP, SEGMENTED_USERS
 from regulars.plans.features_sql import EARLY_FEATURES, USER_FEATURES
+from regulars.plans.history_sql import FEATURE_SNAPSHOTS
 from regulars.plans.profiles_sql import THRESHOLD_RULE_SCORES
 from regulars.plans.refreshes_sql import WHOLE_LOG
 from regulars.sources.tables import read_history, read_table
-from tests.support import assert_same_rows, by_key, rows_of, run_sql
+from tests.support import assert_same_rows, by_key, plan_of, rows_of, run_sql
 
 QUICK_SEARCH = RandomSearch(n_candidates=2, n_folds=2)
 
@@ -87,6 +89,57 @@ def test_every_account_is_predicted_and_its_contributions_add_up(spark, medium_d
     assert dict(zip(obstacles["user_id"], obstacles["contribution"])) == lowest[lowest < 0].to_dict()
 
 
+def test_explanations_broadcast_no_leaves_where_broadcasts_are_off(strained, small_dir):
+    explained = models.prediction_explanations(strained, small_dir, forest=Forest(max_depth=2, n_estimators=2))
+    assert "SortMergeJoin [tree" in plan_of(explained) and "BroadcastHashJoin [tree" not in plan_of(explained)
+    assert explained.count() == 11 * read_table(strained, small_dir, "users").count()
+
+
+def test_one_search_takes_rule_cohorts_features_and_scorer_together(spark, medium_dir, folder):
+    best = sorted(searches.custom_model_search(spark, medium_dir, folder).collect())
+    sweep = f"""SELECT n_adopted + n_sporadic, n_adopted FROM ({ADOPTION_RULE_SWEEP})
+                WHERE min_visits = 4 AND max_days = 14"""
+    ((n_users, n_adopted),) = run_sql(medium_dir, sweep)[1]
+    assert [row.rank for row in best] == [1, 2, 3, 4, 5] and best[0].tp - 2 * best[0].fp >= 0.6 * n_adopted
+    for row in best:
+        assert row.tp + row.fp + row.fn + row.tn == row.n_users == n_users
+        assert row.tp + row.fn == row.n_adopted == n_adopted
+        assert row.mean_score == pytest.approx((row.tp - 2 * row.fp) / n_users)
+        assert row.features == ",".join(sorted({*BINARY_FEATURES, *USAGE_FEATURES} - {"n_visits"}))
+
+
+def test_first_week_actions_foretell_adoption(spark, medium_dir, labels):
+    ranked = models.extra_feature_model(spark, medium_dir)
+    totals, first = by_key(ranked, "feature", "total"), ranked.first()
+    searched = """
+        SELECT count(DISTINCT action_id)
+        FROM product_actions JOIN users USING (user_id) SEMI JOIN engagement USING (user_id)
+        WHERE lower(trim(action_name)) = 'search' AND ts >= creation_time AND ts < creation_time + INTERVAL 168 HOURS"""
+    assert len(totals) == 20 and [(totals["early_search"],)] == run_sql(medium_dir, searched)[1]
+    assert 0.6 <= first.roc_auc <= 0.85 and (first.n_users, first.n_adopted) == (len(labels), sum(labels.values()))
+    assert sum(by_key(ranked, "feature", "importance").values()) == pytest.approx(1)
+
+
+def test_a_planted_account_column_ranks_first_when_asked_for(spark, small_dir, tmp_path):
+    users, sessions = read_history(spark, small_dir)
+    adopters = [user for (user,) in run_sql(small_dir, f"SELECT user_id FROM ({SEGMENTED_USERS}) WHERE adopted")[1]]
+    users.withColumn("seats", F.when(F.col("user_id").isin(adopters), 5)).write.parquet(f"{tmp_path}/users.parquet")
+    sessions.write.parquet(f"{tmp_path}/engagement.parquet")
+    ranked = models.feature_importances(spark, str(tmp_path), extra_features=["seats"], forest=Forest(max_depth=3))
+    assert by_key(ranked, "rank", "feature")[1] == "seats" and ranked.count() == 12
+    assert "seats" not in read_history(spark, str(tmp_path))[0].columns
+    with pytest.raises(ValueError, match="no extra numeric column name, chairs"):
+        models.feature_importances(spark, str(tmp_path), extra_features=["name", "chairs"])
+
+
+def test_the_backtest_predicts_each_month_with_its_quarters_model(spark, medium_dir):
+    predictions = history.adoption_backtest(spark, medium_dir)
+    waiting = f"""SELECT user_id, as_of, date_trunc('quarter', as_of)::DATE, label FROM ({FEATURE_SNAPSHOTS})
+                  WHERE segment <> 'adopted' AND as_of >= '2024-01-01'"""
+    assert_same_rows(predictions.drop("probability", "prediction"), run_sql(medium_dir, waiting)[1])
+    assert metric(predictions, "roc_auc") >= 0.8
+
+
 def test_usage_features_lead_both_rankings(spark, medium_dir):
     ranked = rows_of(models.feature_importances(spark, medium_dir), "rank", "feature", "importance")
     assert {name for _, name, _ in ranked[:3]} == set(USAGE_FEATURES)
@@ -150,7 +203,7 @@ def test_streamed_scores_are_the_saved_models_on_the_final_features(spark, awkwa
         SELECT user_id, n_visits, intersession_mu FROM (WITH engagement AS (FROM log) {USER_FEATURES})
         SEMI JOIN engagement_feed USING (user_id)"""
     assert_same_rows(scores.select("user_id", "n_visits", "intersession_mu"), run_sql(awkward_dir, touched)[1])
-    users, history = read_history(spark, awkward_dir)
-    feed = read_table(spark, awkward_dir, "engagement_feed").distinct().select(*history.columns)
-    rebuilt = user_features(users, history.union(feed)).join(feed, "user_id", "left_semi")
+    users, sessions = read_history(spark, awkward_dir)
+    feed = read_table(spark, awkward_dir, "engagement_feed").distinct().select(*sessions.columns)
+    rebuilt = user_features(users, sessions.union(feed)).join(feed, "user_id", "left_semi")
     assert_same_rows(scores, AdoptionModel.load(spark, f"{folder}/model").predict(rebuilt).select(*scores.columns))

@@ -1,11 +1,16 @@
 """The physical plans stay fit for large tables."""
 
 import re
+import shutil
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from regulars.cli import JOBS
+from regulars.models.search import RandomSearch
 from regulars.operators import cohorts, features, trials
+from regulars.operators.rule import AdoptionRule
+from regulars.plans._shared import publish_cohort_tables
 from regulars.sources.tables import read_history, read_table
 from tests.support import plan_of
 
@@ -28,6 +33,35 @@ def test_cohorts_read_the_log_once_and_window_over_days(strained, small_dir):
     assert plan.count("Window [") == 1 and "partial_count" in plan[plan.index("Window [") :]
 
 
+@pytest.fixture
+def log_scans(monkeypatch) -> list[str]:
+    """Gets an entry whenever the writing of a table scans the session log."""
+
+    def noting_scans(writer: DataFrameWriter, path: str) -> None:
+        scans.extend(re.findall(r"FileScan parquet \[ts#\d+,user_id#\d+L,visited#", plan_of(writer._df)))
+        write(writer, path)
+
+    scans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_scans)
+    return scans
+
+
+def test_features_and_cohorts_are_published_from_one_scan(spark, small_dir, folder, log_scans):
+    publish_cohort_tables(*read_history(spark, small_dir), AdoptionRule(), folder)
+    assert len(log_scans) == 1
+
+
+def test_all_sittings_of_a_search_share_one_scan_of_an_unchanged_log(spark, small_dir, tmp_path, folder, log_scans):
+    for name in ("users.parquet", "engagement.parquet"):
+        shutil.copyfile(f"{small_dir}/{name}", tmp_path / name)
+    options = {"run_id": "a", "search": RandomSearch(n_candidates=2, n_folds=2)}
+    JOBS["resumable_search"](spark, str(tmp_path), folder, **options)
+    assert len(log_scans) == 1
+    shutil.copyfile(f"{small_dir}/engagement_feed.parquet", tmp_path / "engagement.parquet")
+    with pytest.raises(ValueError, match="another input"):
+        JOBS["resumable_search"](spark, str(tmp_path), folder, **options)
+
+
 def test_all_rule_parameters_share_the_shuffles_of_one(strained, small_dir):
     assert shuffles(JOBS["adoption_rule_sweep"](strained, small_dir)) == 2
     assert shuffles(JOBS["adoption_business_days"](strained, small_dir)) == 2

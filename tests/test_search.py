@@ -1,15 +1,16 @@
 """The random search, on users made up with a known signal."""
 
 import os
+import statistics
 from dataclasses import asdict, replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from regulars.models.classifiers import AdoptionModel
+from regulars.models.classifiers import AdoptionModel, Forest, Logistic
 from regulars.models.search import SEARCH_SPACE, RandomSearch
 from regulars.models.training import training_data, training_table
-from regulars.models.validation import shuffle_each_feature
+from regulars.models.validation import cross_validated_predictions, shuffle_each_feature
 from tests.support import assert_same_rows, files_in, interrupt, rows_of
 
 SEARCH = RandomSearch(n_candidates=2, n_folds=2)
@@ -72,6 +73,57 @@ def test_the_metric_is_the_callers(spark, folder):
         RandomSearch(metric="auc")
 
 
+def test_a_scorer_of_the_callers_own_decides_the_five_best(spark, folder):
+    def mean_probability(label, prediction, probability):
+        return F.avg(probability)
+
+    search = replace(SEARCH, n_candidates=6, metric=mean_probability)
+    result, ranked = search.run(planted(spark), folder), []
+    for number, settings in search.candidates().items():
+        sizes, scores = zip(*rows_of(result.fold_scores.where(F.col("candidate_id") == number), "n_test", "score"))
+        mean, spread = round(statistics.fmean(scores, sizes), 9), round(statistics.pstdev(scores), 9)
+        ranked.append((mean, spread, number, settings.n_estimators))
+    expected = [(rank, *row) for rank, row in enumerate(sorted(ranked, reverse=True)[:5], start=1)]
+    board = result.leaderboard.select("rank", "mean_score", "std_score", "candidate_id", "n_estimators")
+    assert_same_rows(board, expected)
+    with pytest.raises(ValueError, match="another metric"):
+        replace(search, metric=lambda label, prediction, probability: F.avg(label)).run(planted(spark), folder)
+
+
+def test_the_leaf_size_asked_for_holds_on_many_users(spark):
+    is_rare = F.col("id") < 12
+    label = (is_rare | (F.col("id") % 2 == 0)).cast("int")
+    users = spark.range(400_000).select("id", label, is_rare.cast("int")).toDF("user_id", "label", "rare")
+    with training_data(users) as data:
+        assert sum(data.sampled_by_fold) == 400_000
+
+        def finds_the_group(min_samples_leaf: int) -> bool:
+            # MLlib looks for thresholds in a sample of the rows, unless it is told that a feature is a flag.
+            flag = F.col("rare").cast("double").alias("rare", metadata={"ml_attr": {"type": "binary"}})
+            declared = replace(data, sample=data.sample.withColumn("rare", flag))
+            model = AdoptionModel.fit(declared, Forest(n_estimators=12, min_samples_leaf=min_samples_leaf))
+            return model.predict(users.where("user_id = 1")).first().probability > 0.55
+
+        assert finds_the_group(2) and not finds_the_group(40)
+
+
+def test_the_training_bound_limits_the_fit_but_not_the_scores(spark, folder):
+    search = replace(SEARCH, n_candidates=1, max_training_rows=200)
+    scores = search.cross_validate(planted(spark, 3000), folder)
+    assert rows_of(scores.agg(F.sum("n_test"), F.sum("tp"), F.max("n_users"))) == [(3000, 750, 3000)]
+    with pytest.raises(ValueError, match="another max_training_rows"):
+        replace(search, max_training_rows=300).cross_validate(planted(spark, 3000), folder)
+    with training_data(planted(spark, 3000).where("label = 0 OR user_id < 120"), 2, max_training_rows=200) as data:
+        assert rows_of(data.sample.groupBy("label").count()) == [(0, 170), (1, 30)]
+        assert_same_rows(data.weighted().groupBy("label").sum("weight"), [(0.0, 100.0), (1.0, 100.0)])
+        assert cross_validated_predictions(data, Forest(n_estimators=3)).count() == data.n_users == 2280
+
+
+def test_a_logistic_model_names_its_own_features(spark):
+    with training_data(planted(spark)) as data:
+        assert AdoptionModel.fit(data, Logistic(max_iterations=2)).features == ["signal", "noise", "constant"]
+
+
 @pytest.mark.parametrize("condition", ["label = 0", "label = 1", "false"])
 def test_training_needs_both_labels(spark, folder, condition):
     with pytest.raises(ValueError, match="needs both labels"):

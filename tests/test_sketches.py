@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from regulars.operators.sketches import active_users_by_period, heavy_users
@@ -42,7 +43,9 @@ def test_gap_quantiles_are_within_half_a_percentile(spark, strained, medium_dir,
             assert gaps[segment][low - 1] - 1e-9 <= hours <= gaps[segment][high - 1] + 1e-9
 
 
-def test_heavy_users_are_found_among_far_more_users_than_the_sketch_holds(spark):
+@pytest.mark.parametrize("tasks_per_sketch", [2, 1000])
+def test_heavy_users_are_found_among_far_more_users_than_the_sketch_holds(spark, monkeypatch, tasks_per_sketch):
+    monkeypatch.setattr("regulars.operators.sketches._TASKS_PER_SKETCH", tasks_per_sketch)
     n_rows, row = 600_000, F.col("id")
     user = (
         F.when(row % 3 == 0, -1)
@@ -50,7 +53,7 @@ def test_heavy_users_are_found_among_far_more_users_than_the_sketch_holds(spark)
         .when(row % 3000 == 5, -3)  # one in 3,000
         .otherwise(row)
     )
-    found = heavy_users(spark.range(n_rows).select(user.alias("user_id")))
+    found = heavy_users(spark.range(n_rows, numPartitions=7).select(user.alias("user_id")))
     counts = by_key(found, "user_id", "approx_sessions")
     assert counts.keys() == {-1, -2}
     assert abs(counts[-1] - 200_000) <= n_rows / 2000 and abs(counts[-2] - 600) <= n_rows / 2000
