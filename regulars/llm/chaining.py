@@ -65,7 +65,8 @@ def chain_scores(anchors: Sequence[Anchor], bonus: float, gap_cost: float) -> tu
         while anchors[unfinished[-1]].end <= anchor.start:
             number = unfinished.pop()
             _, end, _, source_end = anchors[number]
-            finished.offer(bisect_left(source_ends, source_end), (scores[number] + gap_cost * (end + source_end), number))
+            worth = scores[number] + gap_cost * (end + source_end)
+            finished.offer(bisect_left(source_ends, source_end), (worth, number))
         best, predecessor = finished.best_before(bisect_right(source_ends, anchor.source_start))
         gain = best - gap_cost * (anchor.start + anchor.source_start)
         scores.append(anchor.end - anchor.start + bonus + max(gain, 0))

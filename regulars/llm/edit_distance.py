@@ -68,7 +68,9 @@ def bounded_edit_distance(left: Column, right: Column, max_edits: int) -> Column
     """The Levenshtein distance of two strings in code points, or `max_edits + 1` if it is greater; null for null."""
     if not 0 <= max_edits <= MAX_EDITS:
         raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}, not {max_edits}")
-    distance = let(_characters(left), lambda rows: let(_characters(right), lambda other: _banded(rows, other, max_edits)))
+    distance = let(
+        _characters(left), lambda rows: let(_characters(right), lambda columns: _banded(rows, columns, max_edits))
+    )
     too_unequal = F.abs(F.length(left) - F.length(right)) > max_edits
     return F.when(left == right, 0).when(too_unequal, max_edits + 1).when(left != right, distance)
 

@@ -3,7 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regulars.llm import language, lines, mixing, neighbours, packing, passages, quality, secrets, simhash, tokens, toxicity
+from regulars.llm import (
+    language,
+    lines,
+    mixing,
+    neighbours,
+    packing,
+    passages,
+    quality,
+    secrets,
+    simhash,
+    tokens,
+    toxicity,
+)
 from regulars.llm.expressions import is_held_out
 
 

@@ -68,7 +68,8 @@ def _sparse_features(texts: pa.StringArray) -> pa.Array:
     for features in _feature_blocks(texts):
         rows, columns = np.nonzero(features)
         as_lists = partial(pa.ListArray.from_arrays, bounds_of(np.count_nonzero(features, axis=1)))
-        blocks.append(struct_array(columns=as_lists(columns.astype(np.int16)), values=as_lists(features[rows, columns])))
+        values = features[rows, columns]
+        blocks.append(struct_array(columns=as_lists(columns.astype(np.int16)), values=as_lists(values)))
     return pa.concat_arrays(blocks)
 
 

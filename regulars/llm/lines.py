@@ -131,8 +131,8 @@ def _near_copies(suspects: DataFrame, rule: LineRule, tile_rows: int) -> DataFra
         & may_be_within(*both("parities"), rule.max_edits)
     )
     verified = F.when(plausible, bounded_edit_distance(*both("line"), rule.max_edits) <= rule.max_edits)
-    matched = probes.alias("later").join(index.alias("earlier"), equal("bucket") & equal("tile") & verified, "left_semi")
-    return matched.select("doc_id", "line_no")
+    matches = equal("bucket") & equal("tile") & verified
+    return probes.alias("later").join(index.alias("earlier"), matches, "left_semi").select("doc_id", "line_no")
 
 
 def _rewrite(docs: DataFrame, verdicts: DataFrame, rule: LineRule) -> DataFrame:

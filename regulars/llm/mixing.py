@@ -134,10 +134,11 @@ def plan_mixture(
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"cannot weigh more than {MAX_SOURCES} sources; group them first")
     weights, budgets = weights(list(totals)) if callable(weights) else weights, tuple(map(float, budgets))
+    n_words = sum(totals.values())
     targets = {
         (source, budget): target
         for budget in budgets
-        for source, target in capped_targets(totals, weights, Fraction(budget) * sum(totals.values()), max_repeats).items()
+        for source, target in capped_targets(totals, weights, Fraction(budget) * n_words, max_repeats).items()
     }
     parts = {key: divmod(target, max(1, totals[key[0]])) for key, target in targets.items()}
     thresholds = _thresholds(sizes, {key: float(rest) for key, (_, rest) in parts.items()}, bucket_bits)

@@ -20,6 +20,7 @@ from regulars.llm.tokens import ID_TYPE, token_pieces
 from regulars.sources.storage import materialize
 
 _SEQUENCE_BITS = 32
+_SHARD_BYTES = 64 << 20
 
 
 class OpenWindows:
@@ -97,10 +98,13 @@ def place_pieces(pieces: DataFrame, window: int = 2048, shard_pieces: int = 50_0
     )
 
 
-def packing_manifest(pieces: DataFrame, window: int = 2048) -> DataFrame:
-    """The place of each token piece, with the CRC-32 of its ids in their stead, so that no id is shuffled."""
-    placed = place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), window)
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+def packing_manifest(pieces: DataFrame, window: int = 2048, with_ids: bool = False) -> DataFrame:
+    """The place of each token piece, with the CRC-32 of its ids. Unless asked for, the ids are never shuffled."""
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    if with_ids:
+        return place_pieces(pieces, window, _SHARD_BYTES // (ID_TYPE.itemsize * window)).select(*columns, "ids")
+    return place_pieces(pieces.drop("ids"), window).select(*columns)
 
 
 def assemble_sequences(placed: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -126,4 +130,5 @@ def pack_documents(
     docs: DataFrame, tokenizer_file: str | None = None, window: int = 2048, end_id: int = 1, pad_id: int = 0
 ) -> DataFrame:
     """From texts to padded training sequences. `token_pieces` says what becomes of odd rows."""
-    return assemble_sequences(place_pieces(token_pieces(docs, tokenizer_file, window, end_id), window), window, pad_id)
+    placed = packing_manifest(token_pieces(docs, tokenizer_file, window, end_id), window, with_ids=True)
+    return assemble_sequences(placed, window, pad_id)

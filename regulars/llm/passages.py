@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regulars.llm.batches import bounds_of, ranges, struct_array, text_function
+from regulars.llm.batches import bounds_of, struct_array, text_function
 from regulars.llm.chaining import Anchor, align_chain, best_chains, merge_seeds
 from regulars.llm.groups import Stages, hot_keys, with_aggregate
 from regulars.llm.words import IS_SPACE, Words, mix
@@ -37,6 +37,14 @@ def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _earlier_equals(owners: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each row, how many before it have the same owner and value."""
+    order, counts = np.lexsort((values, owners)), np.zeros(len(values), np.int64)
+    is_first = (values[order] != np.roll(values[order], 1)) | (np.diff(owners[order], prepend=-1) != 0)
+    counts[order] = np.arange(len(order)) - np.flatnonzero(is_first)[np.cumsum(is_first) - 1]
+    return counts
+
+
 @dataclass(frozen=True)
 class PassageSearch:
     """A passage has at least `min_words` words, and at least `min_identity` of them align with its source.
@@ -55,22 +63,26 @@ class PassageSearch:
         if 3 * self.window + self.seed_words > self.min_words:
             raise ValueError("the window is too wide to be sure of several seeds in the shortest passage")
 
-    def seeds(self, texts: pa.StringArray) -> pa.Array:
-        """For each text, a list of `(seed, place)`."""
-        words = Words.of(texts)
+    def _minimizers(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes and first words of the runs that are the smallest in some window within a text."""
         codes = np.pad(words.hashes(), (0, self.seed_words + self.window))
         n_runs = len(codes) - self.seed_words
         runs = reduce(mix, (codes[at : at + n_runs] for at in range(self.seed_words)), np.zeros(n_runs, np.uint64))
-        whole, minima = words.window_starts(self.window + self.seed_words - 1), np.zeros(n_runs + self.window - 1, np.uint64)
-        minima[whole + self.window - 1] = _sliding(np.minimum, runs, self.window)[whole]
+        windows = words.window_starts(self.window + self.seed_words - 1)
+        minima = np.zeros(n_runs + self.window - 1, np.uint64)
+        minima[windows + self.window - 1] = _sliding(np.minimum, runs, self.window)[windows]
         chosen = np.flatnonzero((_sliding(np.maximum, minima, self.window) == runs)[: len(words.codes)])
-        seeds, owners = runs[chosen], np.searchsorted(words.bounds, chosen, "right") - 1
+        return runs[chosen], chosen
 
-        # A seed's n-th repeat within a text is also a seed of its own, or periodic text could never form a chain.
-        order = np.lexsort((seeds, owners))
-        seeds, owners, chosen = seeds[order], owners[order], chosen[order]
-        is_new = (seeds != np.roll(seeds, 1)) | (np.diff(owners, prepend=-1) != 0)
-        repeats = np.arange(len(seeds)) - np.flatnonzero(is_new)[np.cumsum(is_new) - 1]
+    def seeds(self, texts: pa.StringArray) -> pa.Array:
+        """For each text, a list of `(seed, place)`.
+
+        A seed's n-th repeat within a text is also a seed of its own, or periodic text could never form a chain.
+        """
+        words = Words.of(texts)
+        seeds, chosen = self._minimizers(words)
+        owners = np.searchsorted(words.bounds, chosen, "right") - 1
+        repeats = _earlier_equals(owners, seeds)
         rows = np.repeat(np.arange(len(seeds)), 1 + (repeats > 0))
         seeds = np.where(np.diff(rows, prepend=-1) == 0, mix(seeds[rows], repeats[rows]), seeds[rows])
         found = struct_array(seed=seeds.view(np.int64), place=(chosen - words.bounds[owners])[rows].astype(np.int32))
@@ -191,7 +203,8 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     `n_removed_words` and `source_doc_ids` are added, or replace columns of those names. A null text stays null.
     """
     spans = passages.groupBy("doc_id").agg(
-        F.collect_set(F.struct("start", "end")).alias("spans"), F.sort_array(F.collect_set("source_doc_id")).alias("ids")
+        F.collect_set(F.struct("start", "end")).alias("spans"),
+        F.sort_array(F.collect_set("source_doc_id")).alias("ids"),
     )
     affected_text = F.when(F.col("spans").isNotNull(), F.col("row.text"))
     rewritten = (

@@ -70,7 +70,8 @@ def maximal_segments(places: Sequence[int], scores: Sequence[float], background:
 def _forms(vocabulary: pa.StringArray) -> list[pa.StringArray]:
     """Each word in lower case without outer punctuation, and then its stems, which end in a space and their length."""
     plain = pc.utf8_trim(pc.utf8_lower(vocabulary), _PUNCTUATION)
-    return [plain, *(pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, n), str(n), " ") for n in STEM_LENGTHS)]
+    stems = [pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, n), str(n), " ") for n in STEM_LENGTHS]
+    return [plain, *stems]
 
 
 @dataclass(frozen=True)

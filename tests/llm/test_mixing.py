@@ -10,11 +10,12 @@ import pytest
 from regulars.llm import jobs, mixing
 from regulars.llm.jobs_sql import MIXTURE_TARGETS
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_other_columns, run_sql, words_of
-from tests.support import assert_same_rows, by_key, plan_of, rows_of
+from tests.support import assert_same_rows, by_key, plan_of
 
 
 def test_sources_are_weighed_by_code_point_with_null_last():
-    assert mixing.cyclic_weights([None, "b", "é", "B", "a10", "a9"]) == {"B": 1, "a10": 2, "a9": 3, "b": 1, "é": 2, None: 3}
+    weights = mixing.cyclic_weights([None, "b", "é", "B", "a10", "a9"])
+    assert weights == {"B": 1, "a10": 2, "a9": 3, "b": 1, "é": 2, None: 3}
 
 
 def test_the_excess_of_small_sources_is_reshared_until_none_is_left():

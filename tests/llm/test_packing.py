@@ -60,7 +60,7 @@ def test_the_tree_picks_the_tightest_window(window):
 
 
 def test_shards_pack_tightly_and_ignore_the_order_of_rows(strained):
-    pieces = strained.range(6000).withColumn("length", F.pmod(F.hash("id"), F.lit(90)) + 1).withColumn("shard", F.lit(0))
+    pieces = strained.range(6000).withColumns({"length": F.pmod(F.hash("id"), F.lit(90)) + 1, "shard": F.lit(0)})
     placed = place_pieces(pieces, window=128, shard_pieces=1000)
     filled = [total for _, total in rows_of(placed.groupBy("sequence_id").sum("length"))]
     assert max(filled) == 128 and np.mean(filled) > 0.98 * 128
@@ -74,7 +74,8 @@ def test_odd_rows_survive_the_round_trip(spark, ids_of):
     unpacked = defaultdict(list)
     for sequence in pack_documents(documents(spark, rows), window=48, pad_id=7).collect():
         ids = np.frombuffer(sequence.ids, "<u4").tolist()
-        assert ids[sequence.n_tokens :] == ([] if sequence.n_tokens.bit_count() == 1 else [7] * (48 - sequence.n_tokens))
+        n_padding = 0 if sequence.n_tokens.bit_count() == 1 else 48 - sequence.n_tokens
+        assert ids[sequence.n_tokens :] == [7] * n_padding
         for doc_id, start, end in zip(sequence.doc_ids, sequence.offsets, [*sequence.offsets[1:], sequence.n_tokens]):
             unpacked[doc_id].append(ids[start:end])
     for doc_id, text in rows:

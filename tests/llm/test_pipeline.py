@@ -39,6 +39,7 @@ def test_the_stages_on_sample_documents_and_odd_rows(spark, small_dir, tmp_path,
     copies = Counter(rows_of(stored[3], "doc_id"))
     assert mixed.items() < distinct.items() and 1 < max(copies.values()) <= 3
     assert Counter(rows_of(pieces.where("start = 0"), "doc_id")) == copies
+    assert pieces.where(F.crc32("ids") != F.col("ids_crc32")).isEmpty()
 
     finished = files_in(folder)
     corpus_pipeline.run(spark, str(tmp_path), folder)

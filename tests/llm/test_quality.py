@@ -43,16 +43,18 @@ def test_a_constraint_holds_everywhere_even_against_the_labels(direction):
     sweeps[:, 0] = np.tile(np.linspace(-0.1, 1.1, 60), 100)
 
     def steps(directions: list[int]) -> np.ndarray:
-        return direction * np.diff(Boosting(n_trees=30).fit(points, labels, directions).probability(sweeps).reshape(100, 60))
+        trees = Boosting(n_trees=30).fit(points, labels, directions)
+        return direction * np.diff(trees.probability(sweeps).reshape(100, 60))
 
     constrained = steps([direction, 0, 0])
     assert constrained.min() >= -1e-12 and constrained.max() > 0.01 and steps([0, 0, 0]).min() < -0.1
 
 
 def test_counts_and_base_rules_on_odd_rows(spark):
-    chance = random.Random(2)
-    tangled = ["".join(chance.choices(["a ", "b ", "a\n", "é😀#\t", "\r\n", " "], k=chance.randrange(90))) for _ in range(300)]
-    rows = [*enumerate([*ODD_TEXTS, *tangled, invent_text(chance, 800_000)]), (3, "One"), (None, invent_text(chance, 10))]
+    chance, parts = random.Random(2), ["a ", "b ", "a\n", "é😀#\t", "\r\n", " "]
+    tangled = ["".join(chance.choices(parts, k=chance.randrange(90))) for _ in range(300)]
+    texts = [*ODD_TEXTS, *tangled, invent_text(chance, 800_000)]
+    rows = [*enumerate(texts), (3, "One"), (None, invent_text(chance, 10))]
     docs = documents(spark, rows)
     untaught = fit_quality_model(docs, small_table(spark, [(1, None)], "doc_id long, quality int"))
     expected = [(doc_id, *plain_counts(text)) for doc_id, text in rows]

@@ -42,7 +42,8 @@ def model(spark, small_dir):
 
 
 def test_pattern_spans_in_tangled_and_odd_texts(spark, patterns_only):
-    parts = [*"=: '\"\n😀é", "token", "PassWord", "api_key", "apiKey", "ſecret", "secret=", "AKIA", "ABCD1234", "0a1b2c3d4e5f"]
+    names = ["token", "PassWord", "api_key", "apiKey", "ſecret", "secret="]
+    parts = [*"=: '\"\n😀é", *names, "AKIA", "ABCD1234", "0a1b2c3d4e5f"]
     chance = random.Random(1)
     tangled = ["".join(chance.choices(parts, k=chance.randrange(80))) for _ in range(500)]
     texts = dict(enumerate([*ODD_TEXTS, *tangled, "secret=token = abcdefgh", f"😀 {'ab12' * 6} " * 5000]))
@@ -73,7 +74,8 @@ def test_random_tokens_are_told_from_identifiers_of_unseen_documents(spark, mode
 def test_redaction_of_odd_rows(spark, model):
     text = f"😀 token = '{'0a1b' * 10}' and Zx8Qp2Lk9Vb7Nm4Rt6Yw, AKIA{'Q7' * 8}"
     docs = documents(spark, [*enumerate(ODD_TEXTS), (20, text), (20, text), (None, text)])
-    assert [kind for kind, _, _ in spans_by_id(find_secrets(docs, model))[None]] == ["assign", "hex", "random", "access"]
+    spans = spans_by_id(find_secrets(docs, model))[None]
+    assert [kind for kind, _, _ in spans] == ["assign", "hex", "random", "access"]
     redacted = redact_secrets(docs, model, "#")
     assert by_key(redacted, "doc_id", "text") == dict(enumerate(ODD_TEXTS)) | dict.fromkeys([20, None], "😀 #' and #, #")
     assert redacted.count() == docs.count() and keeps_other_columns(redacted)

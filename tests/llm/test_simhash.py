@@ -70,7 +70,7 @@ def test_some_table_ignores_any_three_bits(n_fingerprints):
 
 def test_crowded_buckets_are_tiled_without_losing_a_link(strained):
     values = dict(enumerate(wandering_fingerprints(8, 30) + [7 * n for n in range(150)] + [99] * 300))
-    table = small_table(strained, [(key, signed(value)) for key, value in values.items()], "doc_id long, fingerprint long")
+    table = small_table(strained, zip(values, map(signed, values.values())), "doc_id long, fingerprint long")
     assert by_key(simhash.group_fingerprints(table, tile_rows=4), "doc_id", "component_id") == plain_components(values)
 
 
