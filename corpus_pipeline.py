@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from regulars.llm import language, lines, mixing, packing, simhash, tokens
 from regulars.llm.jobs import read_corpus_table
 from regulars.session import build_session
-from regulars.sources.storage import claim_folder, file_fingerprint, output_folder, publish_once
+from regulars.sources.storage import claim_folder, file_fingerprint, output_folder, publish_once, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every copy that the mix took, and give each piece its place in a sequence."""
-    return packing.packing_manifest(tokens.token_pieces(docs))
+    """Tokenize every copy that the mix took, and give each piece of token ids its place in a sequence."""
+    return packing.packing_manifest(tokens.token_pieces(docs), with_ids=True)
 
 
 STAGES = [
@@ -61,7 +61,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     docs, folder = read_corpus_table(spark, sf_dir, "documents"), output_folder(spark, output)
     claim_folder(spark, folder, {"input": file_fingerprint(spark, f"{sf_dir}/documents.parquet")})
     for name, stage in STAGES:
-        docs = publish_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = publish_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
 
 
