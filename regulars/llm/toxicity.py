@@ -111,8 +111,8 @@ class ExtremeValues:
         return self.decay * (scores - self.floor) - math.log(self.rate * max(n_words, 1))
 
     def evidence(self, scores: np.ndarray, n_words: int) -> float:
-        """The summed surprise of a text's segments on a log scale; unsurprising ones add next to nothing."""
-        return math.log1p(np.logaddexp(0, self.surprise(scores, n_words)).sum())
+        """The summed surprise of a text's segments on a log scale; those that were to be expected add nothing."""
+        return math.log1p(np.maximum(0, self.surprise(scores, n_words)).sum())
 
 
 def _fit_logistic(evidence: np.ndarray, is_toxic: np.ndarray, ridge: float = 0.1) -> tuple[float, float]:
@@ -169,21 +169,21 @@ def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class LexiconRule:
     """Which forms tell of toxicity.
 
-    The prior gives both classes `prior_share` of a form's pooled count. A form needs `min_log_odds`, by `min_z`
-    standard errors. The model holds the `max_forms` surest of them.
+    The Dirichlet prior adds `prior_count` uses of every form, shared between the classes as all words are. A form
+    needs `min_log_odds`, which must lie `min_z` standard errors above 0. The model holds the `max_forms` surest.
     """
 
-    prior_share: float = 0.05
+    prior_count: float = 1.0
     min_log_odds: float = 2.0
-    min_z: float = 2.5
+    min_z: float = 3.3
     max_forms: int = 100_000
 
     def _estimate(self, clean: Column, toxic: Column, n_clean: float, n_toxic: float) -> tuple[Column, Column]:
         """A form's log-odds if it is telling, and their distance from 0 in standard errors."""
-        prior, n_prior = self.prior_share * (clean + toxic), self.prior_share * (n_clean + n_toxic)
-        odds = [F.try_divide(own + prior, n + n_prior - own - prior) for own, n in ((toxic, n_toxic), (clean, n_clean))]
-        log_odds = F.log(F.try_divide(*odds))
-        z = log_odds * F.sqrt(F.try_divide((toxic + prior) * (clean + prior), toxic + clean + 2 * prior))
+        toxic_share = (n_toxic + 1) / (n_toxic + n_clean + 2)
+        toxic, clean = toxic + self.prior_count * toxic_share, clean + self.prior_count * (1 - toxic_share)
+        log_odds = F.log(toxic / clean) - math.log(toxic_share / (1 - toxic_share))
+        z = log_odds / F.sqrt(1 / toxic + 1 / clean)
         return F.when((log_odds >= self.min_log_odds) & (z >= self.min_z), log_odds), z
 
     def lexicons(self, counts: DataFrame, totals: Sequence[int]) -> list[Lexicon]:
