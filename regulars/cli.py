@@ -4,9 +4,9 @@ import argparse
 import dataclasses
 import inspect
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
-from types import UnionType
+from types import ModuleType, UnionType
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -32,26 +32,32 @@ from regulars.sources.storage import scratch_scope, staged
 
 Job = Callable[..., DataFrame]
 
-JOBS: dict[str, Job] = {
-    name: function
-    for module in (
-        exports,
-        features,
-        sessions,
-        cohorts,
-        profiles,
-        growth,
-        usage,
-        training,
-        searches,
-        models,
-        history,
-        refreshes,
-        streams,
-    )
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that these modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(
+    exports,
+    features,
+    sessions,
+    cohorts,
+    profiles,
+    growth,
+    usage,
+    training,
+    searches,
+    models,
+    history,
+    refreshes,
+    streams,
+)
 
 _READERS = {date: date.fromisoformat, timedelta: lambda text: pd.Timedelta(text).to_pytimedelta()}
 
@@ -80,13 +86,14 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: object,
     parser.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **reading)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A sub-command per job, with an option for each of its parameters."""
-    parser = argparse.ArgumentParser(prog="regulars", description="Find out who becomes a regular user, and why.")
+    parser = argparse.ArgumentParser(prog="regulars", description="Run a job on the tables of a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.set_defaults(function=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--save", metavar="PATH", help="write the result there instead of showing its start")
         command.add_argument("--format", choices=("parquet", "orc", "csv", "json"), default="parquet")
@@ -104,7 +111,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         fields = dataclasses.fields(option.default)
         return type(option.default)(**{field.name: getattr(arguments, field.name) for field in fields})
 
-    job = JOBS[arguments.job]
+    job = arguments.function
     with scratch_scope(spark):
         result = job(spark, arguments.data_dir, **{option.name: value_of(option) for option in _options(job)})
         if arguments.save is None:
@@ -114,7 +121,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
             result.write.format(arguments.format).option("header", True).save(staging)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    arguments = build_parser(jobs).parse_args(argv)
     with build_session(f"regulars {arguments.job}") as spark:
         run(spark, arguments)

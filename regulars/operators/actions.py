@@ -214,9 +214,10 @@ def session_actions(actions: DataFrame, sessions: DataFrame, max_hours: int = 12
         return carried.where(~F.col("is_login")).drop("is_login")
 
     def by_distinct_times(timeline: DataFrame) -> DataFrame:
+        timeline = materialize(timeline)
         times = carry_logins(timeline.drop("action_id").distinct(), hour_number("ts"))
         busy_actions = timeline.where(~F.col("is_login")).drop("is_login")
-        return HotKeys.find(actions, "user_id", "ts").join(busy_actions, times)
+        return HotKeys.find(busy_actions, "user_id", "ts").join(busy_actions, times)
 
     distinct = actions.select("action_id", "user_id", "ts").distinct()
     timeline = (

@@ -12,6 +12,7 @@ from regulars.functions.times import SECONDS_PER_HOUR, day_of, hour_number, in_u
 from regulars.functions.values import total
 from regulars.operators.running import number_rows, over_earlier_rows, running_max
 from regulars.operators.skew import HotKeys
+from regulars.sources.storage import materialize
 
 # The mean gap, in hours, that is put in for users with at most one visit.
 NO_GAP_HOURS = 999.0
@@ -114,6 +115,7 @@ def visit_gaps(sessions: DataFrame, per_user: DataFrame) -> DataFrame:
         return over_earlier_rows(times, ["user_id"], ["ts"], {"previous": running_max("ts")}, slices)
 
     hot = HotKeys.find(with_user(sessions), "user_id")
+    per_user = materialize(per_user) if hot else per_user
     paired = hot.route(
         only_visits(sessions).select("user_id", "ts"),
         ordinary=lambda times: with_previous(times).join(per_user, "user_id"),
