@@ -57,6 +57,6 @@ def in_shared_buckets(entries: DataFrame, n_rows: int) -> DataFrame:
     return with_aggregate(entries, n_rows, "bucket", "bucket_size", F.count("*")).where(F.col("bucket_size") > 1)
 
 
-def tile_count(tile_rows: int) -> Column:
+def tile_count(tile_rows: int, size: str = "bucket_size") -> Column:
     """Into how many tiles of about `tile_rows` rows a bucket is cut."""
-    return F.ceil(F.col("bucket_size") / tile_rows).cast("int")
+    return F.ceil(F.col(size) / tile_rows).cast("int")

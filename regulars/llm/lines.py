@@ -3,22 +3,29 @@
 Near copies are found by a segment-partition join (Li et al., "Pass-Join", 2011): if a line is cut into one segment
 more than edits are allowed, every line that close holds one of the segments unchanged, and near the same place.
 Only hashes of segments are shuffled. Texts are fetched for the few lines that share one.
+
+Lines made from one template crowd the bucket of its fixed text. Such a bucket is split by choosing each line's
+segments anew, among those that are rare there.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regulars.llm.edit_distance import bigram_parities, bounded_edit_distance, may_be_within
 from regulars.llm.expressions import let
-from regulars.llm.groups import Stages, in_shared_buckets, tile_count
+from regulars.llm.groups import Stages, in_shared_buckets, tile_count, with_aggregate
 
 # Segments widen in steps, so that lines of nearly equal length are mostly cut alike and probe one index, not many.
 _WIDTH_STEP = 4
-# In a bucket this crowded, a line's parities cost less than the comparisons that they save.
-_CROWDED = 8
+# From these bucket sizes on, a line's parities and then its rare segments cost less than the comparisons they save.
+_WORTH_PARITIES = 8
+CROWDED_ROWS = 10_000
+# A task streams its probes but holds its part of the index, so it can take more of those.
+_PROBES_PER_INDEXED = 16
+_LINE = ["doc_id", "line_no"]
 
 
 @dataclass(frozen=True)
@@ -97,7 +104,7 @@ def _suspects(texts: DataFrame, firsts: DataFrame, n_probes: int, rule: LineRule
     def with_text(lines: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("line", F.get(lines, one["line_no"])))
 
-    parities = F.when(F.array_max("entries.bucket_size") >= _CROWDED, bigram_parities(F.col("line")))
+    parities = F.when(F.array_max("entries.bucket_size") >= _WORTH_PARITIES, bigram_parities(F.col("line")))
     return (
         texts.join(wanted, "doc_id")
         .select("doc_id", F.inline(let(F.split("text", "\n"), with_text)))
@@ -105,16 +112,54 @@ def _suspects(texts: DataFrame, firsts: DataFrame, n_probes: int, rule: LineRule
     )
 
 
-def _near_copies(suspects: DataFrame, rule: LineRule, tile_rows: int) -> DataFrame:
+def _split_by_rare_segments(crowded: DataFrame, rule: LineRule, stages: Stages) -> DataFrame:
+    """Entries in finer buckets, in which every close pair of a crowded bucket still meets.
+
+    Any `max_edits + 1` disjoint segments will do, so a line is cut into many short ones and indexed under the rarest.
+    It probes with all of them, at every shift.
+    """
+    last_segment = ((F.col("length") + rule.max_edits) / _WIDTH_STEP).cast("int") - 1
+    start = _WIDTH_STEP * F.col("segment") + F.col("shift")
+    finer = F.xxhash64("bucket", "segment", F.substr("line", start + 1, F.lit(_WIDTH_STEP)))
+    probes, size = stages.store_measured(
+        crowded.withColumn("segment", F.explode(F.sequence(F.lit(0), last_segment)))
+        .withColumn("shift", F.explode(F.sequence(F.lit(-rule.max_edits), F.lit(rule.max_edits))))
+        .where(start.between(0, F.col("length") - _WIDTH_STEP))
+        .withColumns({"crowd": F.col("bucket"), "bucket": finer, "eligible": F.col("indexed") & (F.col("shift") == 0)})
+        .select(*_LINE, "crowd", "segment", "bucket", "eligible"),
+        n=F.count("*"),
+    )
+    rarity = F.dense_rank().over(Window.partitionBy(*_LINE, "crowd", "eligible").orderBy("bucket_size", "segment"))
+    counted = with_aggregate(probes, size["n"], "bucket", "bucket_size", F.count("*"))
+    indexed = (F.col("eligible") & (rarity <= rule.max_edits + 1)).alias("indexed")
+    entries = stages.store(counted.select(*_LINE, "bucket", "bucket_size", indexed).where(F.col("bucket_size") > 1))
+    return with_aggregate(entries, size["n"], "bucket", "n_indexed", F.count_if("indexed")).where("n_indexed > 0")
+
+
+def _entries(suspects: DataFrame, rule: LineRule, crowded_rows: int, stages: Stages) -> DataFrame:
+    """One row per suspect line and bucket that it probes, with the bucket's size and a bound on its `n_indexed`."""
+    entries = suspects.select("*", F.inline("entries")).drop("entries").withColumn("n_indexed", F.col("bucket_size"))
+    is_crowded = F.col("bucket_size") >= crowded_rows
+    if entries.where(is_crowded).isEmpty():
+        return entries
+    finer = _split_by_rare_segments(entries.where(is_crowded), rule, stages)
+    return entries.where(~is_crowded).unionByName(finer.join(suspects.drop("entries"), _LINE))
+
+
+def _near_copies(entries: DataFrame, rule: LineRule, tile_rows: int) -> DataFrame:
     """The `(doc_id, line_no)` that have an earlier line within the distance, perhaps repeatedly.
 
-    A semi-join stops at a line's first match and emits no pairs. A crowded bucket's index is cut into tiles, which
-    are probed in separate tasks.
+    A semi-join stops at a line's first match and emits no pairs. A large bucket's index and probes are cut into
+    tiles, and each pair of tiles is a key of its own.
     """
-    entries = suspects.select("doc_id", "line_no", "line", "length", "parities", F.inline("entries"))
-    n_tiles = tile_count(tile_rows)
-    index = entries.where("indexed").withColumn("tile", F.pmod(F.hash("doc_id", "line_no"), n_tiles))
-    probes = entries.withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+    n_tiles = {
+        "index_tile": tile_count(tile_rows, "n_indexed"),
+        "probe_tile": tile_count(_PROBES_PER_INDEXED * tile_rows),
+    }
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = rows.withColumn(own, F.pmod(F.hash(*_LINE), n_tiles[own]))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), n_tiles[other] - 1)))
 
     def both(name: str) -> tuple[Column, Column]:
         return F.col(f"earlier.{name}"), F.col(f"later.{name}")
@@ -131,8 +176,10 @@ def _near_copies(suspects: DataFrame, rule: LineRule, tile_rows: int) -> DataFra
         & may_be_within(*both("parities"), rule.max_edits)
     )
     verified = F.when(plausible, bounded_edit_distance(*both("line"), rule.max_edits) <= rule.max_edits)
-    matches = equal("bucket") & equal("tile") & verified
-    return probes.alias("later").join(index.alias("earlier"), matches, "left_semi").select("doc_id", "line_no")
+    index = tiled(entries.where("indexed"), "index_tile", "probe_tile").alias("earlier")
+    probes = tiled(entries, "probe_tile", "index_tile").alias("later")
+    matches = equal("bucket") & equal("index_tile") & equal("probe_tile") & verified
+    return probes.join(index, matches, "left_semi").select(*_LINE)
 
 
 def _rewrite(docs: DataFrame, verdicts: DataFrame, rule: LineRule) -> DataFrame:
@@ -164,11 +211,14 @@ def _rewrite(docs: DataFrame, verdicts: DataFrame, rule: LineRule) -> DataFrame:
     )
 
 
-def remove_repeated_lines(docs: DataFrame, rule: LineRule = LineRule(), tile_rows: int = 1024) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, rule: LineRule = LineRule(), crowded_rows: int = CROWDED_ROWS, tile_rows: int = 1024
+) -> DataFrame:
     """The documents without the lines that equal an earlier line, or are within `rule.max_edits` of one.
 
     Lines are ordered by `doc_id` and then by place, so the first of each kind stays. Every row comes back with all
     its columns and with the counts `n_exact_copies` and `n_near_copies`, which replace columns of those names.
+    `crowded_rows` and `tile_rows` decide only how the work is split.
 
     A null text stays null, and a text that loses every line becomes empty. Lines of any length are compared whole.
     A row without an id is left as it is and affects no other. Rows that share an id are one document, and each
@@ -179,7 +229,7 @@ def remove_repeated_lines(docs: DataFrame, rule: LineRule = LineRule(), tile_row
         firsts, size = stages.store_measured(_first_occurrences(texts, rule), n_probes=F.sum(F.array_size("probes")))
         suspects = stages.store(_suspects(texts, firsts, size["n_probes"] or 0, rule))
         marks = firsts.select("doc_id", F.col("line_no").alias("first")).unionByName(
-            _near_copies(suspects, rule, tile_rows), allowMissingColumns=True
+            _near_copies(_entries(suspects, rule, crowded_rows, stages), rule, tile_rows), allowMissingColumns=True
         )
         verdicts = Stages(docs.sparkSession).store(
             marks.groupBy("doc_id").agg(F.collect_list("first").alias("firsts"), F.collect_set("line_no").alias("near"))

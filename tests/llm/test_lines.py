@@ -64,8 +64,8 @@ def test_banded_distance_equals_the_full_table(spark, max_edits):
         assert plausible or distance > max_edits
 
 
-@pytest.mark.parametrize("rule", [LineRule(), LineRule(max_edits=3)])
-def test_every_near_copy_is_found_at_any_length_and_shift(strained, rule):
+@pytest.mark.parametrize(("rule", "crowded_rows"), [(LineRule(), 1000), (LineRule(), 3), (LineRule(max_edits=3), 20)])
+def test_every_near_copy_is_found_at_any_length_and_shift(strained, rule, crowded_rows):
     chance, lines = random.Random(5), []
     for length in [*range(18, 70), 150, 150]:
         alphabet = chance.choice(["ab", "abcdé😀 fgh"])
@@ -73,7 +73,7 @@ def test_every_near_copy_is_found_at_any_length_and_shift(strained, rule):
         lines += ["".join(mutate(chance, base, chance.randint(0, 4), alphabet)) for _ in range(length // 100 * 90 + 6)]
     chance.shuffle(lines)
     texts = {number: "\n".join(lines[number::40]) for number in range(40)}
-    result = remove_repeated_lines(documents(strained, texts.items()), rule, tile_rows=16)
+    result = remove_repeated_lines(documents(strained, texts.items()), rule, crowded_rows, tile_rows=2)
     assert_same_rows(result.select(*RESULT), plain_dedup(texts, rule))
 
 
