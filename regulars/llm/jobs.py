@@ -17,28 +17,27 @@ from regulars.llm import (
     toxicity,
 )
 from regulars.llm.expressions import is_held_out
+from regulars.llm.tables import read_corpus_table
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicate_groups(
+    spark: SparkSession, data_dir: str, *, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
     """Give each document its SimHash, and the smallest id among the near copies that it is linked to."""
-    groups = simhash.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    groups = simhash.near_duplicate_groups(docs, shingle_words, max_distance)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 10, query_every: int = 100) -> DataFrame:
+def nearest_neighbours(spark: SparkSession, data_dir: str, *, k: int = 10, query_every: int = 100) -> DataFrame:
     """Search all embeddings for the nearest neighbours of those whose id is a multiple of `query_every`."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_every == 0), k)
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicated_lines(spark: SparkSession, data_dir: str, *, rule: lines.LineRule = lines.LineRule()) -> DataFrame:
     """Give each document's text without the lines that copy an earlier line exactly or nearly, and count those."""
-    return lines.remove_repeated_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return lines.remove_repeated_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), rule)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,20 +54,29 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicated_passages(
+    spark: SparkSession, data_dir: str, *, search: passages.PassageSearch = passages.PassageSearch()
+) -> DataFrame:
     """Give each document's text without the passages that it repeats from earlier ones, and name those sources."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return passages.remove_passages(docs, passages.find_repeated_passages(docs))
+    return passages.remove_passages(docs, passages.find_repeated_passages(docs, search))
 
 
 def packed_pieces(
-    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, window: int = 2048
+    spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None, window: int = 2048
 ) -> DataFrame:
     """Pack the documents into training sequences, and list each piece with its place and a checksum of its ids."""
     pieces = tokens.token_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_file, window)
     return packing.packing_manifest(pieces, window)
 
 
+def training_sequences(
+    spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None, window: int = 2048
+) -> DataFrame:
+    """Pack the documents, and return the padded sequences of token ids themselves."""
+    return packing.pack_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer_file, window)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language, with a model that never saw the third of them that is held out."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), is_held_out(3, 1)

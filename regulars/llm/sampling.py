@@ -3,19 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regulars.operators.skew import join_small
+from regulars.sources.storage import scratch_scope
 from regulars.sources.tables import small_table
 
 
 def sample_labels(labels: DataFrame, column: str, max_rows: int, balanced: bool = False) -> DataFrame:
     """At most `max_rows` pairs `(doc_id, label)`, chosen by a hash of the id and marked for broadcast.
 
-    Rows without an id or a label are left out, and an id that has several labels takes the greatest. A `balanced`
-    sample has about as many rows of each label, as far as the rare ones reach.
+    Rows without an id or a label are left out, and an id that has several labels keeps one. A `balanced` sample
+    has about as many rows of each label, as far as the rare ones reach.
     """
     rows = labels.select("doc_id", F.col(column).alias("label")).dropna()
-    rows = rows.groupBy("doc_id").agg(F.max("label").alias("label"))
     priority = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "doc_id"), 11).cast("double")
-    if balanced:
-        rows, priority = rows.join(rows.groupBy("label").count(), "label"), priority * F.col("count")
-    chosen = rows.orderBy(priority, "doc_id").select("doc_id", "label").limit(max_rows)
-    return F.broadcast(small_table(labels.sparkSession, chosen.collect(), chosen.schema))
+    with scratch_scope(labels.sparkSession):
+        if balanced:
+            rows, priority = join_small(rows, rows.groupBy("label").count(), ["label"]), priority * F.col("count")
+        chosen = rows.orderBy(priority, "doc_id", "label").select("doc_id", "label").limit(max_rows)
+        return F.broadcast(small_table(labels.sparkSession, dict(chosen.collect()).items(), chosen.schema))

@@ -90,7 +90,7 @@ def samples_from_corpus(docs: DataFrame, max_training_rows: int = 2000) -> DataF
     texts, in the encodings that credentials use, stand for random strings.
     """
     draw = F.xxhash64(F.lit("sample"), "doc_id").alias("draw")
-    chosen = docs.select(draw).distinct().orderBy("draw").limit(max_training_rows)
+    chosen = docs.select(draw).orderBy("draw").limit(max_training_rows)
     texts = docs.select(draw, "text").join(F.broadcast(chosen), "draw", "left_semi")
 
     def identifier(word: Column, following: Column) -> Column:

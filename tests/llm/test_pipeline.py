@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from regulars.llm.jobs import read_corpus_table
+from regulars.llm.tables import read_corpus_table
 from tests.llm.corpus import ODD_TEXTS, documents, invent_text
 from tests.support import by_key, files_in, rows_of
 

@@ -10,6 +10,7 @@ from regulars.llm import jobs
 from regulars.llm.boosting import Boosting
 from regulars.llm.jobs_sql import QUALITY_COUNTS
 from regulars.llm.quality import fit_quality_model, judge_quality, keep_good
+from regulars.llm.tables import read_corpus_table
 from regulars.sources.tables import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, invent_text, keeps_other_columns, run_sql, words_of
 from tests.support import assert_same_rows, by_key, rows_of
@@ -69,7 +70,7 @@ def test_counts_and_base_rules_on_odd_rows(spark):
 
 
 def test_verdicts_agree_with_held_out_labels(spark, medium_dir):
-    docs, labels = (jobs.read_corpus_table(spark, medium_dir, name) for name in ("documents", "labels"))
+    docs, labels = (read_corpus_table(spark, medium_dir, name) for name in ("documents", "labels"))
     scores = by_key(judge_quality(docs, fit_quality_model(docs, labels.where("doc_id % 3 > 0"))), "doc_id", "score")
     held_out = rows_of(labels.where("doc_id % 3 = 0"), "doc_id", "quality")
     assert np.mean([(scores[doc_id] >= 0.5) == quality for doc_id, quality in held_out]) > 0.95

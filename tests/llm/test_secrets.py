@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from regulars.llm import jobs
 from regulars.llm.secrets import find_secrets, fit_randomness_model, redact_secrets, samples_from_corpus
+from regulars.llm.tables import read_corpus_table
 from regulars.sources.tables import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_other_columns, run_sql
 from tests.support import by_key, plan_of
@@ -38,7 +39,7 @@ def patterns_only(spark):
 
 @pytest.fixture(scope="module")
 def model(spark, small_dir):
-    return fit_randomness_model(samples_from_corpus(jobs.read_corpus_table(spark, small_dir, "documents")))
+    return fit_randomness_model(samples_from_corpus(read_corpus_table(spark, small_dir, "documents")))
 
 
 def test_pattern_spans_in_tangled_and_odd_texts(spark, patterns_only):
