@@ -11,7 +11,7 @@ from regulars.llm import (
     packing,
     passages,
     quality,
-    secrets,
+    secret_scan,
     simhash,
     tokens,
     toxicity,
@@ -95,14 +95,14 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(parts, ",")
 
     docs = read_corpus_table(spark, data_dir, "documents")
-    found = secrets.find_secrets(docs, secrets.fit_randomness_model(secrets.samples_from_corpus(docs)))
-    by_pattern = F.filter("spans", lambda span: span["kind"] != secrets.RANDOM)
-    return found.select(
+    model = secret_scan.fit_randomness_model(secret_scan.samples_from_corpus(docs))
+    by_pattern = F.filter("spans", lambda span: span["kind"] != secret_scan.RANDOM)
+    return secret_scan.find_secrets(docs, model).select(
         "doc_id",
-        *map(count, secrets.PATTERNS),
+        *map(count, secret_scan.PATTERNS),
         F.sha2(written(by_pattern), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
-        count(secrets.RANDOM),
+        count(secret_scan.RANDOM),
     )
 
 

@@ -1,6 +1,6 @@
 """Finding credentials in text, in DataFrame operations only.
 
-Patterns find the well-known shapes. Any other long token is scored by two character Markov models, one of random
+Patterns find the well-known shapes. Every long token is also scored by two character Markov models, one of random
 strings and one of ordinary identifiers, and is reported if the first explains it much better. A scan shuffles nothing.
 """
 
@@ -142,28 +142,16 @@ def _spans(text: Column, kind: str, pattern: str, accept: Callable[[Column], Col
     )
 
 
-def _with_reach(spans: Column, body: Callable[[Column], Column]) -> Column:
-    """`body` of an array that tells, before each span and after the last, how far the spans so far extend."""
-    ends = F.array_prepend(spans["end"], F.lit(0).cast("long"))
-    return let(let(ends, lambda own: running(own, F.greatest)), body)
-
-
 def secret_spans(text: Column, model: RandomnessModel) -> Column:
     """An array of `(kind, start, end)`, by start and then in the order of `KINDS`; empty for a null text.
 
-    Positions are code points from 0, and the end is exclusive. Spans of different kinds may overlap, but a token
-    that lies within a pattern's span isn't reported again as `random`.
+    Positions are code points from 0, and the end is exclusive. Spans of different kinds may overlap; a `random`
+    one within an `assign` tells a real credential from a placeholder.
     """
 
     def has_long_value(match: Column) -> Column:
         return F.length(F.regexp_extract(match, PATTERNS["assign"], 2)) >= MIN_ASSIGNED_LENGTH
 
-    def without_covered(spans: Column) -> Column:
-        def adds_something(reach: Column) -> Column:
-            return F.filter(spans, lambda span, at: (span["rank"] < len(PATTERNS)) | (span["end"] > reach[at]))
-
-        return _with_reach(spans, adds_something)
-
     def named(span: Column) -> Column:
         kind = F.lit(list(KINDS))[span["rank"]]
         return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
@@ -174,7 +162,7 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
         _spans(text, "hex", PATTERNS["hex"], F.isnotnull),
         _spans(text, RANDOM, f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{model.min_length},}}+", model.is_secret),
     )
-    return F.transform(let(F.sort_array(found), without_covered), named)
+    return F.transform(F.sort_array(found), named)
 
 
 def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
@@ -198,6 +186,8 @@ def redact_secrets(docs: DataFrame, model: RandomnessModel, mask: str = "[SECRET
             rest = F.substr(text, F.element_at(reach, -1) + 1)
             return F.concat(F.array_join(F.transform(spans, up_to_mask), ""), rest)
 
-        return _with_reach(spans, join_parts)
+        # Before each span and after the last, how far the spans so far extend.
+        ends = F.array_prepend(spans["end"], F.lit(0).cast("long"))
+        return let(let(ends, lambda own: running(own, F.greatest)), join_parts)
 
     return docs.withColumn("text", let(secret_spans(text, model), redact))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regulars.llm import jobs
-from regulars.llm.secrets import find_secrets, fit_randomness_model, redact_secrets, samples_from_corpus
+from regulars.llm.secret_scan import find_secrets, fit_randomness_model, redact_secrets, samples_from_corpus
 from regulars.llm.tables import read_corpus_table
 from regulars.sources.tables import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_other_columns, run_sql
@@ -76,7 +76,7 @@ def test_redaction_of_odd_rows(spark, model):
     text = f"😀 token = '{'0a1b' * 10}' and Zx8Qp2Lk9Vb7Nm4Rt6Yw, AKIA{'Q7' * 8}"
     docs = documents(spark, [*enumerate(ODD_TEXTS), (20, text), (20, text), (None, text)])
     spans = spans_by_id(find_secrets(docs, model))[None]
-    assert [kind for kind, _, _ in spans] == ["assign", "hex", "random", "access"]
+    assert [kind for kind, _, _ in spans] == ["assign", "hex", "random", "random", "access", "random"]
     redacted = redact_secrets(docs, model, "#")
     assert by_key(redacted, "doc_id", "text") == dict(enumerate(ODD_TEXTS)) | dict.fromkeys([20, None], "😀 #' and #, #")
     assert redacted.count() == docs.count() and keeps_other_columns(redacted)
@@ -86,7 +86,7 @@ def test_redaction_of_odd_rows(spark, model):
 def test_job_on_the_sample_documents(spark, medium_dir):
     texts = dict(run_sql(medium_dir, "SELECT doc_id, text FROM documents"))
     rows = jobs.secret_findings(spark, medium_dir).collect()
-    assert len(rows) == len(texts) and sum(row.n_random for row in rows) < sum(row.n_assign for row in rows)
+    assert len(rows) == len(texts) and all(row.n_random == row.n_assign + row.n_access for row in rows)
     for row in rows:
         spans = plain_spans(texts[row.doc_id])
         written = [":".join(map(str, span)) for span in spans]
