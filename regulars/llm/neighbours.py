@@ -81,7 +81,9 @@ class Search:
     """One query's windows, collision counts and best verified vectors in one shard."""
 
     def __init__(self, index: ShardIndex, query_id: int, query: np.ndarray, k: int):
-        self.query_id, self.radius, self.done = query_id, k * index.usual_gap, False
+        self.query_id, self.done = query_id, False
+        # Even the first window is far wider than rounding errors, so that equal vectors collide alike.
+        self.radius = max(k * index.usual_gap, 1e-9 * np.abs(query).max())
         self.ids, self.distances = np.zeros(0, np.int64), np.zeros(0)
         self.unverified = index.ids != query_id
         self._index, self._query, self._k, self._threshold = index, query, k, index.hashing.threshold
