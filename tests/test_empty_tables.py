@@ -28,7 +28,7 @@ def test_every_job_copes_with_empty_tables(spark, tmp_path):
 
     expected = dict.fromkeys(JOBS, 0) | FIXED_ROWS
     expected |= dict.fromkeys(
-        {*TRAINS, "stream_adoption_predictions"} - {"usage_clusters"},
+        {*TRAINS, "adoption_backtest", "stream_adoption_predictions"} - {"usage_clusters"},
         "training needs both labels, but 0 of 0 users have label 1",
     )
     expected |= dict.fromkeys(

@@ -97,8 +97,10 @@ def test_explanations_broadcast_no_leaves_where_broadcasts_are_off(strained, sma
 
 def test_one_search_takes_rule_cohorts_features_and_scorer_together(spark, medium_dir, folder):
     best = sorted(searches.custom_model_search(spark, medium_dir, folder).collect())
-    sweep = f"""SELECT n_adopted + n_sporadic, n_adopted FROM ({ADOPTION_RULE_SWEEP})
-                WHERE min_visits = 4 AND max_days = 14"""
+    sweep = f"""
+        WITH log AS (FROM engagement SEMI JOIN users USING (user_id))
+        SELECT n_adopted + n_sporadic, n_adopted FROM (WITH engagement AS (FROM log) FROM ({ADOPTION_RULE_SWEEP}))
+        WHERE min_visits = 4 AND max_days = 14"""
     ((n_users, n_adopted),) = run_sql(medium_dir, sweep)[1]
     assert [row.rank for row in best] == [1, 2, 3, 4, 5] and best[0].tp - 2 * best[0].fp >= 0.6 * n_adopted
     for row in best:
