@@ -11,7 +11,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regulars.llm.batches import bounds_of, struct_array, text_function
@@ -140,6 +140,25 @@ def _matches_by_pair(seeds: DataFrame, n_seeds: int) -> DataFrame:
     )
 
 
+def _with_words(chains: DataFrame, n_chains: int, texts: DataFrame) -> DataFrame:
+    """Add the codes of each chain's `words` and `source_words`. One join fetches both, and no text is shuffled."""
+    sides = ("", "source_")
+    wanted = [
+        F.struct(F.lit(side).alias("side"), *(F.col(side + name).alias(name) for name in ("doc_id", "start", "end")))
+        for side in sides
+    ]
+    requests = chains.select(F.struct("*").alias("chain"), F.inline(F.array(*wanted)))
+    coded = texts.select("doc_id", text_function(_word_codes, "binary")("text").alias("codes"))
+    cut = F.substr("codes", _CODE.itemsize * F.col("start") + 1, _CODE.itemsize * (F.col("end") - F.col("start")))
+    return (
+        hot_keys(requests, "doc_id", len(sides) * n_chains)
+        .join(requests, coded)
+        .select("chain.*", "side", cut.alias("cut"))
+        .groupBy(*chains.columns)
+        .agg(*(F.max(F.when(F.col("side") == side, F.col("cut"))).alias(f"{side}words") for side in sides))
+    )
+
+
 def _one_text_per_id(docs: DataFrame) -> DataFrame:
     """`(doc_id, text)` without nulls, where a repeated id has its greatest text. Unique ids spare that shuffle."""
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
@@ -158,11 +177,6 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     share an id count once, with the greatest of their texts. Other columns are ignored, and an empty table has no
     passages.
     """
-
-    def cut(side: str) -> Column:
-        start, end = F.col(f"{side}start"), F.col(f"{side}end")
-        return F.substr("codes", _CODE.itemsize * start + 1, _CODE.itemsize * (end - start))
-
     spark, texts = docs.sparkSession, _one_text_per_id(docs)
     seeds_of = text_function(search.seeds, "array<struct<seed: long, place: int>>")
     with Stages(spark) as stages:
@@ -170,13 +184,7 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
             seeds, size = seeding.store_measured(texts.select("doc_id", F.inline(seeds_of("text"))), n=F.count("*"))
             chained = _matches_by_pair(seeds, size["n"]).mapInArrow(search.chains, _CHAINS)
             chains, size = stages.store_measured(chained, n=F.count("*"))
-        involved = chains.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id")).distinct()
-        codes = text_function(_word_codes, "binary")("text").alias("codes")
-        coded = stages.store(texts.join(involved, "doc_id", "left_semi").select("doc_id", codes))
-        sources = coded.withColumnRenamed("doc_id", "source_doc_id")
-        with_source = hot_keys(chains, "source_doc_id", size["n"]).join(chains, sources)
-        with_both = with_source.withColumn("source_words", cut("source_")).drop("codes").join(coded, "doc_id")
-        aligned = with_both.withColumn("words", cut("")).drop("codes").mapInArrow(search.passages, _PASSAGES)
+        aligned = _with_words(chains, size["n"], texts).mapInArrow(search.passages, _PASSAGES)
         return Stages(spark).store(aligned.distinct())
 
 
