@@ -223,7 +223,8 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     )
     return (
         docs.select(F.struct("*").alias("row"))
-        .join(spans, F.col("row.doc_id") == F.col("doc_id"), "left")
+        # The spans grow with the corpus, and take far more memory than the files from which Spark would judge them.
+        .join(spans.hint("shuffle_hash"), F.col("row.doc_id") == F.col("doc_id"), "left")
         .withColumn("cut", F.arrow_udf(_cut_texts, "text string, n_removed long")(affected_text, "spans"))
         .select(rewritten.alias("row"))
         .select("row.*")
