@@ -36,25 +36,27 @@ def hot_keys(rows: DataFrame, key: str, n_rows: int) -> HotKeys:
     return HotKeys.find(rows, key, n_rows=n_rows, threshold=threshold)
 
 
-def with_aggregate(rows: DataFrame, n_rows: int, key: str, name: str, aggregate: Column) -> DataFrame:
-    """Put an aggregate of each key's rows on all of them, as the column `name`.
+def with_aggregates(rows: DataFrame, n_rows: int, key: str, **aggregates: Column) -> DataFrame:
+    """Put aggregates of each key's rows on all of them.
 
     A window does that for ordinary keys in a single shuffle. The rows of hot keys stay where they are.
     """
 
     def by_window(part: DataFrame) -> DataFrame:
-        return part.withColumn(name, aggregate.over(Window.partitionBy(key)))
+        return part.withColumns({name: value.over(Window.partitionBy(key)) for name, value in aggregates.items()})
 
     def in_place(part: DataFrame) -> DataFrame:
-        return part.join(hot.broadcast(part.groupBy(key).agg(aggregate.alias(name))), key)
+        per_key = part.groupBy(key).agg(*(value.alias(name) for name, value in aggregates.items()))
+        return part.join(hot.broadcast(per_key), key)
 
     hot = hot_keys(rows, key, n_rows)
     return hot.route(rows, by_window, in_place)
 
 
-def in_shared_buckets(entries: DataFrame, n_rows: int) -> DataFrame:
-    """The entries whose `bucket` holds another, with `bucket_size`."""
-    return with_aggregate(entries, n_rows, "bucket", "bucket_size", F.count("*")).where(F.col("bucket_size") > 1)
+def in_shared_buckets(entries: DataFrame, n_rows: int, **aggregates: Column) -> DataFrame:
+    """The entries whose `bucket` holds another, with `bucket_size` and any further aggregates of the bucket."""
+    counted = with_aggregates(entries, n_rows, "bucket", bucket_size=F.count("*"), **aggregates)
+    return counted.where(F.col("bucket_size") > 1)
 
 
 def tile_count(tile_rows: int, size: str = "bucket_size") -> Column:

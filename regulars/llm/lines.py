@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from regulars.llm.edit_distance import bigram_parities, bounded_edit_distance, may_be_within
 from regulars.llm.expressions import let
-from regulars.llm.groups import Stages, in_shared_buckets, tile_count, with_aggregate
+from regulars.llm.groups import Stages, in_shared_buckets, tile_count, with_aggregates
 
 # Segments widen in steps, so that lines of nearly equal length are mostly cut alike and probe one index, not many.
 _WIDTH_STEP = 4
 # From these bucket sizes on, a line's parities and then its rare segments cost less than the comparisons they save.
 _WORTH_PARITIES = 8
 CROWDED_ROWS = 10_000
+_FINE_PER_SEGMENT = 8
 # A task streams its probes but holds its part of the index, so it can take more of those.
 _PROBES_PER_INDEXED = 16
 _LINE = ["doc_id", "line_no"]
@@ -88,15 +89,20 @@ def _first_occurrences(texts: DataFrame, rule: LineRule) -> DataFrame:
     )
 
 
+def _in_probed_indexes(entries: DataFrame, n_rows: int) -> DataFrame:
+    """The entries whose bucket holds an indexed one and another, with its `bucket_size` and `n_indexed`."""
+    return in_shared_buckets(entries, n_rows, n_indexed=F.count_if("indexed")).where(F.col("n_indexed") > 0)
+
+
 def _suspects(texts: DataFrame, firsts: DataFrame, n_probes: int, rule: LineRule) -> DataFrame:
     """The lines that share a bucket with another, each with its text and those `entries`."""
     probes = firsts.select("doc_id", "line_no", F.posexplode("probes").alias("place", "bucket"))
     entries = probes.withColumn("indexed", F.col("place") <= rule.max_edits).drop("place")
     wanted = (
-        in_shared_buckets(entries, n_probes)
+        _in_probed_indexes(entries, n_probes)
         .repartition("doc_id")
         .groupBy("doc_id", "line_no")
-        .agg(F.collect_list(F.struct("bucket", "indexed", "bucket_size")).alias("entries"))
+        .agg(F.collect_list(F.struct("bucket", "indexed", "bucket_size", "n_indexed")).alias("entries"))
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("line_no", "entries")).alias("wanted"))
     )
@@ -112,38 +118,46 @@ def _suspects(texts: DataFrame, firsts: DataFrame, n_probes: int, rule: LineRule
     )
 
 
-def _split_by_rare_segments(crowded: DataFrame, rule: LineRule, stages: Stages) -> DataFrame:
-    """Entries in finer buckets, in which every close pair of a crowded bucket still meets.
-
-    Any `max_edits + 1` disjoint segments will do, so a line is cut into many short ones and indexed under the rarest.
-    It probes with all of them, at every shift.
-    """
-    last_segment = ((F.col("length") + rule.max_edits) / _WIDTH_STEP).cast("int") - 1
-    start = _WIDTH_STEP * F.col("segment") + F.col("shift")
-    finer = F.xxhash64("bucket", "segment", F.substr("line", start + 1, F.lit(_WIDTH_STEP)))
-    probes, size = stages.store_measured(
-        crowded.withColumn("segment", F.explode(F.sequence(F.lit(0), last_segment)))
+def _fine_probes(lines: DataFrame, rule: LineRule) -> DataFrame:
+    """A line's many short segments at every shift, once for each width under which its near copies are cut."""
+    width, length = F.col("width"), F.col("length")
+    widths = [rule.segment_width(length + side * rule.max_edits) for side in (-1, 1)]
+    fine_width = F.greatest(F.lit(_WIDTH_STEP), (width / _FINE_PER_SEGMENT).cast("int"))
+    last_segment = ((length + rule.max_edits) / fine_width).cast("int") - 1
+    start = fine_width * F.col("segment") + F.col("shift")
+    return (
+        lines.withColumn("width", F.explode(F.array_distinct(F.array(*widths))))
+        .withColumn("segment", F.explode(F.sequence(F.lit(0), last_segment)))
         .withColumn("shift", F.explode(F.sequence(F.lit(-rule.max_edits), F.lit(rule.max_edits))))
-        .where(start.between(0, F.col("length") - _WIDTH_STEP))
-        .withColumns({"crowd": F.col("bucket"), "bucket": finer, "eligible": F.col("indexed") & (F.col("shift") == 0)})
-        .select(*_LINE, "crowd", "segment", "bucket", "eligible"),
-        n=F.count("*"),
+        .where(start.between(0, length - fine_width))
+        .select(
+            *_LINE,
+            F.xxhash64(width, "segment", F.substr("line", start + 1, fine_width)).alias("bucket"),
+            ((width == rule.segment_width(length)) & (F.col("shift") == 0)).alias("is_own"),
+        )
     )
-    rarity = F.dense_rank().over(Window.partitionBy(*_LINE, "crowd", "eligible").orderBy("bucket_size", "segment"))
-    counted = with_aggregate(probes, size["n"], "bucket", "bucket_size", F.count("*"))
-    indexed = (F.col("eligible") & (rarity <= rule.max_edits + 1)).alias("indexed")
+
+
+def _by_rare_segments(lines: DataFrame, rule: LineRule, stages: Stages) -> DataFrame:
+    """Entries in finer buckets, in which every close pair of these lines still meets.
+
+    Any `max_edits + 1` disjoint segments will do, so a line is indexed under its rarest ones and probes with all.
+    """
+    probes, size = stages.store_measured(_fine_probes(lines, rule), n=F.count("*"))
+    rarity = F.dense_rank().over(Window.partitionBy(*_LINE, "is_own").orderBy("bucket_size", "bucket"))
+    indexed = (F.col("is_own") & (rarity <= rule.max_edits + 1)).alias("indexed")
+    counted = with_aggregates(probes, size["n"], "bucket", bucket_size=F.count("*"))
     entries = stages.store(counted.select(*_LINE, "bucket", "bucket_size", indexed).where(F.col("bucket_size") > 1))
-    return with_aggregate(entries, size["n"], "bucket", "n_indexed", F.count_if("indexed")).where("n_indexed > 0")
+    return _in_probed_indexes(entries.drop("bucket_size"), size["n"])
 
 
 def _entries(suspects: DataFrame, rule: LineRule, crowded_rows: int, stages: Stages) -> DataFrame:
-    """One row per suspect line and bucket that it probes, with the bucket's size and a bound on its `n_indexed`."""
-    entries = suspects.select("*", F.inline("entries")).drop("entries").withColumn("n_indexed", F.col("bucket_size"))
-    is_crowded = F.col("bucket_size") >= crowded_rows
-    if entries.where(is_crowded).isEmpty():
+    """One row per suspect line and bucket that it probes, with finer buckets in place of the crowded ones."""
+    entries = suspects.select("*", F.inline("entries")).drop("entries").where(F.col("n_indexed") < crowded_rows)
+    crowded = suspects.where(F.array_max("entries.n_indexed") >= crowded_rows).drop("entries")
+    if crowded.isEmpty():
         return entries
-    finer = _split_by_rare_segments(entries.where(is_crowded), rule, stages)
-    return entries.where(~is_crowded).unionByName(finer.join(suspects.drop("entries"), _LINE))
+    return entries.unionByName(_by_rare_segments(crowded, rule, stages).join(crowded, _LINE))
 
 
 def _near_copies(entries: DataFrame, rule: LineRule, tile_rows: int) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from regulars.llm.batches import bounds_of, struct_array, text_function
 from regulars.llm.chaining import Anchor, align_chain, best_chains, merge_seeds
-from regulars.llm.groups import Stages, hot_keys, with_aggregate
+from regulars.llm.groups import Stages, hot_keys, with_aggregates
 from regulars.llm.words import IS_SPACE, Words, mix
 
 _CODE = np.dtype("<u4")
@@ -130,7 +130,7 @@ def _word_codes(texts: pa.StringArray) -> pa.Array:
 def _matches_by_pair(seeds: DataFrame, n_seeds: int) -> DataFrame:
     """For each document and earlier source, the places of their shared seeds: no more than the document has."""
     return (
-        with_aggregate(seeds, n_seeds, "seed", "first", F.min(F.struct("doc_id", "place")))
+        with_aggregates(seeds, n_seeds, "seed", first=F.min(F.struct("doc_id", "place")))
         .where(F.col("doc_id") > F.col("first.doc_id"))
         .repartition("doc_id")
         .groupBy("doc_id", F.col("first.doc_id").alias("source_doc_id"))

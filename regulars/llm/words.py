@@ -9,7 +9,6 @@ import xxhash
 
 from regulars.llm.batches import bounds_of, ranges, run_sums
 
-WORD = r"[^\x20\x09-\x0D]+"
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)

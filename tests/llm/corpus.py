@@ -9,7 +9,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regulars.llm.words import WORD
+from regulars.llm.expressions import WORD
 from regulars.sources.tables import small_table
 
 # Texts that tend to break operators: missing, blank, tiny, oddly spaced, and outside the basic plane.

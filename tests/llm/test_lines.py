@@ -67,7 +67,7 @@ def test_banded_distance_equals_the_full_table(spark, max_edits):
 @pytest.mark.parametrize(("rule", "crowded_rows"), [(LineRule(), 1000), (LineRule(), 3), (LineRule(max_edits=3), 20)])
 def test_every_near_copy_is_found_at_any_length_and_shift(strained, rule, crowded_rows):
     chance, lines = random.Random(5), []
-    for length in [*range(18, 70), 150, 150]:
+    for length in [*range(18, 70), 150, 190]:
         alphabet = chance.choice(["ab", "abcdé😀 fgh"])
         base = chance.choices(alphabet, k=length)
         lines += ["".join(mutate(chance, base, chance.randint(0, 4), alphabet)) for _ in range(length // 100 * 90 + 6)]
