@@ -53,9 +53,7 @@ class PackedExports:
 
 
 class CsvFolder:
-    """Real files, which are listed once. A file's version is its size and modification time, so telling what has
-    changed opens none of them.
-    """
+    """Real files, listed once. Versions come from sizes and modification times, so no file is opened for them."""
 
     def __init__(self, spark: SparkSession, folder: str, encoding: str = UTF_8):
         require_known([encoding], ENCODINGS, "encoding")
@@ -69,7 +67,7 @@ class CsvFolder:
         return [file for file in self._listing if table is None or f"_{file.name}".endswith(f"_{table}.csv")]
 
     def versions(self, table: str | None = None) -> DataFrame:
-        versions = [(file.name, f"{file.n_bytes}:{file.modified}") for file in self._files_of(table)]
+        versions = [(file.name, f"{file.n_bytes}:{file.modified}:{self._encoding}") for file in self._files_of(table)]
         return small_table(self._spark, versions, "file_path string, version string")
 
     def lines(self, table: str | None = None, files: DataFrame | None = None) -> DataFrame:
