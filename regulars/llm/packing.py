@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from regulars.llm.batches import group_bounds
 from regulars.llm.tokens import ID_TYPE, token_pieces
+from regulars.session import shuffle_partitions
 from regulars.sources.storage import materialize
 
 _SEQUENCE_BITS = 32
@@ -90,8 +91,8 @@ def place_pieces(pieces: DataFrame, window: int = 2048, shard_pieces: int = 50_0
     draw, n_shards = F.xxhash64("piece"), max(1, math.ceil(n_pieces / shard_pieces))
     placed = StructType([*rows.schema, *StructType.fromDDL("sequence_id long, offset long")])
     return (
-        rows.withColumn("shard", F.pmod(draw, F.lit(n_shards)))
-        .repartition("shard")
+        rows.withColumn("shard", F.pmod(draw, F.lit(n_shards)).cast("int"))
+        .repartitionById(min(n_shards, shuffle_partitions(pieces.sparkSession)), "shard")
         .sortWithinPartitions("shard", F.desc("piece.length"), draw)
         .mapInArrow(partial(_place_sorted, window=window), placed)
         .select("piece.*", "sequence_id", "offset")
