@@ -196,7 +196,7 @@ def _near_copies(entries: DataFrame, rule: LineRule, tile_rows: int) -> DataFram
     return probes.join(index, matches, "left_semi").select(*_LINE)
 
 
-def _rewrite(docs: DataFrame, verdicts: DataFrame, rule: LineRule) -> DataFrame:
+def _rewrite(docs: DataFrame, verdicts: DataFrame, rule: LineRule, with_counts: bool) -> DataFrame:
     firsts, near = (F.nvl(name, F.array().cast("array<int>")) for name in ("firsts", "near"))
 
     def outcome(lines: Column) -> Column:
@@ -210,28 +210,28 @@ def _rewrite(docs: DataFrame, verdicts: DataFrame, rule: LineRule) -> DataFrame:
 
         return let(F.array_union(firsts, F.array_compact(F.transform(lines, exempt))), without_near)
 
-    rewritten = (
-        F.col("row")
-        .withField("text", F.col("outcome.text"))
-        .withField("n_exact_copies", F.col("outcome.n_exact"))
-        .withField("n_near_copies", F.size(near))
-    )
+    rewritten = F.col("row").withField("text", F.col("outcome.text"))
+    counted = rewritten.withField("n_exact_copies", F.col("outcome.n_exact")).withField("n_near_copies", F.size(near))
     return (
         docs.select(F.struct("*").alias("row"))
         .join(verdicts, F.col("row.doc_id") == F.col("doc_id"), "left")
         .withColumn("outcome", let(F.split("row.text", "\n"), outcome))
-        .select(rewritten.alias("row"))
+        .select((counted if with_counts else rewritten).alias("row"))
         .select("row.*")
     )
 
 
 def remove_repeated_lines(
-    docs: DataFrame, rule: LineRule = LineRule(), crowded_rows: int = CROWDED_ROWS, tile_rows: int = 1024
+    docs: DataFrame,
+    rule: LineRule = LineRule(),
+    crowded_rows: int = CROWDED_ROWS,
+    tile_rows: int = 1024,
+    with_counts: bool = True,
 ) -> DataFrame:
     """The documents without the lines that equal an earlier line, or are within `rule.max_edits` of one.
 
     Lines are ordered by `doc_id` and then by place, so the first of each kind stays. Every row comes back with all
-    its columns and with the counts `n_exact_copies` and `n_near_copies`, which replace columns of those names.
+    its columns. `with_counts` adds `n_exact_copies` and `n_near_copies`, which replace columns of those names.
     `crowded_rows` and `tile_rows` decide only how the work is split.
 
     A null text stays null, and a text that loses every line becomes empty. Lines of any length are compared whole.
@@ -248,4 +248,4 @@ def remove_repeated_lines(
         verdicts = Stages(docs.sparkSession).store(
             marks.groupBy("doc_id").agg(F.collect_list("first").alias("firsts"), F.collect_set("line_no").alias("near"))
         )
-    return _rewrite(docs, verdicts, rule)
+    return _rewrite(docs, verdicts, rule, with_counts)

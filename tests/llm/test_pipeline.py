@@ -25,6 +25,7 @@ def test_the_stages_on_sample_documents_and_odd_rows(spark, small_dir, tmp_path,
     ]
     rows = [*sample, sample[0], *((doc_id, text, None, None, None) for doc_id, text in odd)]
     docs = documents(spark, rows, "lang string, source string, n_chars long")
+    docs = docs.withColumns({name: F.array(F.lit(name)) for name in ("n_near_copies", "a.b")})
     docs.write.parquet(str(tmp_path / "documents.parquet"))
 
     pieces = corpus_pipeline.run(spark, str(tmp_path), folder)
