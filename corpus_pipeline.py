@@ -22,7 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that copy an earlier line exactly or nearly."""
-    cleaned = lines.remove_repeated_lines(docs)
+    cleaned = lines.remove_repeated_lines(docs, with_counts=False)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).to(docs.schema.toNullable())
 
 
