@@ -41,14 +41,14 @@ class MaxFenwickTree:
         return best
 
 
-def merge_seeds(matches: Iterable[tuple[int, int]], max_step: int) -> list[Anchor]:
-    """Join matches `(place, source place)` that follow on one diagonal; an anchor ends one word into its last seed."""
+def merge_seeds(matches: Iterable[tuple[int, int, int]], max_step: int) -> list[Anchor]:
+    """Join the matches `(place, source place, length)` that follow each other closely on one diagonal."""
     runs = []
-    for offset, place in sorted((source_place - place, place) for place, source_place in matches):
-        if runs and runs[-1][2] == offset and place - runs[-1][1] < max_step:
-            runs[-1][1] = place + 1
+    for offset, start, end in sorted((source - place, place, place + length) for place, source, length in matches):
+        if runs and runs[-1][2] == offset and start - runs[-1][1] < max_step:
+            runs[-1][1] = max(runs[-1][1], end)
         else:
-            runs.append([place, place + 1, offset])
+            runs.append([start, end, offset])
     return sorted(Anchor(start, end, start + offset, end + offset) for start, end, offset in runs)
 
 

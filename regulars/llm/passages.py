@@ -3,6 +3,9 @@
 Seeds are runs of a few words, thinned to the minimizers of their hashes so that equal text picks equal seeds. Each
 seed is joined to its first occurrence in the corpus, which keeps the join linear however many documents share a
 passage. The matches of two documents are chained, and only the words around a chain are fetched to align it.
+
+The larger a corpus, the more often a few words first occur in some unrelated text, which hides the true source. So a
+long seed starts wherever a short one does, and only a document that holds most of a passage can come first for that.
 """
 
 from collections.abc import Iterator
@@ -50,7 +53,8 @@ class PassageSearch:
     """A passage has at least `min_words` words, and at least `min_identity` of them align with its source.
 
     One of every `window` neighbouring runs of `seed_words` words is a seed, so texts that agree in
-    `window + seed_words - 1` words in a row are sure to share one. `gap_cost` is charged per word that a chain skips.
+    `window + seed_words - 1` words in a row are sure to share one, and texts that agree in `min_words` share a long
+    seed too. `gap_cost` is charged per word that a chain skips.
     """
 
     min_words: int = 50
@@ -63,38 +67,50 @@ class PassageSearch:
         if 3 * self.window + self.seed_words > self.min_words:
             raise ValueError("the window is too wide to be sure of several seeds in the shortest passage")
 
+    @property
+    def long_seed_words(self) -> int:
+        return self.min_words - self.window + 1
+
     def _minimizers(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes and first words of the runs that are the smallest in some window within a text."""
+        """The hash of the run at every word, and the runs that are the smallest in some window within a text."""
         codes = np.pad(words.hashes(), (0, self.seed_words + self.window))
         n_runs = len(codes) - self.seed_words
         runs = reduce(mix, (codes[at : at + n_runs] for at in range(self.seed_words)), np.zeros(n_runs, np.uint64))
         windows = words.window_starts(self.window + self.seed_words - 1)
         minima = np.zeros(n_runs + self.window - 1, np.uint64)
         minima[windows + self.window - 1] = _sliding(np.minimum, runs, self.window)[windows]
-        chosen = np.flatnonzero((_sliding(np.maximum, minima, self.window) == runs)[: len(words.codes)])
-        return runs[chosen], chosen
+        return runs, np.flatnonzero((_sliding(np.maximum, minima, self.window) == runs)[: len(words.codes)])
 
     def seeds(self, texts: pa.StringArray) -> pa.Array:
-        """For each text, a list of `(seed, place)`.
+        """For each text, a list of `(seed, long_seed, place)`; the long seed is null where the text ends too soon.
 
         A seed's n-th repeat within a text is also a seed of its own, or periodic text could never form a chain.
         """
         words = Words.of(texts)
-        seeds, chosen = self._minimizers(words)
+        runs, chosen = self._minimizers(words)
         owners = np.searchsorted(words.bounds, chosen, "right") - 1
+        fits = chosen + self.long_seed_words <= words.bounds[owners + 1]
+        last_run = self.long_seed_words - self.seed_words
+        parts = (runs[chosen + fits * at] for at in (*range(0, last_run, self.seed_words), last_run))
+        seeds, long_seeds = runs[chosen], reduce(mix, parts, fits.astype(np.uint64))
+        long_seeds = mix(long_seeds, _earlier_equals(owners, long_seeds))
+
         repeats = _earlier_equals(owners, seeds)
         rows = np.repeat(np.arange(len(seeds)), 1 + (repeats > 0))
-        seeds = np.where(np.diff(rows, prepend=-1) == 0, mix(seeds[rows], repeats[rows]), seeds[rows])
-        found = struct_array(seed=seeds.view(np.int64), place=(chosen - words.bounds[owners])[rows].astype(np.int32))
+        is_numbered = np.diff(rows, prepend=-1) == 0
+        found = struct_array(
+            seed=np.where(is_numbered, mix(seeds[rows], repeats[rows]), seeds[rows]).view(np.int64),
+            long_seed=pa.array(long_seeds[rows].view(np.int64), mask=is_numbered | ~fits[rows]),
+            place=(chosen - words.bounds[owners])[rows].astype(np.int32),
+        )
         return pa.ListArray.from_arrays(bounds_of(np.bincount(owners[rows], minlength=len(texts))), found)
 
     def chains(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The chains of each pair of documents, with the words to fetch: those of the chain and a margin."""
         for pairs in batches:
             rows, spans, anchors = [], [], []
-            for row, (places, source_places) in enumerate(zip(pairs["places"], pairs["source_places"])):
-                matches = zip(places.values.to_numpy().tolist(), source_places.values.to_numpy().tolist())
-                merged = merge_seeds(matches, self.window)
+            for row, columns in enumerate(zip(pairs["places"], pairs["source_places"], pairs["lengths"])):
+                merged = merge_seeds(zip(*(column.values.to_numpy().tolist() for column in columns)), self.window)
                 for chain in best_chains(merged, self.seed_words - 1, self.gap_cost, self.min_words):
                     first, last, margin = chain[0], chain[-1], self.min_words + self.seed_words
                     if last.end - first.start > self.seed_words:
@@ -127,16 +143,23 @@ def _word_codes(texts: pa.StringArray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(texts), [None, *map(pa.py_buffer, buffers)])
 
 
-def _matches_by_pair(seeds: DataFrame, n_seeds: int) -> DataFrame:
-    """For each document and earlier source, the places of their shared seeds: no more than the document has."""
+def _matches_by_pair(seeds: DataFrame, n_seeds: int, search: PassageSearch) -> DataFrame:
+    """For each document and earlier source, the places of their shared seeds: no more than the document has.
+
+    A match's length counts the runs of `seed_words` words in it. One short seed alone is taken for chance.
+    """
+    lengths = {"seed": 1, "long_seed": search.long_seed_words - search.seed_words + 1}
+    kinds = (F.struct(F.col(name).alias("seed"), F.lit(length).alias("length")) for name, length in lengths.items())
+    rows = seeds.select("doc_id", "place", F.inline(F.array(*kinds))).where(F.col("seed").isNotNull())
     return (
-        with_aggregates(seeds, n_seeds, "seed", first=F.min(F.struct("doc_id", "place")))
+        with_aggregates(rows, n_seeds, "seed", first=F.min(F.struct("doc_id", "place")))
         .where(F.col("doc_id") > F.col("first.doc_id"))
         .repartition("doc_id")
         .groupBy("doc_id", F.col("first.doc_id").alias("source_doc_id"))
-        .agg(F.collect_list(F.struct("place", F.col("first.place").alias("source_place"))).alias("matches"))
-        .where(F.size("matches") > 1)
-        .selectExpr("doc_id", "source_doc_id", "matches.place AS places", "matches.source_place AS source_places")
+        .agg(F.collect_list(F.struct("place", F.col("first.place").alias("source_place"), "length")).alias("matches"))
+        .withColumns({f"{name}s": F.col(f"matches.{name}") for name in ("place", "source_place", "length")})
+        .where((F.size("lengths") > 1) | (F.array_max("lengths") > 1))
+        .drop("matches")
     )
 
 
@@ -171,18 +194,20 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     """`(doc_id, source_doc_id, start, end, source_start, source_end, identity)` for each repeated passage.
 
     Places count words from 0, and ends are exclusive. The source is the earliest document that holds the passage's
-    seeds, and passages from different sources may overlap. Repeats within one document aren't reported.
+    seeds, and passages from different sources may overlap. Repeats within one document aren't reported. An exact
+    repeat can be missed only where a still older document holds `search.long_seed_words` of its words in a row.
 
     Texts of any length are searched whole. Null and empty texts, and rows without an id, take no part. Rows that
     share an id count once, with the greatest of their texts. Other columns are ignored, and an empty table has no
     passages.
     """
     spark, texts = docs.sparkSession, _one_text_per_id(docs)
-    seeds_of = text_function(search.seeds, "array<struct<seed: long, place: int>>")
+    seeds_of = text_function(search.seeds, "array<struct<seed: long, long_seed: long, place: int>>")
+    n_seeds = F.count("seed") + F.count("long_seed")
     with Stages(spark) as stages:
         with Stages(spark) as seeding:
-            seeds, size = seeding.store_measured(texts.select("doc_id", F.inline(seeds_of("text"))), n=F.count("*"))
-            chained = _matches_by_pair(seeds, size["n"]).mapInArrow(search.chains, _CHAINS)
+            seeds, size = seeding.store_measured(texts.select("doc_id", F.inline(seeds_of("text"))), n=n_seeds)
+            chained = _matches_by_pair(seeds, size["n"], search).mapInArrow(search.chains, _CHAINS)
             chains, size = stages.store_measured(chained, n=F.count("*"))
         aligned = _with_words(chains, size["n"], texts).mapInArrow(search.passages, _PASSAGES)
         return Stages(spark).store(aligned.distinct())

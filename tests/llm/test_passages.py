@@ -25,7 +25,7 @@ def test_the_fenwick_tree_finds_the_best_predecessor():
     chance = random.Random(1)
     for _ in range(100):
         places = [chance.randrange(300) for _ in range(60)]
-        anchors = merge_seeds({(place, place + chance.choice([0, 0, 1, 9, 80])) for place in places}, 12)
+        anchors = merge_seeds({(place, place + chance.choice([0, 0, 1, 9, 80]), 1) for place in places}, 12)
         expected = []
         for anchor in anchors:
             gains = [
@@ -79,6 +79,24 @@ def test_planted_passages_are_found_and_short_or_loose_ones_are_not(strained):
     assert end - start > 280 and 0.9 < identity <= 1 - edits / max(end - start, source_end - source_start)
 
 
+def test_older_fragments_do_not_hide_the_source_of_a_passage(strained):
+    chance, texts, expected = random.Random(6), [], []
+    for n_words in [*range(50, 62), 200]:
+        passage = invent_words(chance, n_words)
+        fragments = [passage[at : at + 30] for at in range(0, n_words, 4)]
+        texts += [invent_words(chance, 20) + part + invent_words(chance, 20) for part in (*fragments, passage, passage)]
+        expected.append((len(texts) - 1, len(texts) - 2, 20, 20 + n_words))
+    found = find_repeated_passages(documents(strained, enumerate(map(" ".join, texts))))
+    assert rows_of(found, "doc_id", "source_doc_id", "start", "end") == expected
+
+
+def test_a_chant_is_traced_past_older_texts_that_hold_it_in_pieces(spark):
+    broken = " ".join("la " * 20 + word for word in invent_words(random.Random(7), 30))
+    docs = documents(spark, enumerate([broken, "la " * 300, "la " * 200]))
+    result = remove_passages(docs, find_repeated_passages(docs))
+    assert rows_of(result, "doc_id", "n_removed_words")[2] == (2, 200)
+
+
 def test_odd_rows(spark):
     long_text, chant = " ".join(invent_words(random.Random(5), 60_000)), "la " * 90
     rows = [
