@@ -40,10 +40,11 @@ def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _earlier_equals(owners: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """For each row, how many before it have the same owner and value."""
+def _earlier_equals(owners: np.ndarray, values: np.ndarray, places: np.ndarray, max_step: float = np.inf) -> np.ndarray:
+    """For each row, how many before it have the same owner and value, going back in steps of at most `max_step`."""
     order, counts = np.lexsort((values, owners)), np.zeros(len(values), np.int64)
     is_first = (values[order] != np.roll(values[order], 1)) | (np.diff(owners[order], prepend=-1) != 0)
+    is_first |= np.diff(places[order], prepend=0) > max_step
     counts[order] = np.arange(len(order)) - np.flatnonzero(is_first)[np.cumsum(is_first) - 1]
     return counts
 
@@ -84,7 +85,8 @@ class PassageSearch:
     def seeds(self, texts: pa.StringArray) -> pa.Array:
         """For each text, a list of `(seed, long_seed, place)`; the long seed is null where the text ends too soon.
 
-        A seed's n-th repeat within a text is also a seed of its own, or periodic text could never form a chain.
+        A seed's n-th repeat within a text is also a seed of its own, or periodic text could never form a chain. Long
+        seeds are numbered only where they overlap their repeats, so each periodic stretch looks for its own source.
         """
         words = Words.of(texts)
         runs, chosen = self._minimizers(words)
@@ -93,9 +95,9 @@ class PassageSearch:
         last_run = self.long_seed_words - self.seed_words
         parts = (runs[chosen + fits * at] for at in (*range(0, last_run, self.seed_words), last_run))
         seeds, long_seeds = runs[chosen], reduce(mix, parts, fits.astype(np.uint64))
-        long_seeds = mix(long_seeds, _earlier_equals(owners, long_seeds))
+        long_seeds = mix(long_seeds, _earlier_equals(owners, long_seeds, chosen, self.long_seed_words))
 
-        repeats = _earlier_equals(owners, seeds)
+        repeats = _earlier_equals(owners, seeds, chosen)
         rows = np.repeat(np.arange(len(seeds)), 1 + (repeats > 0))
         is_numbered = np.diff(rows, prepend=-1) == 0
         found = struct_array(
@@ -195,7 +197,8 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
 
     Places count words from 0, and ends are exclusive. The source is the earliest document that holds the passage's
     seeds, and passages from different sources may overlap. Repeats within one document aren't reported. An exact
-    repeat can be missed only where a still older document holds `search.long_seed_words` of its words in a row.
+    repeat is found unless an older fragment holds `search.long_seed_words` of its words in a row. A stretch that says
+    a few words over and over is matched from its start, as far as its source reaches.
 
     Texts of any length are searched whole. Null and empty texts, and rows without an id, take no part. Rows that
     share an id count once, with the greatest of their texts. Other columns are ignored, and an empty table has no

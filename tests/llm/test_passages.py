@@ -90,11 +90,12 @@ def test_older_fragments_do_not_hide_the_source_of_a_passage(strained):
     assert rows_of(found, "doc_id", "source_doc_id", "start", "end") == expected
 
 
-def test_a_chant_is_traced_past_older_texts_that_hold_it_in_pieces(spark):
+def test_each_stretch_of_a_chant_finds_its_source(spark):
     broken = " ".join("la " * 20 + word for word in invent_words(random.Random(7), 30))
-    docs = documents(spark, enumerate([broken, "la " * 300, "la " * 200]))
+    docs = documents(spark, enumerate([broken, "la " * 90, "pause ".join(["la " * 80] * 9)]))
     result = remove_passages(docs, find_repeated_passages(docs))
-    assert rows_of(result, "doc_id", "n_removed_words")[2] == (2, 200)
+    (last,) = result.where("doc_id = 2").collect()
+    assert "la" not in last.text and 1 in last.source_doc_ids
 
 
 def test_odd_rows(spark):
