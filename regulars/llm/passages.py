@@ -145,23 +145,43 @@ def _word_codes(texts: pa.StringArray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(texts), [None, *map(pa.py_buffer, buffers)])
 
 
-def _matches_by_pair(seeds: DataFrame, n_seeds: int, search: PassageSearch) -> DataFrame:
-    """For each document and earlier source, the places of their shared seeds: no more than the document has.
+def _earlier_matches(seeds: DataFrame, kind: str, n_seeds: int) -> DataFrame:
+    """Each seed of one kind beside its first occurrence, if that lies in an earlier document."""
+    rows = seeds.select("doc_id", "place", kind).where(F.col(kind).isNotNull())
+    return (
+        with_aggregates(rows, n_seeds, kind, first=F.min(F.struct("doc_id", "place")))
+        .where(F.col("doc_id") > F.col("first.doc_id"))
+        .selectExpr("doc_id", "place", "first.doc_id AS source_doc_id", "first.place AS source_place")
+    )
 
-    A match's length counts the runs of `seed_words` words in it. One short seed alone is taken for chance.
+
+def _seed_matches(texts: DataFrame, search: PassageSearch, stages: Stages) -> DataFrame:
+    """The matches of short and long seeds; `length` counts the runs of `seed_words` words in one.
+
+    One kind is matched after the other, so the disk never holds the shuffles of both.
     """
     lengths = {"seed": 1, "long_seed": search.long_seed_words - search.seed_words + 1}
-    kinds = (F.struct(F.col(name).alias("seed"), F.lit(length).alias("length")) for name, length in lengths.items())
-    rows = seeds.select("doc_id", "place", F.inline(F.array(*kinds))).where(F.col("seed").isNotNull())
+    seeds_of = text_function(search.seeds, "array<struct<seed: long, long_seed: long, place: int>>")
+    with Stages(texts.sparkSession) as seeding:
+        seeds, counts = seeding.store_measured(
+            texts.select("doc_id", F.inline(seeds_of("text"))), **{kind: F.count(kind) for kind in lengths}
+        )
+        short, long = (
+            stages.store(_earlier_matches(seeds, kind, counts[kind])).withColumn("length", F.lit(length))
+            for kind, length in lengths.items()
+        )
+    return short.unionByName(long)
+
+
+def _by_pair(matches: DataFrame) -> DataFrame:
+    """The matches of each document and source, no more than the document has seeds. One short match is chance."""
+    fields = ("place", "source_place", "length")
     return (
-        with_aggregates(rows, n_seeds, "seed", first=F.min(F.struct("doc_id", "place")))
-        .where(F.col("doc_id") > F.col("first.doc_id"))
-        .repartition("doc_id")
-        .groupBy("doc_id", F.col("first.doc_id").alias("source_doc_id"))
-        .agg(F.collect_list(F.struct("place", F.col("first.place").alias("source_place"), "length")).alias("matches"))
-        .withColumns({f"{name}s": F.col(f"matches.{name}") for name in ("place", "source_place", "length")})
+        matches.repartition("doc_id")
+        .groupBy("doc_id", "source_doc_id")
+        .agg(F.collect_list(F.struct(*fields)).alias("matches"))
+        .select("doc_id", "source_doc_id", *(F.col("matches")[name].alias(f"{name}s") for name in fields))
         .where((F.size("lengths") > 1) | (F.array_max("lengths") > 1))
-        .drop("matches")
     )
 
 
@@ -205,12 +225,9 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     passages.
     """
     spark, texts = docs.sparkSession, _one_text_per_id(docs)
-    seeds_of = text_function(search.seeds, "array<struct<seed: long, long_seed: long, place: int>>")
-    n_seeds = F.count("seed") + F.count("long_seed")
     with Stages(spark) as stages:
-        with Stages(spark) as seeding:
-            seeds, size = seeding.store_measured(texts.select("doc_id", F.inline(seeds_of("text"))), n=n_seeds)
-            chained = _matches_by_pair(seeds, size["n"], search).mapInArrow(search.chains, _CHAINS)
+        with Stages(spark) as matching:
+            chained = _by_pair(_seed_matches(texts, search, matching)).mapInArrow(search.chains, _CHAINS)
             chains, size = stages.store_measured(chained, n=F.count("*"))
         aligned = _with_words(chains, size["n"], texts).mapInArrow(search.passages, _PASSAGES)
         return Stages(spark).store(aligned.distinct())
