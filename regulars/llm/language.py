@@ -37,6 +37,7 @@ _FEATURE_BITS = 13
 _N_FEATURES = 1 << _FEATURE_BITS
 _LONGEST_GRAM = 4
 _TEXTS_AT_ONCE = 64
+_LETTER = r"\p{L}"
 _SPACE = ord(" ")
 # ASCII digits, punctuation and controls become spaces; the bytes of other scripts stay.
 _LETTER_BYTES = np.array([byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256)], np.uint8)
@@ -135,7 +136,7 @@ class LanguageModel:
 
     def _predict(self, texts: pa.StringArray) -> pa.Array:
         languages, margins = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        readable = np.flatnonzero(pc.match_substring_regex(texts, r"\p{L}"))
+        readable = np.flatnonzero(pc.match_substring_regex(texts, _LETTER))
         if self.within_family and len(readable):
             decided = zip(*map(self._decide, _feature_blocks(texts.take(readable))))
             languages[readable], margins[readable] = map(np.concatenate, decided)
@@ -164,7 +165,7 @@ def fit_language_model(
     """
     sample = docs.select("doc_id", "text").join(sample_labels(docs, "lang", max_training_rows, balanced=True), "doc_id")
     sparse = text_function(_sparse_features, "columns array<short>, values array<float>")
-    featured = sample.where(F.col("text").rlike(r"\p{L}")).select("doc_id", "label", sparse("text").alias("features"))
+    featured = sample.where(F.col("text").rlike(_LETTER)).select("doc_id", "label", sparse("text").alias("features"))
     rows = featured.dropDuplicates(["doc_id"]).select("doc_id", "label", "features.*").toArrow().sort_by("doc_id")
 
     examples, languages = list(zip(rows["columns"].to_numpy(), rows["values"].to_numpy())), rows["label"].to_numpy()
@@ -184,7 +185,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.1, languages: Sequence[str] | None = None
 ) -> DataFrame:
-    """The rows, with all their columns, whose language is known with `min_score` and among `languages`, if given."""
+    """The rows, with all their columns, whose language is known with `min_score` and among `languages`, if given.
+
+    A model that has learned nothing has no ground to reject a text with a letter, unless `languages` are asked for.
+    """
+    if not model.within_family and languages is None:
+        return docs.where(F.col("text").rlike(_LETTER))
     found = model.predict("text")
     wanted = found["lang_pred"] != UNDETERMINED if languages is None else found["lang_pred"].isin(*languages)
     return docs.where(wanted & (found["score"] >= min_score))
