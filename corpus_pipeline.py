@@ -16,31 +16,51 @@ from regulars.sources.storage import claim_folder, file_fingerprint, output_fold
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which a model of the corpus's own languages recognises none."""
+    """Drop the documents in which a model of the corpus's own languages recognises none.
+
+    Null and empty texts go, as do all without a letter. Every other row is judged by its whole text alone, even if
+    it is repeated or its other columns are null. If no row has a language to learn from, all of those stay.
+    """
     return language.keep_identified(docs, language.fit_language_model(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that copy an earlier line exactly or nearly."""
+    """Cut the lines that copy an earlier line exactly or nearly, and bring `n_chars` up to date.
+
+    Every row stays, emptied if need be, and a null text stays null. A row without an id keeps its text, and rows
+    that share an id lose the same lines.
+    """
     cleaned = lines.remove_repeated_lines(docs, with_counts=False)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).to(docs.schema.toNullable())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each SimHash group."""
+    """Keep the document with the smallest id of each SimHash group.
+
+    Null, empty and blank texts are one group. Rows without an id go, and a repeated id keeps one row.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words."""
+    """Leave out or repeat documents until each source has its share of the words.
+
+    A null source is a source of its own, and a null text has no words. Rows that share an id, null included, are
+    taken equally often within their source.
+    """
     return mixing.plan_mixture(docs).apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every copy that the mix took, and give each piece of token ids its place in a sequence."""
+    """Tokenize every copy that the mix took, and give each piece of token ids its place in a sequence.
+
+    Every row is packed, even with a null or repeated id. A null or empty text is just the end id, and a long one is
+    cut into full sequences and a rest. Other columns are dropped.
+    """
     return packing.packing_manifest(tokens.token_pieces(docs), with_ids=True)
 
 
+# Every stage reads whole texts and turns an empty table into an empty one. All but the last keep any further columns.
 STAGES = [
     ("language_id", keep_known_languages),
     ("line_dedup", remove_repeated_lines),

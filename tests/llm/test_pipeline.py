@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from regulars.llm.tables import read_corpus_table
-from tests.llm.corpus import ODD_TEXTS, documents, invent_text
-from tests.support import by_key, files_in, rows_of
+from regulars.sources.storage import materialize
+from tests.llm.corpus import ODD_TEXTS, documents, invent_text, keeps_other_columns
+from tests.support import by_key, files_in, in_order, rows_of
+
+LINE, LONG_TEXT = invent_text(random.Random(2), 12), invent_text(random.Random(3), 5000)
+ODD_ROWS = [*enumerate(ODD_TEXTS), (10, LINE), (10, LINE), (11, LINE), (None, LINE), (12, LONG_TEXT)]
 
 
 def test_the_stages_on_sample_documents_and_odd_rows(spark, small_dir, tmp_path, folder):
@@ -54,3 +58,42 @@ def test_the_stages_on_sample_documents_and_odd_rows(spark, small_dir, tmp_path,
 def test_an_empty_corpus_gives_no_pieces(spark, small_dir, tmp_path):
     read_corpus_table(spark, small_dir, "documents").limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.fixture
+def odd_docs(spark):
+    """Rows that the first stage would keep from the later ones, with no language, source or length."""
+    return documents(spark, [(*row, None, None, None) for row in ODD_ROWS], "lang string, source string, n_chars long")
+
+
+def texts_after(stage, docs) -> list[tuple]:
+    result = materialize(stage(docs.sparkSession, docs, ""))
+    assert result.dtypes == docs.dtypes and keeps_other_columns(result)
+    return rows_of(result, "doc_id", "text")
+
+
+def test_a_corpus_without_languages_loses_only_texts_without_letters(odd_docs):
+    expected = in_order(row for row in ODD_ROWS if any(map(str.isalpha, row[1] or "")))
+    assert texts_after(corpus_pipeline.keep_known_languages, odd_docs) == expected
+
+
+def test_line_dedup_keeps_every_odd_row(odd_docs):
+    expected = in_order((doc_id, "" if doc_id == 11 else text) for doc_id, text in ODD_ROWS)
+    assert texts_after(corpus_pipeline.remove_repeated_lines, odd_docs) == expected
+
+
+def test_near_dedup_keeps_one_blank_text_and_one_copy(odd_docs):
+    kept = texts_after(corpus_pipeline.drop_near_duplicates, odd_docs)
+    assert [doc_id for doc_id, _ in kept] == [0, 3, 4, 5, 6, 7, 10, 12]
+
+
+def test_mixing_takes_a_lone_null_source_once(odd_docs):
+    assert texts_after(corpus_pipeline.mix_sources, odd_docs) == in_order(ODD_ROWS)
+
+
+def test_packing_places_every_odd_row(spark, odd_docs):
+    pieces = corpus_pipeline.pack_sequences(spark, odd_docs, "").collect()
+    firsts = [piece for piece in pieces if piece.start == 0]
+    assert Counter(piece.doc_id for piece in firsts) == Counter(doc_id for doc_id, _ in ODD_ROWS)
+    assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in firsts)
+    assert {piece.length for piece in pieces if piece.doc_id in (0, 1, 2)} == {1}
