@@ -1,6 +1,6 @@
 """Toxic passages as maximal-scoring segments of a text's word scores.
 
-A word scores its log-odds of toxic against clean text, under a Dirichlet prior (Monroe, Colaresi and Quinn, 2008).
+A word scores its log-odds of toxic against clean text, under a Dirichlet mixture prior (Sjölander et al., 1996).
 One pass finds all maximal segments (Ruzzo and Tompa, 1999), and the extreme-value law of segments in clean text tells
 how surprising each is in a text of that length (Karlin and Altschul, 1990). So a long text neither dilutes an abusive
 paragraph, nor becomes suspect by collecting stray words.
@@ -169,22 +169,27 @@ def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class LexiconRule:
     """Which forms tell of toxicity.
 
-    The Dirichlet prior adds `prior_count` uses of every form, shared between the classes as all words are. A form
-    needs `min_log_odds`, which must lie `min_z` standard errors above 0. The model holds the `max_forms` surest.
+    The prior has two components. Nearly all forms are neutral, and shared between the classes just as all words are.
+    A `telling_share` of them start from `prior_count` imagined uses at `telling_log_odds`. A form's counts weigh the
+    two, so a few uses suffice where chance can't explain them. It needs `min_log_odds`, and the model holds the
+    `max_forms` surest.
     """
 
-    prior_count: float = 1.0
+    telling_share: float = 0.001
+    telling_log_odds: float = 4.0
+    prior_count: float = 2.0
     min_log_odds: float = 2.0
-    min_z: float = 3.3
     max_forms: int = 100_000
 
     def _estimate(self, clean: Column, toxic: Column, n_clean: float, n_toxic: float) -> tuple[Column, Column]:
-        """A form's log-odds if it is telling, and their distance from 0 in standard errors."""
-        toxic_share = (n_toxic + 1) / (n_toxic + n_clean + 2)
-        toxic, clean = toxic + self.prior_count * toxic_share, clean + self.prior_count * (1 - toxic_share)
-        log_odds = F.log(toxic / clean) - math.log(toxic_share / (1 - toxic_share))
-        z = log_odds / F.sqrt(1 / toxic + 1 / clean)
-        return F.when((log_odds >= self.min_log_odds) & (z >= self.min_z), log_odds), z
+        """A form's log-odds if it is telling, and how much better the telling component's mean explains its counts."""
+        base = math.log((n_toxic + 1) / (n_clean + 1))
+        neutral, leaning = float(sigmoid(base)), float(sigmoid(base + self.telling_log_odds))
+        evidence = toxic * math.log(leaning / neutral) + clean * math.log((1 - leaning) / (1 - neutral))
+        if_telling = (toxic + self.prior_count * leaning) / (toxic + clean + self.prior_count)
+        toxic_share = neutral + (if_telling - neutral) / (1 + F.exp(-evidence) / self.telling_share)
+        log_odds = -F.log(1 / toxic_share - 1) - base
+        return F.when(log_odds >= self.min_log_odds, log_odds), evidence
 
     def lexicons(self, counts: DataFrame, totals: Sequence[int]) -> list[Lexicon]:
         """One lexicon without each fold, and a last one from all folds."""
@@ -193,9 +198,9 @@ class LexiconRule:
         estimates = []
         for folds in subsets:
             clean, toxic = (sum(F.col(f"n{2 * fold + label}") for fold in folds) for label in (0, 1))
-            log_odds, z = self._estimate(clean, toxic, *n_words[folds].sum(axis=0).tolist())
+            log_odds, evidence = self._estimate(clean, toxic, *n_words[folds].sum(axis=0).tolist())
             estimates.append(log_odds)
-        telling = counts.where(F.coalesce(*estimates).isNotNull()).orderBy(z.desc(), "form").limit(self.max_forms)
+        telling = counts.where(F.coalesce(*estimates).isNotNull()).orderBy(-evidence, "form").limit(self.max_forms)
         columns = (column.alias(f"c{place}") for place, column in enumerate([toxic, *estimates]))
         forms, n_toxic, *log_odds = (column.combine_chunks() for column in telling.select("form", *columns).toArrow())
 

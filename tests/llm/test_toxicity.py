@@ -57,6 +57,17 @@ def test_passages_stand_out_of_a_very_long_text(spark, model):
     assert [(passage.start, passage.end) for passage in toxic.passages] == [(500, 506), (100_006, 100_012)]
 
 
+def test_insults_are_learned_from_a_few_uses_each(spark):
+    chance, insults = random.Random(5), [*INSULTS, "blorfish", "grumbix", "twerzle", "fnarkin", "vexmuck"]
+    rants = [[insults[(3 * number + step) % len(insults)] for step in range(3)] for number in range(11)]
+    texts = [" ".join(chance.choices(HARMLESS, k=100) + rant) for rant in [*rants, *[[]] * 89]]
+    labels = small_table(spark, [(number, int(number < len(rants))) for number in range(len(texts))], LABELS)
+    model = fit_toxicity_model(documents(spark, enumerate(texts)), labels)
+    unseen = [" ".join(chance.choices(HARMLESS, k=100) + rant) for rant in ([], insults[1::3])]
+    clean, toxic = sorted(score_toxicity(documents(spark, enumerate(unseen)), model).collect())
+    assert set(insults) <= set(model.lexicon.forms.to_pylist()) and clean.score < 0.5 < toxic.score
+
+
 def test_odd_rows(spark, model):
     docs = documents(spark, [*enumerate(ODD_TEXTS), (3, "One"), (None, "One")])
     scores = [score for (score,) in rows_of(score_toxicity(docs, model), "score")]
