@@ -10,6 +10,8 @@ import numpy as np
 
 # An extension gives up once it has fallen this many edits behind its best point.
 _PATIENCE = 3
+# Edits may crowd near the end of a passage. It still goes on while this share of words agrees, as chance never does.
+_END_IDENTITY = 0.5
 
 
 class Anchor(NamedTuple):
@@ -129,25 +131,29 @@ def align_chain(
 ) -> Iterator[tuple[Anchor, float]]:
     """The passages of a chain with their identity: 1 less the edits per word of the longer side.
 
-    The gaps between the anchors are aligned, and both ends extended. A chain that falls short of `min_identity` is
-    broken at its worst gap, so that loose parts never hide a close one.
+    The gaps between the anchors are aligned, and both ends extended. A chain that falls short of `min_identity`
+    gives up its loose ends, and is then broken at its worst gap, so that loose parts never hide a close one.
     """
     within = [np.count_nonzero(text[one.start : one.end] != source[one.source_start : one.source_end]) for one in chain]
     between = [
         edit_distance(text[left.end : right.start].tolist(), source[left.source_end : right.source_start].tolist())
         for left, right in pairwise(chain)
     ]
-    parts = [(0, len(chain) - 1)]
-    while parts:
-        first, last = parts.pop()
+
+    def extended(first: int, last: int, end_identity: float) -> tuple[Anchor, float] | None:
         (start, _, source_start, _), (_, end, _, source_end) = chain[first], chain[last]
-        back, source_back, edits_before = _extend(text[:start][::-1], source[:source_start][::-1], min_identity)
-        on, source_on, edits_after = _extend(text[end:], source[source_end:], min_identity)
+        back, source_back, edits_before = _extend(text[:start][::-1], source[:source_start][::-1], end_identity)
+        on, source_on, edits_after = _extend(text[end:], source[source_end:], end_identity)
         found = Anchor(start - back, end + on, source_start - source_back, source_end + source_on)
         edits = edits_before + sum(within[first : last + 1]) + sum(between[first:last]) + edits_after
         identity = 1 - edits / max(found.end - found.start, found.source_end - found.source_start)
-        if identity >= min_identity:
-            yield found, identity
+        return (found, identity) if identity >= min_identity else None
+
+    parts = [(0, len(chain) - 1)]
+    while parts:
+        first, last = parts.pop()
+        if passage := extended(first, last, min(min_identity, _END_IDENTITY)) or extended(first, last, min_identity):
+            yield passage
         elif first < last:
             worst = max(range(first, last), key=between.__getitem__)
             parts += [(first, worst), (worst + 1, last)]

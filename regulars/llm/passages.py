@@ -4,8 +4,9 @@ Seeds are runs of a few words, thinned to the minimizers of their hashes so that
 seed is joined to its first occurrence in the corpus, which keeps the join linear however many documents share a
 passage. The matches of two documents are chained, and only the words around a chain are fetched to align it.
 
-The larger a corpus, the more often a few words first occur in some unrelated text, which hides the true source. So a
-long seed starts wherever a short one does, and only a document that holds most of a passage can come first for that.
+The larger a corpus, the more often a few words first occur in some unrelated text, which hides the true source. So two
+longer seeds start wherever a short one does. The middle one fits between edits but is too long to occur by chance, and
+for the long one only a document that holds most of a passage can come first.
 """
 
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ from regulars.llm.groups import Stages, hot_keys, with_aggregates
 from regulars.llm.words import IS_SPACE, Words, mix
 
 _CODE = np.dtype("<u4")
+_ENDLESS = np.iinfo(np.int64).max
 _CHAINS = "doc_id long, source_doc_id long, start int, end int, source_start int, source_end int, anchors array<int>"
 _PASSAGES = "doc_id long, source_doc_id long, start int, end int, source_start int, source_end int, identity double"
 
@@ -40,12 +42,19 @@ def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _earlier_equals(owners: np.ndarray, values: np.ndarray, places: np.ndarray, max_step: float = np.inf) -> np.ndarray:
-    """For each row, how many before it have the same owner and value, going back in steps of at most `max_step`."""
+def _earlier_equals(
+    owners: np.ndarray, values: np.ndarray, places: np.ndarray, max_step: int = _ENDLESS, lap: int = _ENDLESS
+) -> np.ndarray:
+    """For each row, how many before it have the same owner and value, going back in steps of at most `max_step`.
+
+    Along even steps, the count starts anew at least every `lap` places.
+    """
     order, counts = np.lexsort((values, owners)), np.zeros(len(values), np.int64)
+    steps = np.diff(places[order], prepend=0)
     is_first = (values[order] != np.roll(values[order], 1)) | (np.diff(owners[order], prepend=-1) != 0)
-    is_first |= np.diff(places[order], prepend=0) > max_step
-    counts[order] = np.arange(len(order)) - np.flatnonzero(is_first)[np.cumsum(is_first) - 1]
+    is_first |= steps > max_step
+    since_first = np.arange(len(order)) - np.flatnonzero(is_first)[np.cumsum(is_first) - 1]
+    counts[order] = since_first % (lap // np.clip(steps, 1, lap))
     return counts
 
 
@@ -72,6 +81,11 @@ class PassageSearch:
     def long_seed_words(self) -> int:
         return self.min_words - self.window + 1
 
+    @property
+    def longer_seeds(self) -> dict[str, int]:
+        """The words in each kind of seed that starts where a short one does."""
+        return {"middle_seed": min(2 * self.seed_words, self.long_seed_words), "long_seed": self.long_seed_words}
+
     def _minimizers(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The hash of the run at every word, and the runs that are the smallest in some window within a text."""
         codes = np.pad(words.hashes(), (0, self.seed_words + self.window))
@@ -83,26 +97,29 @@ class PassageSearch:
         return runs, np.flatnonzero((_sliding(np.maximum, minima, self.window) == runs)[: len(words.codes)])
 
     def seeds(self, texts: pa.StringArray) -> pa.Array:
-        """For each text, a list of `(seed, long_seed, place)`; the long seed is null where the text ends too soon.
+        """For each text, a list of `(seed, middle_seed, long_seed, place)`, with null where the text ends too soon.
 
-        A seed's n-th repeat within a text is also a seed of its own, or periodic text could never form a chain. Long
+        A seed's n-th repeat within a text is also a seed of its own, or periodic text could never form a chain. Longer
         seeds are numbered only where they overlap their repeats, so each periodic stretch looks for its own source.
+        Their numbers start anew every `min_words` words, so that a short source is matched again and again.
         """
         words = Words.of(texts)
         runs, chosen = self._minimizers(words)
-        owners = np.searchsorted(words.bounds, chosen, "right") - 1
-        fits = chosen + self.long_seed_words <= words.bounds[owners + 1]
-        last_run = self.long_seed_words - self.seed_words
-        parts = (runs[chosen + fits * at] for at in (*range(0, last_run, self.seed_words), last_run))
-        seeds, long_seeds = runs[chosen], reduce(mix, parts, fits.astype(np.uint64))
-        long_seeds = mix(long_seeds, _earlier_equals(owners, long_seeds, chosen, self.long_seed_words))
-
+        seeds, owners = runs[chosen], np.searchsorted(words.bounds, chosen, "right") - 1
         repeats = _earlier_equals(owners, seeds, chosen)
         rows = np.repeat(np.arange(len(seeds)), 1 + (repeats > 0))
         is_numbered = np.diff(rows, prepend=-1) == 0
+
+        def lengthened(n_words: int) -> pa.Array:
+            fits, last_run = chosen + n_words <= words.bounds[owners + 1], n_words - self.seed_words
+            parts = (runs[chosen + fits * at] for at in (*range(0, last_run, self.seed_words), last_run))
+            hashes = reduce(mix, parts, fits.astype(np.uint64))
+            hashes = mix(hashes, _earlier_equals(owners, hashes, chosen, n_words, self.min_words))
+            return pa.array(hashes[rows].view(np.int64), mask=is_numbered | ~fits[rows])
+
         found = struct_array(
             seed=np.where(is_numbered, mix(seeds[rows], repeats[rows]), seeds[rows]).view(np.int64),
-            long_seed=pa.array(long_seeds[rows].view(np.int64), mask=is_numbered | ~fits[rows]),
+            **{kind: lengthened(n_words) for kind, n_words in self.longer_seeds.items()},
             place=(chosen - words.bounds[owners])[rows].astype(np.int32),
         )
         return pa.ListArray.from_arrays(bounds_of(np.bincount(owners[rows], minlength=len(texts))), found)
@@ -156,21 +173,21 @@ def _earlier_matches(seeds: DataFrame, kind: str, n_seeds: int) -> DataFrame:
 
 
 def _seed_matches(texts: DataFrame, search: PassageSearch, stages: Stages) -> DataFrame:
-    """The matches of short and long seeds; `length` counts the runs of `seed_words` words in one.
+    """The matches of all kinds of seeds; `length` counts the runs of `seed_words` words in one.
 
-    One kind is matched after the other, so the disk never holds the shuffles of both.
+    One kind is matched after the other, so the disk never holds the shuffles of two.
     """
-    lengths = {"seed": 1, "long_seed": search.long_seed_words - search.seed_words + 1}
-    seeds_of = text_function(search.seeds, "array<struct<seed: long, long_seed: long, place: int>>")
+    lengths = {"seed": 1} | {kind: n_words - search.seed_words + 1 for kind, n_words in search.longer_seeds.items()}
+    seeds_of = text_function(search.seeds, "array<struct<seed: long, middle_seed: long, long_seed: long, place: int>>")
     with Stages(texts.sparkSession) as seeding:
         seeds, counts = seeding.store_measured(
             texts.select("doc_id", F.inline(seeds_of("text"))), **{kind: F.count(kind) for kind in lengths}
         )
-        short, long = (
+        matches = [
             stages.store(_earlier_matches(seeds, kind, counts[kind])).withColumn("length", F.lit(length))
             for kind, length in lengths.items()
-        )
-    return short.unionByName(long)
+        ]
+    return reduce(DataFrame.unionByName, matches)
 
 
 def _by_pair(matches: DataFrame) -> DataFrame:
@@ -216,9 +233,9 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     """`(doc_id, source_doc_id, start, end, source_start, source_end, identity)` for each repeated passage.
 
     Places count words from 0, and ends are exclusive. The source is the earliest document that holds the passage's
-    seeds, and passages from different sources may overlap. Repeats within one document aren't reported. An exact
-    repeat is found unless an older fragment holds `search.long_seed_words` of its words in a row. A stretch that says
-    a few words over and over is matched from its start, as far as its source reaches.
+    seeds, and passages may overlap. Repeats within one document aren't reported. An exact repeat is found unless an
+    older fragment holds `search.long_seed_words` of its words in a row. A stretch that says a few words over and over
+    is matched piece by piece if its source is shorter, which can leave out fewer than `search.min_words` at its end.
 
     Texts of any length are searched whole. Null and empty texts, and rows without an id, take no part. Rows that
     share an id count once, with the greatest of their texts. Other columns are ignored, and an empty table has no

@@ -2,11 +2,12 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from regulars.llm import jobs
-from regulars.llm.chaining import chain_scores, edit_distance, merge_seeds
+from regulars.llm.chaining import Anchor, align_chain, chain_scores, edit_distance, merge_seeds
 from regulars.llm.passages import PassageSearch, find_repeated_passages, remove_passages
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -44,6 +45,16 @@ def test_wavefronts_give_the_edit_distance():
         assert edit_distance(left, right) == levenshtein(left, right)
 
 
+def test_a_passage_keeps_its_loose_ends_unless_they_cost_it_its_identity():
+    def aligned(n_edits: int) -> list[tuple]:
+        source = np.arange(45 + 4 * n_edits)
+        text = np.where((source >= 45) & (source % 4 == 1), -1, source)
+        return list(align_chain([Anchor(10, 20, 10, 20)], text, source, 0.8))
+
+    assert aligned(4) == [(Anchor(0, 61, 0, 61), pytest.approx(57 / 61))]
+    assert aligned(60) == [(Anchor(0, 45, 0, 45), 1.0)]
+
+
 def test_every_window_has_a_seed_whatever_else_is_in_the_batch():
     search, text = PassageSearch(), " ".join(invent_words(random.Random(3), 2000))
     (alone,) = search.seeds(pa.array([text])).to_pylist()
@@ -90,6 +101,16 @@ def test_older_fragments_do_not_hide_the_source_of_a_passage(strained):
     assert rows_of(found, "doc_id", "source_doc_id", "start", "end") == expected
 
 
+def test_an_edited_passage_is_found_although_all_its_phrases_are_commonplace(strained):
+    chance = random.Random(8)
+    passage = invent_words(chance, 150)
+    phrases = [passage[at : at + 9] for at in range(146)]
+    older = [invent_words(chance, 12) + phrase + invent_words(chance, 12) for phrase in 8 * phrases]
+    edited = [word if place % 20 != 19 else "typo" for place, word in enumerate(passage)]
+    found = find_repeated_passages(documents(strained, enumerate(map(" ".join, [*older, passage, edited]))))
+    assert rows_of(found, "doc_id", "source_doc_id", "start", "end") == [(len(older) + 1, len(older), 0, 150)]
+
+
 def test_each_stretch_of_a_chant_finds_its_source(spark):
     broken = " ".join("la " * 20 + word for word in invent_words(random.Random(7), 30))
     docs = documents(spark, enumerate([broken, "la " * 90, "pause ".join(["la " * 80] * 9)]))
@@ -98,6 +119,14 @@ def test_each_stretch_of_a_chant_finds_its_source(spark):
     assert "la" not in last.text and 1 in last.source_doc_ids
 
 
+def test_a_chant_goes_even_where_it_outlasts_its_source(spark):
+    refrains = [invent_words(random.Random(period), period) for period in (1, 3, 7, 30)]
+    texts = [" ".join((refrain * n_words)[:n_words]) for n_words in (80, 2000) for refrain in refrains]
+    docs = documents(spark, enumerate(texts))
+    removed = rows_of(remove_passages(docs, find_repeated_passages(docs)), "doc_id", "n_removed_words")
+    assert [(n_words > 0, n_words > 1950) for _, n_words in removed] == [(False, False)] * 4 + [(True, True)] * 4
+
+
 def test_odd_rows(spark):
     long_text, chant = " ".join(invent_words(random.Random(5), 60_000)), "la " * 90
     rows = [
