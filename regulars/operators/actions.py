@@ -127,9 +127,9 @@ def with_early_action_counts(
     users: DataFrame, actions: DataFrame, names: Sequence[str] = ACTION_NAMES, early_hours: int = 168
 ) -> DataFrame:
     """Add `early_<name>` to the accounts: how often each took the action soon after signup, redeliveries aside."""
-    taken = actions.select("action_id", "user_id", "ts", "action_name").distinct()
+    taken = actions.select("action_id", "user_id", "ts", "action_name")
     columns = {f"early_{name}": F.count_if(F.col("action_name") == name) for name in names}
-    early = _early_actions(taken, users.select("user_id", "creation_time"), early_hours)
+    early = _early_actions(taken, users.select("user_id", "creation_time"), early_hours).distinct()
     counts = early.groupBy("user_id").agg(*(count.alias(column) for column, count in columns.items()))
     return users.join(counts, "user_id", "left").fillna(0, list(columns))
 
@@ -205,7 +205,7 @@ def session_actions(actions: DataFrame, sessions: DataFrame, max_hours: int = 12
     """Each distinct action with its user's latest login up to then, if that is at most `max_hours` old.
 
     This as-of join pairs no rows: logins and actions are put on one timeline, along which the latest login
-    is carried forward.
+    is carried forward. Redeliveries go afterwards, when each user's rows already lie together.
     """
     latest_login = {"session_ts": running_max(F.when(F.col("is_login"), F.col("ts")))}
 
@@ -214,22 +214,23 @@ def session_actions(actions: DataFrame, sessions: DataFrame, max_hours: int = 12
         return carried.where(~F.col("is_login")).drop("is_login")
 
     def by_distinct_times(timeline: DataFrame) -> DataFrame:
-        timeline = materialize(timeline)
+        timeline = materialize(timeline.distinct())
         times = carry_logins(timeline.drop("action_id").distinct(), hour_number("ts"))
         busy_actions = timeline.where(~F.col("is_login")).drop("is_login")
         return HotKeys.find(busy_actions, "user_id", "ts").join(busy_actions, times)
 
-    distinct = actions.select("action_id", "user_id", "ts").distinct()
+    taken = actions.select("action_id", "user_id", "ts")
     timeline = (
-        distinct.withColumn("is_login", F.lit(False))
+        taken.withColumn("is_login", F.lit(False))
         .unionByName(sessions.select("user_id", "ts", F.lit(True).alias("is_login")), allowMissingColumns=True)
         .where(_is_placed())
     )
     user_ids = actions.select("user_id").unionByName(sessions.select("user_id")).dropna()
-    matched = HotKeys.find(user_ids, "user_id").route(timeline, ordinary=carry_logins, hot=by_distinct_times)
+    busy_users = HotKeys.find(user_ids, "user_id")
+    matched = busy_users.route(timeline, ordinary=lambda rows: carry_logins(rows).distinct(), hot=by_distinct_times)
     recent = F.col("ts") <= F.col("session_ts") + duration(hours=max_hours)
     return (
         matched.withColumn("session_ts", F.when(recent, F.col("session_ts")))
-        .unionByName(distinct.where(~_is_placed()), allowMissingColumns=True)
+        .unionByName(taken.where(~_is_placed()).distinct(), allowMissingColumns=True)
         .withColumn("seconds_in", F.floor(seconds_between("session_ts", "ts")).cast("long"))
     )

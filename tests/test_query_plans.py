@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from regulars.cli import JOBS
 from regulars.models.search import RandomSearch
-from regulars.operators import cohorts, features, trials
+from regulars.operators import actions, cohorts, features, trials
 from regulars.operators.rule import AdoptionRule
 from regulars.plans._shared import publish_cohort_tables
 from regulars.sources.tables import read_history, read_table
@@ -67,6 +67,16 @@ def test_all_rule_parameters_share_the_shuffles_of_one(strained, small_dir):
     assert shuffles(JOBS["adoption_business_days"](strained, small_dir)) == 2
 
 
+def test_redelivered_actions_go_without_a_shuffle_of_their_own(spark, small_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    (users, sessions), taken = read_history(session, small_dir), read_table(session, small_dir, "product_actions")
+    # The timeline, and the few actions without a user or a time.
+    assert shuffles(actions.session_actions(taken, sessions)) == 2
+    # The actions once, and the accounts for each of two joins.
+    assert shuffles(actions.with_early_action_counts(users, taken)) == 3
+
+
 def test_the_best_trials_are_picked_before_the_shuffle(strained, small_dir):
     plan = plan_of(trials.top_candidates(read_table(strained, small_dir, "search_trials")))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
