@@ -1,30 +1,36 @@
 """Finding and removing passages that repeat, exactly or nearly, from a document with a smaller id.
 
-Seeds are runs of a few words, thinned to the minimizers of their hashes so that equal text picks equal seeds. Each
-seed is joined to its first occurrence in the corpus, which keeps the join linear however many documents share a
-passage. The matches of two documents are chained, and only the words around a chain are fetched to align it.
+Every run of a few words is a seed. Each seed is joined to its first occurrence in the corpus, which keeps the join
+linear however many documents share a passage. The matches of two documents are chained, and only the words around a
+chain are fetched to align it.
 
 The larger a corpus, the more often a few words first occur in some unrelated text, which hides the true source. So two
-longer seeds start wherever a short one does. The middle one fits between edits but is too long to occur by chance, and
-for the long one only a document that holds most of a passage can come first.
+kinds of longer runs are seeds too. The middle one fits between edits but is too long to occur by chance, and for the
+long one only a document that holds most of a passage can come first. A longer run can repeat only if all its short
+ones do, so it is hashed only there.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regulars.llm.batches import bounds_of, struct_array, text_function
+from regulars.llm.batches import group_bounds, struct_array, text_function, utf8_bytes, whole_groups
 from regulars.llm.chaining import Anchor, align_chain, best_chains, merge_seeds
 from regulars.llm.groups import Stages, hot_keys, with_aggregates
 from regulars.llm.words import IS_SPACE, Words, mix
 
 _CODE = np.dtype("<u4")
 _ENDLESS = np.iinfo(np.int64).max
+# There are as many seeds as words, so they are matched in slices of their hashes, with one on the disk at a time.
+_SLICES = 4
+_MATCH = ["source_doc_id", "place", "source_place", "length"]
 _CHAINS = "doc_id long, source_doc_id long, start int, end int, source_start int, source_end int, anchors array<int>"
 _PASSAGES = "doc_id long, source_doc_id long, start int, end int, source_start int, source_end int, identity double"
 
@@ -34,14 +40,6 @@ def _span_batch(pairs: pa.RecordBatch, rows: list[int], spans: list[Anchor], **m
     return pa.record_batch(ids | dict(zip(Anchor._fields, np.array(spans, np.int32).reshape(-1, 4).T)) | more)
 
 
-def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum or maximum of every `width` neighbours, by doubling."""
-    covered = 1
-    while step := min(covered, width - covered):
-        values, covered = combine(values[:-step], values[step:]), covered + step
-    return values
-
-
 def _earlier_equals(
     owners: np.ndarray, values: np.ndarray, places: np.ndarray, max_step: int = _ENDLESS, lap: int = _ENDLESS
 ) -> np.ndarray:
@@ -62,89 +60,131 @@ def _earlier_equals(
 class PassageSearch:
     """A passage has at least `min_words` words, and at least `min_identity` of them align with its source.
 
-    One of every `window` neighbouring runs of `seed_words` words is a seed, so texts that agree in
-    `window + seed_words - 1` words in a row are sure to share one, and texts that agree in `min_words` share a long
-    seed too. `gap_cost` is charged per word that a chain skips.
+    Every run of `seed_words` words is a seed, as is every run of twice as many and of `long_seed_words`. Matches on
+    one diagonal are joined if they are less than `max_step` apart. `gap_cost` is charged per word that a chain skips.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
     seed_words: int = 5
-    window: int = 12
+    max_step: int = 12
     gap_cost: float = 0.1
 
     def __post_init__(self) -> None:
-        if 3 * self.window + self.seed_words > self.min_words:
-            raise ValueError("the window is too wide to be sure of several seeds in the shortest passage")
+        if not 0 < self.seed_words <= self.long_seed_words < self.min_words:
+            raise ValueError("max_step must be 2 or more, and leave room for a seed in the shortest passage")
 
     @property
     def long_seed_words(self) -> int:
-        return self.min_words - self.window + 1
+        return self.min_words - self.max_step + 1
 
     @property
-    def longer_seeds(self) -> dict[str, int]:
-        """The words in each kind of seed that starts where a short one does."""
-        return {"middle_seed": min(2 * self.seed_words, self.long_seed_words), "long_seed": self.long_seed_words}
-
-    def _minimizers(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of the run at every word, and the runs that are the smallest in some window within a text."""
-        codes = np.pad(words.hashes(), (0, self.seed_words + self.window))
-        n_runs = len(codes) - self.seed_words
+    def margin(self) -> int:
+        return self.min_words + self.seed_words
+
+    @property
+    def derived_kinds(self) -> dict[str, int]:
+        """The words in each kind of seed that is made from repeated short ones."""
+        return {
+            "numbered_seed": self.seed_words,
+            "middle_seed": min(2 * self.seed_words, self.long_seed_words),
+            "long_seed": self.long_seed_words,
+        }
+
+    def seeds(self, texts: pa.StringArray, part: int = 0, n_parts: int = 1) -> pa.Array:
+        """For each text, a list of `(seed, place)` with every short seed whose hash falls into this part."""
+        words = Words.of(texts)
+        n_runs, codes = len(words.codes), np.pad(words.hashes(), (0, self.seed_words))
         runs = reduce(mix, (codes[at : at + n_runs] for at in range(self.seed_words)), np.zeros(n_runs, np.uint64))
-        windows = words.window_starts(self.window + self.seed_words - 1)
-        minima = np.zeros(n_runs + self.window - 1, np.uint64)
-        minima[windows + self.window - 1] = _sliding(np.minimum, runs, self.window)[windows]
-        return runs, np.flatnonzero((_sliding(np.maximum, minima, self.window) == runs)[: len(words.codes)])
+        starts = words.window_starts(self.seed_words)
+        starts = starts[runs[starts] % n_parts == part]
+        bounds = np.searchsorted(starts, words.bounds)
+        places = starts - np.repeat(words.bounds[:-1], np.diff(bounds))
+        found = struct_array(seed=runs[starts].view(np.int64), place=places.astype(np.int32))
+        return pa.ListArray.from_arrays(bounds, found)
 
-    def seeds(self, texts: pa.StringArray) -> pa.Array:
-        """For each text, a list of `(seed, middle_seed, long_seed, place)`, with null where the text ends too soon.
+    def derived_seeds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """From the repeated short seeds in text order, the other kinds that start there, or null if one can't repeat.
 
         A seed's n-th repeat within a text is also a seed of its own, or periodic text could never form a chain. Longer
         seeds are numbered only where they overlap their repeats, so each periodic stretch looks for its own source.
         Their numbers start anew every `min_words` words, so that a short source is matched again and again.
         """
-        words = Words.of(texts)
-        runs, chosen = self._minimizers(words)
-        seeds, owners = runs[chosen], np.searchsorted(words.bounds, chosen, "right") - 1
-        repeats = _earlier_equals(owners, seeds, chosen)
-        rows = np.repeat(np.arange(len(seeds)), 1 + (repeats > 0))
-        is_numbered = np.diff(rows, prepend=-1) == 0
-
-        def lengthened(n_words: int) -> pa.Array:
-            fits, last_run = chosen + n_words <= words.bounds[owners + 1], n_words - self.seed_words
-            parts = (runs[chosen + fits * at] for at in (*range(0, last_run, self.seed_words), last_run))
-            hashes = reduce(mix, parts, fits.astype(np.uint64))
-            hashes = mix(hashes, _earlier_equals(owners, hashes, chosen, n_words, self.min_words))
-            return pa.array(hashes[rows].view(np.int64), mask=is_numbered | ~fits[rows])
-
-        found = struct_array(
-            seed=np.where(is_numbered, mix(seeds[rows], repeats[rows]), seeds[rows]).view(np.int64),
-            **{kind: lengthened(n_words) for kind, n_words in self.longer_seeds.items()},
-            place=(chosen - words.bounds[owners])[rows].astype(np.int32),
-        )
-        return pa.ListArray.from_arrays(bounds_of(np.bincount(owners[rows], minlength=len(texts))), found)
+        for rows in whole_groups(batches, ["doc_id"]):
+            places, seeds = rows["place"].to_numpy().astype(np.int64), rows["seed"].to_numpy().view(np.uint64)
+            counts = np.diff(group_bounds(rows, ["doc_id"]))
+            owners, found = np.repeat(np.arange(len(counts)), counts), {}
+            for kind, n_words in self.derived_kinds.items():
+                last = n_words - self.seed_words
+                fits = (np.roll(owners, -last) == owners) & (np.roll(places, -last) == places + last)
+                parts = (np.roll(seeds, -at) for at in (*range(0, last, self.seed_words), last))
+                hashes = reduce(mix, parts, fits.astype(np.uint64))
+                if kind == "numbered_seed":
+                    repeats = _earlier_equals(owners, hashes, places)
+                    hashes, fits = mix(hashes, repeats), repeats > 0
+                else:
+                    hashes = mix(hashes, _earlier_equals(owners, hashes, places, n_words, self.min_words))
+                found[kind] = pa.array(hashes.view(np.int64), mask=~fits)
+            yield pa.record_batch({"doc_id": rows["doc_id"], "place": rows["place"]} | found)
+
+    def _chains_of(self, matches: np.ndarray) -> Iterator[tuple[int, Anchor, list[int]]]:
+        """`(source, words to fetch, anchors)` for each chain among one document's matches, sorted by source."""
+        for source, group in groupby(matches.tolist(), itemgetter(0)):
+            merged = merge_seeds((match[1:] for match in group), self.max_step)
+            chains = best_chains(merged, self.seed_words - 1, self.gap_cost, self.min_words) if merged[1:] else [merged]
+            for chain in chains:
+                first, last, margin = chain[0], chain[-1], self.margin
+                start, source_start = max(0, first.start - margin), max(0, first.source_start - margin)
+                span = Anchor(start, last.end + margin, source_start, last.source_end + margin)
+                yield source, span, [place for anchor in chain for place in anchor]
 
     def chains(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The chains of each pair of documents, with the words to fetch: those of the chain and a margin."""
-        for pairs in batches:
-            rows, spans, anchors = [], [], []
-            for row, columns in enumerate(zip(pairs["places"], pairs["source_places"], pairs["lengths"])):
-                merged = merge_seeds(zip(*(column.values.to_numpy().tolist() for column in columns)), self.window)
-                for chain in best_chains(merged, self.seed_words - 1, self.gap_cost, self.min_words):
-                    first, last, margin = chain[0], chain[-1], self.min_words + self.seed_words
-                    if last.end - first.start > self.seed_words:
-                        start, source_start = max(0, first.start - margin), max(0, first.source_start - margin)
-                        rows.append(row)
-                        spans.append(Anchor(start, last.end + margin, source_start, last.source_end + margin))
-                        anchors.append([place for anchor in chain for place in anchor])
-            yield _span_batch(pairs, rows, spans, anchors=pa.array(anchors, pa.list_(pa.int32())))
+        for rows in whole_groups(batches, ["doc_id"]):
+            matches, owners, sources, spans, anchors = np.column_stack([rows[name] for name in _MATCH]), [], [], [], []
+            for first, stop in pairwise(group_bounds(rows, ["doc_id"]).tolist()):
+                for source, span, places in self._chains_of(matches[first:stop]):
+                    owners.append(first)
+                    sources.append(source)
+                    spans.append(span)
+                    anchors.append(places)
+            sources, anchors = pa.array(sources, pa.int64()), pa.array(anchors, pa.list_(pa.int32()))
+            yield _span_batch(rows, owners, spans, source_doc_id=sources, anchors=anchors)
+
+    def _may_align(self, chains: pa.RecordBatch) -> np.ndarray:
+        """False only for lone short matches whose fetched words can't hold a passage, as is usual for chance ones.
+
+        A word can align only with an equal one that is no further off the diagonal than edits are allowed, and some
+        stretch of `min_words` or more needs `min_identity` of such words.
+        """
+        anchors, offsets = chains["anchors"].values.to_numpy(), chains["anchors"].offsets.to_numpy()
+        start, end, source_start = (anchors[offsets[:-1] + at] for at in range(3))
+        lone = np.flatnonzero((np.diff(offsets) == len(Anchor._fields)) & (end - start <= self.seed_words))
+        width = 2 * self.margin + self.seed_words
+        reach = int((1 - self.min_identity) * width) + 1
+
+        def around(side: str, centres: np.ndarray, extra: int) -> tuple[np.ndarray, np.ndarray]:
+            data, bounds = utf8_bytes(chains[f"{side}words"].cast(pa.binary()))
+            low, high = bounds[lone] // _CODE.itemsize, bounds[lone + 1] // _CODE.itemsize
+            steps = np.arange(-extra, width + extra)[:, None] - self.margin
+            places = low + (centres - chains[f"{side}start"].to_numpy())[lone] + steps
+            return data.view(_CODE)[np.clip(places, low, high - 1)], (low <= places) & (places < high)
+
+        (text, is_word), (source, _) = around("", start, 0), around("source_", source_start, reach)
+        has_equal = reduce(np.logical_or, (text == source[at : at + width] for at in range(2 * reach + 1))) & is_word
+        surplus = np.pad(np.cumsum(has_equal - self.min_identity, axis=0), ((1, 0), (0, 0)))
+        best = surplus[self.min_words :] - np.minimum.accumulate(surplus)[: -self.min_words]
+        possible = np.ones(len(chains), bool)
+        possible[lone] = best.max(axis=0) > -1e-9
+        return possible
 
     def passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Align each chain on its fetched words."""
         for chains in batches:
             rows, spans, identities = [], [], []
             origins = np.repeat(np.column_stack([chains["start"], chains["source_start"]]), 2, axis=1)
-            for row, origin in enumerate(origins):
+            for row in np.flatnonzero(self._may_align(chains)).tolist():
+                origin = origins[row]
                 sides = (np.frombuffer(chains[side][row].as_py(), _CODE) for side in ("words", "source_words"))
                 anchors = chains["anchors"][row].values.to_numpy().reshape(-1, 4) - origin
                 for span, identity in align_chain(list(map(Anchor._make, anchors.tolist())), *sides, self.min_identity):
@@ -162,43 +202,53 @@ def _word_codes(texts: pa.StringArray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(texts), [None, *map(pa.py_buffer, buffers)])
 
 
-def _earlier_matches(seeds: DataFrame, kind: str, n_seeds: int) -> DataFrame:
-    """Each seed of one kind beside its first occurrence, if that lies in an earlier document."""
+def _beside_firsts(seeds: DataFrame, kind: str, n_seeds: int) -> DataFrame:
+    """Each occurrence of a repeated seed of one kind, the first included, beside that first one."""
     rows = seeds.select("doc_id", "place", kind).where(F.col(kind).isNotNull())
     return (
-        with_aggregates(rows, n_seeds, kind, first=F.min(F.struct("doc_id", "place")))
-        .where(F.col("doc_id") > F.col("first.doc_id"))
+        with_aggregates(rows, n_seeds, kind, first=F.min(F.struct("doc_id", "place")), n=F.count("*"))
+        .where(F.col("n") > 1)
         .selectExpr("doc_id", "place", "first.doc_id AS source_doc_id", "first.place AS source_place")
     )
 
 
+def _repeated_seeds(texts: DataFrame, search: PassageSearch, stages: Stages) -> DataFrame:
+    """`_beside_firsts` for the short seeds."""
+
+    def stored(part: int) -> DataFrame:
+        compute = partial(search.seeds, part=part, n_parts=_SLICES)
+        seeds_of = text_function(compute, "array<struct<seed: long, place: int>>")
+        with Stages(texts.sparkSession) as seeding:
+            seeds, size = seeding.store_measured(texts.select("doc_id", F.inline(seeds_of("text"))), n=F.count("*"))
+            return stages.store(_beside_firsts(seeds, "seed", size["n"]))
+
+    return reduce(DataFrame.unionByName, map(stored, range(_SLICES)))
+
+
 def _seed_matches(texts: DataFrame, search: PassageSearch, stages: Stages) -> DataFrame:
-    """The matches of all kinds of seeds; `length` counts the runs of `seed_words` words in one.
+    """The matches of all kinds of seeds, by document and source; `length` counts the short seeds in one.
 
     One kind is matched after the other, so the disk never holds the shuffles of two.
     """
-    lengths = {"seed": 1} | {kind: n_words - search.seed_words + 1 for kind, n_words in search.longer_seeds.items()}
-    seeds_of = text_function(search.seeds, "array<struct<seed: long, middle_seed: long, long_seed: long, place: int>>")
+
+    def later(matches: DataFrame, n_words: int) -> DataFrame:
+        is_later = F.col("doc_id") > F.col("source_doc_id")
+        return matches.where(is_later).withColumn("length", F.lit(n_words - search.seed_words + 1))
+
+    repeated, kinds = _repeated_seeds(texts, search, stages), search.derived_kinds
+    derived = (
+        repeated.repartition("doc_id")
+        .sortWithinPartitions("doc_id", "place")
+        .select("doc_id", "place", F.xxhash64("source_doc_id", "source_place").alias("seed"))
+        .mapInArrow(search.derived_seeds, ", ".join(["doc_id long, place int", *(f"{kind} long" for kind in kinds)]))
+    )
     with Stages(texts.sparkSession) as seeding:
-        seeds, counts = seeding.store_measured(
-            texts.select("doc_id", F.inline(seeds_of("text"))), **{kind: F.count(kind) for kind in lengths}
-        )
-        matches = [
-            stages.store(_earlier_matches(seeds, kind, counts[kind])).withColumn("length", F.lit(length))
-            for kind, length in lengths.items()
-        ]
-    return reduce(DataFrame.unionByName, matches)
-
-
-def _by_pair(matches: DataFrame) -> DataFrame:
-    """The matches of each document and source, no more than the document has seeds. One short match is chance."""
-    fields = ("place", "source_place", "length")
+        seeds, counts = seeding.store_measured(derived, **{kind: F.count(kind) for kind in kinds})
+        matches = [stages.store(later(_beside_firsts(seeds, kind, counts[kind]), kinds[kind])) for kind in kinds]
     return (
-        matches.repartition("doc_id")
-        .groupBy("doc_id", "source_doc_id")
-        .agg(F.collect_list(F.struct(*fields)).alias("matches"))
-        .select("doc_id", "source_doc_id", *(F.col("matches")[name].alias(f"{name}s") for name in fields))
-        .where((F.size("lengths") > 1) | (F.array_max("lengths") > 1))
+        reduce(DataFrame.unionByName, matches, later(repeated, search.seed_words))
+        .repartition("doc_id")
+        .sortWithinPartitions("doc_id", "source_doc_id")
     )
 
 
@@ -221,6 +271,13 @@ def _with_words(chains: DataFrame, n_chains: int, texts: DataFrame) -> DataFrame
     )
 
 
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Without the passages that lie within another from the same source, as when a stray match is aligned again."""
+    order = ("start", F.desc("end"), F.desc("identity"), "source_start", "source_end")
+    before = Window.partitionBy("doc_id", "source_doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return passages.withColumn("reached", F.max("end").over(before)).where("end > nvl(reached, 0)").drop("reached")
+
+
 def _one_text_per_id(docs: DataFrame) -> DataFrame:
     """`(doc_id, text)` without nulls, where a repeated id has its greatest text. Unique ids spare that shuffle."""
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
@@ -237,6 +294,8 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     older fragment holds `search.long_seed_words` of its words in a row. A stretch that says a few words over and over
     is matched piece by piece if its source is shorter, which can leave out fewer than `search.min_words` at its end.
 
+    An edited passage is compared with its source if they share a seed of any length that no older text holds.
+
     Texts of any length are searched whole. Null and empty texts, and rows without an id, take no part. Rows that
     share an id count once, with the greatest of their texts. Other columns are ignored, and an empty table has no
     passages.
@@ -244,10 +303,10 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     spark, texts = docs.sparkSession, _one_text_per_id(docs)
     with Stages(spark) as stages:
         with Stages(spark) as matching:
-            chained = _by_pair(_seed_matches(texts, search, matching)).mapInArrow(search.chains, _CHAINS)
+            chained = _seed_matches(texts, search, matching).mapInArrow(search.chains, _CHAINS)
             chains, size = stages.store_measured(chained, n=F.count("*"))
         aligned = _with_words(chains, size["n"], texts).mapInArrow(search.passages, _PASSAGES)
-        return Stages(spark).store(aligned.distinct())
+        return Stages(spark).store(_outermost(aligned))
 
 
 def _cut_words(text: bytes, spans: list[dict]) -> tuple[bytes, int]:

@@ -59,8 +59,17 @@ def test_every_window_has_a_seed_whatever_else_is_in_the_batch():
     search, text = PassageSearch(), " ".join(invent_words(random.Random(3), 2000))
     (alone,) = search.seeds(pa.array([text])).to_pylist()
     assert search.seeds(pa.array(["", "a b c", text, "d " * 40, ""])).to_pylist()[:3] == [[], [], alone]
-    places = [-1, *sorted(seed["place"] for seed in alone), 2000 - search.seed_words + 1]
-    assert max(b - a for a, b in zip(places, places[1:])) <= search.window and len(places) < 400
+    assert [seed["place"] for seed in alone] == list(range(2000 - search.seed_words + 1))
+
+
+def test_one_unchanged_run_is_enough_to_find_a_heavily_edited_passage(strained):
+    chance, texts = random.Random(9), []
+    for intact in range(5, 55, 5):
+        source = [f"{word}{intact}" for word in invent_words(chance, 60)]
+        edits = {*range(4, intact, 5), *range(intact + 5, 60, 5)}
+        texts += [source, ["typo" if place in edits else word for place, word in enumerate(source)]]
+    found = find_repeated_passages(documents(strained, enumerate(map(" ".join, texts))))
+    assert rows_of(found, "doc_id", "source_doc_id", "start", "end") == [(n + 1, n, 0, 60) for n in range(0, 20, 2)]
 
 
 def test_planted_passages_are_found_and_short_or_loose_ones_are_not(strained):
