@@ -8,6 +8,9 @@ The larger a corpus, the more often a few words first occur in some unrelated te
 kinds of longer runs are seeds too. The middle one fits between edits but is too long to occur by chance, and for the
 long one only a document that holds most of a passage can come first. A longer run can repeat only if all its short
 ones do, so it is hashed only there.
+
+Runs as long as the shortest passage are matched as well. Their first occurrence is a source in itself, so no older
+fragment can hide an exact repeat.
 """
 
 from collections.abc import Iterator
@@ -89,6 +92,7 @@ class PassageSearch:
             "numbered_seed": self.seed_words,
             "middle_seed": min(2 * self.seed_words, self.long_seed_words),
             "long_seed": self.long_seed_words,
+            "exact_seed": self.min_words,
         }
 
     def seeds(self, texts: pa.StringArray, part: int = 0, n_parts: int = 1) -> pa.Array:
@@ -108,7 +112,8 @@ class PassageSearch:
 
         A seed's n-th repeat within a text is also a seed of its own, or periodic text could never form a chain. Longer
         seeds are numbered only where they overlap their repeats, so each periodic stretch looks for its own source.
-        Their numbers start anew every `min_words` words, so that a short source is matched again and again.
+        Their numbers start anew every `min_words` words, so that a short source is matched again and again. Exact
+        seeds are never numbered, since each must meet all its equals.
         """
         for rows in whole_groups(batches, ["doc_id"]):
             places, seeds = rows["place"].to_numpy().astype(np.int64), rows["seed"].to_numpy().view(np.uint64)
@@ -122,21 +127,48 @@ class PassageSearch:
                 if kind == "numbered_seed":
                     repeats = _earlier_equals(owners, hashes, places)
                     hashes, fits = mix(hashes, repeats), repeats > 0
-                else:
+                elif kind != "exact_seed":
                     hashes = mix(hashes, _earlier_equals(owners, hashes, places, n_words, self.min_words))
                 found[kind] = pa.array(hashes.view(np.int64), mask=~fits)
             yield pa.record_batch({"doc_id": rows["doc_id"], "place": rows["place"]} | found)
 
+    def _exact_runs(self, hits: np.ndarray) -> list[list[int]]:
+        """Join one document's matches of exact seeds along their diagonals, less the runs that add no word."""
+        runs, needed = [], []
+        for source, place, source_place, length in hits[np.argsort(hits[:, 1])].tolist():
+            if runs and runs[-1][0] == source:
+                _, start, source_start, covered = runs[-1]
+                if place - start == source_place - source_start == covered - length + 1:
+                    runs[-1][3] += 1
+                    continue
+            runs.append([source, place, source_place, length])
+        for run, following in pairwise(runs):
+            if not needed or following[1] >= needed[-1][1] + needed[-1][3] + self.seed_words:
+                needed.append(run)
+        return needed + runs[-1:]
+
     def _chains_of(self, matches: np.ndarray) -> Iterator[tuple[int, Anchor, list[int]]]:
-        """`(source, words to fetch, anchors)` for each chain among one document's matches, sorted by source."""
-        for source, group in groupby(matches.tolist(), itemgetter(0)):
+        """`(source, words to fetch, anchors)` for each chain among one document's matches.
+
+        An exact repeat also comes as its own span, without anchors. A short chain that can reach only words of exact
+        repeats has nothing to add.
+        """
+        is_hit = matches[:, 3] == self.min_words - self.seed_words + 1
+        exact = self._exact_runs(matches[is_hit])
+        is_exact = bytearray(int(matches[:, 1].max()) + self.min_words + 1)
+        for source, start, source_start, length in exact:
+            n_words = length + self.seed_words - 1
+            is_exact[start : start + n_words] = [True] * n_words
+            yield source, Anchor(start, start + n_words, source_start, source_start + n_words), []
+        for source, group in groupby(sorted(matches[~is_hit].tolist() + exact, key=itemgetter(0)), itemgetter(0)):
             merged = merge_seeds((match[1:] for match in group), self.max_step)
             chains = best_chains(merged, self.seed_words - 1, self.gap_cost, self.min_words) if merged[1:] else [merged]
             for chain in chains:
                 first, last, margin = chain[0], chain[-1], self.margin
                 start, source_start = max(0, first.start - margin), max(0, first.source_start - margin)
                 span = Anchor(start, last.end + margin, source_start, last.source_end + margin)
-                yield source, span, [place for anchor in chain for place in anchor]
+                if last.end - first.start > self.seed_words or False in is_exact[span.start : span.end]:
+                    yield source, span, [place for anchor in chain for place in anchor]
 
     def chains(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The chains of each pair of documents, with the words to fetch: those of the chain and a margin."""
@@ -290,9 +322,8 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     """`(doc_id, source_doc_id, start, end, source_start, source_end, identity)` for each repeated passage.
 
     Places count words from 0, and ends are exclusive. The source is the earliest document that holds the passage's
-    seeds, and passages may overlap. Repeats within one document aren't reported. An exact repeat is found unless an
-    older fragment holds `search.long_seed_words` of its words in a row. A stretch that says a few words over and over
-    is matched piece by piece if its source is shorter, which can leave out fewer than `search.min_words` at its end.
+    seeds, and passages may overlap. Repeats within one document aren't reported. Every run of `search.min_words` words
+    that an earlier document holds lies within the passages.
 
     An edited passage is compared with its source if they share a seed of any length that no older text holds.
 
@@ -305,8 +336,13 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
         with Stages(spark) as matching:
             chained = _seed_matches(texts, search, matching).mapInArrow(search.chains, _CHAINS)
             chains, size = stages.store_measured(chained, n=F.count("*"))
-        aligned = _with_words(chains, size["n"], texts).mapInArrow(search.passages, _PASSAGES)
-        return Stages(spark).store(_outermost(aligned))
+        is_exact = F.size("anchors") == 0
+        fetched = _with_words(chains.where(~is_exact), size["n"], texts)
+        aligned = stages.store(_outermost(fetched.mapInArrow(search.passages, _PASSAGES)))
+        exact = chains.where(is_exact).drop("anchors").withColumn("identity", F.lit(1.0))
+        within = F.expr("exact.doc_id = aligned.doc_id AND exact.start >= aligned.start AND exact.end <= aligned.end")
+        missed = exact.alias("exact").join(aligned.alias("aligned").hint("shuffle_hash"), within, "left_anti")
+        return Stages(spark).store(aligned.unionByName(missed))
 
 
 def _cut_words(text: bytes, spans: list[dict]) -> tuple[bytes, int]:

@@ -110,6 +110,16 @@ def test_older_fragments_do_not_hide_the_source_of_a_passage(strained):
     assert rows_of(found, "doc_id", "source_doc_id", "start", "end") == expected
 
 
+def test_an_exact_repeat_is_found_behind_fragments_just_short_of_a_passage(strained):
+    chance, texts, expected = random.Random(10), [], []
+    for n_words in range(39, 50):
+        passage = [f"{word}{n_words}" for word in invent_words(chance, 60)]
+        texts += [*(passage[at : at + n_words] for at in range(61 - n_words)), passage, passage, passage]
+        expected += [(len(texts) - back, len(texts) - 3, 0, 60) for back in (2, 1)]
+    found = find_repeated_passages(documents(strained, enumerate(map(" ".join, texts))))
+    assert rows_of(found, "doc_id", "source_doc_id", "start", "end") == expected
+
+
 def test_an_edited_passage_is_found_although_all_its_phrases_are_commonplace(strained):
     chance = random.Random(8)
     passage = invent_words(chance, 150)
@@ -134,6 +144,7 @@ def test_a_chant_goes_even_where_it_outlasts_its_source(spark):
     docs = documents(spark, enumerate(texts))
     removed = rows_of(remove_passages(docs, find_repeated_passages(docs)), "doc_id", "n_removed_words")
     assert [(n_words > 0, n_words > 1950) for _, n_words in removed] == [(False, False)] * 4 + [(True, True)] * 4
+    assert [n_words for _, n_words in removed[4:]] == [2000] * 4
 
 
 def test_odd_rows(spark):
