@@ -33,8 +33,9 @@ _LINE = ["doc_id", "line_no"]
 class LineRule:
     """Which lines count as copies; lengths are in code points.
 
-    A line shorter than `min_length` without its outer spaces, such as a heading or a brace, always stays. Near
-    copies need `min_near_length` on both sides, since a few edits can turn a shorter line into an unrelated one.
+    A line with a letter or digit can be an exact copy however short it is. One with neither, such as a blank line or
+    a brace, is layout and stays if it is shorter than `min_length` without its outer spaces. Near copies need
+    `min_near_length` on both sides, since a few edits can turn a shorter line into an unrelated one.
     """
 
     max_edits: int = 2
@@ -46,7 +47,7 @@ class LineRule:
             raise ValueError(f"{self.max_edits} edits need a min_near_length of at least {needed}")
 
     def applies_to(self, line: Column) -> Column:
-        return F.length(F.trim(line)) >= self.min_length
+        return (F.length(F.trim(line)) >= self.min_length) | line.rlike(r"[\p{L}\p{N}]")
 
     def segment_width(self, length: Column) -> Column:
         return (length / (_WIDTH_STEP * (self.max_edits + 1))).cast("int") * _WIDTH_STEP

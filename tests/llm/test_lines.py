@@ -32,7 +32,7 @@ def plain_dedup(texts: dict[int, str], rule: LineRule) -> list[tuple]:
         kept, n_exact, n_near = [], 0, 0
         for line in text.split("\n"):
             comparable = (other for other in seen if min(len(line), len(other)) >= rule.min_near_length)
-            if len(line.strip(" ")) < rule.min_length:
+            if len(line.strip(" ")) < rule.min_length and not any(map(str.isalnum, line)):
                 kept.append(line)
                 continue
             if line in seen:
@@ -104,6 +104,12 @@ def test_odd_rows(spark):
     assert remove_repeated_lines(docs.limit(0)).isEmpty()
 
 
+def test_short_lines_go_as_exact_copies_if_they_hold_a_word(spark):
+    texts = ["Home\n\n}\né\n7\nHome\n----------", "Home\nHome!\n\n}\né\n7\n----------"]
+    result = remove_repeated_lines(documents(spark, enumerate(texts)))
+    assert_same_rows(result.select(*RESULT), [(0, "Home\n\n}\né\n7\n----------", 1, 0), (1, "Home!\n\n}", 4, 0)])
+
+
 def test_a_rule_needs_lines_long_enough_to_cut():
     with pytest.raises(ValueError, match="at least 29"):
         LineRule(max_edits=5)
