@@ -1,4 +1,4 @@
-"""Finding and removing passages that repeat, exactly or nearly, from a document with a smaller id.
+"""Finding and removing passages that repeat, exactly or nearly, from a smaller id or from earlier in their text.
 
 Every run of a few words is a seed. Each seed is joined to its first occurrence in the corpus, which keeps the join
 linear however many documents share a passage. The matches of two documents are chained, and only the words around a
@@ -264,7 +264,9 @@ def _seed_matches(texts: DataFrame, search: PassageSearch, stages: Stages) -> Da
     """
 
     def later(matches: DataFrame, n_words: int) -> DataFrame:
-        is_later = F.col("doc_id") > F.col("source_doc_id")
+        shortest_source = max(n_words, int(search.min_identity * search.min_words))
+        is_apart = F.col("place") - F.col("source_place") >= shortest_source
+        is_later = (F.col("doc_id") > F.col("source_doc_id")) | is_apart
         return matches.where(is_later).withColumn("length", F.lit(n_words - search.seed_words + 1))
 
     repeated, kinds = _repeated_seeds(texts, search, stages), search.derived_kinds
@@ -322,8 +324,8 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     """`(doc_id, source_doc_id, start, end, source_start, source_end, identity)` for each repeated passage.
 
     Places count words from 0, and ends are exclusive. The source is the earliest document that holds the passage's
-    seeds, and passages may overlap. Repeats within one document aren't reported. Every run of `search.min_words` words
-    that an earlier document holds lies within the passages.
+    seeds, and passages may overlap. A document that repeats itself is its own source. Every run of `search.min_words`
+    words that has occurred wholly before, in its own document or an earlier one, lies within the passages.
 
     An edited passage is compared with its source if they share a seed of any length that no older text holds.
 
@@ -338,7 +340,10 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
             chains, size = stages.store_measured(chained, n=F.count("*"))
         is_exact = F.size("anchors") == 0
         fetched = _with_words(chains.where(~is_exact), size["n"], texts)
-        aligned = stages.store(_outermost(fetched.mapInArrow(search.passages, _PASSAGES)))
+        # Copies in a row align as one passage that overlaps its source, and then a whole first copy must lie before it.
+        is_apart = F.col("start") >= F.least("source_end", F.col("source_start") + search.min_words)
+        is_later = (F.col("doc_id") > F.col("source_doc_id")) | is_apart
+        aligned = stages.store(_outermost(fetched.mapInArrow(search.passages, _PASSAGES).where(is_later)))
         exact = chains.where(is_exact).drop("anchors").withColumn("identity", F.lit(1.0))
         within = F.expr("exact.doc_id = aligned.doc_id AND exact.start >= aligned.start AND exact.end <= aligned.end")
         missed = exact.alias("exact").join(aligned.alias("aligned").hint("shuffle_hash"), within, "left_anti")

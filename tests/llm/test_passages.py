@@ -147,6 +147,16 @@ def test_a_chant_goes_even_where_it_outlasts_its_source(spark):
     assert [n_words for _, n_words in removed[4:]] == [2000] * 4
 
 
+def test_a_passage_that_repeats_within_its_document_stays_only_once(strained):
+    first, second, third, short, other = ([f"{letter}{place}" for place in range(60)] for letter in "abcde")
+    edited = ["typo" if place % 10 == 5 else word for place, word in enumerate(third)]
+    texts = [first + other + first, second * 4, third + ["pause"] + edited, short[:49] * 2]
+    docs = documents(strained, enumerate(map(" ".join, texts)))
+    result = rows_of(remove_passages(docs, find_repeated_passages(docs)), "doc_id", "text", "source_doc_ids")
+    expected = [(first + other, [0]), (second, [1]), (third + ["pause"], [2]), (texts[3], [])]
+    assert [(text.split(), sources) for _, text, sources in result] == expected
+
+
 def test_odd_rows(spark):
     long_text, chant = " ".join(invent_words(random.Random(5), 60_000)), "la " * 90
     rows = [
@@ -176,9 +186,13 @@ def test_job_removes_what_repeats_in_the_sample_documents(spark, medium_dir):
     for doc_id, text in run_sql(medium_dir, "SELECT doc_id, text FROM documents ORDER BY 1"):
         words, row = words_of(text), result[doc_id]
         long_runs, short_runs = ([hash(tuple(words[at : at + n])) for at in range(len(words) - n + 1)] for n in (50, 5))
-        repeated = {at + step for at, run in enumerate(long_runs) if run in seen for step in range(50)}
+        firsts = {}
+        starts = [at for at, run in enumerate(long_runs) if run in seen or at - firsts.setdefault(run, at) >= 50]
+        repeated = {at + step for at in starts for step in range(50)}
         assert len(repeated) <= row.n_removed_words == len(words) - len(words_of(row.text))
-        assert row.text == text or len(seen.intersection(short_runs)) >= 10
+        assert (row.text == text) == (not row.source_doc_ids)
+        assert set(row.source_doc_ids) <= {doc_id} or len(seen.intersection(short_runs)) >= 10
+        assert doc_id not in row.source_doc_ids or len(short_runs) - len(set(short_runs)) >= 10
         seen.update(long_runs, short_runs)
         n_repeated += len(repeated)
     assert n_repeated > 10_000
