@@ -85,5 +85,11 @@ def utf8_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each run of numbers as one value, which Spark moves far faster than an array."""
+    buffers = (values.itemsize * bounds).astype(np.int32), values
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, buffers)])
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()

@@ -2,6 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -12,6 +13,11 @@ import numpy as np
 _PATIENCE = 3
 # Edits may crowd near the end of a passage. It still goes on while this share of words agrees, as chance never does.
 _END_IDENTITY = 0.5
+# Wavefronts cost the square of their edits, so after this many an extension starts new ones from its best point.
+_LEG_EDITS = 64
+
+# The words of each text, and the edits, in an alignment.
+_Progress = tuple[int, int, int]
 
 
 class Anchor(NamedTuple):
@@ -93,20 +99,40 @@ def best_chains(anchors: Sequence[Anchor], bonus: float, gap_cost: float, max_ga
             yield chain[::-1]
 
 
+def common_words(texts: np.ndarray, sources: np.ndarray) -> np.ndarray:
+    """Row i: the longest common subsequence of each text's first i words and its source. Each pair is a column.
+
+    Both have the same shape. The usual table is filled by antidiagonals, whose cells don't depend on each other.
+    """
+    width, n_pairs = texts.shape
+    latest, before = np.zeros((2, width + 1, n_pairs), np.min_scalar_type(width))
+    for total in range(2, 2 * width + 1):
+        low, high = max(1, total - width), min(width + 1, total)
+        own, above = slice(low, high), slice(low - 1, high - 1)
+        is_equal = texts[above] == sources[total - high : total - low][::-1]
+        grown = np.maximum(np.maximum(latest[above], latest[own]), before[above] + is_equal.view(np.uint8))
+        before[own] = latest[own]
+        latest[own] = grown
+    return latest
+
+
 def _wavefronts(text: Sequence[int], source: Sequence[int]) -> Iterator[dict[int, int]]:
     """For 0, 1, 2, ... edits: how far into `text` an alignment of both starts gets at each offset (Ukkonen, 1985)."""
-    front = {0: 0}
+    n_text, n_source, low, high, before = len(text), len(source), 0, 0, [-1, -1, -1]
     while True:
-        for offset, place in front.items():
-            limit = min(len(text), len(source) - offset)
+        front = {}
+        # Most of an alignment's time is spent here, and conditions are much faster than `min` and `max`.
+        for offset, lower, same, higher in zip(range(low, high + 1), before, before[1:], before[2:]):
+            place = (same if same > higher else higher) + 1
+            place = place if place > lower else lower
+            limit = n_text if n_text < n_source - offset else n_source - offset
             while place < limit and text[place] == source[place + offset]:
                 place += 1
-            front[offset] = min(place, limit)
+            front[offset] = place if place < limit else limit
         yield front
-        front = {
-            offset: max(front.get(offset - 1, -1), front.get(offset, -1) + 1, front.get(offset + 1, -1) + 1)
-            for offset in range(max(min(front) - 1, -len(text)), min(max(front) + 1, len(source)) + 1)
-        }
+        widens = low > -n_text
+        before = [-1] * (1 + widens) + [*front.values(), -1, -1]
+        low, high = low - widens, high + (high < n_source)
 
 
 def edit_distance(text: Sequence[int], source: Sequence[int]) -> int:
@@ -114,16 +140,40 @@ def edit_distance(text: Sequence[int], source: Sequence[int]) -> int:
     return next(edits for edits, front in fronts if front.get(len(source) - len(text)) == len(text))
 
 
-def _extend(text: np.ndarray, source: np.ndarray, min_identity: float) -> tuple[int, int, int]:
-    """The words of each text, and the edits, in the alignment of their starts that best exceeds the identity."""
-    best, extension = -1.0, (0, 0, 0)
-    for edits, front in enumerate(_wavefronts(text.tolist(), source.tolist())):
-        span, offset = max((place + min(offset, 0), offset) for offset, place in front.items())
+def _leg(text: Sequence[int], source: Sequence[int], min_identity: float) -> list[_Progress]:
+    """The points at which an alignment of both starts exceeds the identity by more than ever, for one leg."""
+    best, points = -1.0, []
+    # Each edit without a match costs `min_identity` or more, so patience runs out within this many words.
+    sight = int(_PATIENCE / max(min_identity, 1e-9)) + 3
+    for edits, front in enumerate(_wavefronts(text, source)):
+        if not edits and set(text[front[0] : front[0] + sight]).isdisjoint(source[front[0] : front[0] + sight]):
+            return [(front[0], front[0], 0)]
+        span, offset = max([(place + offset if offset < 0 else place, offset) for offset, place in front.items()])
         score = max(1 - min_identity, 1e-9) * span - edits
         if score > best:
-            best, extension = score, (front[offset], front[offset] + offset, edits)
-        elif score < best - _PATIENCE:
-            return extension
+            best = score
+            points.append((front[offset], front[offset] + offset, edits))
+        if score < best - _PATIENCE or points[-1][2] >= _LEG_EDITS:
+            return points
+
+
+def _extend(
+    text: np.ndarray, source: np.ndarray, min_identity: float, known: dict[tuple[int, int], _Progress]
+) -> _Progress:
+    """The alignment of both texts' starts that best exceeds the identity, however long it is.
+
+    `known` holds how earlier long extensions went on from each of their points, by the words left in both texts.
+    """
+    passed, (place, source_place, edits), goes_on = [], (0, 0, 0), True
+    while goes_on:
+        rest = known.get((len(text) - place, len(source) - source_place)) if passed else None
+        points = [rest] if rest else _leg(text[place:].data, source[source_place:].data, min_identity)
+        passed += [(place + words, source_place + source_words, edits + more) for words, source_words, more in points]
+        (place, source_place, edits), goes_on = passed[-1], not rest and points[-1][2] >= _LEG_EDITS
+    if edits >= _LEG_EDITS:
+        for at, source_at, so_far in passed:
+            known[len(text) - at, len(source) - source_at] = place - at, source_place - source_at, edits - so_far
+    return place, source_place, edits
 
 
 def align_chain(
@@ -139,11 +189,13 @@ def align_chain(
         edit_distance(text[left.end : right.start].tolist(), source[left.source_end : right.source_start].tolist())
         for left, right in pairwise(chain)
     ]
+    backwards, forwards = defaultdict(dict), defaultdict(dict)
 
     def extended(first: int, last: int, end_identity: float) -> tuple[Anchor, float] | None:
         (start, _, source_start, _), (_, end, _, source_end) = chain[first], chain[last]
-        back, source_back, edits_before = _extend(text[:start][::-1], source[:source_start][::-1], end_identity)
-        on, source_on, edits_after = _extend(text[end:], source[source_end:], end_identity)
+        before = text[:start][::-1], source[:source_start][::-1]
+        back, source_back, edits_before = _extend(*before, end_identity, backwards[end_identity])
+        on, source_on, edits_after = _extend(text[end:], source[source_end:], end_identity, forwards[end_identity])
         found = Anchor(start - back, end + on, source_start - source_back, source_end + source_on)
         edits = edits_before + sum(within[first : last + 1]) + sum(between[first:last]) + edits_after
         identity = 1 - edits / max(found.end - found.start, found.source_end - found.source_start)

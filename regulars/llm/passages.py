@@ -13,34 +13,51 @@ Runs as long as the shortest passage are matched as well. Their first occurrence
 fragment can hide an exact repeat.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby, pairwise
-from operator import itemgetter
+from itertools import groupby, islice, pairwise
+from operator import add, itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regulars.llm.batches import group_bounds, struct_array, text_function, utf8_bytes, whole_groups
-from regulars.llm.chaining import Anchor, align_chain, best_chains, merge_seeds
-from regulars.llm.groups import Stages, hot_keys, with_aggregates
-from regulars.llm.words import IS_SPACE, Words, mix
+from regulars.llm.batches import (
+    CHUNK_BYTES,
+    group_bounds,
+    packed,
+    ranges,
+    struct_array,
+    text_function,
+    utf8_bytes,
+    whole_groups,
+)
+from regulars.llm.chaining import Anchor, align_chain, best_chains, common_words, merge_seeds
+from regulars.llm.groups import Stages, hot_keys
+from regulars.llm.occurrences import Seeds, repeated_runs
+from regulars.llm.words import IS_SPACE, hash_order, hash_words, mix
 
 _CODE = np.dtype("<u4")
+# The low byte of a code. Equal words agree in it, so it can rule a passage out at a quarter of the size.
+_SKETCH = np.dtype("u1")
 _ENDLESS = np.iinfo(np.int64).max
 # There are as many seeds as words, so they are matched in slices of their hashes, with one on the disk at a time.
-_SLICES = 4
-_MATCH = ["source_doc_id", "place", "source_place", "length"]
+_SLICES = 3
+# Chance matches multiply faster than texts do, so their sketches are fetched in slices of this share of the corpus.
+_SKETCH_SHARE = 0.5
+_MATCH = ["source_doc_id", "place", "source_place", "length", "is_exact"]
 _CHAINS = "doc_id long, source_doc_id long, start int, end int, source_start int, source_end int, anchors array<int>"
 _PASSAGES = "doc_id long, source_doc_id long, start int, end int, source_start int, source_end int, identity double"
 
 
 def _span_batch(pairs: pa.RecordBatch, rows: list[int], spans: list[Anchor], **more: pa.Array) -> pa.RecordBatch:
     ids = {name: pairs[name].take(pa.array(rows, pa.int32())) for name in ("doc_id", "source_doc_id")}
-    return pa.record_batch(ids | dict(zip(Anchor._fields, np.array(spans, np.int32).reshape(-1, 4).T)) | more)
+    places = np.array([place for span in spans for place in span], np.int32)
+    return pa.record_batch(ids | dict(zip(Anchor._fields, places.reshape(-1, 4).T)) | more)
 
 
 def _earlier_equals(
@@ -48,9 +65,9 @@ def _earlier_equals(
 ) -> np.ndarray:
     """For each row, how many before it have the same owner and value, going back in steps of at most `max_step`.
 
-    Along even steps, the count starts anew at least every `lap` places.
+    Rows come ordered by owner. Along even steps, the count starts anew at least every `lap` places.
     """
-    order, counts = np.lexsort((values, owners)), np.zeros(len(values), np.int64)
+    order, counts = hash_order(values), np.zeros(len(values), np.int64)
     steps = np.diff(places[order], prepend=0)
     is_first = (values[order] != np.roll(values[order], 1)) | (np.diff(owners[order], prepend=-1) != 0)
     is_first |= steps > max_step
@@ -97,51 +114,50 @@ class PassageSearch:
 
     def seeds(self, texts: pa.StringArray, part: int = 0, n_parts: int = 1) -> pa.Array:
         """For each text, a list of `(seed, place)` with every short seed whose hash falls into this part."""
-        words = Words.of(texts)
-        n_runs, codes = len(words.codes), np.pad(words.hashes(), (0, self.seed_words))
+        hashes, word_bounds = hash_words(texts)
+        n_runs, codes = len(hashes), np.pad(hashes, (0, self.seed_words))
         runs = reduce(mix, (codes[at : at + n_runs] for at in range(self.seed_words)), np.zeros(n_runs, np.uint64))
-        starts = words.window_starts(self.seed_words)
-        starts = starts[runs[starts] % n_parts == part]
-        bounds = np.searchsorted(starts, words.bounds)
-        places = starts - np.repeat(words.bounds[:-1], np.diff(bounds))
+        starts = ranges(word_bounds[:-1], np.maximum(np.diff(word_bounds) - self.seed_words + 1, 0))
+        starts = starts[runs[starts].astype(np.uint32) % n_parts == part]
+        bounds = np.searchsorted(starts, word_bounds)
+        places = starts - np.repeat(word_bounds[:-1], np.diff(bounds))
         found = struct_array(seed=runs[starts].view(np.int64), place=places.astype(np.int32))
         return pa.ListArray.from_arrays(bounds, found)
 
-    def derived_seeds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From the repeated short seeds in text order, the other kinds that start there, or null if one can't repeat.
+    def short_seeds(self, docs: pa.Table, part: int, n_parts: int) -> Seeds:
+        """One part of the short seeds of some documents."""
+        docs = docs.sort_by("doc_id")
+        found = self.seeds(docs["text"].cast(pa.string()).combine_chunks(), part, n_parts)
+        seeds, places = (column.to_numpy() for column in found.flatten().flatten())
+        return seeds, np.repeat(docs["doc_id"].to_numpy(), found.value_lengths().to_numpy()), places
+
+    def derived_seeds(self, runs: pa.Table, kind: str) -> Seeds:
+        """From some documents' runs of repeated short seeds, the seeds of another kind wherever one can repeat.
 
         A seed's n-th repeat within a text is also a seed of its own, or periodic text could never form a chain. Longer
         seeds are numbered only where they overlap their repeats, so each periodic stretch looks for its own source.
         Their numbers start anew every `min_words` words, so that a short source is matched again and again. Exact
         seeds are never numbered, since each must meet all its equals.
         """
-        for rows in whole_groups(batches, ["doc_id"]):
-            places, seeds = rows["place"].to_numpy().astype(np.int64), rows["seed"].to_numpy().view(np.uint64)
-            counts = np.diff(group_bounds(rows, ["doc_id"]))
-            owners, found = np.repeat(np.arange(len(counts)), counts), {}
-            for kind, n_words in self.derived_kinds.items():
-                last = n_words - self.seed_words
-                fits = (np.roll(owners, -last) == owners) & (np.roll(places, -last) == places + last)
-                parts = (np.roll(seeds, -at) for at in (*range(0, last, self.seed_words), last))
-                hashes = reduce(mix, parts, fits.astype(np.uint64))
-                if kind == "numbered_seed":
-                    repeats = _earlier_equals(owners, hashes, places)
-                    hashes, fits = mix(hashes, repeats), repeats > 0
-                elif kind != "exact_seed":
-                    hashes = mix(hashes, _earlier_equals(owners, hashes, places, n_words, self.min_words))
-                found[kind] = pa.array(hashes.view(np.int64), mask=~fits)
-            yield pa.record_batch({"doc_id": rows["doc_id"], "place": rows["place"]} | found)
+        runs = runs.sort_by([("doc_id", "ascending"), ("place", "ascending")])
+        sizes, n_words = runs["n_seeds"].to_numpy(), self.derived_kinds[kind]
+        doc_ids, sources = (np.repeat(runs[name].to_numpy(), sizes) for name in ("doc_id", "source_doc_id"))
+        places, source_places = (ranges(runs[name].to_numpy(), sizes) for name in ("place", "source_place"))
+        seeds = reduce(mix, (sources, source_places), np.zeros(len(places), np.uint64))
+        owners, last = np.cumsum(np.diff(doc_ids, prepend=doc_ids[:1]) != 0), n_words - self.seed_words
+        fits = (np.roll(owners, -last) == owners) & (np.roll(places, -last) == places + last)
+        parts = (np.roll(seeds, -at) for at in (*range(0, last, self.seed_words), last))
+        hashes = reduce(mix, parts, fits.astype(np.uint64))
+        if kind == "numbered_seed":
+            repeats = _earlier_equals(owners, hashes, places)
+            hashes, fits = mix(hashes, repeats), repeats > 0
+        elif kind != "exact_seed":
+            hashes = mix(hashes, _earlier_equals(owners, hashes, places, n_words, self.min_words))
+        return hashes[fits].view(np.int64), doc_ids[fits], places[fits].astype(np.int32)
 
     def _exact_runs(self, hits: np.ndarray) -> list[list[int]]:
-        """Join one document's matches of exact seeds along their diagonals, less the runs that add no word."""
-        runs, needed = [], []
-        for source, place, source_place, length in hits[np.argsort(hits[:, 1])].tolist():
-            if runs and runs[-1][0] == source:
-                _, start, source_start, covered = runs[-1]
-                if place - start == source_place - source_start == covered - length + 1:
-                    runs[-1][3] += 1
-                    continue
-            runs.append([source, place, source_place, length])
+        """One document's runs of exact seeds, less those that add no word."""
+        runs, needed = sorted(hits.tolist(), key=itemgetter(1)), []
         for run, following in pairwise(runs):
             if not needed or following[1] >= needed[-1][1] + needed[-1][3] + self.seed_words:
                 needed.append(run)
@@ -153,12 +169,12 @@ class PassageSearch:
         An exact repeat also comes as its own span, without anchors. A short chain that can reach only words of exact
         repeats has nothing to add.
         """
-        is_hit = matches[:, 3] == self.min_words - self.seed_words + 1
+        matches, is_hit = matches[:, :-1], matches[:, -1] == 1
         exact = self._exact_runs(matches[is_hit])
-        is_exact = bytearray(int(matches[:, 1].max()) + self.min_words + 1)
+        is_exact = bytearray(int((matches[:, 1] + matches[:, 3]).max()) + self.min_words)
         for source, start, source_start, length in exact:
             n_words = length + self.seed_words - 1
-            is_exact[start : start + n_words] = [True] * n_words
+            is_exact[start : start + n_words] = b"\1" * n_words
             yield source, Anchor(start, start + n_words, source_start, source_start + n_words), []
         for source, group in groupby(sorted(matches[~is_hit].tolist() + exact, key=itemgetter(0)), itemgetter(0)):
             merged = merge_seeds((match[1:] for match in group), self.max_step)
@@ -184,101 +200,88 @@ class PassageSearch:
             yield _span_batch(rows, owners, spans, source_doc_id=sources, anchors=anchors)
 
     def _may_align(self, chains: pa.RecordBatch) -> np.ndarray:
-        """False only for lone short matches whose fetched words can't hold a passage, as is usual for chance ones.
+        """False for the lone short matches whose sketches can't hold a passage, as is usual for chance ones.
 
-        A word can align only with an equal one that is no further off the diagonal than edits are allowed, and some
-        stretch of `min_words` or more needs `min_identity` of such words.
+        A passage runs through its match for `min_words` or more, and `min_identity` of its words must occur in the
+        source in the same order, each on its own side of the match.
         """
-        anchors, offsets = chains["anchors"].values.to_numpy(), chains["anchors"].offsets.to_numpy()
-        start, end, source_start = (anchors[offsets[:-1] + at] for at in range(3))
-        lone = np.flatnonzero((np.diff(offsets) == len(Anchor._fields)) & (end - start <= self.seed_words))
-        width = 2 * self.margin + self.seed_words
-        reach = int((1 - self.min_identity) * width) + 1
+        anchors, width = chains["anchors"].flatten().to_numpy().reshape(-1, 4), self.margin + self.seed_words
+        lengths = np.arange(width + 1)
 
-        def around(side: str, centres: np.ndarray, extra: int) -> tuple[np.ndarray, np.ndarray]:
+        def outwards(side: str, centres: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            """Backwards and then forwards from the match: `width` words, and how many of them are the text's own."""
             data, bounds = utf8_bytes(chains[f"{side}words"].cast(pa.binary()))
-            low, high = bounds[lone] // _CODE.itemsize, bounds[lone + 1] // _CODE.itemsize
-            steps = np.arange(-extra, width + extra)[:, None] - self.margin
-            places = low + (centres - chains[f"{side}start"].to_numpy())[lone] + steps
-            return data.view(_CODE)[np.clip(places, low, high - 1)], (low <= places) & (places < high)
-
-        (text, is_word), (source, _) = around("", start, 0), around("source_", source_start, reach)
-        has_equal = reduce(np.logical_or, (text == source[at : at + width] for at in range(2 * reach + 1))) & is_word
-        surplus = np.pad(np.cumsum(has_equal - self.min_identity, axis=0), ((1, 0), (0, 0)))
-        best = surplus[self.min_words :] - np.minimum.accumulate(surplus)[: -self.min_words]
-        possible = np.ones(len(chains), bool)
-        possible[lone] = best.max(axis=0) > -1e-9
-        return possible
+            windows = sliding_window_view(np.pad(data, width), width)
+            centres = bounds[:-1] + centres - chains[f"{side}start"].to_numpy()
+            yield windows[centres].T[::-1].copy(), centres - bounds[:-1]
+            yield windows[centres + width].T.copy(), bounds[1:] - centres
+
+        needed = np.float32(self.min_identity * lengths)[:, None]
+        back, on = (
+            np.where(lengths[:, None] <= n_own, common_words(text, source) - needed, -np.inf)
+            for (text, n_own), (source, _) in zip(outwards("", anchors[:, 0]), outwards("source_", anchors[:, 2]))
+        )
+        best_from = np.maximum.accumulate(on[::-1])[::-1]
+        return (back + best_from[np.maximum(self.min_words - lengths, 0)]).max(axis=0) > -0.01
+
+    def promising(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The lone short matches that the sketches of their words don't rule out."""
+        for chains in batches:
+            yield chains.drop_columns(["words", "source_words"]).filter(self._may_align(chains))
 
     def passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Align each chain on its fetched words."""
         for chains in batches:
             rows, spans, identities = [], [], []
             origins = np.repeat(np.column_stack([chains["start"], chains["source_start"]]), 2, axis=1)
-            for row in np.flatnonzero(self._may_align(chains)).tolist():
-                origin = origins[row]
-                sides = (np.frombuffer(chains[side][row].as_py(), _CODE) for side in ("words", "source_words"))
-                anchors = chains["anchors"][row].values.to_numpy().reshape(-1, 4) - origin
-                for span, identity in align_chain(list(map(Anchor._make, anchors.tolist())), *sides, self.min_identity):
+            counts = chains["anchors"].value_lengths().to_numpy() // 4
+            anchors = chains["anchors"].flatten().to_numpy().reshape(-1, 4) - np.repeat(origins, counts, axis=0)
+            anchors = map(Anchor._make, anchors.tolist())
+            fetched = (chains[side].to_numpy(zero_copy_only=False) for side in ("words", "source_words"))
+            for row, (origin, count, *sides) in enumerate(zip(origins.tolist(), counts.tolist(), *fetched)):
+                text, source = (np.frombuffer(words, _CODE) for words in sides)
+                for span, identity in align_chain(list(islice(anchors, count)), text, source, self.min_identity):
                     if span.end - span.start >= self.min_words:
                         rows.append(row)
-                        spans.append(origin + span)
+                        spans.append(Anchor._make(map(add, origin, span)))
                         identities.append(identity)
             yield _span_batch(chains, rows, spans, identity=pa.array(identities, pa.float64()))
 
 
-def _word_codes(texts: pa.StringArray) -> pa.Array:
-    """Each text as four bytes of hash per word, from which Spark can cut any range of words."""
-    words = Words.of(texts)
-    buffers = (_CODE.itemsize * words.bounds).astype(np.int32), words.hashes().astype(_CODE)
-    return pa.Array.from_buffers(pa.binary(), len(texts), [None, *map(pa.py_buffer, buffers)])
-
-
-def _beside_firsts(seeds: DataFrame, kind: str, n_seeds: int) -> DataFrame:
-    """Each occurrence of a repeated seed of one kind, the first included, beside that first one."""
-    rows = seeds.select("doc_id", "place", kind).where(F.col(kind).isNotNull())
-    return (
-        with_aggregates(rows, n_seeds, kind, first=F.min(F.struct("doc_id", "place")), n=F.count("*"))
-        .where(F.col("n") > 1)
-        .selectExpr("doc_id", "place", "first.doc_id AS source_doc_id", "first.place AS source_place")
-    )
+def _word_codes(texts: pa.StringArray, code: np.dtype) -> pa.Array:
+    hashes, bounds = hash_words(texts)
+    return packed(hashes.astype(code), bounds)
 
 
-def _repeated_seeds(texts: DataFrame, search: PassageSearch, stages: Stages) -> DataFrame:
-    """`_beside_firsts` for the short seeds."""
+def _coded(texts: DataFrame, code: np.dtype) -> DataFrame:
+    """Each text as `codes`, a hash of this type per word, from which Spark can cut any range of words."""
+    return texts.select("doc_id", text_function(partial(_word_codes, code=code), "binary")("text").alias("codes"))
 
-    def stored(part: int) -> DataFrame:
-        compute = partial(search.seeds, part=part, n_parts=_SLICES)
-        seeds_of = text_function(compute, "array<struct<seed: long, place: int>>")
-        with Stages(texts.sparkSession) as seeding:
-            seeds, size = seeding.store_measured(texts.select("doc_id", F.inline(seeds_of("text"))), n=F.count("*"))
-            return stages.store(_beside_firsts(seeds, "seed", size["n"]))
 
-    return reduce(DataFrame.unionByName, map(stored, range(_SLICES)))
+def _cut_codes(code: np.dtype, side: str = "") -> Column:
+    start, end = F.col(f"{side}start"), F.col(f"{side}end")
+    return F.substr("codes", code.itemsize * start + 1, code.itemsize * (end - start))
 
 
-def _seed_matches(texts: DataFrame, search: PassageSearch, stages: Stages) -> DataFrame:
-    """The matches of all kinds of seeds, by document and source; `length` counts the short seeds in one.
+def _seed_matches(texts: DataFrame, n_bytes: int, search: PassageSearch, stages: Stages) -> DataFrame:
+    """The runs of matches of all kinds of seeds, by document and source; `length` counts the short seeds in one.
 
     One kind is matched after the other, so the disk never holds the shuffles of two.
     """
 
-    def later(matches: DataFrame, n_words: int) -> DataFrame:
+    def later(runs: DataFrame, n_words: int) -> DataFrame:
         shortest_source = max(n_words, int(search.min_identity * search.min_words))
         is_apart = F.col("place") - F.col("source_place") >= shortest_source
         is_later = (F.col("doc_id") > F.col("source_doc_id")) | is_apart
-        return matches.where(is_later).withColumn("length", F.lit(n_words - search.seed_words + 1))
-
-    repeated, kinds = _repeated_seeds(texts, search, stages), search.derived_kinds
-    derived = (
-        repeated.repartition("doc_id")
-        .sortWithinPartitions("doc_id", "place")
-        .select("doc_id", "place", F.xxhash64("source_doc_id", "source_place").alias("seed"))
-        .mapInArrow(search.derived_seeds, ", ".join(["doc_id long, place int", *(f"{kind} long" for kind in kinds)]))
-    )
-    with Stages(texts.sparkSession) as seeding:
-        seeds, counts = seeding.store_measured(derived, **{kind: F.count(kind) for kind in kinds})
-        matches = [stages.store(later(_beside_firsts(seeds, kind, counts[kind]), kinds[kind])) for kind in kinds]
+        length, is_exact = F.col("n_seeds") + (n_words - search.seed_words), F.lit(int(n_words == search.min_words))
+        return runs.where(is_later).withColumns({"length": length, "is_exact": is_exact}).select("doc_id", *_MATCH)
+
+    slices = [partial(search.short_seeds, part=part, n_parts=_SLICES) for part in range(_SLICES)]
+    repeated = repeated_runs(texts, slices, n_bytes, stages)
+    matches = [
+        later(repeated_runs(repeated, [partial(search.derived_seeds, kind=kind)], n_bytes, stages), n_words)
+        for kind, n_words in search.derived_kinds.items()
+    ]
     return (
         reduce(DataFrame.unionByName, matches, later(repeated, search.seed_words))
         .repartition("doc_id")
@@ -286,6 +289,30 @@ def _seed_matches(texts: DataFrame, search: PassageSearch, stages: Stages) -> Da
     )
 
 
+def _without_chance_matches(
+    chains: DataFrame, texts: DataFrame, n_bytes: int, search: PassageSearch, stages: Stages
+) -> DataFrame:
+    """The chains less the lone short matches that can't be aligned, as a byte per word is enough to show."""
+    is_lone = (F.size("anchors") == len(Anchor._fields)) & (
+        F.get("anchors", 1) - F.get("anchors", 0) <= search.seed_words
+    )
+    lone, kept = chains.where(is_lone), chains.where(~is_lone)
+    if not (n_lone := lone.count()):
+        return kept
+    sketches, hot_sources = stages.store(_coded(texts, _SKETCH)), hot_keys(lone, "source_doc_id", n_lone)
+    n_parts = math.ceil(n_lone * (2 * search.margin + search.seed_words) / (_SKETCH_SHARE * n_bytes + CHUNK_BYTES))
+    for part in range(n_parts):
+        sliced = lone.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_parts)) == part)
+        fetched = (
+            hot_sources.join(sliced, sketches.withColumnRenamed("doc_id", "source_doc_id"))
+            .select(*chains.columns, _cut_codes(_SKETCH, "source_").alias("source_words"))
+            .join(sketches.hint("shuffle_hash"), "doc_id")
+            .select(*chains.columns, "source_words", _cut_codes(_SKETCH).alias("words"))
+        )
+        kept = kept.unionByName(stages.store(fetched.mapInArrow(search.promising, _CHAINS)))
+    return kept
+
+
 def _with_words(chains: DataFrame, n_chains: int, texts: DataFrame) -> DataFrame:
     """Add the codes of each chain's `words` and `source_words`. One join fetches both, and no text is shuffled."""
     sides = ("", "source_")
@@ -294,12 +321,10 @@ def _with_words(chains: DataFrame, n_chains: int, texts: DataFrame) -> DataFrame
         for side in sides
     ]
     requests = chains.select(F.struct("*").alias("chain"), F.inline(F.array(*wanted)))
-    coded = texts.select("doc_id", text_function(_word_codes, "binary")("text").alias("codes"))
-    cut = F.substr("codes", _CODE.itemsize * F.col("start") + 1, _CODE.itemsize * (F.col("end") - F.col("start")))
     return (
         hot_keys(requests, "doc_id", len(sides) * n_chains)
-        .join(requests, coded)
-        .select("chain.*", "side", cut.alias("cut"))
+        .join(requests, _coded(texts, _CODE))
+        .select("chain.*", "side", _cut_codes(_CODE).alias("cut"))
         .groupBy(*chains.columns)
         .agg(*(F.max(F.when(F.col("side") == side, F.col("cut"))).alias(f"{side}words") for side in sides))
     )
@@ -334,10 +359,14 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     passages.
     """
     spark, texts = docs.sparkSession, _one_text_per_id(docs)
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     with Stages(spark) as stages:
-        with Stages(spark) as matching:
-            chained = _seed_matches(texts, search, matching).mapInArrow(search.chains, _CHAINS)
-            chains, size = stages.store_measured(chained, n=F.count("*"))
+        with Stages(spark) as sifting:
+            with Stages(spark) as matching:
+                matches = _seed_matches(texts, n_bytes, search, matching)
+                chained = sifting.store(matches.mapInArrow(search.chains, _CHAINS))
+            promising = _without_chance_matches(chained, texts, n_bytes, search, sifting)
+            chains, size = stages.store_measured(promising, n=F.count("*"))
         is_exact = F.size("anchors") == 0
         fetched = _with_words(chains.where(~is_exact), size["n"], texts)
         # Copies in a row align as one passage that overlaps its source, and then a whole first copy must lie before it.

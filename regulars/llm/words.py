@@ -7,16 +7,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from regulars.llm.batches import bounds_of, ranges, run_sums
+from regulars.llm.batches import bounds_of, ranges, run_sums, utf8_bytes
 
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
-
-
-def hash_strings(strings: pa.StringArray) -> np.ndarray:
-    encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+_LOW_BYTES = np.array([256**n_bytes - 1 for n_bytes in range(9)], np.uint64)
+_LONG_WORD_BYTES = 40
 
 
 def mix(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -25,6 +22,33 @@ def mix(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(29))
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable `argsort`. Sorting the hashes with their row in the low bits is faster, and leaves little to correct."""
+    n_bits = len(hashes).bit_length()
+    rough = np.sort(hashes >> n_bits << n_bits | np.arange(len(hashes), dtype=hashes.dtype))
+    order = rough.view(np.int64) & (2**n_bits - 1)
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
+def hash_words(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word, and the bounds of each text among them, for work that needs no vocabulary."""
+    data, bounds = utf8_bytes(texts)
+    data = np.pad(np.insert(data, bounds[:-1], ord(" ")), (0, 8), constant_values=ord(" "))
+    is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+    eight_bytes_from = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    hashes, rows = np.zeros(len(starts), np.uint64), slice(None)
+    for at in range(0, _LONG_WORD_BYTES, 8):
+        left = lengths[rows] - at
+        piece = eight_bytes_from[starts[rows] + at] & _LOW_BYTES[np.minimum(left, 8)]
+        hashes[rows] = mix(mix(hashes[rows], piece), left)
+        rows = np.flatnonzero(lengths > at + 8)
+    for row, start, length in zip(rows.tolist(), starts[rows].tolist(), lengths[rows].tolist()):
+        hashes[row] = xxhash.xxh3_64_intdigest(data[start : start + length])
+    return hashes, np.searchsorted(starts, bounds + np.arange(len(bounds)))
+
+
 @dataclass(frozen=True)
 class Words:
     """Each word as a number in the batch's vocabulary, so that costly work is done once per distinct word."""
@@ -55,10 +79,6 @@ class Words:
         """Sum a count or a flag of the vocabulary over the words of each text."""
         return run_sums(np.asarray(per_distinct_word)[self.codes], self.bounds)
 
-    def hashes(self) -> np.ndarray:
-        """A hash of each word that is the same in every batch."""
-        return hash_strings(self.vocabulary)[self.codes]
-
     def window_starts(self, width: int) -> np.ndarray:
         """The first word of every run of `width` words that lies within one text."""
         return ranges(self.bounds[:-1], np.maximum(self.counts - width + 1, 0))

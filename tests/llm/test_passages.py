@@ -6,9 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from regulars.llm import jobs
+from regulars.llm import chaining, jobs
+from regulars.llm import passages as passage_search
 from regulars.llm.chaining import Anchor, align_chain, chain_scores, edit_distance, merge_seeds
 from regulars.llm.passages import PassageSearch, find_repeated_passages, remove_passages
+from regulars.sources.storage import Scratch
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -55,6 +57,27 @@ def test_a_passage_keeps_its_loose_ends_unless_they_cost_it_its_identity():
     assert aligned(60) == [(Anchor(0, 45, 0, 45), 1.0)]
 
 
+def test_a_long_loose_copy_is_not_aligned_anew_from_each_of_its_anchors(monkeypatch):
+    cells, wavefronts = [0], chaining._wavefronts
+
+    def counting(text, source):
+        for front in wavefronts(text, source):
+            cells[0] += len(front)
+            assert cells[0] < 5_000_000
+            yield front
+
+    monkeypatch.setattr(chaining, "_wavefronts", counting)
+    source = np.arange(3000)
+    loose = np.where(source % 10 >= 7, -1, source)
+    assert not [
+        span
+        for span, _ in align_chain([Anchor(at, at + 3, at, at + 3) for at in range(0, 3000, 20)], loose, source, 0.8)
+        if span.end - span.start >= 50
+    ]
+    close = np.where(source % 10 == 5, -1, source)
+    assert list(align_chain([Anchor(0, 1, 0, 1)], close, source, 0.8)) == [(Anchor(0, 3000, 0, 3000), 0.9)]
+
+
 def test_every_window_has_a_seed_whatever_else_is_in_the_batch():
     search, text = PassageSearch(), " ".join(invent_words(random.Random(3), 2000))
     (alone,) = search.seeds(pa.array([text])).to_pylist()
@@ -157,6 +180,35 @@ def test_a_passage_that_repeats_within_its_document_stays_only_once(strained):
     assert [(text.split(), sources) for _, text, sources in result] == expected
 
 
+def test_no_intermediate_table_has_a_row_per_word(spark, monkeypatch):
+    sizes, store = [], Scratch.store
+
+    def measuring_store(self, *arguments):
+        stored = store(self, *arguments)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", measuring_store)
+    text = " ".join(f"w{place}" for place in range(5000))
+    found = find_repeated_passages(documents(spark, enumerate([text] * 10)))
+    assert rows_of(found, "doc_id", "source_doc_id", "start", "end") == [(n, 0, 0, 5000) for n in range(1, 10)]
+    assert max(sizes) < 2500
+
+
+def test_the_words_around_chance_matches_are_not_fetched(strained, monkeypatch):
+    chance, n_fetched, with_words = random.Random(11), [], passage_search._with_words
+
+    def counting(chains, n_chains, texts):
+        n_fetched.append(chains.count())
+        return with_words(chains, n_chains, texts)
+
+    monkeypatch.setattr(passage_search, "_with_words", counting)
+    texts = [" ".join(chance.choices("abcdefghijklmnop", k=500)) for _ in range(100)]
+    found = find_repeated_passages(documents(strained, enumerate([*texts, texts[7]])))
+    assert rows_of(found, "doc_id", "source_doc_id", "start", "end") == [(100, 7, 0, 500)]
+    assert sum(n_fetched) < 50
+
+
 def test_odd_rows(spark):
     long_text, chant = " ".join(invent_words(random.Random(5), 60_000)), "la " * 90
     rows = [
