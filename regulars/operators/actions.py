@@ -14,7 +14,7 @@ from regulars.operators.cohorts import user_activity
 from regulars.operators.rule import NO_SEGMENT, AdoptionRule
 from regulars.operators.running import over_earlier_rows, running_max
 from regulars.operators.sessions import with_user
-from regulars.operators.skew import HotKeys, join_small, lookup_join
+from regulars.operators.skew import HotKeys, hot_key_rows, join_small, lookup_join
 from regulars.sources.storage import Scratch, materialize
 
 # The product's first steps, in the order in which a new user is meant to take them.
@@ -32,6 +32,9 @@ ACTION_NAMES = (
 )
 PATH_SEPARATOR = ">"
 
+# A task that extends paths gets at most about this many times the rows that make a single key hot.
+_HOT_KEYS_PER_TASK = 20
+
 
 def _is_placed() -> Column:
     return F.col("user_id").isNotNull() & F.col("ts").isNotNull()
@@ -170,7 +173,8 @@ def frequent_action_paths(
 
     A user follows a path by taking its actions at strictly increasing times, whatever lies between. Paths grow a
     step per pass, and only frequent ones grow, since no extension has more followers. All that is kept of a
-    follower is the earliest time by which they completed the path.
+    follower is the earliest time by which they completed the path. A pass makes many times the rows that it reads,
+    so its tasks are counted from the most that it can make.
     """
     if not (1 <= min_steps <= max_steps and 0 < support <= 1):
         raise ValueError("paths need 1 <= min_steps <= max_steps, and a support above 0 and up to 1")
@@ -181,24 +185,58 @@ def frequent_action_paths(
         taken, size = scratch.store_measured(
             early.where(~F.col("action_name").contains(PATH_SEPARATOR)).drop("creation_time"), n_rows=F.count("*")
         )
-        hot, completions = HotKeys.find(taken, "user_id", **size), taken.withColumnRenamed("action_name", "path")
+        hot = HotKeys.find(taken, "user_id", **size)
+        reached = hot.route(
+            taken.withColumnRenamed("action_name", "path"),
+            ordinary=lambda rows: _first_completions(_by_user(rows, size["n_rows"])),
+            hot=_first_completions,
+        )
         for n_steps in range(1, max_steps + 1):
-            followers = scratch.store(completions.groupBy("user_id", "adopted", "path").agg(F.min("ts").alias("done")))
+            followers = scratch.store(reached)
             counts = followers.groupBy("path").agg(*_user_counts())
-            frequent = materialize(counts.where(F.col("n_users") >= min_users))
+            frequent, kept = Scratch(users.sparkSession).store_measured(
+                counts.where(F.col("n_users") >= min_users), n_paths=F.count("*"), n_followers=F.sum("n_users")
+            )
             found.append(frequent.select("path", F.lit(n_steps).alias("n_steps"), "n_users", "n_adopted"))
+            if n_steps == 1:
+                names, n_names = frequent.select(F.col("path").alias("action_name")), kept["n_paths"]
+                taken = join_small(taken, names, ["action_name"])
             if n_steps < max_steps:
-                completions = _one_step_further(taken, join_small(followers, frequent.select("path"), ["path"]), hot)
+                n_rows = max(size["n_rows"], (kept["n_followers"] or 0) * n_names)
+                followers = join_small(followers, frequent.select("path"), ["path"])
+                reached = _one_step_further(taken, followers, hot, n_rows)
     paths = reduce(DataFrame.union, found[min_steps - 1 :])
     return paths.withColumn("adoption_percent", percent("n_adopted", "n_users"))
 
 
-def _one_step_further(taken: DataFrame, followers: DataFrame, hot: HotKeys) -> DataFrame:
-    """Each action as the end of every path that its user had completed before; a user has only frequent ones."""
-    paths = followers.groupBy("user_id").agg(F.collect_list(F.struct("path", "done")).alias("paths"))
-    completed = F.filter("paths", lambda path: path["done"] < F.col("ts"))["path"]
-    extended = hot.join(taken, paths).withColumn("path", F.explode(completed))
-    return extended.withColumn("path", F.concat_ws(PATH_SEPARATOR, "path", "action_name"))
+def _by_user(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Deal the users to enough tasks for work on `n_rows` rows, however few are shuffled."""
+    spark = rows.sparkSession
+    n_tasks = math.ceil(n_rows / (_HOT_KEYS_PER_TASK * hot_key_rows(spark)))
+    return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), "user_id")
+
+
+def _first_completions(completions: DataFrame) -> DataFrame:
+    return completions.groupBy("user_id", "adopted", "path").agg(F.min("ts").alias("done"))
+
+
+def _one_step_further(taken: DataFrame, followers: DataFrame, hot: HotKeys, n_rows: int) -> DataFrame:
+    """The followers, at most `n_rows`, of the paths that are one action longer than those followed so far."""
+    collected = F.collect_list(F.struct("path", "done")).alias("paths")
+
+    def extended(joined: DataFrame) -> DataFrame:
+        completed = F.filter("paths", lambda path: path["done"] < F.col("ts"))["path"]
+        longer = F.concat_ws(PATH_SEPARATOR, "path", "action_name")
+        return _first_completions(joined.withColumn("path", F.explode(completed)).withColumn("path", longer))
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        paths = _by_user(followers, n_rows).groupBy("user_id").agg(collected)
+        return extended(_by_user(rows, n_rows).join(paths.hint("merge"), "user_id"))
+
+    def spread_out(rows: DataFrame) -> DataFrame:
+        return extended(hot.join(rows, hot.only(followers).groupBy("user_id").agg(collected)))
+
+    return hot.route(taken, ordinary=in_one_task, hot=spread_out)
 
 
 def session_actions(actions: DataFrame, sessions: DataFrame, max_hours: int = 12) -> DataFrame:

@@ -78,6 +78,10 @@ class HotKeys:
             return ordinary(rows)
         return ordinary(self._match(rows, "left_anti")).unionByName(hot(self._match(rows, "left_semi")))
 
+    def only(self, rows: DataFrame) -> DataFrame:
+        """The rows of the hot keys."""
+        return self._match(rows, "left_semi")
+
     def broadcast(self, lookup: DataFrame) -> DataFrame:
         """The hot keys' rows of a table that has at most one per key, which are few enough to broadcast."""
         return F.broadcast(self._match(lookup, "left_semi"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from regulars.operators import actions, columns, profiles, rule_studies, sessions, snapshots
 from regulars.plans import features, growth
 from regulars.sources.tables import small_table
+from regulars.sources.storage import Scratch
 from tests.support import assert_same_rows, by_key, jan, rows_of, table, visits_on, write_tables
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
@@ -99,6 +100,25 @@ def test_funnel_and_paths_need_strictly_later_steps(spark):
     assert rows_of(paths) == [*first_user_only, ("b>a", 2, 2, 1, 50)]
 
 
+def test_more_followers_of_paths_mean_more_tasks_and_not_larger_ones(strained, monkeypatch):
+    per_task, store = [], Scratch.store
+
+    def measuring_store(self, *arguments):
+        stored = store(self, *arguments)
+        if "done" in stored.columns:
+            per_task.extend(n_rows for _, n_rows in stored.selectExpr("input_file_name()").groupBy(1).count().collect())
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", measuring_store)
+    names, everyone = "abcdefgh", range(1, 101)
+    hours = {user: 96 if user == 1 else 16 for user in everyone}
+    log = taken(strained, *((jan(1, hour), user, names[hour % 8]) for user in everyone for hour in range(hours[user])))
+    users = table(strained, "users", [(user, jan(1, 0)) for user in everyone])
+    paths = actions.frequent_action_paths(log, users, visits_on(strained, dict.fromkeys(everyone, [1])), max_steps=2)
+    assert rows_of(paths, "path", "n_users") == [(f"{first}>{second}", 100) for first in names for second in names]
+    assert max(per_task) < 2000
+
+
 def test_actions_belong_to_the_latest_login_of_the_last_twelve_hours(spark):
     log = taken(spark, *((jan(1, hour), 1, "search") for hour in (11, 12, 17.5, 30, 30.5)))
     matched = actions.session_actions(log, visits_on(spark, {1: [1, 1.25], 2: [1]}))
