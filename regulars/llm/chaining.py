@@ -36,9 +36,10 @@ class MaxFenwickTree:
         self._nodes = [(-math.inf, -1)] * (size + 1)
 
     def offer(self, place: int, entry: tuple[float, int]) -> None:
-        node = place + 1
-        while node < len(self._nodes):
-            self._nodes[node] = max(self._nodes[node], entry)
+        nodes, node = self._nodes, place + 1
+        # Each next node covers the one before it, so it holds no less.
+        while node < len(nodes) and nodes[node] < entry:
+            nodes[node] = entry
             node += node & -node
 
     def best_before(self, stop: int) -> tuple[float, int]:
@@ -49,15 +50,28 @@ class MaxFenwickTree:
         return best
 
 
+def merge_matches(pairs: np.ndarray, matches: np.ndarray, max_step: int) -> tuple[np.ndarray, np.ndarray]:
+    """Join the matches `(place, source place, length)` that follow each other closely on one diagonal.
+
+    `pairs` numbers the pair of texts of each match. Returns the pair and the fields of each anchor, in sorted order.
+    """
+    places, source_places, lengths = matches.T
+    order = np.lexsort((places, source_places - places, pairs))
+    pairs, offsets, starts, ends = (x[order] for x in (pairs, source_places - places, places, places + lengths))
+    is_first = (np.diff(pairs, prepend=-1) != 0) | (offsets != np.roll(offsets, 1))
+    diagonals = np.cumsum(is_first) << 32
+    reached = np.maximum.accumulate(diagonals + ends) - diagonals
+    is_first |= starts - np.roll(reached, 1) >= max_step
+    pairs, offsets, starts, ends = pairs[is_first], offsets[is_first], starts[is_first], reached[np.roll(is_first, -1)]
+    order = np.lexsort((ends, starts, pairs))
+    return pairs[order], np.column_stack([starts, ends, starts + offsets, ends + offsets])[order]
+
+
 def merge_seeds(matches: Iterable[tuple[int, int, int]], max_step: int) -> list[Anchor]:
-    """Join the matches `(place, source place, length)` that follow each other closely on one diagonal."""
-    runs = []
-    for offset, start, end in sorted((source - place, place, place + length) for place, source, length in matches):
-        if runs and runs[-1][2] == offset and start - runs[-1][1] < max_step:
-            runs[-1][1] = max(runs[-1][1], end)
-        else:
-            runs.append([start, end, offset])
-    return sorted(Anchor(start, end, start + offset, end + offset) for start, end, offset in runs)
+    """`merge_matches` for one pair of texts."""
+    matches = np.array(list(matches), np.int64).reshape(-1, 3)
+    _, anchors = merge_matches(np.zeros(len(matches), np.int64), matches, max_step)
+    return list(map(Anchor._make, anchors.tolist()))
 
 
 def chain_scores(anchors: Sequence[Anchor], bonus: float, gap_cost: float) -> tuple[list[float], list[int]]:
@@ -66,39 +80,59 @@ def chain_scores(anchors: Sequence[Anchor], bonus: float, gap_cost: float) -> tu
     An anchor scores its length plus `bonus`, and each word skipped in either text costs `gap_cost`. That cost splits
     into a term of each anchor, so the best predecessor is a prefix maximum over the source ends seen so far.
     """
-    source_ends = sorted(anchor.source_end for anchor in anchors)
-    unfinished = sorted(range(len(anchors)), key=lambda number: -anchors[number].end)
-    finished, scores, predecessors = MaxFenwickTree(len(anchors)), [], []
-    for anchor in anchors:
-        while anchors[unfinished[-1]].end <= anchor.start:
+    source_ends = sorted({source_end for _, _, _, source_end in anchors})
+    ends = [end for _, end, _, _ in anchors]
+    unfinished = sorted(range(len(anchors)), key=ends.__getitem__, reverse=True)
+    finished, scores, predecessors = MaxFenwickTree(len(source_ends)), [], []
+    for start, end, source_start, _ in anchors:
+        while ends[unfinished[-1]] <= start:
             number = unfinished.pop()
-            _, end, _, source_end = anchors[number]
-            worth = scores[number] + gap_cost * (end + source_end)
+            _, earlier_end, _, source_end = anchors[number]
+            worth = scores[number] + gap_cost * (earlier_end + source_end)
             finished.offer(bisect_left(source_ends, source_end), (worth, number))
-        best, predecessor = finished.best_before(bisect_right(source_ends, anchor.source_start))
-        gain = best - gap_cost * (anchor.start + anchor.source_start)
-        scores.append(anchor.end - anchor.start + bonus + max(gain, 0))
+        best, predecessor = finished.best_before(bisect_right(source_ends, source_start))
+        gain = best - gap_cost * (start + source_start)
+        scores.append(end - start + bonus + (gain if gain > 0 else 0))
         predecessors.append(predecessor if gain > 0 else -1)
     return scores, predecessors
 
 
-def best_chains(anchors: Sequence[Anchor], bonus: float, gap_cost: float, max_gap: int) -> Iterator[list[Anchor]]:
-    """Deal the anchors into chains, best first, and break those at gaps of over `max_gap` words."""
+def best_chains(anchors: Sequence[Anchor], bonus: float, gap_cost: float, max_gap: int) -> Iterator[list[int]]:
+    """Deal the anchors' numbers into chains, best first, and break those at gaps of over `max_gap` words."""
     scores, predecessors = chain_scores(anchors, bonus, gap_cost)
     taken = {-1}
-    for number in sorted(range(len(anchors)), key=lambda number: -scores[number]):
+    for number in sorted(range(len(anchors)), key=scores.__getitem__, reverse=True):
         chain = []
         while number not in taken:
-            anchor = anchors[number]
-            if chain and max(chain[-1].start - anchor.end, chain[-1].source_start - anchor.source_end) > max_gap:
-                break
-            chain.append(anchor)
+            if chain:
+                (_, end, _, source_end), (start, _, source_start, _) = anchors[number], anchors[chain[-1]]
+                if max(start - end, source_start - source_end) > max_gap:
+                    break
+            chain.append(number)
             taken.add(number)
             number = predecessors[number]
         if chain:
             yield chain[::-1]
 
 
+def chain_pairs(
+    pairs: np.ndarray, anchors: np.ndarray, bonus: float, gap_cost: float, max_gap: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """`best_chains` for the sorted anchors of many pairs of texts: their rows chain by chain, and each chain's size.
+
+    Most pairs have one anchor, or only anchors that overlap in the source. Each is then a chain, and needs no score.
+    """
+    rows, sizes = np.arange(len(pairs)), np.ones(len(pairs), np.int64)
+    bounds = np.flatnonzero(np.diff(pairs, prepend=-1, append=-1))
+    _, _, source_starts, source_ends = anchors.T
+    may_chain = np.minimum.reduceat(source_ends, bounds[:-1]) <= np.maximum.reduceat(source_starts, bounds[:-1])
+    for first, stop in zip(bounds[:-1][may_chain].tolist(), bounds[1:][may_chain].tolist()):
+        chains = list(best_chains(anchors[first:stop].tolist(), bonus, gap_cost, max_gap))
+        rows[first:stop] = [first + number for chain in chains for number in chain]
+        sizes[first:stop] = [*map(len, chains)] + [0] * (stop - first - len(chains))
+    return rows, sizes[sizes > 0]
+
+
 def common_words(texts: np.ndarray, sources: np.ndarray) -> np.ndarray:
     """Row i: the longest common subsequence of each text's first i words and its source. Each pair is a column.
 
@@ -140,11 +174,14 @@ def edit_distance(text: Sequence[int], source: Sequence[int]) -> int:
     return next(edits for edits, front in fronts if front.get(len(source) - len(text)) == len(text))
 
 
+def _sight(min_identity: float) -> int:
+    """Each edit without a match costs `min_identity` or more, so patience runs out within this many words."""
+    return int(_PATIENCE / max(min_identity, 1e-9)) + 3
+
+
 def _leg(text: Sequence[int], source: Sequence[int], min_identity: float) -> list[_Progress]:
     """The points at which an alignment of both starts exceeds the identity by more than ever, for one leg."""
-    best, points = -1.0, []
-    # Each edit without a match costs `min_identity` or more, so patience runs out within this many words.
-    sight = int(_PATIENCE / max(min_identity, 1e-9)) + 3
+    best, points, sight = -1.0, [], _sight(min_identity)
     for edits, front in enumerate(_wavefronts(text, source)):
         if not edits and set(text[front[0] : front[0] + sight]).isdisjoint(source[front[0] : front[0] + sight]):
             return [(front[0], front[0], 0)]
@@ -176,6 +213,18 @@ def _extend(
     return place, source_place, edits
 
 
+def plain_extensions(texts: np.ndarray, sources: np.ndarray, min_identity: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair of rows: how many first words are equal, and whether `align_chain` would extend by just those.
+
+    Every row ends in one or more fillers that equal nothing on the other side.
+    """
+    width, n_equal = texts.shape[1], np.argmax(texts != sources, axis=1)
+    sight = min(_sight(min(min_identity, _END_IDENTITY)), width)
+    ahead = np.minimum(n_equal + np.arange(sight)[:, None], width - 1) + width * np.arange(len(texts))
+    own = texts.ravel()[ahead]
+    return n_equal, ~np.any([(own == words).any(axis=0) for words in sources.ravel()[ahead]], axis=0)
+
+
 def align_chain(
     chain: Sequence[Anchor], text: np.ndarray, source: np.ndarray, min_identity: float
 ) -> Iterator[tuple[Anchor, float]]:

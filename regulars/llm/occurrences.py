@@ -6,7 +6,7 @@ seed is, its bucket hears of it only once per block.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
@@ -18,17 +18,18 @@ from pyspark.sql import functions as F
 from regulars.llm.batches import CHUNK_BYTES, bounds_of, packed, utf8_bytes
 from regulars.llm.groups import Stages
 from regulars.llm.words import hash_order
-from regulars.session import shuffle_partitions
 
 # The hashes of seeds with the `doc_id` and `place` of each, ordered by these two.
 Seeds = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-_MAX_GROUPS_PER_TASK = 16
+_MAX_BLOCKS_PER_TASK = 16
 _LINK = ("doc_id", "place", "source_doc_id", "source_place")
-_TYPES = {"seed": "<i8", "doc_id": "<i8", "place": "<i4", "source_doc_id": "<i8", "source_place": "<i4"}
+_RUN = (*_LINK, "n_seeds")
+_TYPES = dict(seed="<i8", doc_id="<i8", place="<i4", source_doc_id="<i8", source_place="<i4", n_seeds="<i4")
 _LINKS = "block int, is_local boolean, doc_id binary, place binary, source_doc_id binary, source_place binary"
 _OFFERS = f"{_LINKS}, bucket int, seed binary"
 _RUNS = "doc_id long, place int, source_doc_id long, source_place int, n_seeds int"
+_BUNDLES = "block int, doc_id binary, place binary, source_doc_id binary, source_place binary, n_seeds binary"
 
 
 def _firsts(seeds: np.ndarray, ranks: np.ndarray) -> np.ndarray:
@@ -112,12 +113,57 @@ def _runs(rows: pa.Table) -> pa.Table:
     return pa.table(dict(zip(_LINK, columns), n_seeds=np.diff(starts, append=len(places)).astype(np.int32)))
 
 
-def _per_group(
-    rows: DataFrame, key: str, n_groups: int, work: Callable[[pa.Table], pa.Table], schema: str
+def _bundle(rows: pa.Table) -> pa.Table:
+    """A block's runs in one row."""
+    runs = _runs(rows)
+    columns = {name: runs[name].to_numpy() for name in _RUN}
+    return pa.table({"block": rows["block"][:1]} | _pack(bounds_of([len(runs)]), **columns))
+
+
+def unbundle(bundles: pa.Table) -> pa.Table:
+    """The runs in some rows of `bundled_runs`."""
+    return pa.table(dict(zip(_RUN, _unpack(bundles, *_RUN))))
+
+
+def unbundled(bundles: DataFrame) -> DataFrame:
+    """The result of `bundled_runs` with a row per run."""
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from unbundle(pa.table(batch)).to_batches()
+
+    return bundles.mapInArrow(expand, _RUNS)
+
+
+def _match(
+    rows: DataFrame,
+    slices: Sequence[Callable[[pa.Table], Seeds]],
+    n_bytes: int,
+    stages: Stages,
+    finish: Callable[[pa.Table], pa.Table],
+    schema: str,
 ) -> DataFrame:
-    """Apply `work` to groups that are numbered from 0. They are dealt in turn, as hashing so few would be uneven."""
-    n_tasks = max(min(n_groups, shuffle_partitions(rows.sparkSession)), math.ceil(n_groups / _MAX_GROUPS_PER_TASK))
-    return rows.repartitionById(n_tasks, key).groupBy(key).applyInArrow(lambda group: work(group), schema)
+    """Link the repeated seeds to their first occurrences, and store what `finish` makes of each block's links."""
+    spark, n_cores = rows.sparkSession, rows.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil(n_bytes / CHUNK_BYTES), n_cores)
+    n_buckets = max(math.ceil(n_blocks / len(slices)), n_cores)
+    # Starting a Python task costs about as much as a block, so there are as few waves of tasks as memory allows.
+    n_tasks = n_cores * math.ceil(n_blocks / (n_cores * _MAX_BLOCKS_PER_TASK))
+    if "block" not in rows.columns:
+        rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int"))
+
+    def per_group(table: DataFrame, key: str, work: Callable[[pa.Table], pa.Table], returns: str) -> DataFrame:
+        """Groups are numbered from 0. They are dealt in turn, as hashing so few would be uneven."""
+        return table.repartitionById(n_tasks, key).groupBy(key).applyInArrow(lambda group: work(group), returns)
+
+    def links(seeds_of: Callable[[pa.Table], Seeds]) -> DataFrame:
+        offers = per_group(rows, "block", partial(_offers, seeds_of=seeds_of, n_buckets=n_buckets), _OFFERS)
+        return per_group(offers, "bucket", _answers, _LINKS).where(F.length("place") > 0)
+
+    with Stages(spark) as linking:
+        parts = map(links, slices)
+        found = reduce(DataFrame.unionByName, map(linking.store, parts) if slices[1:] else parts)
+        return stages.store(per_group(found, "block", finish, schema))
 
 
 def repeated_runs(
@@ -126,19 +172,14 @@ def repeated_runs(
     """`(doc_id, place, source_doc_id, source_place, n_seeds)`: runs of repeated seeds, and where each first occurs.
 
     A first occurrence is its own source. Each of `slices` makes seeds from the `rows` of some whole documents; they
-    share no seed, and only one is shuffled at a time. `n_bytes` is the size of the corpus's texts.
+    share no seed, and only one is shuffled at a time. `n_bytes` is the size of the corpus's texts. Rows are grouped by
+    `doc_id`, unless they already have a `block`, as those of `bundled_runs` do.
     """
-    spark = rows.sparkSession
-    n_blocks = max(math.ceil(n_bytes / CHUNK_BYTES), spark.sparkContext.defaultParallelism)
-    n_buckets = max(math.ceil(n_blocks / len(slices)), spark.sparkContext.defaultParallelism)
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int"))
+    return _match(rows, slices, n_bytes, stages, _runs, _RUNS)
 
-    def links(seeds_of: Callable[[pa.Table], Seeds]) -> DataFrame:
-        offer = partial(_offers, seeds_of=seeds_of, n_buckets=n_buckets)
-        offers = _per_group(blocks, "block", n_blocks, offer, _OFFERS)
-        return _per_group(offers, "bucket", n_buckets, _answers, _LINKS).where(F.length("place") > 0)
 
-    with Stages(spark) as linking:
-        parts = map(links, slices)
-        found = reduce(DataFrame.unionByName, map(linking.store, parts) if slices[1:] else parts)
-        return stages.store(_per_group(found, "block", n_blocks, _runs, _RUNS))
+def bundled_runs(
+    rows: DataFrame, slices: Sequence[Callable[[pa.Table], Seeds]], n_bytes: int, stages: Stages
+) -> DataFrame:
+    """`repeated_runs` with one row per block, which is far cheaper to shuffle and sort when seeds are made from it."""
+    return _match(rows, slices, n_bytes, stages, _bundle, _BUNDLES)

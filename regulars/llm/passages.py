@@ -14,31 +14,36 @@ fragment can hide an exact repeat.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby, islice, pairwise
-from operator import add, itemgetter
+from itertools import islice
+from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regulars.llm.batches import (
     CHUNK_BYTES,
+    bounds_of,
     group_bounds,
     packed,
     ranges,
+    run_sums,
+    spans_by_weight,
     struct_array,
     text_function,
     utf8_bytes,
     whole_groups,
 )
-from regulars.llm.chaining import Anchor, align_chain, best_chains, common_words, merge_seeds
+from regulars.llm.chaining import Anchor, align_chain, chain_pairs, common_words, merge_matches, plain_extensions
 from regulars.llm.groups import Stages, hot_keys
-from regulars.llm.occurrences import Seeds, repeated_runs
+from regulars.llm.occurrences import Seeds, bundled_runs, repeated_runs, unbundle, unbundled
 from regulars.llm.words import IS_SPACE, hash_order, hash_words, mix
 
 _CODE = np.dtype("<u4")
@@ -49,15 +54,33 @@ _ENDLESS = np.iinfo(np.int64).max
 _SLICES = 3
 # Chance matches multiply faster than texts do, so their sketches are fetched in slices of this share of the corpus.
 _SKETCH_SHARE = 0.5
+# Hashing passes over a text many times, so it takes pieces whose arrays stay in the processor's cache.
+_PIECE_BYTES = 256 << 10
 _MATCH = ["source_doc_id", "place", "source_place", "length", "is_exact"]
 _CHAINS = "doc_id long, source_doc_id long, start int, end int, source_start int, source_end int, anchors array<int>"
 _PASSAGES = "doc_id long, source_doc_id long, start int, end int, source_start int, source_end int, identity double"
 
 
-def _span_batch(pairs: pa.RecordBatch, rows: list[int], spans: list[Anchor], **more: pa.Array) -> pa.RecordBatch:
+def _span_batch(pairs: pa.RecordBatch, rows: ArrayLike, spans: ArrayLike, **more: pa.Array) -> pa.RecordBatch:
     ids = {name: pairs[name].take(pa.array(rows, pa.int32())) for name in ("doc_id", "source_doc_id")}
-    places = np.array([place for span in spans for place in span], np.int32)
-    return pa.record_batch(ids | dict(zip(Anchor._fields, places.reshape(-1, 4).T)) | more)
+    return pa.record_batch(ids | dict(zip(Anchor._fields, np.array(spans, np.int32).reshape(-1, 4).T)) | more)
+
+
+def _in_pieces(compute: Callable[[pa.StringArray], pa.Array], texts: pa.StringArray) -> pa.Array:
+    pieces = spans_by_weight(pc.binary_length(texts).to_numpy(), _PIECE_BYTES)
+    return pa.concat_arrays([compute(texts[piece]) for piece in pieces] or [compute(texts)])
+
+
+def _group_numbers(rows: pa.RecordBatch, *keys: str) -> np.ndarray:
+    sizes = np.diff(group_bounds(rows, keys))
+    return np.repeat(np.arange(len(sizes)), sizes)
+
+
+def _is_covered(starts: np.ndarray, ends: np.ndarray, cover_starts: np.ndarray, cover_ends: np.ndarray) -> np.ndarray:
+    """Whether each span lies within the union of the covering ones, which come ordered by their starts."""
+    gap_starts, gap_ends = np.append(-1, np.maximum.accumulate(cover_ends)), np.append(cover_starts, _ENDLESS)
+    is_gap = gap_starts < gap_ends
+    return gap_starts[is_gap][np.searchsorted(gap_ends[is_gap], starts, "right")] >= ends
 
 
 def _earlier_equals(
@@ -127,19 +150,20 @@ class PassageSearch:
     def short_seeds(self, docs: pa.Table, part: int, n_parts: int) -> Seeds:
         """One part of the short seeds of some documents."""
         docs = docs.sort_by("doc_id")
-        found = self.seeds(docs["text"].cast(pa.string()).combine_chunks(), part, n_parts)
+        texts = docs["text"].cast(pa.string()).combine_chunks()
+        found = _in_pieces(partial(self.seeds, part=part, n_parts=n_parts), texts)
         seeds, places = (column.to_numpy() for column in found.flatten().flatten())
         return seeds, np.repeat(docs["doc_id"].to_numpy(), found.value_lengths().to_numpy()), places
 
-    def derived_seeds(self, runs: pa.Table, kind: str) -> Seeds:
-        """From some documents' runs of repeated short seeds, the seeds of another kind wherever one can repeat.
+    def derived_seeds(self, bundles: pa.Table, kind: str) -> Seeds:
+        """From a block's bundled runs of repeated short seeds, the seeds of another kind wherever one can repeat.
 
         A seed's n-th repeat within a text is also a seed of its own, or periodic text could never form a chain. Longer
         seeds are numbered only where they overlap their repeats, so each periodic stretch looks for its own source.
         Their numbers start anew every `min_words` words, so that a short source is matched again and again. Exact
         seeds are never numbered, since each must meet all its equals.
         """
-        runs = runs.sort_by([("doc_id", "ascending"), ("place", "ascending")])
+        runs = unbundle(bundles).sort_by([("doc_id", "ascending"), ("place", "ascending")])
         sizes, n_words = runs["n_seeds"].to_numpy(), self.derived_kinds[kind]
         doc_ids, sources = (np.repeat(runs[name].to_numpy(), sizes) for name in ("doc_id", "source_doc_id"))
         places, source_places = (ranges(runs[name].to_numpy(), sizes) for name in ("place", "source_place"))
@@ -155,49 +179,49 @@ class PassageSearch:
             hashes = mix(hashes, _earlier_equals(owners, hashes, places, n_words, self.min_words))
         return hashes[fits].view(np.int64), doc_ids[fits], places[fits].astype(np.int32)
 
-    def _exact_runs(self, hits: np.ndarray) -> list[list[int]]:
-        """One document's runs of exact seeds, less those that add no word."""
-        runs, needed = sorted(hits.tolist(), key=itemgetter(1)), []
-        for run, following in pairwise(runs):
-            if not needed or following[1] >= needed[-1][1] + needed[-1][3] + self.seed_words:
-                needed.append(run)
-        return needed + runs[-1:]
+    def _exact_runs(self, starts: np.ndarray, ends: np.ndarray, owners: np.ndarray, hits: np.ndarray) -> np.ndarray:
+        """Of these rows with runs of exact seeds, those that add a word to their document, ordered by their starts."""
+        hits, needed, reached = hits[np.argsort(starts[hits], kind="stable")], [], -1
+        is_last = np.diff(owners[hits], append=-1) != 0
+        next_starts = np.where(is_last, _ENDLESS, np.roll(starts[hits], -1))
+        for row, end, next_start in zip(hits.tolist(), ends[hits].tolist(), next_starts.tolist()):
+            if next_start > reached:
+                needed.append(row)
+                reached = end
+        return np.array(needed, np.int64)
 
-    def _chains_of(self, matches: np.ndarray) -> Iterator[tuple[int, Anchor, list[int]]]:
-        """`(source, words to fetch, anchors)` for each chain among one document's matches.
+    def _chains_of(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The chains among the matches of some whole documents.
 
         An exact repeat also comes as its own span, without anchors. A short chain that can reach only words of exact
         repeats has nothing to add.
         """
-        matches, is_hit = matches[:, :-1], matches[:, -1] == 1
-        exact = self._exact_runs(matches[is_hit])
-        is_exact = bytearray(int((matches[:, 1] + matches[:, 3]).max()) + self.min_words)
-        for source, start, source_start, length in exact:
-            n_words = length + self.seed_words - 1
-            is_exact[start : start + n_words] = b"\1" * n_words
-            yield source, Anchor(start, start + n_words, source_start, source_start + n_words), []
-        for source, group in groupby(sorted(matches[~is_hit].tolist() + exact, key=itemgetter(0)), itemgetter(0)):
-            merged = merge_seeds((match[1:] for match in group), self.max_step)
-            chains = best_chains(merged, self.seed_words - 1, self.gap_cost, self.min_words) if merged[1:] else [merged]
-            for chain in chains:
-                first, last, margin = chain[0], chain[-1], self.margin
-                start, source_start = max(0, first.start - margin), max(0, first.source_start - margin)
-                span = Anchor(start, last.end + margin, source_start, last.source_end + margin)
-                if last.end - first.start > self.seed_words or False in is_exact[span.start : span.end]:
-                    yield source, span, [place for anchor in chain for place in anchor]
+        owners, pairs = _group_numbers(rows, "doc_id"), _group_numbers(rows, "doc_id", "source_doc_id")
+        matches = np.column_stack([rows[name] for name in ("place", "source_place", "length")]).astype(np.int64)
+        # Places that count from these origins never meet those of another document.
+        origins, is_used = owners << 32, rows["is_exact"].to_numpy() == 0
+        starts, n_words = origins + matches[:, 0], matches[:, 2] + self.seed_words - 1
+        exact = self._exact_runs(starts, starts + n_words, owners, np.flatnonzero(~is_used))
+        spans = np.repeat(matches[exact, :2], 2, axis=1) + np.outer(n_words[exact], [0, 1, 0, 1])
+        yield _span_batch(rows, exact, spans, anchors=pa.array([[]] * len(exact), pa.list_(pa.int32())))
+
+        is_used[exact] = True
+        anchor_pairs, anchors = merge_matches(pairs[is_used], matches[is_used], self.max_step)
+        order, sizes = chain_pairs(anchor_pairs, anchors, self.seed_words - 1, self.gap_cost, self.min_words)
+        anchors, firsts = anchors[order], bounds_of(sizes)[:-1]
+        heads = np.searchsorted(pairs, anchor_pairs[firsts])
+        spans = np.maximum(anchors[firsts] - self.margin, 0)
+        spans[:, 1::2] = anchors[firsts + sizes - 1, 1::2] + self.margin
+        is_short = anchors[firsts + sizes - 1, 1] - anchors[firsts, 0] <= self.seed_words
+        is_exact = _is_covered(*(origins[heads] + spans[:, :2].T), starts[exact], starts[exact] + n_words[exact])
+        heads, spans, firsts, sizes = (x[~(is_short & is_exact)] for x in (heads, spans, firsts, sizes))
+        places = anchors[ranges(firsts, sizes)].astype(np.int32).ravel()
+        yield _span_batch(rows, heads, spans, anchors=pa.ListArray.from_arrays(4 * bounds_of(sizes), places))
 
     def chains(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The chains of each pair of documents, with the words to fetch: those of the chain and a margin."""
         for rows in whole_groups(batches, ["doc_id"]):
-            matches, owners, sources, spans, anchors = np.column_stack([rows[name] for name in _MATCH]), [], [], [], []
-            for first, stop in pairwise(group_bounds(rows, ["doc_id"]).tolist()):
-                for source, span, places in self._chains_of(matches[first:stop]):
-                    owners.append(first)
-                    sources.append(source)
-                    spans.append(span)
-                    anchors.append(places)
-            sources, anchors = pa.array(sources, pa.int64()), pa.array(anchors, pa.list_(pa.int32()))
-            yield _span_batch(rows, owners, spans, source_doc_id=sources, anchors=anchors)
+            yield from self._chains_of(rows)
 
     def _may_align(self, chains: pa.RecordBatch) -> np.ndarray:
         """False for the lone short matches whose sketches can't hold a passage, as is usual for chance ones.
@@ -229,23 +253,53 @@ class PassageSearch:
         for chains in batches:
             yield chains.drop_columns(["words", "source_words"]).filter(self._may_align(chains))
 
+    def _align_plain(self, chains: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+        """For chains of one anchor: the passages of all that extend without an edit, and the chains that are left."""
+        anchors, steps = chains["anchors"].flatten().to_numpy().reshape(-1, 4), np.arange(self.margin + 1)
+        lengths = anchors[:, 1] - anchors[:, 0]
+
+        def parts(side: str, starts: np.ndarray, filler: int) -> Iterator[np.ndarray]:
+            """The words of the anchors, then those backwards and forwards from each."""
+            data, bounds = utf8_bytes(chains[f"{side}words"].cast(pa.binary()))
+            words, bounds = data.view(_CODE), bounds // _CODE.itemsize
+            starts = bounds[:-1] + starts - chains[f"{side}start"].to_numpy()
+            ends, windows = starts + lengths, sliding_window_view(np.pad(words, len(steps)), len(steps))
+            yield words[ranges(starts, lengths)]
+            yield np.where(steps < (starts - bounds[:-1])[:, None], windows[starts, ::-1], np.int64(filler))
+            yield np.where(steps < (bounds[1:] - ends)[:, None], windows[ends + len(steps)], np.int64(filler))
+
+        within, *outwards = zip(parts("", anchors[:, 0], -1), parts("source_", anchors[:, 2], -2))
+        (back, stops_back), (on, stops_on) = (plain_extensions(*sides, self.min_identity) for sides in outwards)
+        is_plain, n_words = stops_back & stops_on, back + lengths + on
+        identities = 1 - run_sums(np.not_equal(*within), bounds_of(lengths)) / n_words
+        rows = np.flatnonzero(is_plain & (identities >= self.min_identity) & (n_words >= self.min_words))
+        spans = anchors + np.column_stack([-back, on, -back, on])
+        return _span_batch(chains, rows, spans[rows], identity=pa.array(identities[rows])), chains.filter(~is_plain)
+
+    def _align_each(self, chains: pa.RecordBatch) -> pa.RecordBatch:
+        rows, spans, identities = [], [], []
+        origins = np.repeat(np.column_stack([chains["start"], chains["source_start"]]), 2, axis=1)
+        counts = chains["anchors"].value_lengths().to_numpy() // 4
+        anchors = chains["anchors"].flatten().to_numpy().reshape(-1, 4) - np.repeat(origins, counts, axis=0)
+        anchors = map(Anchor._make, anchors.tolist())
+        fetched = (chains[side].to_numpy(zero_copy_only=False) for side in ("words", "source_words"))
+        for row, (origin, count, *sides) in enumerate(zip(origins.tolist(), counts.tolist(), *fetched)):
+            text, source = (np.frombuffer(words, _CODE) for words in sides)
+            for span, identity in align_chain(list(islice(anchors, count)), text, source, self.min_identity):
+                if span.end - span.start >= self.min_words:
+                    rows.append(row)
+                    spans.append(Anchor._make(map(add, origin, span)))
+                    identities.append(identity)
+        return _span_batch(chains, rows, spans, identity=pa.array(identities, pa.float64()))
+
     def passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Align each chain on its fetched words."""
-        for chains in batches:
-            rows, spans, identities = [], [], []
-            origins = np.repeat(np.column_stack([chains["start"], chains["source_start"]]), 2, axis=1)
-            counts = chains["anchors"].value_lengths().to_numpy() // 4
-            anchors = chains["anchors"].flatten().to_numpy().reshape(-1, 4) - np.repeat(origins, counts, axis=0)
-            anchors = map(Anchor._make, anchors.tolist())
-            fetched = (chains[side].to_numpy(zero_copy_only=False) for side in ("words", "source_words"))
-            for row, (origin, count, *sides) in enumerate(zip(origins.tolist(), counts.tolist(), *fetched)):
-                text, source = (np.frombuffer(words, _CODE) for words in sides)
-                for span, identity in align_chain(list(islice(anchors, count)), text, source, self.min_identity):
-                    if span.end - span.start >= self.min_words:
-                        rows.append(row)
-                        spans.append(Anchor._make(map(add, origin, span)))
-                        identities.append(identity)
-            yield _span_batch(chains, rows, spans, identity=pa.array(identities, pa.float64()))
+        for batch in batches:
+            for piece in spans_by_weight(pc.binary_length(batch["words"]).to_numpy(), CHUNK_BYTES):
+                chains = batch[piece]
+                is_single = chains["anchors"].value_lengths().to_numpy() == len(Anchor._fields)
+                plain, edited = self._align_plain(chains.filter(is_single))
+                yield pa.concat_batches([plain, *map(self._align_each, (edited, chains.filter(~is_single)))])
 
 
 def _word_codes(texts: pa.StringArray, code: np.dtype) -> pa.Array:
@@ -255,7 +309,8 @@ def _word_codes(texts: pa.StringArray, code: np.dtype) -> pa.Array:
 
 def _coded(texts: DataFrame, code: np.dtype) -> DataFrame:
     """Each text as `codes`, a hash of this type per word, from which Spark can cut any range of words."""
-    return texts.select("doc_id", text_function(partial(_word_codes, code=code), "binary")("text").alias("codes"))
+    codes_of = text_function(partial(_in_pieces, partial(_word_codes, code=code)), "binary")
+    return texts.select("doc_id", codes_of("text").alias("codes"))
 
 
 def _cut_codes(code: np.dtype, side: str = "") -> Column:
@@ -277,13 +332,13 @@ def _seed_matches(texts: DataFrame, n_bytes: int, search: PassageSearch, stages:
         return runs.where(is_later).withColumns({"length": length, "is_exact": is_exact}).select("doc_id", *_MATCH)
 
     slices = [partial(search.short_seeds, part=part, n_parts=_SLICES) for part in range(_SLICES)]
-    repeated = repeated_runs(texts, slices, n_bytes, stages)
+    repeated = bundled_runs(texts, slices, n_bytes, stages)
     matches = [
         later(repeated_runs(repeated, [partial(search.derived_seeds, kind=kind)], n_bytes, stages), n_words)
         for kind, n_words in search.derived_kinds.items()
     ]
     return (
-        reduce(DataFrame.unionByName, matches, later(repeated, search.seed_words))
+        reduce(DataFrame.unionByName, matches, later(unbundled(repeated), search.seed_words))
         .repartition("doc_id")
         .sortWithinPartitions("doc_id", "source_doc_id")
     )

@@ -78,6 +78,81 @@ def test_a_long_loose_copy_is_not_aligned_anew_from_each_of_its_anchors(monkeypa
     assert list(align_chain([Anchor(0, 1, 0, 1)], close, source, 0.8)) == [(Anchor(0, 3000, 0, 3000), 0.9)]
 
 
+def _chains(matches: list[tuple]) -> list[tuple]:
+    names = "doc_id", "source_doc_id", "place", "source_place", "length", "is_exact"
+    batches = pa.table(dict(zip(names, zip(*sorted(matches))))).to_batches(100)
+    return sorted(tuple(row.values()) for found in PassageSearch().chains(batches) for row in found.to_pylist())
+
+
+def test_anchors_that_cannot_follow_each_other_are_not_scored(monkeypatch):
+    n_scored = []
+
+    def counting(anchors, *costs):
+        n_scored.append(len(anchors))
+        return chain_scores(anchors, *costs)
+
+    monkeypatch.setattr(chaining, "chain_scores", counting)
+    found = _chains([*((1, 0, place, 7, 1, 0) for place in range(500)), (2, 0, 0, 0, 9, 0), (2, 0, 20, 21, 9, 0)])
+    assert [chain[-1] for chain in found] == [*([at, at + 1, 7, 8] for at in range(500)), [0, 9, 0, 9, 20, 29, 21, 30]]
+    assert n_scored == [2]
+
+
+def test_a_short_chain_is_dropped_only_if_exact_repeats_cover_all_its_reach():
+    exact = [(5, 0, 100, 0, 96, 1), (5, 1, 200, 0, 96, 1), (5, 2, 301, 0, 96, 1)]
+    lone = [(doc_id, 3, place, 0, 1, 0) for doc_id in (5, 6) for place in (154, 155, 244, 245)]
+    kept = [(chain[0], chain[-1][0]) for chain in _chains(exact + lone) if chain[1] == 3]
+    assert kept == [(5, 154), (5, 245), (6, 154), (6, 155), (6, 244), (6, 245)]
+
+
+def test_many_pairs_are_chained_as_each_is_alone():
+    chance, matches, expected = random.Random(12), [], []
+    for pair in range(300):
+        places = chance.choices(range(150), k=chance.choice([1, 2, 20]))
+        own = [(place, place + chance.choice([0, 0, 1, 30]), chance.randrange(1, 20)) for place in places]
+        merged = []
+        for offset in {source - place for place, source, _ in own}:
+            words = {place + n for place, source, length in own if source - place == offset for n in range(length)}
+            starts = sorted(at for at in words if words.isdisjoint(range(at - 12, at)))
+            ends = sorted(at + 1 for at in words if words.isdisjoint(range(at + 1, at + 13)))
+            merged += [Anchor(start, end, start + offset, end + offset) for start, end in zip(starts, ends)]
+        merged.sort()
+        ids, chains = divmod(pair, 3), chaining.best_chains(merged, 4, 0.1, 50)
+        expected += [(*ids, [place for number in chain for place in merged[number]]) for chain in chains]
+        matches += [(*ids, *match, 0) for match in own]
+    assert sorted((*chain[:2], chain[-1]) for chain in _chains(matches)) == sorted(expected)
+
+
+@pytest.mark.parametrize("min_identity", [0.3, 0.8, 1.0])
+def test_only_anchors_with_edits_around_them_are_aligned_one_by_one(monkeypatch, min_identity):
+    chance, search, rows, expected = np.random.default_rng(13), PassageSearch(min_identity=min_identity), [], []
+    for number in range(400):
+        source = np.arange(200, dtype="<u4") % chance.choice(np.uint32([1, 3, 200]))
+        start, end, text = (at := int(chance.integers(150))), at + int(chance.integers(1, 50)), source.copy()
+        text[(edit := chance.integers(200)) : edit + chance.choice([0, 1, 4, 9, 30])] = 999
+        low, high = max(0, start - search.margin), end + search.margin
+        rows.append(
+            {"doc_id": number, "source_doc_id": -1, "anchors": [start, end] * 2}
+            | Anchor(low, high, low, high)._asdict()
+            | {"words": text[low:high].tobytes(), "source_words": source[low:high].tobytes()}
+        )
+        aligned = align_chain([Anchor(*[start - low, end - low] * 2)], text[low:high], source[low:high], min_identity)
+        expected += [
+            (number, -1, *(low + place for place in span), identity)
+            for span, identity in aligned
+            if span.end - span.start >= search.min_words
+        ]
+    one_by_one = []
+
+    def counting(chain, *arguments):
+        one_by_one.append(chain)
+        return align_chain(chain, *arguments)
+
+    monkeypatch.setattr(passage_search, "align_chain", counting)
+    found = pa.Table.from_batches(search.passages([pa.RecordBatch.from_pylist(rows)]))
+    assert sorted(tuple(row.values()) for row in found.to_pylist()) == expected
+    assert 0 < len(one_by_one) < len(rows) / 3
+
+
 def test_every_window_has_a_seed_whatever_else_is_in_the_batch():
     search, text = PassageSearch(), " ".join(invent_words(random.Random(3), 2000))
     (alone,) = search.seeds(pa.array([text])).to_pylist()
@@ -195,6 +270,20 @@ def test_no_intermediate_table_has_a_row_per_word(spark, monkeypatch):
     assert max(sizes) < 2500
 
 
+def test_longer_seeds_are_made_from_a_row_per_block(spark, monkeypatch):
+    sizes, repeated_runs = [], passage_search.repeated_runs
+
+    def measuring(rows, *arguments):
+        sizes.append(rows.count())
+        return repeated_runs(rows, *arguments)
+
+    monkeypatch.setattr(passage_search, "repeated_runs", measuring)
+    docs = documents(spark, enumerate(["la " * 2000] * 2))
+    result = remove_passages(docs, find_repeated_passages(docs))
+    assert rows_of(result.where("doc_id = 1"), "n_removed_words") == [(2000,)]
+    assert max(sizes) <= 2
+
+
 def test_the_words_around_chance_matches_are_not_fetched(strained, monkeypatch):
     chance, n_fetched, with_words = random.Random(11), [], passage_search._with_words
 
